@@ -16,6 +16,7 @@ from cohortmill.runtime import materialize
 
 _GROUP = "_group"
 _SLICE = "_slice"
+_CARRY = "_carry"
 
 
 @dataclass(frozen=True)
@@ -91,18 +92,20 @@ class SortedRows:
             for accumulators, frame in ((before, _earlier), (after, _later), (overall, _whole))
             for name, accumulator in (accumulators or {}).items()
         ]
-        rows = self.sliced
-        carried = {name: F.lit(None) for name, _, _ in wanted}
+        within = Window.partitionBy(_SLICE, _GROUP)
+        local = {name: each.aggregate(each.value).over(frame(within, self.order)) for name, each, frame in wanted}
+        rows, carry = self.sliced, dict.fromkeys(local, F.lit(None))
         if self.slices > 1:
-            rows = rows.repartitionById(self.slices, F.col(_SLICE))
+            rows, carry = rows.repartitionById(self.slices, F.col(_SLICE)), F.col(_CARRY)
             rows = rows.join(F.broadcast(self._carries(wanted)), [_SLICE, _GROUP], "left")
-            carried = {name: F.col("_carry")[name] for name in carried}
-        within = Window.partitionBy(_SLICE, _GROUP)
-        added = {
-            name: each.combine(each.aggregate(each.value).over(frame(within, self.order)), carried[name])
-            for name, each, frame in wanted
-        }
-        return replace(self, sliced=rows.withColumns(added).drop("_carry"))
+
+        def combined(name: str, each: Accumulator, frame: Callable) -> Column:
+            # A carry over the whole group already includes this slice.
+            if frame is _whole:
+                return each.combine(F.coalesce(carry[name], local[name]), F.lit(None))
+            return each.combine(local[name], carry[name])
+
+        return replace(self, sliced=rows.withColumns({item[0]: combined(*item) for item in wanted}).drop(_CARRY))
 
     def _carries(self, wanted: Sequence[tuple]) -> DataFrame:
         """What other slices add. Only the first and last group of a slice can reach into another one."""
@@ -112,7 +115,7 @@ class SortedRows:
         across = Window.partitionBy(_GROUP)
         carry = [each.aggregate(name).over(frame(across, [_SLICE])).alias(name) for name, each, frame in wanted]
         spanned = F.count("*").over(across).alias("_spanned")
-        carries = totals.select(_SLICE, _GROUP, F.struct(*carry).alias("_carry"), spanned)
+        carries = totals.select(_SLICE, _GROUP, F.struct(*carry).alias(_CARRY), spanned)
         return carries.where(F.col("_spanned") > 1).drop("_spanned")
 
 
@@ -133,8 +136,9 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name:
     return running(rows, by, order, before={name: total(F.lit(1))}).withColumn(name, F.col(name) + 1)
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
-    """The first few rows in ascending order, with their ``place``. Each task passes on only its own first few."""
+def top_rows(rows: DataFrame, order: Sequence[Column], count: int, ascending: bool = True) -> DataFrame:
+    """The first few rows in the given order, with their ``place``. Each task passes on only its own first few."""
+    first = rows.orderBy(*order, ascending=ascending).limit(count)
     entry = F.struct(F.struct(*order).alias("order"), F.struct(*rows.columns).alias("row"))
-    ranking = rows.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    ranking = first.agg(F.sort_array(F.collect_list(entry), ascending).alias("entries"))
     return ranking.select(F.posexplode("entries.row")).select((F.col("pos") + 1).alias("place"), "col.*")

@@ -63,13 +63,16 @@ def incident_cohort(diagnoses: DataFrame, family: CodeSet, subtype: CodeSet, exc
     )
 
 
-def exposure_spans(prescriptions: DataFrame, drug_codes: DataFrame) -> DataFrame:
-    """Per patient with an order for one of the codes: orders, first and last start, and the days between."""
+def exposure_spans(prescriptions: DataFrame, drug_codes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per patient with an order for one of the codes: orders, first and last start, and the days between.
+
+    ``by`` names columns of the code list, such as a drug class, that should each get their own span.
+    """
     orders = prescriptions.select("prescribingid", "patid", F.col("rxnorm_cui").alias("code"), "rx_start_date")
     first, last = F.min("rx_start_date"), F.max("rx_start_date")
     return (
-        lookup_join(orders, drug_codes.select("code"), ["code"], "left_semi")
-        .groupBy("patid")
+        lookup_join(orders, drug_codes.select("code", *by).distinct(), ["code"])
+        .groupBy("patid", *by)
         .agg(
             F.count("*").alias("n_orders"),
             first.alias("first_start"),

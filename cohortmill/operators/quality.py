@@ -88,6 +88,13 @@ def duplicate_counts(rows: DataFrame, row_id: str | None = None) -> DataFrame:
     ).fillna(0)
 
 
+def repeated_rows(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
+    """The rows that share their key with a row of another id, with ``n_copies`` and the group's ``first_id``."""
+    distinct = rows.select(row_id, *key).distinct()
+    groups = distinct.groupBy(*key).agg(F.count("*").alias("n_copies"), F.min(row_id).alias("first_id"))
+    return attach_summary(distinct, groups.where(F.col("n_copies") > 1), key).dropna(subset=["n_copies"])
+
+
 def missing_counts(rows: DataFrame) -> DataFrame:
     """Nulls per column, and under the name ``*`` the rows that listwise deletion would lose."""
     missing = {name: F.col(name).isNull() for name in rows.columns}

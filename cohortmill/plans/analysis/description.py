@@ -7,6 +7,7 @@ from cohortmill.functions.values import or_else
 from cohortmill.models.linear import principal_components
 from cohortmill.operators import describe
 from cohortmill.operators.baseline_table import baseline_table, by_arm
+from cohortmill.operators.cleaning import power_transforms
 from cohortmill.operators.reshape import stack
 from cohortmill.plans.analysis.variables import (
     AGE,
@@ -24,8 +25,10 @@ from cohortmill.sources.workspace import Workspace
 __all__ = [
     "exploratory_profile_report",
     "table_one",
+    "category_frequencies",
     "race_age_crosstab",
     "box_stats_by_sex",
+    "bmi_outliers_by_scale",
     "follow_up_density",
     "comorbidity_principal_components",
 ]
@@ -50,6 +53,11 @@ def table_one(spark: SparkSession, source: str, output: str | None = None) -> Da
     return Workspace(spark, output).save("table_one", table)
 
 
+def category_frequencies(spark: SparkSession, source: str) -> DataFrame:
+    """The count and share of every level of each categorical variable, for bar and pie charts."""
+    return describe.frequency_tables(patients(spark, source), [*BASELINE_CATEGORICAL, TREATED, "agegrp"])
+
+
 def race_age_crosstab(spark: SparkSession, source: str) -> DataFrame:
     """Patients by race and age group, with overall, row and column shares for grouped bars and heat maps."""
     return describe.crosstab(patients(spark, source).fillna(UNKNOWN, "race"), "race", "agegrp")
@@ -61,6 +69,12 @@ def box_stats_by_sex(spark: SparkSession, source: str) -> DataFrame:
     return describe.box_statistics(values, ["variable", "sex"])
 
 
+def bmi_outliers_by_scale(spark: SparkSession, source: str) -> DataFrame:
+    """Box plots of BMI as it is and under three power transforms: Tukey's fences need a scale without much skew."""
+    scales = {"bmi": F.col("bmi"), **power_transforms("bmi")}
+    return describe.box_statistics(stack(patients(spark, source), scales, name="scale"), ["scale"])
+
+
 def follow_up_density(spark: SparkSession, source: str, points: int = 512) -> DataFrame:
     """Density curves of the days of follow-up, for the patients who died and for those who were censored."""
     days = followed_patients(spark, source).select("outcome_status", F.col("time").cast("double").alias("value"))

@@ -1,10 +1,11 @@
-"""Linear and logistic models, and the choice of their variables."""
+"""Linear, Gamma and logistic models, and the choice of their variables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.values import flag
 from cohortmill.models import selection
+from cohortmill.models.gamma import gamma_models
 from cohortmill.models.linear import LeastSquares, least_squares, least_squares_by_subset
 from cohortmill.models.logistic import Model, logistic, logistic_data, probability
 from cohortmill.models.terms import Fit, coefficient_table, indicators
@@ -31,6 +32,7 @@ __all__ = [
     "clean_and_regress_report",
     "linear_regression_summary",
     "linear_residual_diagnostics",
+    "bmi_gamma_regression",
     "logistic_odds_ratios",
     "nested_model_tests",
     "univariate_feature_filter",
@@ -101,6 +103,15 @@ def linear_residual_diagnostics(spark: SparkSession, source: str) -> DataFrame:
     return ranked.withColumns(diagnostics).select("patid", "actual", *diagnostics, "normal_quantile")
 
 
+def bmi_gamma_regression(spark: SparkSession, source: str) -> DataFrame:
+    """Gamma models of BMI, which is positive and skewed: with only an intercept, and adjusted.
+
+    The link is the inverse, so a positive coefficient means a lower BMI.
+    """
+    models = {"intercept_only": [], "adjusted": [AGE, "sex_f", "nutr_supp", "resp_supp"]}
+    return coefficient_table(spark, gamma_models(patients(spark, source), "bmi", models)).drop("events")
+
+
 def logistic_odds_ratios(spark: SparkSession, source: str) -> DataFrame:
     """Adjusted odds ratios of death within a year, with profile-likelihood intervals."""
     rows = modelled_patients(spark, source).fillna(UNKNOWN, "race")

@@ -1,4 +1,4 @@
-"""Jobs that run from the warehouse tables through the ALS study table to a model."""
+"""Jobs that run from the warehouse tables through the ALS study table to an analysis."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,14 +6,18 @@ from pyspark.sql import functions as F
 from cohortmill.models.cox import cox_models
 from cohortmill.models.logistic import logistic, probability
 from cohortmill.models.terms import coefficient_table, predictor_table, saved_predictor, with_ratios
+from cohortmill.operators.baseline_table import baseline_table, baseline_tests, by_arm
 from cohortmill.operators.evaluation import area_under, roc_curve
+from cohortmill.operators.joins import assemble
 from cohortmill.operators.survival import follow_up
+from cohortmill.plans.studies.als import als_augmented_study
 from cohortmill.plans.studies.batch import run_studies
 from cohortmill.runtime import concurrently
 from cohortmill.sources.release import Release
+from cohortmill.sources.schemas import COMORBIDITY_FLAGS
 from cohortmill.sources.workspace import Workspace
 
-__all__ = ["als_warehouse_to_hazard", "als_cohort_risk_scoring"]
+__all__ = ["als_warehouse_to_hazard", "als_cohort_risk_scoring", "als_severity_comparison"]
 
 
 def als_warehouse_to_hazard(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -50,5 +54,24 @@ def als_cohort_risk_scoring(
     return scores
 
 
+def als_severity_comparison(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Whether the warehouse's riluzole users were sicker at baseline, which would confound the drug's effect.
+
+    Tests every comorbidity, function flag and kind of support between the arms. Stores the patients with all of
+    these covariates, and their baseline table.
+    """
+    workspace = Workspace(spark, output)
+    study = als_augmented_study(spark, source, workspace.folder)
+    covariates = [workspace.load(name) for name in ("als_comorbidity_index", "als_baseline_function")]
+    patients = workspace.save("als_severity", assemble(study, *covariates))
+    numeric = ["age_at_dx_date1", "bmi", "cci_tot"]
+    categorical = ["sex", "race", *COMORBIDITY_FLAGS, "lgs_weak", "rgs_weak", "speech_abn", "nutr_supp", "resp_supp"]
+    tables = {
+        "als_severity_comparison": baseline_tests(patients, numeric, categorical, "riluzole_ind"),
+        "als_severity_table": baseline_table(patients, numeric, categorical, by_arm("riluzole_ind")),
+    }
+    return workspace.save_all(tables)[0]
+
+
 def _study_table(release: Release, workspace: Workspace) -> DataFrame:
     return run_studies(release, workspace, ["als_mortality_study"])["als_mortality_study"]

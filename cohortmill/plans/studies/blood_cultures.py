@@ -15,7 +15,7 @@ from cohortmill.runtime import materialize
 from cohortmill.sources.release import Release
 from cohortmill.sources.workspace import Workspace
 
-__all__ = ["blood_culture_sepsis_study", "culture_turnaround_times", "visit_attrition_counts"]
+__all__ = ["blood_culture_sepsis_study", "culture_turnaround_times", "culture_wait_counts", "visit_attrition_counts"]
 
 STUDY_PERIOD = datetime.date(2021, 6, 30), datetime.date(2025, 6, 30)
 ADULT_AGE = 18
@@ -72,6 +72,13 @@ def culture_turnaround_times(spark: SparkSession, source: str) -> DataFrame:
     return _turnarounds(release, release["encounter"])
 
 
+def culture_wait_counts(spark: SparkSession, source: str) -> DataFrame:
+    """How many patients, visits and cultures of each type waited how many days from order to result."""
+    waits = culture_turnaround_times(spark, source).groupBy("bc_type", "tat_order_rslt_day")
+    patients, visits = F.count_distinct("patid").alias("n_patients"), F.count_distinct("encounterid").alias("n_visits")
+    return waits.agg(patients, visits, F.count("*").alias("n_cultures"))
+
+
 def visit_attrition_counts(spark: SparkSession, source: str) -> DataFrame:
     """Visits and patients left after each inclusion rule of the blood-culture study."""
     release = Release(spark, source)

@@ -6,12 +6,19 @@ from pyspark.sql import functions as F
 from cohortmill.functions.dates import days_between, exact_years
 from cohortmill.functions.values import BMI_CUTS, any_of, body_mass_index, classify, flag
 from cohortmill.operators.joins import assemble, lookup_join
+from cohortmill.operators.phenotypes import exposure_spans
 from cohortmill.operators.quality import step_counts
 from cohortmill.plans.code_sets import HYPERTENSION, INPATIENT, OFFICE_VISIT, SERUM_CREATININE
 from cohortmill.sources.release import Release
 from cohortmill.sources.workspace import Workspace
 
-__all__ = ["uncontrolled_bp_cohort", "long_stay_high_creatinine", "pediatric_admissions", "bmi_class_counts"]
+__all__ = [
+    "uncontrolled_bp_cohort",
+    "long_stay_high_creatinine",
+    "pediatric_admissions",
+    "bmi_class_counts",
+    "drug_class_spans",
+]
 
 # Systolic pressures, in mmHg, from which a reading is high and very high.
 HIGH_SYSTOLIC = 140
@@ -100,3 +107,10 @@ def bmi_class_counts(spark: SparkSession, source: str, output: str | None = None
     readings = vitals.select("vitalid", "patid", bmi.alias("bmi")).dropna().withColumn("bmi_category", category)
     classes = Workspace(spark, output).save("bmi_readings", readings).groupBy("bmi_category")
     return classes.agg(F.count_distinct("patid").alias("pat_cnt"), F.count("*").alias("reading_cnt"))
+
+
+def drug_class_spans(spark: SparkSession, source: str) -> DataFrame:
+    """Many orders reduced to one row per patient and drug class: how many, from when, and for how long."""
+    release = Release(spark, source)
+    classes = release.code_list("drug_class").select("code", F.col("label").alias("drug_class")).dropna()
+    return exposure_spans(release["prescribing"], classes, ["drug_class"])

@@ -8,7 +8,7 @@ from cohortmill.functions.dates import at_clock_time, hours_crossed
 from cohortmill.operators.joins import lookup_join
 from cohortmill.operators.ordered import top_rows
 from cohortmill.operators.outcomes import conflicting_deaths, resolve_deaths
-from cohortmill.operators.quality import duplicate_counts, missing_counts
+from cohortmill.operators.quality import duplicate_counts, missing_counts, repeated_rows
 from cohortmill.operators.reshape import union_all, union_labelled
 from cohortmill.operators.sampling import sample_rows
 from cohortmill.sources.release import Release
@@ -17,11 +17,13 @@ from cohortmill.sources.workspace import Workspace
 
 __all__ = [
     "duplicate_report",
+    "facts_charted_twice",
     "missing_rates",
     "implausible_date_report",
     "death_date_resolution",
     "slowest_lab_turnarounds",
     "spot_check_sample",
+    "table_preview",
 ]
 
 
@@ -32,6 +34,13 @@ def duplicate_report(spark: SparkSession, source: str) -> DataFrame:
     return union_labelled({name: duplicate_counts(release[name], ROW_IDS.get(name)) for name in tables}, "table_name")
 
 
+def facts_charted_twice(spark: SparkSession, source: str, table: str = "vital") -> DataFrame:
+    """The ids under which one fact was charted more than once. Keeping only ``first_id`` removes the repeats."""
+    rows, row_id = Release(spark, source)[table], ROW_IDS[table]
+    repeats = repeated_rows(rows, [name for name in rows.columns if name != row_id], row_id)
+    return repeats.select(F.col(row_id).alias("row_id"), "patid", "first_id", "n_copies")
+
+
 def missing_rates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The share of nulls in every column of three tables. Also stores the analytic file's complete cases."""
     release = Release(spark, source)
@@ -83,3 +92,13 @@ def spot_check_sample(spark: SparkSession, source: str, size: int = 5, seed: int
     """A random handful of vital rows to look at. The same seed always gives the same rows."""
     vitals = Release(spark, source)["vital"].select("vitalid", "patid", "measure_date", "ht", "wt", "original_bmi")
     return sample_rows(vitals, "vitalid", size, seed)
+
+
+def table_preview(
+    spark: SparkSession, source: str, table: str = "encounter", order_by: str = "admit_date", count: int = 6
+) -> DataFrame:
+    """The first and the last rows of a table in the order of one column, which is where wrong entries show."""
+    rows = Release(spark, source)[table].dropna(subset=[order_by])
+    order = [F.col(order_by), F.col(rows.columns[0])]
+    ends = {"first": top_rows(rows, order, count), "last": top_rows(rows, order, count, ascending=False)}
+    return union_labelled(ends, "end")

@@ -51,20 +51,8 @@ def normal_two_sided(z: float) -> float:
 
 @_p_value
 def chi_square_upper(statistic: float, df: float) -> float:
-    """Upper tail of the chi-square distribution, which is a regularised incomplete gamma function."""
-    a, x = df / 2, statistic / 2
-    if x <= 0 or math.isinf(x):
-        return float(x <= 0)
-    front = math.exp(a * math.log(x) - x - math.lgamma(a))
-    if x > a + 1:
-        return front / _continued_fraction(x + 1 - a, ((k * (a - k), x + 2 * k + 1 - a) for k in count(1)))
-    term = total = 1 / a
-    for k in count(1):
-        term *= x / (a + k)
-        total += term
-        if term < total * _PRECISION:
-            break
-    return 1 - front * total
+    """Upper tail of the chi-square distribution."""
+    return _gamma_tail(df / 2, statistic / 2)
 
 
 @_p_value
@@ -115,11 +103,31 @@ def solve_falling(function: Callable[[float], float], target: float, low: float,
     return (low + high) / 2
 
 
+def _gamma_tail(a: float, x: float) -> float:
+    """The regularised upper incomplete gamma function."""
+    if x <= 0 or math.isinf(x):
+        return float(x <= 0)
+    front = math.exp(a * math.log(x) - x - math.lgamma(a))
+    if x > a + 1:
+        return front / _continued_fraction(x + 1 - a, ((k * (a - k), x + 2 * k + 1 - a) for k in count(1)))
+    term = total = 1 / a
+    for k in count(1):
+        term *= x / (a + k)
+        total += term
+        if term < total * _PRECISION:
+            break
+    return 1 - front * total
+
+
 def _f_tail(statistic: float, df_between: float, df_within: float) -> float:
+    """A regularised incomplete beta function."""
     if statistic <= 0 or math.isinf(statistic):
         return float(statistic <= 0)
     a, b = df_within / 2, df_between / 2
     odds = statistic * b / a
+    if a > 1e6 * b:
+        # The continued fraction would lose its digits here, and Bartlett's chi-square limit has all of them.
+        return _gamma_tail(b, (a + (b - 1) / 2) * math.log1p(odds))
     front = math.exp(b * math.log(odds) - (a + b) * math.log1p(odds) - _log_beta(a, b))
     if 1 / (1 + odds) < (a + 1) / (a + b + 2):
         return front / a / _continued_fraction(1.0, _beta_terms(a, b, 1 / (1 + odds)))

@@ -11,8 +11,11 @@ _SALT = "_salt"
 _GROUP = "_summary_group"
 _SUMMARY = "_summary"
 
-# A hot key is split at most this many ways, and at most twice as many keys count as hot.
-_MAX_WAYS = 2048
+# A hot key is split several ways per partition, so that the parts even out. The two limits bound how many
+# lookup rows are repeated.
+_WAYS_PER_PARTITION = 8
+_MAX_WAYS = 4096
+_MAX_HOT_KEYS = 2048
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -33,9 +36,10 @@ def lookup_join(events: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
     if fits_broadcast(lookup):
         return events.join(lookup, list(on), how)
 
-    ways = min(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_WAYS)
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways, hot_share = min(_WAYS_PER_PARTITION * partitions, _MAX_WAYS), 1 / min(2 * partitions, _MAX_HOT_KEYS)
     key_hash = F.xxhash64(*on)
-    hot = key_hash.isin(events.select(key_hash.alias("key")).freqItems(["key"], 0.5 / ways).first()[0])
+    hot = key_hash.isin(events.select(key_hash.alias("key")).freqItems(["key"], hot_share).first()[0])
     spread = events.withColumn(_SALT, F.when(hot, F.pmod(F.hash(*events.columns), F.lit(ways))).otherwise(0))
     # The hash depends on the type, so both sides must hash keys of the same types.
     typed = lookup.withColumns({name: F.col(name).try_cast(events.schema[name].dataType) for name in on})

@@ -1 +1,5 @@
 """Tests of the library. They read the sample releases from the folder named in TEST_DATA_DIR."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -8,9 +8,11 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.sources.schemas import ROW_IDS, SCHEMAS
@@ -91,6 +93,18 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(map(tuple, table.select(*columns or "*").collect()))
 
 
+def frame(table: DataFrame, *index: str) -> pd.DataFrame:
+    """A result in pandas, indexed by its key, which must not repeat."""
+    rows = table.toArrow().to_pandas()
+    return rows.set_index(list(index), verify_integrity=True).sort_index() if index else rows
+
+
+def assert_close(actual: object, expected: object, rel: float = 1e-7, absolute: float = 1e-12) -> None:
+    """Numbers or sequences of them agree. Null equals NaN."""
+    got, wanted = (np.asarray(values, dtype=float) for values in (actual, expected))
+    assert got == pytest.approx(wanted if wanted.ndim else float(wanted), rel=rel, abs=absolute, nan_ok=True)
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; floats may differ by their last digits."""
     found = actual.toArrow()

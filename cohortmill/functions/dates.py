@@ -41,7 +41,15 @@ def exact_years(start: Column | str, end: Column | str) -> Column:
 
 def at_clock_time(day: Column | str, clock: Column | str) -> Column:
     """A timestamp without zone from a date and HH:MM text; null unless that reads 00:00 to 23:59."""
+    return F.timestamp_add("MINUTE", _minute_of_day(clock), as_column(day).cast("timestamp_ntz"))
+
+
+def clock_hour(day: Column | str, clock: Column | str) -> Column:
+    """The running number of the hour that a date and HH:MM text fall in. Two differ by the boundaries between."""
+    return F.unix_date(day).cast("bigint") * 24 + F.floor(_minute_of_day(clock) / 60)
+
+
+def _minute_of_day(clock: Column | str) -> Column:
     clock = as_column(clock)
     hour, minute = clock.substr(1, 2).try_cast("int"), clock.substr(4, 2).try_cast("int")
-    midnight = as_column(day).cast("timestamp_ntz")
-    return F.when(clock.rlike(_CLOCK_TIME), F.timestamp_add("MINUTE", hour * 60 + minute, midnight))
+    return F.when(clock.rlike(_CLOCK_TIME), hour * 60 + minute)

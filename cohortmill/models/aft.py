@@ -63,10 +63,8 @@ def aft_models(subjects: DataFrame, terms: Terms, distributions: Sequence[str] =
         totals = blocks.summarise(_exposure)
         start = np.zeros(len(terms))
         start[0] = math.log(totals["days"] / max(totals["deaths"], 1)) if totals else 0.0
-        searches = {
-            name: maximise(terms, start) if name == "exponential" else maximise((*terms, LOG_SCALE), np.append(start, 1))
-            for name in distributions
-        }
+        fixed_scale, free_scale = (terms, start), ((*terms, LOG_SCALE), np.append(start, 1))
+        searches = {name: maximise(*(fixed_scale if name == "exponential" else free_scale)) for name in distributions}
 
         def evaluate(requests: dict) -> dict:
             def block_summary(block: np.ndarray) -> dict:

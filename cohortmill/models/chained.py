@@ -2,8 +2,9 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,15 +22,21 @@ from cohortmill.runtime import concurrently, materialize, small_table
 
 _LOG = logging.getLogger(__name__)
 
-# Numeric variables enter the regressions as whole numbers from 0 to this. Their sums of products are then
-# exact, so the coefficients and every match come out the same however the rows are split.
+# Numeric variables enter the regressions as whole numbers from 0 to this. Their sums of products are then exact,
+# so the coefficients and every match come out the same however the rows are split.
 _GRID = 2**20
 
-# Chains are stable when no imputed mean moves by more than a share of the variable's standard deviation plus
-# so many standard errors, which is what drawing again would move it anyway.
+# Chains are stable when no imputed mean moves by more than a share of the variable's standard deviation plus so
+# many standard errors, which is what drawing again would move it anyway.
 _STABLE_SHARE = 0.01
 _STABLE_ERRORS = 3
 
+# The version number under which the complete rows are summed, once for all versions.
+_EVERY_VERSION = 0
+
+# Sums of products of all coded variables, per version and pattern of gaps.
+Products = Mapping[tuple[int, int], np.ndarray]
+
 
 def impute_chained(
     rows: DataFrame,
@@ -45,176 +52,199 @@ def impute_chained(
 ) -> DataFrame:
     """Completed copies of the targets: one row per key and version ``imp``, with ``<target>_imputed`` flags.
 
-    Each sweep predicts every target in turn from the other targets and the predictors, with coefficients drawn
-    from their posterior, and gives each gap the observed value of one of the rows with the nearest prediction.
-    A null predictor counts as a category of its own. A target that is never observed stays null.
+    Each sweep predicts every target in turn from the other targets and the predictors, with coefficients drawn from
+    their posterior, and gives each gap the observed value of one of the rows with the nearest prediction. A null
+    predictor counts as a category of its own. A target that is never observed stays null.
     """
-    chains = _Chains.prepare(rows, key, targets, numeric, categorical, versions, seed)
-    state = chains.per_version(chains.base.where(F.col("gaps") > 0))
-    fixed, sums = concurrently(
-        rows.sparkSession,
-        lambda: chains.products(chains.base.where(F.col("gaps") == 0).withColumn("imp", F.lit(0))),
-        lambda: chains.products(state),
-    )
-    incomplete = [i for i in chains.fillable if any(gaps >> i & 1 for _, gaps in sums)]
-    # A single target depends on nothing that changes, so one sweep draws from its final distribution.
-    for sweep in range(max_sweeps if len(incomplete) > 1 else 1):
-        before = sums
-        for i in incomplete:
-            state = chains.redraw(state, fixed | sums, i, sweep, nearest)
-            sums = chains.products(state) if len(incomplete) > 1 else sums
-        if sweep and all(chains.is_stable(fixed | before, fixed | sums, i) for i in incomplete):
-            _LOG.info("chained imputation was stable after %d sweeps", sweep + 1)
-            break
-
-    completed = chains.per_version(chains.base.where(F.col("gaps") == 0)).unionByName(state)
+    data = _CodedRows.of(rows, key, targets, numeric, categorical)
+    chains = _Chains(data, versions, nearest, seed)
+    completed = chains.per_version(data.complete).unionByName(chains.run(max_sweeps))
     values = [F.col(f"y{i}").cast(rows.schema[name].dataType).alias(name) for i, name in enumerate(targets)]
     flags = [flag(_lacks(i)).alias(f"{name}_imputed") for i, name in enumerate(targets)]
     return completed.select(F.col("key").alias(key), "imp", *values, *flags)
 
 
-def _lacks(target: int) -> Column:
-    return F.getbit("gaps", F.lit(target)) == 1
-
-
-def _exact_products(block: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
-    """Per version and pattern of gaps (the first two columns), the other columns' sums of products."""
-    whole = block.astype(np.int64)
-    groups = whole[:, 0] << 32 | whole[:, 1]
-    parts = {divmod(group, 2**32): whole[groups == group, 2:] for group in np.unique(groups).tolist()}
-    return {group: (part.T @ part).astype(object) for group, part in parts.items()}
+def pool_fits(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
+    """Combine the fits of one model to several imputed sets by Rubin's rules."""
+    estimates = np.array([fit.estimates for fit in fits])
+    estimate, between = estimates.mean(axis=0), estimates.var(axis=0, ddof=1)
+    within = np.mean([fit.std_errors**2 for fit in fits], axis=0)
+    error = np.sqrt(within + (1 + 1 / len(fits)) * between)
+    columns = {
+        "estimate": estimate,
+        "within_var": within,
+        "between_var": between,
+        "std_error": error,
+        "ci_low": estimate - Z_95 * error,
+        "ci_high": estimate + Z_95 * error,
+    }
+    records = [
+        {"term": term.name, "n": fits[0].n, **{name: float(values[j]) for name, values in columns.items()}}
+        for j, term in enumerate(fits[0].terms)
+    ]
+    return small_table(spark, records, f"term string, n bigint, {', '.join(f'{name} double' for name in columns)}")
 
 
-def _moments(products: dict, version: int, target: int, lacking: bool) -> Moments:
-    """Moments of a version's rows in which the target was missing, or of those in which it was observed."""
-    parts = (part for (imp, gaps), part in products.items() if imp in (0, version) and gaps >> target & 1 == lacking)
-    total = sum(parts)
-    n, sums = total[0, 0], total[0, 1:]
-    return Moments(n, (sums / n).astype(float), ((n * total[1:, 1:] - np.outer(sums, sums)) / n).astype(float))
+def _lacks(target: int) -> Column:
+    return F.getbit("gaps", F.lit(target)) == 1
 
 
 @dataclass(frozen=True)
-class _Chains:
-    """The imputation problem. Only rows with gaps are kept per version; complete ones serve every chain.
+class _CodedRows:
+    """Stored rows with the key, a bit per missing target in ``gaps``, the targets y0, y1, ... and the predictors.
 
-    ``base`` has the key, a bit per missing target in ``gaps``, the targets y0, y1, ... and coded predictors.
-    ``variables`` are the whole-number codes of all of these, targets first.
+    ``codes`` give each variable as a whole number, targets first. A variable with ``levels`` is categorical, and
+    its code is the number of its level, or 0 for null.
     """
 
-    base: DataFrame
-    variables: list[Column]
-    fillable: list[int]
+    complete: DataFrame
+    incomplete: DataFrame
     size: int
-    versions: int
-    seed: int
+    codes: list[Column]
+    levels: list[int | None]
+    fillable: list[int]
 
     @classmethod
-    def prepare(
-        cls,
-        rows: DataFrame,
-        key: str,
-        targets: Sequence[str],
-        numeric: Sequence[str],
-        categorical: Sequence[str],
-        versions: int,
-        seed: int,
-    ) -> "_Chains":
+    def of(
+        cls, rows: DataFrame, key: str, targets: Sequence[str], numeric: Sequence[str], categorical: Sequence[str]
+    ) -> "_CodedRows":
         """Code the variables and store the rows."""
-        measures = [*targets, *numeric]
-        ranges = [F.struct(F.count(name), F.min(name), F.max(name), F.avg(name)).alias(name) for name in measures]
-        found, *levels = concurrently(
-            rows.sparkSession,
-            rows.agg(F.count("*"), *ranges).first,
-            *[lambda name=name: levels_of(rows, name) for name in categorical],
-        )
-
-        def coded(name: str, value: Column) -> Column:
-            n, low, high, mean = found[name]
-            if not n or low == high:
+        ranges = [F.struct(F.count(c), F.min(c), F.max(c), F.avg(c)).alias(c) for c in [*targets, *numeric]]
+        searches = [partial(levels_of, rows, name) for name in categorical]
+        found, *levels = concurrently(rows.sparkSession, rows.agg(F.count("*"), *ranges).first, *searches)
+        size, observed = found[0], {name: found[name][0] for name in [*targets, *numeric]}
+
+        def on_grid(name: str, value: str) -> Column:
+            _, low, high, mean = found[name]
+            if low == high:
                 return F.lit(0)
             return F.rint((or_else(value, mean) - low) * (_GRID / (high - low))).cast("int")
 
-        predictors = [coded(name, F.col(name)) for name in numeric]
-        predictors += [flag(F.col(name).isNull()) for name in numeric if found[name][0] < found[0]]
-        predictors += [flag(F.col(name) == level) for name, own in zip(categorical, levels) for level in own]
-        base = rows.select(
-            F.col(key).alias("key"),
-            sum(flag(F.col(name).isNull()) * 2**i for i, name in enumerate(targets)).alias("gaps"),
-            *[F.col(name).cast("double").alias(f"y{i}") for i, name in enumerate(targets)],
-            *[predictor.alias(f"x{j}") for j, predictor in enumerate(predictors)],
+        predictors = [on_grid(name, name) for name in numeric]
+        predictors += [flag(F.col(name).isNull()) for name in numeric if observed[name] < size]
+        level_counts = [None] * (len(targets) + len(predictors)) + [len(own) for own in levels]
+        for name, own in zip(categorical, levels):
+            predictors.append(F.coalesce(*[F.when(F.col(name) == v, i) for i, v in enumerate(own, 1)], F.lit(0)))
+        stored = materialize(
+            rows.select(
+                F.col(key).alias("key"),
+                sum(flag(F.col(name).isNull()) * 2**i for i, name in enumerate(targets)).alias("gaps"),
+                *[F.col(name).cast("double").alias(f"y{i}") for i, name in enumerate(targets)],
+                *[predictor.alias(f"x{j}") for j, predictor in enumerate(predictors)],
+            )
         )
-        variables = [coded(name, F.col(f"y{i}")) for i, name in enumerate(targets)]
-        variables += [F.col(f"x{j}") for j in range(len(predictors))]
-        fillable = [i for i, name in enumerate(targets) if found[name][0]]
-        return cls(materialize(base), variables, fillable, found[0], versions, seed)
+        codes = [on_grid(name, f"y{i}") for i, name in enumerate(targets)]
+        codes += [F.col(f"x{j}") for j in range(len(predictors))]
+        fillable = [i for i, name in enumerate(targets) if 0 < observed[name] < size]
+        return cls(stored.where("gaps = 0"), stored.where("gaps > 0"), size, codes, level_counts, fillable)
+
+    def products(self, rows: DataFrame) -> Products:
+        """One pass that serves the regressions of every target in every version."""
+        coded = rows.select("imp", "gaps", *[code.alias(f"code{j}") for j, code in enumerate(self.codes)])
+        return Blocks(coded).summarise(partial(_exact_products, levels=self.levels))
+
+    def prediction(self, target: int, slopes: np.ndarray) -> Column:
+        """A target's linear prediction from all other variables, given one row of slopes per version."""
+        prediction, column = F.lit(0.0), 0
+        for j, (code, levels) in enumerate(zip(self.codes, self.levels)):
+            if levels is not None:
+                offsets = np.pad(slopes[:, column : column + levels], ((0, 0), (1, 0)))
+                prediction += _constants(offsets.ravel())[(F.col("imp") - 1) * (levels + 1) + code]
+                column += levels
+            elif j != target:
+                prediction += _constants(slopes[:, column])[F.col("imp") - 1] * code
+                column += 1
+        return prediction
+
+
+@dataclass(frozen=True)
+class _Chains:
+    """One chain per version. Their state is a copy of the rows with gaps; the complete rows serve them all."""
+
+    data: _CodedRows
+    versions: int
+    nearest: int
+    seed: int
 
     def per_version(self, rows: DataFrame) -> DataFrame:
         """One copy of the rows for each version."""
         return rows.withColumn("imp", F.explode(F.sequence(F.lit(1), F.lit(self.versions))))
 
-    def products(self, rows: DataFrame) -> dict:
-        """One pass for the regressions of every target in every version."""
-        columns = [variable.alias(f"v{j}") for j, variable in enumerate([F.lit(1), *self.variables])]
-        return Blocks(rows.select("imp", "gaps", *columns)).summarise(_exact_products)
-
-    def redraw(self, state: DataFrame, products: dict, target: int, sweep: int, nearest: int) -> DataFrame:
-        """The state after drawing the target's gaps again in every version."""
-        others = [j for j in range(len(self.variables)) if j != target]
-        slopes = [self._draw_slopes(products, imp, target, others, sweep) for imp in range(1, self.versions + 1)]
-        by_variable = (F.expr(f"array({', '.join(f'{b!r}D' for b in own)})[imp - 1]") for own in zip(*slopes))
-        place = [
+    def run(self, max_sweeps: int) -> DataFrame:
+        """The state once the chains are stable, or after the last sweep."""
+        data, state = self.data, self.per_version(self.data.incomplete)
+        if not data.fillable:
+            return state
+        sums = data.products(data.complete.withColumn("imp", F.lit(_EVERY_VERSION)).unionByName(state))
+        if len(data.fillable) == 1:
+            # A single target depends on nothing that changes, so its first draw is from its final distribution.
+            return self._redraw(state, sums, data.fillable[0], 1)
+        for sweep in range(1, max_sweeps + 1):
+            before = sums
+            for target in data.fillable:
+                state = self._redraw(state, sums, target, sweep)
+                sums = sums | data.products(state)
+            if sweep > 1 and all(self._is_stable(before, sums, target) for target in data.fillable):
+                _LOG.info("chained imputation was stable after %d sweeps", sweep)
+                return state
+        _LOG.warning("chained imputation was not seen to be stable after %d sweeps", max_sweeps)
+        return state
+
+    def _redraw(self, state: DataFrame, sums: Products, target: int, sweep: int) -> DataFrame:
+        slopes = np.array([self._draw_slopes(sums, imp, target, sweep) for imp in range(1, self.versions + 1)])
+        everybody = state.withColumn("row", F.struct(*state.columns)).unionByName(
+            self.per_version(self.data.complete), allowMissingColumns=True
+        )
+        entries = everybody.select(
             F.col("imp").alias("pool"),
-            sum((self.variables[j] * b for j, b in zip(others, by_variable)), F.lit(0.0)).alias("prediction"),
-            random_order("key", self.seed, F.col("imp"), target, sweep).alias("lot"),
-        ]
-        observed = state.where(~_lacks(target))
-        donors = self.per_version(self.base.where(F.col("gaps") == 0)).unionByName(observed)
-        donors = donors.select(*place, F.col(f"y{target}").alias("value"))
-        receivers = state.where(_lacks(target)).select(*place, F.struct(*state.columns).alias("receiver"))
-        entries = donors.unionByName(receivers, allowMissingColumns=True)
-        drawn = match_donors(entries, self.size * self.versions, nearest)
-        filled = drawn.select(F.col("receiver").withField(f"y{target}", F.col("value")).alias("row"))
-        return observed.unionByName(filled.select("row.*"))
-
-    def is_stable(self, before: dict, after: dict, target: int) -> bool:
-        """Whether the target's imputed mean, over all versions, moved no more than chance would move it."""
-        versions = range(1, self.versions + 1)
-        old, new = ([_moments(sums, imp, target, True) for imp in versions] for sums in (before, after))
-        moved = abs(np.mean([b.mean[target] - a.mean[target] for a, b in zip(old, new)]))
-        observed = _moments(after, 1, target, False)
-        deviation = math.sqrt(observed.scatter[target, target] / observed.n)
-        return moved <= deviation * (_STABLE_SHARE + _STABLE_ERRORS * math.sqrt(2 / (new[0].n * self.versions)))
+            self.data.prediction(target, slopes).alias("prediction"),
+            random_order("key", self.seed, F.col("imp"), f"target {target}, sweep {sweep}").alias("lot"),
+            F.when(~_lacks(target), F.col(f"y{target}")).alias("value"),
+            "row",
+        )
+        matched = match_donors(entries, self.data.size * self.versions, self.nearest)
+        return matched.select("row.*", "value").withColumn(f"y{target}", F.col("value")).drop("value")
 
-    def _draw_slopes(self, products: dict, version: int, target: int, others: list[int], sweep: int) -> list[float]:
+    def _draw_slopes(self, sums: Products, version: int, target: int, sweep: int) -> np.ndarray:
         """Slopes from the posterior of the target's regression. The intercept cannot change a match."""
-        sums, order = _moments(products, version, target, False), [*others, target]
-        arranged = Moments(sums.n, sums.mean[order], sums.scatter[np.ix_(order, order)])
-        fit = LeastSquares.solve(as_terms(f"v{j}" for j in others), arranged).fit
+        known = _moments(sums, version, target, lacking=False)
+        order = [j for j in range(len(known.mean)) if j != target] + [target]
+        arranged = Moments(known.n, known.mean[order], known.scatter[np.ix_(order, order)])
+        fit = LeastSquares.solve(as_terms(map(str, order[:-1])), arranged).fit
         slopes, free = fit.coefficients[1:].copy(), fit.std_errors[1:] > 0
         if free.any():
             random = np.random.default_rng([self.seed, version, target, sweep])
             root = np.linalg.cholesky(fit.covariance[1:, 1:][np.ix_(free, free)])
             inflation = math.sqrt(fit.residual_df / random.chisquare(fit.residual_df))
             slopes[free] += inflation * root @ random.standard_normal(free.sum())
-        return slopes.tolist()
+        return slopes
 
+    def _is_stable(self, before: Products, after: Products, target: int) -> bool:
+        versions = range(1, self.versions + 1)
+        old, new = ([_moments(sums, imp, target, lacking=True) for imp in versions] for sums in (before, after))
+        moved = abs(np.mean([b.mean[target] - a.mean[target] for a, b in zip(old, new)]))
+        known = _moments(after, 1, target, lacking=False)
+        deviation = math.sqrt(known.scatter[target, target] / known.n)
+        return moved <= deviation * (_STABLE_SHARE + _STABLE_ERRORS * math.sqrt(2 / (new[0].n * self.versions)))
 
-def pool_fits(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
-    """Combine the fits of one model to several imputed sets by Rubin's rules."""
-    estimates = np.array([fit.estimates for fit in fits])
-    estimate, between = estimates.mean(axis=0), estimates.var(axis=0, ddof=1)
-    within = np.mean([fit.std_errors**2 for fit in fits], axis=0)
-    error = np.sqrt(within + (1 + 1 / len(fits)) * between)
-    columns = {
-        "estimate": estimate,
-        "within_var": within,
-        "between_var": between,
-        "std_error": error,
-        "ci_low": estimate - Z_95 * error,
-        "ci_high": estimate + Z_95 * error,
-    }
-    records = [
-        {"term": term.name, "n": fits[0].n, **{name: float(values[j]) for name, values in columns.items()}}
-        for j, term in enumerate(fits[0].terms)
-    ]
-    return small_table(spark, records, f"term string, n bigint, {', '.join(f'{name} double' for name in columns)}")
+
+def _constants(values: Iterable[float]) -> Column:
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+
+
+def _exact_products(block: np.ndarray, levels: Sequence[int | None]) -> Products:
+    """From rows of version, gaps and codes. The products start with a constant, and use an indicator per level."""
+    version, gaps, *codes = block.T.astype(np.int64)
+    terms = [code if n is None else code == np.arange(1, n + 1)[:, None] for code, n in zip(codes, levels)]
+    design, groups = np.vstack([np.ones_like(gaps), *terms]), version << 32 | gaps
+    parts = {divmod(group, 2**32): design.compress(groups == group, axis=1) for group in np.unique(groups).tolist()}
+    return {group: (part @ part.T).astype(object) for group, part in parts.items()}
+
+
+def _moments(sums: Products, version: int, target: int, lacking: bool) -> Moments:
+    """Moments of a version's rows in which the target was missing, or of those in which it was observed."""
+    total = sum(
+        part for (imp, gaps), part in sums.items() if imp in (version, _EVERY_VERSION) and gaps >> target & 1 == lacking
+    )
+    n, totals = total[0, 0], total[0, 1:]
+    return Moments(n, (totals / n).astype(float), ((n * total[1:, 1:] - np.outer(totals, totals)) / n).astype(float))

@@ -55,9 +55,11 @@ class CoxData:
             return float(score @ invert(information, free) @ score) if free.all() else math.nan
 
         records = []
-        for name, trends in [*((term.name, [j]) for j, term in enumerate(fit.terms)), ("global", [*range(size)])]:
-            statistic, df = score_test(trends), len(trends)
-            records.append({"term": name, "chi_square": statistic, "df": df, "p_value": chi_square_upper(statistic, df)})
+        tested = {term.name: [j] for j, term in enumerate(fit.terms)} | {"global": list(range(size))}
+        for name, trends in tested.items():
+            statistic = score_test(trends)
+            p_value = chi_square_upper(statistic, len(trends))
+            records.append({"term": name, "chi_square": statistic, "df": len(trends), "p_value": p_value})
         schema = "term string, chi_square double, df int, p_value double"
         return small_table(self.subjects.sparkSession, records, schema)
 

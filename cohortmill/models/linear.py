@@ -64,7 +64,8 @@ class LeastSquares:
     @classmethod
     def solve(cls, terms: Sequence[Term], sums: Moments) -> "LeastSquares":
         """Fit from the moments of the terms, followed by the response."""
-        means, inner, cross, squares = sums.mean[:-1], sums.scatter[:-1, :-1], sums.scatter[-1, :-1], sums.scatter[-1, -1]
+        means, inner = sums.mean[:-1], sums.scatter[:-1, :-1]
+        cross, squares = sums.scatter[-1, :-1], sums.scatter[-1, -1]
         free = independent_columns(inner)
         inverse = invert(inner, free)
         if sums.n == 0:

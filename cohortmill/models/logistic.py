@@ -76,16 +76,18 @@ class LogisticData:
 
 
 def _likelihood(block: np.ndarray, columns: Sequence[int], subset: int, beta: np.ndarray) -> Likelihood:
-    x = block[:, columns]
-    used = (block[:, subset] == 1) & ~np.isnan(x).any(axis=1)
-    x, (trials, events) = x[used], block[used, -2:].T
-    log_odds = x @ beta
-    log_p, log_q = -np.logaddexp(0, -log_odds), -np.logaddexp(0, log_odds)
+    values = block.T[[*columns, -2, -1]]
+    used = (block[:, subset] == 1) & ~np.isnan(values.sum(axis=0))
+    values = values if used.all() else values.compress(used, axis=1)
+    x, (trials, events) = values[:-2], values[-2:]
+    log_odds = beta @ x
+    shared = np.log1p(np.exp(-np.abs(log_odds)))
+    log_p, log_q = np.minimum(log_odds, 0) - shared, np.minimum(-log_odds, 0) - shared
     p, q = np.exp(log_p), np.exp(log_q)
     return Likelihood(
         value=events @ log_p + (trials - events) @ log_q,
-        gradient=(events * q - (trials - events) * p) @ x,
-        information=(x.T * (trials * p * q)) @ x,
+        gradient=x @ (events * q - (trials - events) * p),
+        information=(x * (trials * p * q)) @ x.T,
         n=trials.sum(),
         events=events.sum(),
     )

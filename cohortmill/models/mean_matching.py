@@ -1,7 +1,8 @@
 """Predictive mean matching: each receiver takes the value of one of the donors with the nearest predictions.
 
-Donors and receivers are sorted together across the cluster, so a receiver's nearest donors are the ones on
-either side of it. Each task also gets the few donors beyond its own ends, which makes the search exact.
+Donors and receivers are range-partitioned together by prediction, so nearly every receiver finds its nearest
+donors in its own task. Those too close to a task's end wait, and are matched afterwards against the few outermost
+donors of all tasks. That makes the search exact.
 """
 
 import math
@@ -9,70 +10,79 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortmill.runtime import materialize
 
 _ORDER = ["pool", "prediction", "lot"]
-_DONOR = [*_ORDER, "value"]
 
-_LEAST_ROWS_PER_TASK = 40_000
-_MOST_ROWS_PER_TASK = 1_000_000
+# What an entry is when it leaves its task.
+_DONE, _WAITING, _OUTERMOST = range(3)
+
+_LEAST_ROWS_PER_TASK = 50_000
+_MOST_ROWS_PER_TASK = 750_000
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def match_donors(entries: DataFrame, size: int, nearest: int) -> DataFrame:
-    """For each receiver, its ``receiver`` struct and the ``value`` of a donor drawn among the nearest.
+    """The ``row`` of every entry that has one, with its own ``value`` or else that of one of the nearest donors.
 
-    There are about ``size`` entries, each with a whole-number ``pool``, a ``prediction``, a random long ``lot``
-    that settles ties and the draw, and either a ``value`` (donors) or a ``receiver``. Every pool needs a donor.
-    The result depends on the entries alone, not on how they fall into tasks.
+    There are about ``size`` entries. Each has a whole-number ``pool``, a ``prediction`` and a random long ``lot``,
+    which settles ties and the draw. Donors are the entries with a value, and every pool needs one. The result
+    depends on the entries alone, not on how they fall into tasks.
     """
     cores = entries.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, size // _LEAST_ROWS_PER_TASK), math.ceil(size / _MOST_ROWS_PER_TASK))
-    # Both passes read one cached plan, so a lost partition is rebuilt within the same range bounds.
-    lined_up = entries.repartitionByRange(tasks, *_ORDER).sortWithinPartitions(*_ORDER).persist()
-
-    def outermost_donors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_partition(batches):
-            donors = table.drop_null()
-            ends = pa.concat_tables([donors[:nearest], donors[max(nearest, len(donors) - nearest) :]])
-            task = pa.array(np.full(len(ends), TaskContext.get().partitionId()), pa.int32())
-            yield from ends.append_column("task", task).to_batches()
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_partition(batches):
-            task = TaskContext.get().partitionId()
-            start, stop = np.searchsorted(fringe["task"].to_numpy(), [task, task + 1]).tolist()
-            earlier, later = fringe[max(start - nearest, 0) : start], fringe[stop : stop + nearest]
-            yield from _draw(table, earlier, later, nearest).to_batches()
-
-    try:
-        donor_columns = lined_up.select(*_DONOR)
-        fringe = donor_columns.mapInArrow(outermost_donors, f"{donor_columns.schema.toNullable().toDDL()}, task int")
-        fringe = fringe.toArrow().sort_by([(name, "ascending") for name in ["task", *_ORDER]]).combine_chunks()
-        return materialize(lined_up.mapInArrow(draw, lined_up.select("receiver", "value").schema.toNullable()))
-    finally:
-        lined_up.unpersist()
-
-
-def _whole_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held = list(batches)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _draw(table: pa.Table, earlier: pa.Table, later: pa.Table, nearest: int) -> pa.Table:
-    is_donor = table["value"].is_valid().to_numpy()
-    own, receivers = table.select(_DONOR).filter(is_donor), table.filter(~is_donor)
-    donor = {name: np.concatenate([part[name].to_numpy() for part in (earlier, own, later)]) for name in _DONOR}
-    pool, prediction, lot = (receivers[name].to_numpy()[:, None] for name in _ORDER)
-
-    around = len(earlier) + np.cumsum(is_donor)[~is_donor, None] + np.arange(-nearest, nearest)
-    candidates = np.clip(around, 0, len(donor["pool"]) - 1)
-    eligible = (around == candidates) & (donor["pool"][candidates] == pool)
-    distance = np.where(eligible, np.abs(donor["prediction"][candidates] - prediction), np.inf)
-    ranking = np.lexsort((donor["lot"][candidates] * (lot | 1), distance))
-    drawn = lot % np.minimum(eligible.sum(axis=1, keepdims=True), nearest)
-    chosen = np.take_along_axis(candidates, np.take_along_axis(ranking, drawn, axis=1), axis=1)
-    return pa.table({"receiver": receivers["receiver"], "value": donor["value"][chosen[:, 0]]})
+    schema = entries.schema.toNullable().add("state", "byte")
+
+    def match_within_task(batches: Batches) -> Batches:
+        if held := list(batches):
+            yield from _match(pa.Table.from_batches(held), nearest, sees_all=tasks == 1).to_batches()
+
+    matched = materialize(entries.repartitionByRange(tasks, *_ORDER).mapInArrow(match_within_task, schema))
+    done, waiting, outermost = (matched.where(F.col("state") == state) for state in (_DONE, _WAITING, _OUTERMOST))
+    if tasks > 1:
+        donors = outermost.drop("state").toArrow()
+
+        def match_across_tasks(batches: Batches) -> Batches:
+            for batch in batches:
+                table = pa.concat_tables([donors, pa.Table.from_batches([batch])])
+                yield from _match(table, nearest, sees_all=True).to_batches()
+
+        done = done.union(waiting.drop("state").mapInArrow(match_across_tasks, schema))
+    return done.select("row", "value")
+
+
+def _match(entries: pa.Table, nearest: int, sees_all: bool) -> pa.Table:
+    """The entries with a row, matched or waiting, and unless no donor lies beyond them, the outermost donors."""
+    pool, prediction, lot, value = (entries[name].to_numpy() for name in [*_ORDER, "value"])
+    line = np.lexsort((lot, prediction, pool))
+    is_donor = ~np.isnan(value[line])
+    donors, receivers, passed = line[is_donor], line[~is_donor], np.cumsum(is_donor)[~is_donor]
+    is_inside = sees_all | ((passed >= nearest) & (passed <= len(donors) - nearest))
+    receivers = receivers[is_inside, None]
+
+    around = passed[is_inside, None] + np.arange(-nearest, nearest)
+    candidates = donors[np.clip(around, 0, len(donors) - 1)]
+    eligible = (around >= 0) & (around < len(donors)) & (pool[candidates] == pool[receivers])
+    distance = np.where(eligible, np.abs(prediction[candidates] - prediction[receivers]), np.inf)
+    # The product of two lots, wrapping around, gives every receiver its own order of equally near donors.
+    ranked = np.take_along_axis(candidates, np.lexsort((lot[candidates] * (lot[receivers] | 1), distance)), axis=1)
+    drawn = lot[receivers] % np.minimum(eligible.sum(axis=1, keepdims=True), nearest)
+    value = value.copy()
+    value[receivers] = value[np.take_along_axis(ranked, drawn, axis=1)]
+
+    filled = entries.set_column(entries.column_names.index("value"), "value", pa.array(value, from_pandas=True))
+    parts = [_with_state(filled, np.where(np.isnan(value), _WAITING, _DONE)).filter(entries["row"].is_valid())]
+    if not sees_all:
+        # A waiting receiver may have passed almost ``nearest`` donors, and needs as many again on its other side.
+        ends = entries.take(np.union1d(donors[: 2 * nearest], donors[-2 * nearest :]))
+        ends = ends.set_column(ends.column_names.index("row"), "row", pa.nulls(len(ends), ends["row"].type))
+        parts.append(_with_state(ends, np.full(len(ends), _OUTERMOST)))
+    return pa.concat_tables(parts, promote_options="default")
+
+
+def _with_state(entries: pa.Table, states: np.ndarray) -> pa.Table:
+    return entries.append_column("state", pa.array(states, pa.int8()))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.values import flag
@@ -22,6 +22,7 @@ from cohortmill.runtime import checkpoint, concurrently, fresh_folder, small_tab
 
 _FEATURES = "_features"
 _RISK = "probability"
+_UNSHUFFLED = ""
 
 # A small training set is spread over a few partitions, and a large one gets a partition per so many rows.
 _FEW_PARTITIONS = 8
@@ -116,11 +117,11 @@ def forest_importance(
         lambda: checkpoint(with_shuffled(complete, key, predictors, seed)),
     )
 
-    def variant(shuffled: str):
+    def variant(shuffled: str) -> Column:
         values = [(F.col("shuffled")[name] if name == shuffled else F.col(name)).alias(name) for name in predictors]
         return F.struct(F.lit(shuffled).alias("variant"), *values)
 
-    variants = judged.select("half", label, F.inline(F.array(*map(variant, ["", *predictors]))))
+    variants = judged.select("half", label, F.inline(F.array(*map(variant, [_UNSHUFFLED, *predictors]))))
     scored = union_all(
         with_risks(variants.where(F.col("half") != half), {"risk": forest}) for half, forest in enumerate(forests, 1)
     )
@@ -128,8 +129,9 @@ def forest_importance(
 
     decrease = sum(forest.stages[-1].featureImportances.toArray() for forest in forests)
     shares = dict(zip(predictors, (decrease / (decrease.sum() or 1)).tolist()))
+    losses = {name: accuracy[_UNSHUFFLED] - accuracy[name] for name in predictors}
     records = [
-        {"variable": name, "gini_share": shares[name], "gini_rank": rank, "accuracy_decrease": accuracy[""] - accuracy[name]}
+        {"variable": name, "gini_share": shares[name], "gini_rank": rank, "accuracy_decrease": losses[name]}
         for rank, name in enumerate(sorted(predictors, key=lambda name: (-shares[name], name)), start=1)
     ]
     return small_table(spark, records, "variable string, gini_share double, gini_rank int, accuracy_decrease double")

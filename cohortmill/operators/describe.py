@@ -43,11 +43,11 @@ def numeric_summary(values: DataFrame, by: Sequence[str]) -> DataFrame:
     positions = distribution(values, "value", by).groupBy(*by).agg(*_quartiles(), mode().alias("mode"))
     return moments.join(positions, list(by), "left").select(
         *by,
-        *["n", "n_missing", "mean", "variance"],
+        "n", "n_missing", "mean", "variance",
         F.sqrt("variance").alias("sd"),
-        *["minimum", "q1", "median", "q3", "maximum"],
+        "minimum", "q1", "median", "q3", "maximum",
         (F.col("q3") - F.col("q1")).alias("iqr"),
-        *["mode", "skewness", "kurtosis"],
+        "mode", "skewness", "kurtosis",
     )
 
 

@@ -56,7 +56,7 @@ def roc_curve(scored: DataFrame, label: str, score: str, by: Sequence[str] = ())
         (0 - F.col("falling")).alias("cutoff"),
         F.try_divide(tp, "cases").alias("sensitivity"),
         F.try_divide(tn, "controls").alias("specificity"),
-        *[tp.alias("tp"), fp.alias("fp"), fn.alias("fn"), tn.alias("tn"), "positives", "negatives"],
+        tp.alias("tp"), fp.alias("fp"), fn.alias("fn"), tn.alias("tn"), "positives", "negatives",
     )
 
 

@@ -44,6 +44,12 @@ def fill_by_stratum(rows: DataFrame, strata: Sequence[str], fills: Mapping[str,
     return filled
 
 
+def fill_from(rows: DataFrame, values: DataFrame, column: str, key: str = "patid") -> DataFrame:
+    """Fill a column's gaps from a table with one value per key. Only the rows with a gap go through the join."""
+    gaps = rows.where(F.col(column).isNull()).drop(column)
+    return rows.dropna(subset=[column]).unionByName(gaps.join(values.select(key, column), key, "left"))
+
+
 def fill_along_time(rows: DataFrame, column: str, date: str, tie: str, key: str = "patid") -> DataFrame:
     """Fill gaps in each patient's dated series two ways.
 
@@ -109,8 +115,8 @@ def _pool_neighbours(
 
     def enter(rows: DataFrame, role: str, directions: Column) -> DataFrame:
         # In a pool, null stands for an ignored category, and direction 0 ignores the numeric column.
-        choices = [(F.col(name).cast("string"), F.lit(None)) for name in categorical]
-        pools = F.array_distinct(F.array(*[F.array(*shared) for shared in product(*choices)]))
+        choices = [(F.col(name).cast("string"), F.lit(None).cast("string")) for name in categorical]
+        pools = F.array_distinct(F.array(*[F.md5(F.to_json(F.array(*shared))) for shared in product(*choices)]))
         entries = rows.withColumn("pool", F.explode(pools)).withColumn("direction", F.explode(directions))
         position = or_else(F.col(numeric) * F.col("direction"), 0)
         return entries.select("pool", "direction", position.alias("position"), F.struct(*rows.columns).alias(role))

@@ -71,10 +71,15 @@ def attrition(visits: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 
 
 def duplicate_counts(rows: DataFrame, row_id: str | None = None) -> DataFrame:
-    """One row: how many rows, distinct rows, distinct facts (ignoring the row id) and patients a table has."""
-    facts = [name for name in rows.columns if name != row_id]
-    versions = F.count_distinct(F.struct(row_id)) if row_id else F.lit(1)
-    per_fact = rows.groupBy(*facts).agg(F.count("*").alias("_rows"), versions.alias("_versions"))
+    """One row: how many rows, distinct rows, distinct facts (ignoring the row id) and patients a table has.
+
+    A patient's facts are told apart by a 128-bit digest, so that wide rows need not be shuffled.
+    """
+    # A hash skips nulls, so which columns are null has to go into it too.
+    content = [part for name in rows.columns if name != row_id for part in (F.col(name), F.isnull(name))]
+    digest = [F.xxhash64(F.lit(half), *content).alias(f"_digest{half}") for half in (0, 1)]
+    versions = F.count_distinct(row_id) if row_id else F.lit(1)
+    per_fact = rows.groupBy("patid", *digest).agg(F.count("*").alias("_rows"), versions.alias("_versions"))
     per_patient = per_fact.groupBy("patid").agg(
         F.sum("_rows").alias("rows"), F.sum("_versions").alias("versions"), F.count("*").alias("facts")
     )

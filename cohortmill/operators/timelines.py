@@ -44,8 +44,10 @@ def nearest_event(
     Ties go to the lowest ``tie``, and undated events are the last resort. With ``earlier_only``, only events
     dated on or before the anchor count. The spine holds index dates or episodes, at most one a day per patient.
     """
-    event = F.struct(tie, *[name for name in events.columns if name not in (key, tie)])
-    daily = events.groupBy(key, F.col(date).alias("_day")).agg(F.min_by(event, tie).alias("_event"))
+    # One aggregate per column, not one of a struct, lets Spark reduce numeric events without sorting them.
+    details = [tie, *[name for name in events.columns if name not in (key, date, tie)]]
+    daily = events.groupBy(key, date).agg(*[F.min_by(name, tie).alias(name) for name in details])
+    daily = daily.select(key, F.col(date).alias("_day"), F.struct(*details, date).alias("_event"))
     timeline = spine.withColumn("_day", as_column(anchor)).unionByName(daily, allowMissingColumns=True)
 
     day, is_spine = F.col("_day"), F.col("_event").isNull()

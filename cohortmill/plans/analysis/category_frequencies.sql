@@ -1,6 +1,6 @@
 WITH levels AS (
     FROM (
-        SELECT COLUMNS(['sex', 'race', 'ethnicity', 'mort_1yr', 'nutr_supp', 'resp_supp', 'riluzole_ind', 'agegrp'])::TEXT
+        SELECT sex, race, ethnicity, agegrp, COLUMNS(['mort_1yr', 'nutr_supp', 'resp_supp', 'riluzole_ind'])::TEXT
         FROM ${patients_by_age_group}
     ) UNPIVOT (level FOR variable IN (COLUMNS(*)))
 )

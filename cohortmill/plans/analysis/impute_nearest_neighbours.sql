@@ -14,7 +14,8 @@ WITH patients AS (
     FROM (SELECT DISTINCT kind FROM patients WHERE bmi IS NULL) r JOIN patients d ON d.is_donor
     QUALIFY row_number() OVER (PARTITION BY r.kind ORDER BY distance, d.patid) <= 5
 )
-SELECT patid, avg(nearest.bmi) AS bmi_imputed, count(nearest.bmi)::INT AS n_donors, max(distance)::BIGINT AS max_distance
+SELECT patid, avg(nearest.bmi) AS bmi_imputed, count(nearest.bmi)::INT AS n_donors,
+       max(distance)::BIGINT AS max_distance
 FROM patients LEFT JOIN nearest USING (kind)
 WHERE patients.bmi IS NULL
 GROUP BY patid

@@ -37,13 +37,15 @@ def confirmatory_test_report(spark: SparkSession, source: str, output: str | Non
     workspace, rows = Workspace(spark, output), patients(spark, source)
     durations = rows.where(F.col("sex").isin("F", "M")).select("sex", F.col(DURATION).cast("double").alias("value"))
     pairs = rows.select(F.col(AGE).alias("x"), F.col(DURATION).alias("y"))
-    means = welch_test(durations, F.col("sex") == "F").withColumnsRenamed({"mean_first": "mean_f", "mean_second": "mean_m"})
+    sexes = {"mean_first": "mean_f", "mean_second": "mean_m"}
+    means = welch_test(durations, F.col("sex") == "F").withColumnsRenamed(sexes)
     welch, kruskal, spearman = concurrently(
         spark,
         lambda: workspace.save("duration_means_by_sex", means),
         lambda: kruskal_wallis(durations, "sex"),
-        lambda: association.spearman(pairs),
+        lambda: association.with_correlation_test(association.spearman(pairs)),
     )
+    pearson = association.with_correlation_test(association.pearson(pairs))
     anova = attach_summary(one_way_anova(durations, "sex"), welch.select("estimate"))
     kruskal = attach_summary(kruskal, welch.select("n", "estimate"))
 
@@ -56,8 +58,8 @@ def confirmatory_test_report(spark: SparkSession, source: str, output: str | Non
         "welch_greater": line(welch, "estimate", "statistic", "df", "p_greater"),
         "anova": line(anova, "estimate", "f_statistic", F.col("n") - 2, "f_p"),
         "kruskal": line(kruskal, "estimate", "h_statistic", F.lit(1), "h_p"),
-        "pearson": line(association.with_correlation_test(association.pearson(pairs)), "r", "statistic", "df", "p_value"),
-        "spearman": line(association.with_correlation_test(spearman), "r", "statistic", "df", "p_value"),
+        "pearson": line(pearson, "r", "statistic", "df", "p_value"),
+        "spearman": line(spearman, "r", "statistic", "df", "p_value"),
     }
     return workspace.save("confirmatory_test_report", union_labelled(tests, "test"))
 

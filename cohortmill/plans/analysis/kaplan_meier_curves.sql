@@ -1,5 +1,7 @@
 WITH days AS (
-    SELECT curve, time, count(*) FILTER (outcome_status = 1) AS n_event, count(*) FILTER (outcome_status = 0) AS n_censor,
+    SELECT curve, time,
+           count(*) FILTER (outcome_status = 1) AS n_event,
+           count(*) FILTER (outcome_status = 0) AS n_censor,
            sum(count(*)) OVER (PARTITION BY curve ORDER BY time DESC)::BIGINT AS n_risk
     FROM (
         SELECT (outcome_date - dx_date1)::INT AS time, outcome_status,

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.dates import days_between
-from cohortmill.functions.values import BMI_CUTS, classify, flag
+from cohortmill.functions.values import BMI_CUTS, classify, flag, or_else
 from cohortmill.models.chained import impute_chained, pool_fits
 from cohortmill.models.linear import least_squares
 from cohortmill.models.logistic import logistic_by_subset
 from cohortmill.operators.cleaning import Scales, power_transforms
 from cohortmill.operators.describe import numeric_summary
-from cohortmill.operators.imputation import fill_by_stratum, nearest_neighbour_means
-from cohortmill.operators.joins import assemble, attach_summary
+from cohortmill.operators.imputation import fill_by_stratum, fill_from, nearest_neighbour_means
 from cohortmill.operators.quality import missing_pattern_counts, require_unique
 from cohortmill.operators.quantiles import medians
 from cohortmill.operators.reshape import levels_of, one_hot, spread, stack, union_labelled
@@ -66,9 +65,8 @@ def with_gaps_filled(rows: DataFrame, seed: int) -> DataFrame:
     """
     coded = rows.fillna(UNKNOWN, ["race", "ethnicity"])
     draws = impute_chained(coded, ["bmi"], [AGE], _DEMOGRAPHICS, versions=1, seed=seed)
-    drawn = draws.where(F.col("bmi_imputed") == 1).select("patid", F.col("bmi").alias("bmi_drawn"))
-    columns = {"bmi_observed": F.col("bmi"), "bmi": F.coalesce("bmi", "bmi_drawn")}
-    return assemble(coded, drawn).withColumns(columns).drop("bmi_drawn")
+    drawn = draws.where(F.col("bmi_imputed") == 1).select("patid", "bmi")
+    return fill_from(coded.withColumn("bmi_observed", F.col("bmi")), drawn, "bmi")
 
 
 def missing_patterns(spark: SparkSession, source: str) -> DataFrame:
@@ -136,17 +134,20 @@ def imputation_method_comparison(
     rows = patients(spark, source).select("patid", "bmi")
     median, neighbours, completed = concurrently(
         spark,
-        lambda: medians(rows, "bmi", [], "median_filled"),
-        lambda: impute_nearest_neighbours(spark, source).select("patid", F.col("bmi_imputed").alias("knn_filled")),
+        lambda: medians(rows, "bmi", [], "bmi").first().bmi,
+        lambda: impute_nearest_neighbours(spark, source).withColumnRenamed("bmi_imputed", "bmi"),
         lambda: _completed_sets(spark, source, versions, seed),
     )
-    chained = completed.where(F.col("bmi_imputed") == 1).groupBy("patid").agg(F.avg("bmi").alias("chained_filled"))
-    methods = {name: F.coalesce("bmi", name) for name in ("median_filled", "knn_filled", "chained_filled")}
-    stacked = stack(assemble(attach_summary(rows, median), neighbours, chained), methods, ["patid"], "method")
-    stacked = Workspace(spark, output).save("bmi_by_imputation_method", stacked)
+    chained = completed.where(F.col("bmi_imputed") == 1).groupBy("patid").agg(F.avg("bmi").alias("bmi"))
+    methods = {
+        "median_filled": rows.withColumn("bmi", or_else("bmi", median)),
+        "knn_filled": fill_from(rows, neighbours, "bmi"),
+        "chained_filled": fill_from(rows, chained, "bmi"),
+    }
+    stacked = Workspace(spark, output).save("bmi_by_imputation_method", union_labelled(methods, "method"))
 
-    observed = stack(rows, {"observed": F.col("bmi")}, ["patid"], "method")
-    summary = numeric_summary(observed.union(stacked), ["method"])
+    values = stacked.unionByName(rows.withColumn("method", F.lit("observed"))).withColumnRenamed("bmi", "value")
+    summary = numeric_summary(values, ["method"])
     statistics = stack(summary, ["n", "mean", "sd", "q1", "median", "q3"], ["method"], "statistic")
     columns = spread("method", F.col("value"), {name: name for name in ["observed", *methods]})
     return statistics.groupBy("statistic").agg(*columns)

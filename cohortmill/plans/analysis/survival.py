@@ -88,11 +88,12 @@ def survival_model_report(spark: SparkSession, source: str, output: str | None =
         F.count_if(days <= 0).alias("n_non_positive_time"),
         F.count_if((days > 0) & F.col(AGE).isNull()).alias("n_missing_age"),
     )
-    full, partial, _ = concurrently(
+    full, partial, *_ = concurrently(
         spark,
         lambda: aft_models(followed, ADJUSTED),
         lambda: cox_models(_with_time_term(followed), {"cox": ADJUSTED, "cox_time": WITH_TIME_TERM}),
-        lambda: workspace.save_all({"survival_dropped_rows": dropped, "survival_curve": survival.kaplan_meier(followed)}),
+        lambda: workspace.save("survival_dropped_rows", dropped),
+        lambda: workspace.save("survival_curve", survival.kaplan_meier(followed)),
     )
     records = [
         {"model": name, "likelihood": kind, **vars(fit), "n_parameters": len(fit.terms), "aic": fit.aic}

@@ -1,24 +1,37 @@
 """All ready-made jobs by name. A job module lists its jobs in ``__all__``."""
 
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from cohortmill.plans.analysis import causal, description, files, inference, prediction, preparation, regression, survival
+from cohortmill.plans.analysis import (
+    causal,
+    description,
+    files,
+    inference,
+    prediction,
+    preparation,
+    regression,
+    survival,
+)
 from cohortmill.plans.studies import als, als_analysis, areas, batch, biomarkers, blood_cultures, deliveries, diabetes
 from cohortmill.plans.warehouse import cohorts, extracts, feasibility, measurements, quality
 from cohortmill.streaming import monitors
 
 Job = Callable[..., DataFrame]
 
-_BATCH_MODULES = (
-    *(als, als_analysis, blood_cultures, biomarkers, deliveries, diabetes, areas, batch),
-    *(feasibility, cohorts, quality, measurements, extracts),
-    *(files, preparation, description, inference, regression, prediction, survival, causal),
-)
+
+def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    return {name: getattr(module, name) for module in modules for name in module.__all__}
+
 
 # Jobs whose source is a release.
-BATCH_JOBS: dict[str, Job] = {name: getattr(module, name) for module in _BATCH_MODULES for name in module.__all__}
+BATCH_JOBS = {
+    **_jobs_in(als, als_analysis, blood_cultures, biomarkers, deliveries, diabetes, areas, batch),
+    **_jobs_in(feasibility, cohorts, quality, measurements, extracts),
+    **_jobs_in(files, preparation, description, inference, regression, prediction, survival, causal),
+}
 
 # Jobs whose source is the folder in which one table's files arrive.
-STREAMING_JOBS: dict[str, Job] = {name: getattr(monitors, name) for name in monitors.__all__}
+STREAMING_JOBS = _jobs_in(monitors)

@@ -94,7 +94,7 @@ def als_patient_extract(spark: SparkSession, source: str, output: str | None = N
         F.col("index_date").alias("first_als_date"),
         "birth_date",
         F.round(exact_years("birth_date", "index_date")).cast("int").alias("age_at_als1dx"),
-        *["sex", "race", "hispanic", "death_date"],
+        "sex", "race", "hispanic", "death_date",
         days_between("index_date", "death_date").alias("days_als1dx_to_death"),
         days_between("index_date", "censor_date").alias("days_als1dx_to_censor"),
     )
@@ -110,12 +110,12 @@ def als_riluzole_orders(spark: SparkSession, source: str, output: str | None = N
     flagged = lookup_join(narrow_to(release["prescribing"], cohort), codes, ["rxnorm_cui"], "left")
     found = flagged.where(F.col("is_coded") | mentions("raw_rx_med_name", "riluz")).drop("raw_rx_med_name")
     orders = lookup_join(found, cohort, _PATIENT).select(
-        *["patid", "encounterid", "rx_order_date"],
+        "patid", "encounterid", "rx_order_date",
         days_between("index_date", "rx_order_date").alias("days_order_since_als1dx"),
         "rx_start_date",
         days_between("index_date", "rx_start_date").alias("days_start_since_als1dx"),
-        *["rx_end_date", "rx_dose_ordered", "rx_dose_ordered_unit", "rx_dose_form"],
-        *["rx_refills", "rx_days_supply", "rx_frequency"],
+        "rx_end_date", "rx_dose_ordered", "rx_dose_ordered_unit", "rx_dose_form",
+        "rx_refills", "rx_days_supply", "rx_frequency",
     )
     # The hash lets the sort split a patient who has very many orders on one date.
     ordered = orders.distinct().orderBy("patid", F.asc_nulls_last("rx_start_date"), F.hash(*orders.columns))
@@ -147,8 +147,8 @@ def _confirmed(release: Release) -> DataFrame:
 def _mortality_study(release: Release, workspace: Workspace, study_end: datetime.date) -> DataFrame:
     patients = phenotypes.confirmed_cohort(release["diagnosis"], ALS).join(release["demographic"], "patid")
     cohort = patients.select(
-        *["patid", "dx_cnt", F.col("index_date").alias("dx_date1")],
-        *["sex", "race", F.col("hispanic").alias("ethnicity")],
+        "patid", "dx_cnt", F.col("index_date").alias("dx_date1"),
+        "sex", "race", F.col("hispanic").alias("ethnicity"),
         years_crossed("birth_date", "index_date").alias("age_at_dx_date1"),
     )
     cohort = workspace.save("als_cohort", cohort, _PATIENT)

@@ -58,7 +58,7 @@ def midlife_biomarker_study(
     premature = flag(age_at("death_date") <= LAST_PREMATURE_AGE).alias("premat_dth")
     raised_before, ill_before, drugs, outcomes = workspace.save_all(
         {
-            "midlife_prior_elevated": cohort.where(F.col("first_elevated_age") < index_age).select("patid"),
+            "midlife_prior_elevated": cohort.where(F.col("raised_early")).select("patid"),
             "midlife_prior_disease": onsets.where(age_at("onset_date") < index_age).select("patid"),
             "midlife_drug_classes": last_orders.select("patid", *treated),
             "midlife_deaths": deaths.select("patid", age_at("death_date").alias("age_at_death"), premature),
@@ -67,11 +67,11 @@ def midlife_biomarker_study(
 
     excluded = raised_before.union(ill_before).distinct().withColumn("excluded", F.lit(1))
     study = assemble(cohort, drugs, outcomes, excluded, defaults={"excluded": 0}).select(
-        *["patid", "index_age", *_MARKERS, *[f"{name}_high" for name in _MARKERS], *DRUG_CLASSES],
+        "patid", "index_age", *_MARKERS, *[f"{name}_high" for name in _MARKERS], *DRUG_CLASSES,
         classify(sum(map(F.col, DRUG_CLASSES)), [1, 2], ["None", "Single", "Multi"]).alias("med_cnt_grp"),
-        *["premat_dth", "excluded"],
+        "premat_dth", "excluded",
     )
-    eligible = cohort.join(excluded, "patid", "left_anti").drop("birth_date", "first_elevated_age")
+    eligible = cohort.join(excluded, "patid", "left_anti").drop("birth_date", "raised_early")
     study, eligible = workspace.save_all({"midlife_biomarker_study": study, "midlife_eligible": eligible}, _PATIENT)
     steps = {
         "readings": readings,
@@ -105,13 +105,13 @@ def biomarker_long(spark: SparkSession, source: str) -> DataFrame:
     bmi = F.when(F.col("height").isNotNull(), F.round(F.coalesce("original_bmi", body_mass_index("wt", "height"))))
     vitals = release["vital"].select("vitalid", "patid", "measure_date", "wt", "original_bmi", "systolic")
     from_vitals = lookup_join(vitals, patients, _PATIENT).select(
-        *["patid", "birth_date", F.col("measure_date").alias("bmk_date")],
+        "patid", "birth_date", F.col("measure_date").alias("bmk_date"),
         F.inline(F.array(reading("SBP", F.col("systolic"), "mmHg"), reading("BMI", bmi, "ratio"))),
     )
     is_hba1c, is_ldl = HBA1C.matches("lab_loinc"), LDL_CHOLESTEROL.matches("lab_loinc")
     tests = release["lab_result"].where(is_hba1c | is_ldl)
     labs = tests.select(
-        *["patid", "result_num", "result_unit"],
+        "patid", "result_num", "result_unit",
         F.when(is_hba1c, "A1C").otherwise("LDL").alias("bmk_type"),
         F.coalesce("specimen_date", "lab_order_date", "result_date").alias("bmk_date"),
     )
@@ -122,7 +122,7 @@ def biomarker_long(spark: SparkSession, source: str) -> DataFrame:
         .unionByName(lookup_join(labs.distinct(), births, _PATIENT))
         .dropna(subset=["result_num"])
         .select(
-            *["patid", "bmk_type", "bmk_date", "result_num", "result_unit"],
+            "patid", "bmk_type", "bmk_date", "result_num", "result_unit",
             flag(elevated).alias("elevated_ind"),
             years_crossed("birth_date", "bmk_date").alias("age_at_bmk"),
         )
@@ -148,9 +148,12 @@ def _midlife_profiles(readings: DataFrame, min_types: int, min_elevated: int) ->
     """Qualifying patients with each biomarker's last midlife value, from one aggregation of all readings."""
     age = F.col("age_at_bmk")
     in_midlife = age.between(*MIDLIFE_AGES)
-    latest = readings.groupBy("patid").agg(
+    raised_early = (F.col("elevated_ind") == 1) & (age < MIDLIFE_AGES[0])
+    relevant = readings.where(in_midlife | raised_early)
+    # No midlife reading precedes the index age, so only one from before midlife can exclude a patient.
+    latest = relevant.groupBy("patid").agg(
         F.min(F.when(in_midlife, age)).alias("index_age"),
-        F.min(F.when(F.col("elevated_ind") == 1, age)).alias("first_elevated_age"),
+        F.bool_or(raised_early).alias("raised_early"),
         *spread("bmk_type", F.when(in_midlife, F.struct("bmk_date", "result_num", "elevated_ind")), _MARKERS),
     )
     high = {f"{name}_high": or_else(f"{name}.elevated_ind", 0) for name in _MARKERS}

@@ -113,8 +113,8 @@ def _turnarounds(release: Release, visits: DataFrame) -> DataFrame:
         .distinct()
     )
     results = release["lab_result"].select(
-        *[*_VISIT, "lab_result_cm_id", "lab_loinc", "lab_order_date"],
-        *["specimen_date", "specimen_time", "result_date", "result_time"],
+        *_VISIT, "lab_result_cm_id", "lab_loinc", "lab_order_date",
+        "specimen_date", "specimen_time", "result_date", "result_time",
     )
     stamps = {f"{stage}_datetime": at_clock_time(f"{stage}_date", f"{stage}_time") for stage in ("specimen", "result")}
     specimens = (
@@ -133,9 +133,9 @@ def _turnarounds(release: Release, visits: DataFrame) -> DataFrame:
         lookup_join(specimens, admissions, [*_VISIT, "bc_type"])
         .withColumn("admit_datetime", at_clock_time("admit_date", "admit_time"))
         .select(
-            *[*_VISIT, "bc_type", "admit_datetime", "lab_order_date"],
+            *_VISIT, "bc_type", "admit_datetime", "lab_order_date",
             at_least_zero(days_between("admit_date", "lab_order_date")).alias("hospital_day"),
-            *["specimen_datetime", "result_date", "result_datetime"],
+            "specimen_datetime", "result_date", "result_datetime",
             at_least_zero(days_between("lab_order_date", "result_date")).alias("tat_order_rslt_day"),
             hours_crossed("admit_datetime", "specimen_datetime").alias("tat_admit_spec_hr"),
             hours_crossed("specimen_datetime", "result_datetime").alias("tat_spec_rslt_hr"),

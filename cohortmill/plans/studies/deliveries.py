@@ -29,6 +29,7 @@ EPISODE_GAP_DAYS = 211
 # A reading at least this long before the delivery is from before the pregnancy.
 PREGNANCY_DAYS = 270
 
+_VISIT = ["patid", "encounterid"]
 _DELIVERY = ["patid", "deliv_order"]
 
 
@@ -44,7 +45,7 @@ def delivery_rurality_study(spark: SparkSession, source: str, output: str | None
             "delivery_exclusion_reasons": delivery_exclusion_reasons(spark, source),
         }
     )
-    eligible = episodes.join(exclusions.select("patid", "encounterid").distinct(), ["patid", "encounterid"], "left_anti")
+    eligible = episodes.join(exclusions.select(*_VISIT).distinct(), _VISIT, "left_anti")
     dates = eligible.select(*_DELIVERY, "admit_date")
 
     def locate() -> tuple[DataFrame, DataFrame]:
@@ -72,7 +73,7 @@ def delivery_episodes(spark: SparkSession, source: str) -> DataFrame:
     """
     release = Release(spark, source)
     stays = release["diagnosis"].where(code_sets.INPATIENT.matches("enc_type"))
-    coding = ["patid", "encounterid", "dx_type"]
+    coding = [*_VISIT, "dx_type"]
     live_births = stays.where(code_sets.SINGLE_LIVE_BIRTH.matches("dx")).select(*coding).distinct()
     is_caesarean = code_sets.CAESAREAN_DELIVERY.matches("dx")
     days = (

@@ -77,7 +77,7 @@ def _labs_near(release: Release, index: DataFrame) -> DataFrame:
         "fbg": FASTING_GLUCOSE.matches("lab_loinc") | mentions(name, "fasting", "glucose"),
     }
     results = narrow_to(release["lab_result"], index).select(
-        *["lab_result_cm_id", each_label(tests).alias("test"), "patid", "result_num", "result_unit"],
+        "lab_result_cm_id", each_label(tests).alias("test"), "patid", "result_num", "result_unit",
         F.coalesce("specimen_date", "result_date", "lab_order_date").alias("lab_date"),
     )
     months = months_crossed("index_date", "lab_date")

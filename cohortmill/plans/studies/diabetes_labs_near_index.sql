@@ -1,5 +1,8 @@
 WITH onsets AS (
-    SELECT patid, min(coalesce(dx_date, admit_date)) AS onset FROM diagnosis WHERE dx[:3] IN ('250', 'E11') GROUP BY patid
+    SELECT patid, min(coalesce(dx_date, admit_date)) AS onset
+    FROM diagnosis
+    WHERE dx[:3] IN ('250', 'E11')
+    GROUP BY patid
 ), results AS (
     SELECT *, 'hba1c' AS test FROM lab_result
     WHERE lab_loinc IN split('4548-4 4549-2 17855-8 17856-6 41995-2 59261-8 62388-4 71875-9 54039-3', ' ')

@@ -17,7 +17,11 @@ COMA_SCORES = "SELECT * FROM obs_clin WHERE raw_obsclin_name RLIKE '(?i)glasgow'
 
 
 def adhoc_sql_extract(
-    spark: SparkSession, source: str, output: str | None = None, sql: str = COMA_SCORES, table: str = "adhoc_sql_extract"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    sql: str = COMA_SCORES,
+    table: str = "adhoc_sql_extract",
 ) -> DataFrame:
     """Run a Spark SQL query and store its result as a named table. By default it finds all coma scores.
 

@@ -91,8 +91,8 @@ def vital_histograms(spark: SparkSession, source: str, width: int = 5) -> DataFr
 def vital_correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Pearson's and Spearman's correlation of every two vital signs, over the readings that have both."""
     names = list(combinations(VITAL_SIGNS, 2))
-    both = [F.struct(F.lit(i).alias("pair"), F.col(x).alias("x"), F.col(y).alias("y")) for i, (x, y) in enumerate(names)]
-    pairs = Release(spark, source)["vital"].select(F.inline(F.array(*both)))
+    both = F.array(*[F.struct(F.col(x).alias("x"), F.col(y).alias("y")) for x, y in names])
+    pairs = Release(spark, source)["vital"].select(F.posexplode(both).alias("pair", "both")).select("pair", "both.*")
     labels = [{"pair": i, "var_x": x, "var_y": y} for i, (x, y) in enumerate(names)]
     return assemble(
         small_table(spark, labels, "pair int, var_x string, var_y string"),
@@ -130,7 +130,7 @@ def patient_bmi_cleaning(
     draws = impute_chained(judged, ["bmi_kept"], ["birth_year"], versions=2, seed=seed)
     drawn = draws.where(F.col("bmi_kept_imputed") == 1).groupBy("patid").agg(F.avg("bmi_kept").alias("bmi_drawn"))
     cleaned = assemble(judged, drawn).select(
-        *["patid", "bmi_median", "cooks_d", "status"],
+        "patid", "bmi_median", "cooks_d", "status",
         F.coalesce("bmi_kept", "bmi_drawn").alias("bmi"),
         flag(F.col("sex") == "F").alias("sex_f_ind"),
         regroup("race", UNKNOWN_RACES, "unknown").alias("race_group"),

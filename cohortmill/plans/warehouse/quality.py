@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.codes import each_label
-from cohortmill.functions.dates import at_clock_time, hours_crossed
+from cohortmill.functions.dates import clock_hour
 from cohortmill.operators.joins import lookup_join
 from cohortmill.operators.ordered import top_rows
 from cohortmill.operators.outcomes import conflicting_deaths, resolve_deaths
@@ -81,11 +81,13 @@ def death_date_resolution(spark: SparkSession, source: str, output: str | None =
 
 def slowest_lab_turnarounds(spark: SparkSession, source: str, count: int = 50) -> DataFrame:
     """The lab results with the most clock hours from specimen to result."""
-    hours = hours_crossed(at_clock_time("specimen_date", "specimen_time"), at_clock_time("result_date", "result_time"))
+    hours = clock_hour("result_date", "result_time") - clock_hour("specimen_date", "specimen_time")
     results = Release(spark, source)["lab_result"]
     timed = results.select("lab_result_cm_id", "patid", "lab_loinc", hours.alias("tat_spec_rslt_hr"))
-    timed = timed.dropna(subset=["tat_spec_rslt_hr"]).distinct()
-    return top_rows(timed, [-F.col("tat_spec_rslt_hr"), F.col("lab_result_cm_id")], count)
+    # The slowest results all have one of the longest waits, so only those need their copies removed.
+    wait = F.col("tat_spec_rslt_hr")
+    cutoff = timed.select(wait).distinct().orderBy(wait.desc()).limit(count).agg(F.min(wait))
+    return top_rows(timed.where(wait >= cutoff.scalar()).distinct(), [-wait, F.col("lab_result_cm_id")], count)
 
 
 def spot_check_sample(spark: SparkSession, source: str, size: int = 5, seed: int = 1) -> DataFrame:

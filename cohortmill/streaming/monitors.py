@@ -53,7 +53,7 @@ def stream_lab_turnaround(
     monthly = (
         arriving_rows(spark, source, "lab_result", files_per_batch)
         .select(
-            *["lab_result_cm_id", "lab_loinc", F.trunc("result_date", "month").alias("result_month")],
+            "lab_result_cm_id", "lab_loinc", F.trunc("result_date", "month").alias("result_month"),
             at_least_zero(days_between("lab_order_date", "result_date")).alias("days"),
         )
         .dropna()

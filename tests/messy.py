@@ -1,7 +1,7 @@
 """A small warehouse that is as awkward as the schemas allow. Every patient, code and note in it is made up.
 
 Values come from short lists, so ties and borderline cases are common. Any column that may be null sometimes is,
-rows are sent again and charted twice, references dangle, and one patient holds a third of all events.
+rows are sent again and charted twice, ids point nowhere, and one patient holds a third of all events.
 """
 
 import math
@@ -14,13 +14,14 @@ NEVER_NULL = {"patid", "dx", "px", "load_date", "list_name"}
 
 STORIES = {
     "als": ["G12.21", "G12.21", "335.20", "g12.21", "G12.21 ", "G12.29", "I50.9", "C18.9", "Z93.1", "Z99.11", "I10"],
-    "birth": ["O80", "O80", "O70.1", "O82", "650", "669.71", "O800", "O78", "Z37.0", "Z37.0", "Z37.0", "V27.0", "Z37.2"],
+    "birth": "O80 O80 O70.1 O82 650 669.71 O800 O78 Z37.0 Z37.0 Z37.0 V27.0 Z37.2".split(),
     "hard_birth": ["O80", "O66.41", "Z37.0", "Z37.0", "O34.219", "O32.1", "651.01", "Z37.8", "V27.9"],
     "diabetes": ["E11.9", "E11.9", "E11.9", "250.00", "E11.65", "401.1", "I14"],
     "type_1": ["E11.9", "250.00", "250.01", "E10.9", "O24.41", "2501"],
     "sepsis": ["A41.9", "A40.0", "R78.81", "R78.8", "N18.3", "I10", "14", "D49", ""],
 }
 CLOCK_TIMES = ["00:00", "10:59", "11:00", "23:59", "07:30", "18:05", "24:00", "0930", "", "9:30", "12:60", "11:00\n"]
+ENTRY_NAMES = ["LUE Grip Strength", "RUE Grip Strength", "Characteristics of Speech", "lue grip strength", "GLASGOW"]
 RATINGS = ["Fair", "Strong", "Weak", "Normal", "Normal", " Fair ", "fair", "", "Fair\t", "### Strong###", "Slurred"]
 FREE_TEXT = ['weak, "very" | see\\note', "two\nlines", "cr\r\nlf", "naïve 握力", "\\N", '""', "ends in \\", "#1"]
 LAB_TESTS = [
@@ -32,7 +33,7 @@ CODE_LISTS = [
     *[("drug_name", "1", "RXNORM", name, None) for name in ("Riluzole 50 MG", "RILUZOLE", "RILUZOLE")],
     *[("drug_name", "2", "LOCAL", "riluzole", None), ("drug_name", "3", "RXNORM", "Riluz tab", None)],
     *[("drug_name", None, "RXNORM", "riluzole", None), ("drug_name", "4", "RXNORM", None, None)],
-    *[("drug_class", code, None, label, None) for code, label in zip("445566", ["AHD", "AHD", "ADD", "LLD", "X", None])],
+    *[("drug_class", c, None, label, None) for c, label in zip("445566", ["AHD", "AHD", "ADD", "LLD", "X", None])],
     *[("comorbidity", "I50.9", "10", "chf", score) for score in (1, 1, 3, None)],
     *[("comorbidity", "C18.9", "10", label, 2) for label in ("canc", "metacanc", "rheumd", "unlisted", None)],
     *[("comorbidity", "I10", "10", "chf", 5), ("comorbidity", "I10", "09", "pvd", None)],
@@ -41,7 +42,7 @@ CODE_LISTS = [
     *[("endpoint", "Z99.11", "10", label, None) for label in ("respiratory-support", "mobility-support")],
     *[("lab_path", f"LOINC:{code}", None, "\\A18166817\\", None) for code in ("600-7", "600-7", "602-3")],
     *[("lab_path", code, None, "\\A18360666\\", None) for code in ("LOINC:601-5", "LOINC:602-3", "LOCAL:600-7", None)],
-    *[("adi", f"b{i}", None, rank, None) for i, rank in zip("11233456", ["10", "9", "GQ", "2", "PH", "QDI", None, "5"])],
+    *[("adi", f"b{i}", None, r, None) for i, r in zip("11233456", ["10", "9", "GQ", "2", "PH", "QDI", None, "5"])],
     *[("ruca", f"2900{i}000100", None, None, score) for i, score in ((1, 1), (1, None), (2, 1), (2, 0), (3, None))],
     *[("county", code, None, "Fully FORHP Rural", None) for code in ("29001", "29001", None)],
     *[("county", code, None, "Not Fully FORHP Rural", None) for code in ("29001", "29002")],
@@ -126,13 +127,13 @@ def messy_tables(seed: int, patients: int = 120) -> dict[str, list[dict]]:
             "measure_date": visit["admit_date"],
             "ht": pick([0.0, 64.0, 65.5, 70.0, 170.0, None]),
             "wt": pick([120.0, 180.5, 250.0, round(rng.gauss(170, 30), 1), None, None]),
-            "original_bmi": pick([0.0, 18.5, 24.5, 25.0, 29.5, 30.0, 41.0, round(rng.gauss(28, 5), 2), None, None, None]),
+            "original_bmi": pick([0.0, 18.5, 24.5, 25.0, 29.5, 30.0, 41.0, round(rng.gauss(28, 5), 2)] + [None] * 3),
             "systolic": 999.0 if rng.random() < 0.02 else pick([110.0, 129.0, 130.0, 139.0, 140.0, 160.0]),
             "diastolic": pick([70.0, 90.0]),
         }
 
     def entry(patid: str) -> dict:
-        name = pick(["LUE Grip Strength", "RUE Grip Strength", "Characteristics of Speech", "lue grip strength", "GLASGOW"])
+        name = pick(ENTRY_NAMES)
         return {"obsclin_date": some_day(patid), "raw_obsclin_name": name, "obsclin_result_text": pick(RATINGS)}
 
     def address(patid: str) -> dict:

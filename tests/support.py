@@ -23,7 +23,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
-_ARROW_TYPES = {"string": pa.string(), "date": pa.date32(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
+_ARROW_TYPES = {"string": "string", "date": "date32", "int": "int32", "bigint": "int64", "double": "float64"}
 
 
 def sample_release(name: str) -> str:

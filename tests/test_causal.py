@@ -84,7 +84,7 @@ def test_matched_effect_has_errors_clustered_by_subclass(spark, release, tmp_pat
 
 def test_crude_adjusted_and_weighted_effects(spark, release, tmp_path):
     found = frame(causal.causal_effect_study(spark, release, tmp_path), "method")
-    covariates = {"crude": [], "adjusted": [AGE, "bmi", "cci_tot", "rgs_weak", "speech_abn", "nutr_supp"], "weighted": [AGE]}
+    covariates = {"crude": [], "adjusted": [AGE, "bmi", *CONFOUNDERS[1:]], "weighted": [AGE]}
     for method, others in covariates.items():
         rows = weighted_patients(release).dropna(subset=others)
         fit = textbook.cox(rows, ["riluzole_ind", *others], "inverse" if method == "weighted" else None)

@@ -48,7 +48,8 @@ def test_long_prefix_lists_match_like_short_ones(spark):
     prefixes = HIGH_RISK_DISEASE.prefixes.split()
     codes = [variant for prefix in prefixes for variant in (prefix, prefix + "9", prefix[:-1], " " + prefix)]
     assert len(prefixes) == 60
-    assert each(spark, "string", codes, HIGH_RISK_DISEASE.matches("x")) == [c.startswith(tuple(prefixes)) for c in codes]
+    expected = [code.startswith(tuple(prefixes)) for code in codes]
+    assert each(spark, "string", codes, HIGH_RISK_DISEASE.matches("x")) == expected
 
 
 def test_mentions_need_their_fragments_in_order(spark):

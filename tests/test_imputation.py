@@ -27,7 +27,8 @@ def test_regression_imputation(spark, release):
     columns, known = [AGE, "sex_f", "nutr_supp", "resp_supp"], rows.dropna(subset=[AGE, "bmi"])
     predicted = pd.Series(design(rows, columns) @ np.linalg.lstsq(design(known, columns), known.bmi)[0], rows.index)
     assert_close(found.bmi_filled, rows.bmi.fillna(predicted))
-    assert list(found.source) == list(np.select([rows.bmi.notna(), predicted.notna()], ["observed", "predicted"], "missing"))
+    sources = np.select([rows.bmi.notna(), predicted.notna()], ["observed", "predicted"], "missing")
+    assert list(found.source) == list(sources)
 
 
 def test_neighbours_with_few_donors_and_with_none(spark):
@@ -45,11 +46,11 @@ def test_every_match_is_among_the_nearest_donors_whatever_the_tasks(spark, monke
     entries = spark.createDataFrame(rows).select(
         *["pool", "prediction", "lot"],
         F.when(F.col("donates"), F.col("id").cast("double")).alias("value"),
-        F.when(~F.col("donates"), F.struct("id")).alias("receiver"),
+        F.when(~F.col("donates"), F.struct("id")).alias("row"),
     )
-    in_one_task = rows_of(mean_matching.match_donors(entries, 900, 5), "receiver.id", "value")
+    in_one_task = rows_of(mean_matching.match_donors(entries, 900, 5), "row.id", "value")
     monkeypatch.setattr(mean_matching, "_MOST_ROWS_PER_TASK", 30)
-    assert rows_of(mean_matching.match_donors(entries, 900, 5), "receiver.id", "value") == in_one_task
+    assert rows_of(mean_matching.match_donors(entries, 900, 5), "row.id", "value") == in_one_task
 
     assert [receiver for receiver, _ in in_one_task] == list(rows.id[~rows.donates])
     for receiver, donor in in_one_task:
@@ -106,7 +107,8 @@ def test_pooling_follows_rubins_rules(spark, completed_sets, messy_release):
     died = textbook.patients(messy_release).mort_1yr
     fits = [textbook.logistic(design(completed_sets.loc[imp], [AGE, "bmi"]), died) for imp in range(1, 6)]
     estimates = np.array([fit.beta for fit in fits])
-    mean, between, within = estimates.mean(axis=0), estimates.var(axis=0, ddof=1), sum(fit.errors**2 for fit in fits) / 5
+    mean, between = estimates.mean(axis=0), estimates.var(axis=0, ddof=1)
+    within = sum(fit.errors**2 for fit in fits) / 5
     error = np.sqrt(within + 1.2 * between)
     assert_close(found.T, [[len(died)] * 3, mean, within, between, error, mean - Z * error, mean + Z * error], 1e-6)
 
@@ -124,7 +126,7 @@ def test_comparison_of_methods(spark, completed_sets, messy_release, tmp_path):
     for method, values in versions.items():
         expected = values.describe()[["count", "mean", "std", "25%", "50%", "75%"]]
         assert_close(found[method][["n", "mean", "sd", "q1", "median", "q3"]], expected)
-    assert read_output(tmp_path, "bmi_by_imputation_method").value.count() == 3 * len(bmi)
+    assert read_output(tmp_path, "bmi_by_imputation_method").bmi.count() == 3 * len(bmi)
 
 
 def test_prepared_table(spark, release, tmp_path):
@@ -133,7 +135,8 @@ def test_prepared_table(spark, release, tmp_path):
     race = rows.race.fillna("UN")
     assert list(found.agegrp) == [None if np.isnan(group) else f"AgeGrp{group + 1:.0f}" for group in groups]
     assert list(found.race) == list(race) and list(found.ethnicity) == list(rows.ethnicity.fillna("UN"))
-    assert_close(found[["race_white", "race_black", "race_ot", "race_un"]].T, [race == c for c in ("05", "03", "OT", "UN")])
+    for name, code in {"race_white": "05", "race_black": "03", "race_ot": "OT", "race_un": "UN"}.items():
+        assert_close(found[name], race == code)
     assert_close([found.days_als1dx_to_outcome, found.bmi_observed], [rows.time, rows.bmi])
     assert_close(found.bmi[rows.bmi.notna()], rows.bmi.dropna())
     drawn = found.bmi[rows.bmi.isna()]

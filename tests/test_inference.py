@@ -53,7 +53,9 @@ def test_baseline_tests_of_degenerate_variables(spark):
     table = spark.createDataFrame(rows).withColumn("absent", F.lit(None).cast("string"))
     found = frame(baseline_tests(table, ["flat"], ["apart", "same", "absent"], "arm"), "variable")
     assert_close(found.loc["apart"], categorical_test(rows, "apart", "arm"))
-    assert_close(found.loc[["same", "flat", "absent"]], [[7, None, 0, None, 0], [7, None, 1, None, None], [0] + [None] * 4])
+    assert_close(found.loc["same"], [7, None, 0, None, 0])
+    assert_close(found.loc["flat"], [7, None, 1, None, None])
+    assert_close(found.loc["absent"], [0, None, None, None, None])
 
 
 def test_severity_comparison_of_the_warehouse_cohort(spark, tmp_path):
@@ -106,7 +108,8 @@ def test_two_by_two(spark, release):
 def table_probabilities(cells: tuple, odds_ratio: float = 1.0) -> dict[int, Fraction]:
     n11, n10, n01, n00 = map(int, cells)
     ratio = Fraction(odds_ratio).limit_denominator(10**9)
-    weights = {k: math.comb(n11 + n10, k) * math.comb(n01 + n00, n11 + n01 - k) * ratio**k for k in range(n11 + n01 + 1)}
+    users = n11 + n01
+    weights = {k: math.comb(n11 + n10, k) * math.comb(n01 + n00, users - k) * ratio**k for k in range(users + 1)}
     total = sum(weights.values())
     return {k: weight / total for k, weight in weights.items()}
 
@@ -147,8 +150,8 @@ def kendall_by_pairs(x: np.ndarray, y: np.ndarray) -> list[float]:
     triples = [(signs.sum(axis=1) ** 2).sum() - (signs**2).sum() for signs in (a, b)]
     variance = 4 * triples[0] * triples[1] / (n * (n - 1) * (n - 2)) + 2 * pairs[0] * pairs[1] / (n * (n - 1))
     score = (a * b).sum()
-    z = score / math.sqrt(variance)
-    return [n, (a * b > 0).sum() / 2, (a * b < 0).sum() / 2, score / math.sqrt(pairs[0] * pairs[1]), z, textbook.normal_p(z)]
+    tau, z = score / math.sqrt(pairs[0] * pairs[1]), score / math.sqrt(variance)
+    return [n, (a * b > 0).sum() / 2, (a * b < 0).sum() / 2, tau, z, textbook.normal_p(z)]
 
 
 def test_kendall(spark, release):
@@ -197,8 +200,9 @@ def test_lab_group_differences(spark, release):
         between, within = textbook.anova(values, races)
         f = between / (k - 1) / (within / (n - k)) if values.groupby(races).nunique().max() > 1 else None
         h = textbook.kruskal(values, races) if values.nunique() > 1 else None
-        tails = None if f is None else textbook.f_p(f, k - 1, n - k), None if h is None else textbook.chi_square_p(h, k - 1)
-        assert_close(line, [n, k, between, within, f, tails[0], h, tails[1]], 1e-6, 1e-9)
+        f_p = None if f is None else textbook.f_p(f, k - 1, n - k)
+        h_p = None if h is None else textbook.chi_square_p(h, k - 1)
+        assert_close(line, [n, k, between, within, f, f_p, h, h_p], 1e-6, 1e-9)
 
 
 def test_density_curves(spark, release):

@@ -31,13 +31,14 @@ def assert_stored_as_stated(spark, release, folder, *names):
 
 def test_the_als_study_by_hand(spark, tmp_path):
     coded = {"died": 365, "late": 366, "disputed": 30, "rule_out": 0, "stranger": 30}
+    reported = [*coded.items(), ("died", 365), ("disputed", 31)]
     release = write_release(
         tmp_path / "release",
         demographic=[{"patid": patid, "birth_date": "1950-12-31"} for patid in coded if patid != "stranger"],
         diagnosis=[{"patid": p, "dx": "G12.21", "dx_date": day("2020-01-01", n)} for p in coded for n in (0, coded[p])],
-        death=[{"patid": p, "death_date": day("2020-01-01", n)} for p, n in [*coded.items(), ("died", 365), ("disputed", 31)]],
+        death=[{"patid": p, "death_date": day("2020-01-01", n)} for p, n in reported],
         encounter=[{"patid": "disputed", "admit_date": date} for date in ("2025-08-01", "2025-08-02")],
-        prescribing=[{"patid": "died", "rxnorm_cui": "1", "rx_start_date": date} for date in ("2020-02-01", "2020-02-11")],
+        prescribing=[{"patid": "died", "rxnorm_cui": "1", "rx_start_date": day("2020-02-01", n)} for n in (0, 10)],
         ref_lookup=[{"list_name": "drug_name", "code": "1", "code_type": "RXNORM", "label": "RILUZOLE 50 MG"}],
     )
     study = als.als_mortality_study(spark, release, tmp_path)
@@ -104,7 +105,8 @@ def test_a_batch_refuses_a_faulty_release_before_writing(spark, messy_release, t
 
 def test_a_batch_needs_no_more_than_the_columns_it_asks_for(spark, messy_release, tmp_path):
     for name, columns in batch.NEEDED_COLUMNS.items():
-        pq.write_table(pq.read_table(f"{messy_release}/{name}.parquet", columns=columns.split()), tmp_path / f"{name}.parquet")
+        narrowed = pq.read_table(f"{messy_release}/{name}.parquet", columns=columns.split())
+        pq.write_table(narrowed, tmp_path / f"{name}.parquet")
     batch.study_batch_run(spark, tmp_path, tmp_path / "output")
     assert_stored_as_stated(spark, messy_release, tmp_path / "output", *batch.STUDIES)
 
@@ -172,13 +174,14 @@ def test_approximate_counts_are_close_and_ignore_repeats(spark, tmp_path):
     found = frame(feasibility.approx_code_patient_counts(spark, once), "dx")
     assert list(found.loc["I10"]) == [60_000, pytest.approx(30_000, rel=0.03), pytest.approx(60_000, rel=0.03)]
     assert list(found.loc["rare"]) == [1, 1, 0]
-    assert frame(feasibility.approx_code_patient_counts(spark, twice), "dx").equals(found.assign(n_rows=2 * found.n_rows))
+    repeated = frame(feasibility.approx_code_patient_counts(spark, twice), "dx")
+    assert repeated.equals(found.assign(n_rows=2 * found.n_rows))
 
 
 def test_approximate_quartiles_are_near_their_ranks(spark, release):
     found = frame(measurements.approx_lab_quantiles(spark, release), "lab_loinc")
     tests = read_table(release, "lab_result").dropna(subset=["result_num"]).groupby("lab_loinc").result_num
-    assert found[["n", "minimum", "maximum"]].to_numpy().tolist() == tests.agg(["count", "min", "max"]).to_numpy().tolist()
+    assert_close(found[["n", "minimum", "maximum"]], tests.agg(["count", "min", "max"]), 0, 0)
     for code, values in tests:
         for p, estimate in zip((0.25, 0.5, 0.75), found.loc[code, ["q1", "median", "q3"]]):
             places = np.flatnonzero(np.sort(values) == estimate) + 1

@@ -1,7 +1,6 @@
 """The general operators, on rows that are small enough to check by hand or in pandas."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 

@@ -1,4 +1,4 @@
-"""Risk models, trees and forests, and the measures that judge them."""
+"""Risk models, trees and forests, and the measures of their quality."""
 
 import numpy as np
 import pandas as pd
@@ -112,7 +112,8 @@ def test_forest_scores_hold_up_on_unseen_patients_and_after_reloading(spark, tmp
 
     forest = PipelineModel.load(str(tmp_path / "mortality_forest"))
     assert forest.stages[-1].getNumTrees == 200
-    assert_close(frame(with_risks(modelled_patients(spark, release), {"risk": forest}), "patid").risk, found.probability)
+    rescored = frame(with_risks(modelled_patients(spark, release), {"risk": forest}), "patid")
+    assert_close(rescored.risk, found.probability)
 
 
 def test_forests_do_not_depend_on_how_the_input_is_split(spark):
@@ -124,7 +125,8 @@ def test_forests_do_not_depend_on_how_the_input_is_split(spark):
 
 def test_holdout_comparison(spark, tmp_path):
     release = sample_release("sf0.01")
-    found, rows = frame(prediction.holdout_model_comparison(spark, release, tmp_path), "model", "split"), modelled(release)
+    rows = modelled(release)
+    found = frame(prediction.holdout_model_comparison(spark, release, tmp_path), "model", "split")
     scores = read_output(tmp_path, "holdout_predictions").set_index("patid").sort_index()
     assert len(found) == 10 and list(scores.index) == list(rows.index)
     benchmark, _ = textbook.auc(rows.mort_1yr, textbook.fitted_risks(rows, FACTORS[:3]))

@@ -60,7 +60,7 @@ def test_residual_diagnostics_agree_with_the_hat_matrix(spark, release):
 
 
 def test_least_squares_reports_no_estimate_for_constant_or_repeated_terms(spark, either_plan):
-    rows = spark.range(50).select(F.col("id").alias("x"), F.lit(0.1).alias("constant"), (3 * F.col("id")).alias("triple"))
+    rows = spark.range(50).selectExpr("id AS x", "0.1D AS constant", "3 * id AS triple")
     line = least_squares(rows.withColumn("y", 1e9 + 2 * F.col("x")), "y", ["x", "constant", "triple"])
     assert_close(line.fit.estimates, [1e9, 2, math.nan, math.nan])
     assert_close(line.r_squared, 1)
@@ -174,7 +174,8 @@ def test_stepwise_paths_follow_the_lowest_aic(spark, release, tmp_path):
         chosen = set(candidates if direction == "backward" else ())
         path = [("start", None, len(chosen), aic(chosen))]
         while True:
-            allowed = [name for name in candidates if direction == "both" or (name in chosen) == (direction == "backward")]
+            barred = {"forward": chosen, "backward": set(candidates) - chosen, "both": set()}[direction]
+            allowed = [name for name in candidates if name not in barred]
             best = min(allowed, key=lambda name: aic(chosen ^ {name}), default=None)
             if best is None or aic(chosen ^ {best}) >= aic(chosen):
                 break

@@ -30,7 +30,8 @@ def als(patid: str, date: str | None, loaded: str) -> dict:
 
 
 def birth(patid: str, offset: int, visit: str | None) -> dict:
-    return {"patid": patid, "dx": "Z37.0", "enc_type": "IP", "admit_date": day("2020-01-01", offset), "encounterid": visit}
+    admitted = day("2020-01-01", offset)
+    return {"patid": patid, "dx": "Z37.0", "enc_type": "IP", "admit_date": admitted, "encounterid": visit}
 
 
 def result(number: int, ordered: str | None, resulted: str) -> dict:
@@ -42,7 +43,8 @@ def test_a_patient_is_confirmed_by_a_second_date_and_backdated_by_a_late_row(fee
     first = [als("a", "2020-03-01", "2020-03-02"), als("a", None, "2020-03-03")]
     assert feed(stream_als_accrual, "diagnosis", first, first) == []
 
-    second = [als("a", "2020-05-01", "2020-05-09"), als("b", "2020-01-01", "2020-06-01"), als("b", "2020-01-02", "2020-01-02")]
+    second = [als("a", "2020-05-01", "2020-05-09")]
+    second += [als("b", "2020-01-01", "2020-06-01"), als("b", "2020-01-02", "2020-01-02")]
     other = ("b", 2, day("2020-01-01"), day("2020-01-02"), day("2020-06-01"))
     confirmed = ("a", 2, day("2020-03-01"), day("2020-05-01"), day("2020-05-09"))
     assert feed(stream_als_accrual, "diagnosis", second) == [confirmed, other]
@@ -57,13 +59,15 @@ def test_a_late_row_merges_two_episodes(feed, either_plan):
 
     apart = [episode("b", 0, 0, 0), episode("b", 212, 212, 1)]
     rows = [birth("a", 0, "1"), birth("a", 422, "2"), birth("b", 0, None), birth("b", 212, "3")]
-    assert feed(stream_delivery_episodes, "diagnosis", rows) == [episode("a", 0, 0, 1), episode("a", 422, 422, 1), *apart]
+    at_first = feed(stream_delivery_episodes, "diagnosis", rows)
+    assert at_first == [episode("a", 0, 0, 1), episode("a", 422, 422, 1), *apart]
     assert feed(stream_delivery_episodes, "diagnosis", [birth("a", 211, "2")]) == [episode("a", 0, 422, 2), *apart]
 
 
 def test_a_result_counts_once_and_in_its_own_month(feed):
-    january = [result(1, "2020-01-01", "2020-01-04"), result(2, "2020-02-01", "2020-01-31"), result(3, None, "2020-01-05")]
-    feed(stream_lab_turnaround, "lab_result", january + january, [result(4, "2024-06-01", "2024-06-02")])
+    january = [result(1, "2020-01-01", "2020-01-04"), result(2, "2020-02-01", "2020-01-31")]
+    june = [result(3, None, "2024-06-05"), result(4, "2024-06-01", "2024-06-02")]
+    feed(stream_lab_turnaround, "lab_result", january + january, june)
     found = feed(stream_lab_turnaround, "lab_result", [january[0], result(5, "2020-01-01", "2020-01-07")])
     assert found == [("600-7", day("2020-01-01"), 3, 2, 3.0, 6), ("600-7", day("2024-06-01"), 1, 1, 1.0, 1)]
 

@@ -1,7 +1,5 @@
 """Survival curves, the log-rank test, and Cox and accelerated-failure-time models."""
 
-import math
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -67,7 +65,8 @@ def test_log_rank(spark, release):
             variance += deaths * p * (1 - p) * (r - deaths) / max(r - 1, 1)
         observed = (rows[factor] * rows.status).sum()
         statistic = (observed - expected) ** 2 / variance
-        assert_close(found.loc[factor], [len(rows), observed, expected, variance, statistic, textbook.chi_square_p(statistic, 1)])
+        p_value = textbook.chi_square_p(statistic, 1)
+        assert_close(found.loc[factor], [len(rows), observed, expected, variance, statistic, p_value])
 
 
 @pytest.mark.parametrize("deaths", [1, 31, 32, 33, 1000, 2_000_000])
@@ -163,8 +162,9 @@ def test_survival_model_report(spark, release, tmp_path):
 def test_hazard_ratio_from_the_warehouse(spark, tmp_path):
     release, terms = sample_release("sf0.01"), [AGE, "riluzole_ind"]
     found = frame(als_warehouse_to_hazard(spark, release, tmp_path), "term")
-    study = f"SELECT *, outcome_date - dx_date1 AS time, outcome_status AS status FROM ({statement('als_mortality_study')})"
-    rows = run_sql(release, study).to_pandas().query("time > 0").dropna(subset=[AGE])
+    study = statement("als_mortality_study")
+    timed = f"SELECT *, outcome_date - dx_date1 AS time, outcome_status AS status FROM ({study})"
+    rows = run_sql(release, timed).to_pandas().query("time > 0").dropna(subset=[AGE])
     fit = textbook.cox(rows, terms)
     assert_close(found.T, [fit.beta, fit.errors, np.exp(fit.beta), [len(rows)] * 2, [rows.status.sum()] * 2], 1e-6)
     assert len(read_output(tmp_path, "als_hazard_coefficients")) == 2

@@ -6,23 +6,21 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from cohortmill.plans.catalog import BATCH_JOBS, STREAMING_JOBS
+from cohortmill.plans.catalog import DATABASE_JOBS, JOBS, STREAMING_JOBS
 from cohortmill.runtime import build_session
-from cohortmill.sources.release import Release
-from cohortmill.sources.schemas import SCHEMAS
 from cohortmill.sources.workspace import Workspace
 
-_JOBS = BATCH_JOBS | STREAMING_JOBS
+_SOURCES = dict.fromkeys(STREAMING_JOBS, "the folder of arriving files") | dict.fromkeys(DATABASE_JOBS, "a JDBC URL")
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job. A job's keyword parameters become its options."""
     parser = argparse.ArgumentParser(prog="cohortmill", description="Cohort extraction and analysis on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in _JOBS.items():
+    for name, job in JOBS.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
-        command.add_argument("source", help="the release" if name in BATCH_JOBS else "the folder of arriving files")
+        command.add_argument("source", help=_SOURCES.get(name, "the folder of a release"))
         command.add_argument("output", help="the folder for the result, step tables and reports")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "source", "output"):
@@ -43,10 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cohortmill").setLevel(logging.INFO)
 
-    spark, job = build_session(), _JOBS[name]
-    if name in BATCH_JOBS:
-        release = Release(spark, source)
-        release.require({table: None for table in SCHEMAS if table in release})
+    spark, job = build_session(), JOBS[name]
     if "output" in inspect.signature(job).parameters:
         options["output"] = output
     workspace = Workspace(spark, output)

@@ -1,7 +1,16 @@
 """Efron's partial likelihood from sums per day of follow-up.
 
-Tasks reduce their subjects to such sums, and merged sums are bounded by the calendar. A day's d tied deaths
-cost the same whether d is a hundred or a billion.
+Tasks reduce their subjects to such sums, and merged sums are bounded by the calendar.
+
+A subject's risk is its weight times exp(x'beta). Take a day with d deaths whose risks add up to D, while those of
+the survivors add up to S. Efron's method gives the day d terms, with the denominators v = S + D * m/d for m = 1 .. d.
+In each term, the risk-weighted mean of x (or of xx') can be written as
+
+    own + excess / v,
+
+where ``own`` is that mean among the dying, and ``excess`` is the survivors' sum less S times ``own``. Only v differs
+between the terms. So all that a day adds to the likelihood, the score and the information follows from the sums of
+log v, 1/v and 1/v^2, and a billion tied deaths cost no more than a hundred.
 """
 
 from dataclasses import dataclass
@@ -10,18 +19,11 @@ import numpy as np
 
 from cohortmill.models.newton import Likelihood
 
-# So many of a day's Efron terms are added one by one. The rest are smooth enough for the Euler-Maclaurin formula.
+# So many of a day's terms are added one by one. The rest are smooth enough for the Euler-Maclaurin formula.
 _EXACT_TERMS = 32
 
-
-def _per_day(days: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums of the rows of ``values`` for each run of equal days."""
-    starts = np.flatnonzero(np.diff(days, prepend=np.nan))
-    return days[starts], np.add.reduceat(values, starts)
-
-
-def _outer(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return first[:, :, None] * second[:, None, :]
+# A variance below this share of the mean square is floating-point noise.
+_NO_VARIANCE = 1e-14
 
 
 @dataclass(frozen=True)
@@ -41,12 +43,12 @@ class DailySums:
         z = np.vstack([np.ones(len(x)), x.T])
         first, second = np.triu_indices(len(z))
         products = (z * (weight * np.exp(x @ beta)))[first] * z[second]
-        return cls(*_per_day(2 * time + status, np.vstack([count, z * weight, products]).T))
+        return cls(*_sum_runs(2 * time + status, np.vstack([count, z * weight, products]).T))
 
     def __add__(self, other: "DailySums") -> "DailySums":
         exits = np.concatenate([self.exits, other.exits])
         order = np.argsort(exits, kind="stable")
-        return DailySums(*_per_day(exits[order], np.concatenate([self.sums, other.sums])[order]))
+        return DailySums(*_sum_runs(exits[order], np.concatenate([self.sums, other.sums])[order]))
 
 
 def efron_sums(survivors: np.ndarray, dying: np.ndarray, deaths: np.ndarray) -> np.ndarray:
@@ -75,70 +77,95 @@ class RiskSets:
     """What each day with deaths adds to the likelihood, and what follows from that for tests and residuals."""
 
     def __init__(self, daily: DailySums, beta: np.ndarray):
-        size = len(beta) + 1
-        unfold = np.zeros((size, size), dtype=int)
-        unfold[np.triu_indices(size)] = 1 + size + np.arange(size * (size + 1) // 2)
-        unfold = np.maximum(unfold, unfold.T)
-
         # Subjects censored on a day outlive its deaths, so within a day the deaths are put first.
         order = np.lexsort((-daily.exits, daily.exits // 2))
-        self._days, self._is_death = daily.exits[order] // 2, daily.exits[order] % 2 == 1
-        sums = daily.sums[order]
-        onward = np.cumsum(sums[::-1], axis=0)[::-1]
-        dying, later = sums[self._is_death], np.vstack([onward[1:], 0 * sums[:1]])[self._is_death]
-        self._n, self._deaths, self._at_risk = onward[0, 0], dying[:, 0], onward[self._is_death, 0]
-        self._weight = dying[:, 1] / self._deaths
-        weighted_x, dying, later = dying[:, 2 : 1 + size], dying[:, unfold], later[:, unfold]
-
-        # An Efron term with denominator v has the moments own + excess/v, where own are those of the dying.
-        self._dying, self._survivors = dying[:, 0, 0], later[:, 0, 0]
-        logs, self._inverses, self._squares = efron_sums(self._survivors, self._dying, self._deaths)
-        own = dying / self._dying[:, None, None]
-        excess = later - self._survivors[:, None, None] * own
-        summed = own * self._deaths[:, None, None] + excess * self._inverses[:, None, None]
-        self._own, self._excess, self._means = own[:, 0, 1:], excess[:, 0, 1:], summed[:, 0, 1:]
-        self._drift = self._own * self._inverses[:, None] + self._excess * self._squares[:, None]
-
-        self._value = weighted_x.sum(axis=0) @ beta - self._weight @ logs
-        self._scores = weighted_x - self._weight[:, None] * self._means
-        self._raw_squares = self._weight @ np.diagonal(summed, axis1=1, axis2=2)[:, 1:]
-        variances = summed[:, 1:, 1:] - _outer(self._own, self._means) - _outer(self._excess, self._drift)
-        self._information = self._weight[:, None, None] * variances
+        self.beta, self.days, self.is_death = beta, daily.exits[order] // 2, daily.exits[order] % 2 == 1
+        leaving = daily.sums[order]
+        from_here = np.cumsum(leaving[::-1], axis=0)[::-1]
+        staying = np.pad(from_here[1:], ((0, 1), (0, 0)))
+        self.n = from_here[0, 0]
+
+        # From here on, every array has one entry per day with deaths.
+        self.deaths, weighted, dying = _unfold(leaving[self.is_death], len(beta) + 1)
+        outliving, _, survivors = _unfold(staying[self.is_death], len(beta) + 1)
+        self.at_risk = self.deaths + outliving
+        self.mean_weight, self.weighted_x = weighted[:, 0] / self.deaths, weighted[:, 1:]
+        self.dying_risk, self.surviving_risk = dying[:, 0, 0], survivors[:, 0, 0]
+        self.logs, self.inverses, inverse_squares = efron_sums(self.surviving_risk, self.dying_risk, self.deaths)
+
+        own = _times(dying, 1 / self.dying_risk)
+        excess = survivors - _times(own, self.surviving_risk)
+        own_x, excess_x = own[:, 0, 1:], excess[:, 0, 1:]
+        over_terms = _times(own, self.deaths) + _times(excess, self.inverses)
+        # Summed over the day's terms: the mean of x, that of xx', and the mean of x divided by v.
+        self.means, self.mean_squares = over_terms[:, 0, 1:], over_terms[:, 1:, 1:]
+        self.drifts = _times(own_x, self.inverses) + _times(excess_x, inverse_squares)
+
+        variances = self.mean_squares - _outer(own_x, self.means) - _outer(excess_x, self.drifts)
+        self.scores = self.weighted_x - _times(self.means, self.mean_weight)
+        self.information = _times(variances, self.mean_weight)
 
     def likelihood(self) -> Likelihood:
-        """The partial likelihood. A term that varies in no risk set gets an information of exactly 0."""
-        information = self._information.sum(axis=0)
-        varies = ~(np.diag(information) <= 1e-14 * self._raw_squares)
-        gradient, information = self._scores.sum(axis=0) * varies, information * np.outer(varies, varies)
-        return Likelihood(self._value, gradient, information, self._n, self._deaths.sum())
+        """The partial likelihood. A covariate that varies in no risk set gets an information of exactly 0."""
+        information = self.information.sum(axis=0)
+        noise = _NO_VARIANCE * _times(self.mean_squares, self.mean_weight).sum(axis=0)
+        varies = np.diag(information) > np.diag(noise)
+        gradient, information = self.scores.sum(axis=0) * varies, information * np.outer(varies, varies)
+        return Likelihood(self._value(), gradient, information, self.n, self.deaths.sum())
 
     def with_time_trends(self) -> Likelihood:
-        """The likelihood after adding each term times 1 - S(t-), with a coefficient of 0. S is Kaplan-Meier's."""
-        survival = np.cumprod(np.append(1.0, 1 - self._deaths / self._at_risk))[:-1]
+        """The likelihood with each covariate added again, times 1 - S(t-), at coefficient 0. S is Kaplan-Meier's."""
+        survival = np.cumprod(np.append(1.0, 1 - self.deaths / self.at_risk))[:-1]
         factors = np.stack([np.ones(len(survival)), 1 - survival])
-        gradient = (factors @ self._scores).ravel()
-        information = np.einsum("at,bt,tij->aibj", factors, factors, self._information)
-        return Likelihood(self._value, gradient, information.reshape(len(gradient), -1), self._n)
+        gradient = (factors @ self.scores).ravel()
+        information = np.einsum("at,bt,tij->aibj", factors, factors, self.information)
+        return Likelihood(self._value(), gradient, information.reshape(len(gradient), -1), self.n)
 
     def residual_table(self) -> dict[str, np.ndarray]:
         """Per time and status, what a subject's residuals need beside its own covariates.
 
-        ``hazard`` is the baseline hazard borne up to then, ``drift<j>`` the same sum weighted by the risk sets'
-        means of term j, and ``mean<j>`` that term's expected value in a death on that day.
+        ``hazard`` is the baseline hazard borne up to then, ``drift<j>`` the same sum weighted by the risk sets' means
+        of covariate j, and ``mean<j>`` that covariate's expected value in a death on that day.
         """
+        table = {"time": self.days.astype("int64"), "status": self.is_death.astype("int64")}
+        table["hazard"] = self._borne(self.inverses, self.deaths)
+        for j, (drifts, means) in enumerate(zip(self.drifts.T, self.means.T)):
+            table |= {f"drift{j}": self._borne(drifts, means), f"mean{j}": self._per_exit(means / self.deaths)}
+        return table
 
-        def borne(in_full: np.ndarray, unweighted: np.ndarray) -> np.ndarray:
-            # On their own day, the dying are at risk in only a share (v - survivors)/dying of each Efron term.
-            in_part = (unweighted - self._survivors * in_full) / self._dying
-            return np.cumsum(spread(self._weight * in_full)) + spread(self._weight * (in_part - in_full))
+    def _value(self) -> float:
+        return self.weighted_x.sum(axis=0) @ self.beta - self.mean_weight @ self.logs
 
-        def spread(values: np.ndarray) -> np.ndarray:
-            everywhere = np.zeros(len(self._days))
-            everywhere[self._is_death] = values
-            return everywhere
+    def _borne(self, over_v: np.ndarray, plain: np.ndarray) -> np.ndarray:
+        """Accumulate a quantity over the terms a subject is at risk in, given its daily sums with and without 1/v."""
+        # On their own day, the dying are at risk in only a share (v - S)/D of each term.
+        own_day = (plain - self.surviving_risk * over_v) / self.dying_risk
+        in_full = np.cumsum(self._per_exit(self.mean_weight * over_v))
+        return in_full + self._per_exit(self.mean_weight * (own_day - over_v))
 
-        table = {"time": self._days.astype("int64"), "status": self._is_death.astype("int64")}
-        table["hazard"] = borne(self._inverses, self._deaths)
-        for j, (drift, means) in enumerate(zip(self._drift.T, self._means.T)):
-            table |= {f"drift{j}": borne(drift, means), f"mean{j}": spread(means / self._deaths)}
-        return table
+    def _per_exit(self, per_death_day: np.ndarray) -> np.ndarray:
+        values = np.zeros(len(self.days))
+        values[self.is_death] = per_death_day
+        return values
+
+
+def _sum_runs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of the rows of ``values`` for each run of equal keys."""
+    starts = np.flatnonzero(np.diff(keys, prepend=np.nan))
+    return keys[starts], np.add.reduceat(values, starts)
+
+
+def _unfold(sums: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The three parts of rows of ``DailySums``, the last one as full symmetric matrices."""
+    place = np.zeros((size, size), dtype=int)
+    place[np.triu_indices(size)] = np.arange(1 + size, sums.shape[1])
+    return sums[:, 0], sums[:, 1 : 1 + size], sums[:, np.maximum(place, place.T)]
+
+
+def _times(per_day: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Each day's vector or matrix times that day's factor."""
+    return (per_day.T * factors).T
+
+
+def _outer(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first[:, :, None] * second[:, None, :]

@@ -1,53 +1,66 @@
 """The baseline table of a paper, and tests of its variables between two arms."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortmill.functions.distributions import chi_square_upper, evaluate, f_upper
-from cohortmill.functions.values import flag, or_else, sample_variance
+from cohortmill.functions.values import at_least_zero, or_else, sample_variance
 from cohortmill.operators.reshape import complete, stack, union_all
 
+# An array with a row's weight in each stratum, null where the row is outside it.
+_WEIGHTS = "_weights"
+
 
 def baseline_table(
-    rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], strata: Mapping[str, Column]
+    rows: DataFrame,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    strata: Mapping[str, Column],
+    weight: str | None = None,
 ) -> DataFrame:
     """Mean and sd of numeric variables, and count and percent of every level, in each named stratum.
 
-    Strata may overlap. Each variable leaves out only its own nulls.
+    Strata may overlap. Each variable leaves out only its own nulls. A weight applies to all but the counts.
     """
-    member = {label: f"_in_{i}" for i, label in enumerate(strata)}
-    keep = [flag(strata[label]).alias(name) for label, name in member.items()]
-
-    def per_stratum(**columns: Sequence[Column]) -> Column:
-        lines = zip(map(F.lit, strata), *columns.values())
-        names = ["stratum", *columns]
-        return F.array(*[F.struct(*map(Column.alias, line, names)) for line in lines]).alias("lines")
-
-    parts = []
-    if numeric:
-        values = [F.when(F.col(name) == 1, F.col("value")) for name in member.values()]
-        lines = per_stratum(
-            n=[F.count(value) for value in values],
-            mean=[F.avg(value) for value in values],
-            sd=[F.sqrt(sample_variance(value)) for value in values],
-        )
-        summary = stack(rows, numeric, keep).groupBy("variable").agg(lines)
-        parts.append(summary.select("variable", F.lit("").alias("level"), F.inline("lines")))
-    if categorical:
-        counts = (
-            stack(rows, categorical, keep, kind="string")
-            .dropna()
-            .groupBy("variable", F.col("value").alias("level"))
-            .agg(*[F.sum(name).alias(name) for name in member.values()])
-        )
-        sizes, variable = [F.col(name) for name in member.values()], Window.partitionBy("variable")
-        lines = per_stratum(n=sizes, pct=[F.try_divide(100.0 * n, F.sum(n).over(variable)) for n in sizes])
-        parts.append(counts.select("variable", "level", lines).select("variable", "level", F.inline("lines")))
-    table = union_all(parts)
-    absent = {name: F.lit(None).cast("double") for name in ("pct", "mean", "sd") if name not in table.columns}
-    return table.withColumns(absent).select("stratum", "variable", "level", "n", "pct", "mean", "sd")
+    weights = [F.when(inside, F.col(weight) if weight else 1.0) for inside in strata.values()]
+    weighted = rows.withColumn(_WEIGHTS, F.array(*weights))
+    parts = [_numeric_lines(weighted, numeric, strata)] if numeric else []
+    parts += [_categorical_lines(weighted, categorical, strata)] if categorical else []
+    schema = "stratum string, variable string, level string, n bigint, pct double, mean double, sd double"
+    return union_all(parts).to(StructType.fromDDL(schema))
+
+
+def _numeric_lines(rows: DataFrame, columns: Sequence[str], strata: Iterable[str]) -> DataFrame:
+    def line(i: int, stratum: str) -> Column:
+        value = F.when(F.col(_WEIGHTS)[i].isNotNull(), F.col("value"))
+        weight, n = F.when(value.isNotNull(), F.col(_WEIGHTS)[i]), F.count(value)
+        mean, mean_square = (F.try_divide(F.sum(weight * term), F.sum(weight)) for term in (value, value * value))
+        scatter = F.when(F.min(value) == F.max(value), 0.0).otherwise(at_least_zero(mean_square - mean * mean))
+        sd = F.sqrt(F.try_divide(scatter * n, n - 1))
+        return F.struct(F.lit(stratum).alias("stratum"), n.alias("n"), mean.alias("mean"), sd.alias("sd"))
+
+    lines = F.array(*[line(i, stratum) for i, stratum in enumerate(strata)]).alias("lines")
+    summary = stack(rows, columns, [_WEIGHTS]).groupBy("variable").agg(lines)
+    return summary.select("variable", F.lit("").alias("level"), F.inline("lines"))
+
+
+def _categorical_lines(rows: DataFrame, columns: Sequence[str], strata: Iterable[str]) -> DataFrame:
+    def line(i: int, stratum: str) -> Column:
+        weight = F.col(_WEIGHTS)[i]
+        return F.struct(F.lit(stratum).alias("stratum"), F.count(weight).alias("n"), F.sum(weight).alias("mass"))
+
+    in_stratum = F.sum("mass").over(Window.partitionBy("variable", "stratum"))
+    return (
+        stack(rows, columns, [_WEIGHTS], kind="string")
+        .dropna(subset=["value"])
+        .groupBy("variable", F.col("value").alias("level"))
+        .agg(F.array(*[line(i, stratum) for i, stratum in enumerate(strata)]).alias("lines"))
+        .select("variable", "level", F.inline("lines"))
+        .withColumn("pct", F.try_divide(100 * or_else("mass", 0), in_stratum))
+    )
 
 
 def by_arm(arm: str) -> dict[str, Column]:

@@ -24,12 +24,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def lookup_join(events: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    events: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
     """Join many events per key to a lookup with few rows per key.
 
     A lookup within the broadcast threshold is left for Spark to broadcast, and the events do not move. Beyond
     it, one pass over the key finds the keys that could overload a task. Their events are spread by a hash of
     the row, and only their lookup rows are repeated. Pass just the columns needed, with exact copies removed.
+    If the events are costly to compute, the pass can run over a ``probe`` with the same hot keys, such as their source.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
@@ -39,7 +42,8 @@ def lookup_join(events: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
     partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ways, hot_share = min(_WAYS_PER_PARTITION * partitions, _MAX_WAYS), 1 / min(2 * partitions, _MAX_HOT_KEYS)
     key_hash = F.xxhash64(*on)
-    hot = key_hash.isin(events.select(key_hash.alias("key")).freqItems(["key"], hot_share).first()[0])
+    keys = (events if probe is None else probe).select(key_hash.alias("key"))
+    hot = key_hash.isin(keys.freqItems(["key"], hot_share).first()[0])
     spread = events.withColumn(_SALT, F.when(hot, F.pmod(F.hash(*events.columns), F.lit(ways))).otherwise(0))
     # The hash depends on the type, so both sides must hash keys of the same types.
     typed = lookup.withColumns({name: F.col(name).try_cast(events.schema[name].dataType) for name in on})

@@ -1,12 +1,13 @@
 """Running aggregates over groups of any size.
 
-A window function sorts each group in one task. Here the rows are range-partitioned into slices instead, so a
-large group spans many tasks. Windows run within a slice, and what the group's other slices contribute is
-joined on from a table with at most two rows per slice.
+A window function sorts each group in one task. Here the rows are range-partitioned into slices instead, so a large
+group spans many tasks. Windows run within a slice, and what the group's other slices contribute is joined on from a
+table with at most two rows per slice.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from cohortmill.functions.values import or_else
 from cohortmill.runtime import materialize
 
-_GROUP = "_group"
 _SLICE = "_slice"
+_ONE_GROUP = "_one_group"
 _CARRY = "_carry"
+_CARRY_KEY = "_carry_key"
 
 
 @dataclass(frozen=True)
@@ -46,17 +48,19 @@ def lowest(value: Column | str) -> Accumulator:
 Accumulators = Mapping[str, Accumulator] | None
 
 
-def _earlier(window: WindowSpec, order: Sequence[str]) -> WindowSpec:
-    return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+class _Reach(Enum):
+    """Which rows of its group a row's aggregate covers."""
 
+    BEFORE = auto()
+    AFTER = auto()
+    OVERALL = auto()
 
-def _later(window: WindowSpec, order: Sequence[str]) -> WindowSpec:
-    # Spark evaluates a frame that runs to the end in quadratic time, so the order is reversed instead.
-    return window.orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _whole(window: WindowSpec, _order: Sequence[str]) -> WindowSpec:
-    return window
+    def window(self, by: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        if self is _Reach.OVERALL:
+            return Window.partitionBy(*by)
+        # Spark evaluates a frame that runs to the end in quadratic time, so the order is reversed instead.
+        direction = F.asc if self is _Reach.BEFORE else F.desc
+        return Window.partitionBy(*by).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
@@ -64,59 +68,67 @@ class SortedRows:
     """Rows cut into stored slices by group and order, for one or several running passes."""
 
     sliced: DataFrame
+    by: Sequence[str]
     order: Sequence[str]
     slices: int
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "SortedRows":
-        """Sort ascending by ``order``, which should tell the rows of a group apart.
+        """Sort ascending by ``order``, which should tell the rows of a group apart. Null is a group too.
 
         Range bounds come from a sample, so the slices are stored: every later read must see the same ones.
         """
-        ranges = rows.repartitionByRange(*by, *order)
-        group = F.struct(*by) if by else F.lit(0)
-        sliced = materialize(ranges.withColumns({_GROUP: group, _SLICE: F.spark_partition_id()}))
-        return cls(sliced, order, len(sliced.inputFiles()))
+        ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+        sliced = materialize(ranges.withColumns({_SLICE: F.spark_partition_id(), _ONE_GROUP: F.lit(True)}))
+        return cls(sliced, by or [_ONE_GROUP], order, len(sliced.inputFiles()))
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop(_GROUP, _SLICE)
+        return self.sliced.drop(_SLICE, _ONE_GROUP)
 
     def running(
         self, before: Accumulators = None, after: Accumulators = None, overall: Accumulators = None
     ) -> "SortedRows":
         """Add columns that aggregate the group's rows strictly before, strictly after, or all of them."""
         wanted = [
-            (name, accumulator, frame)
-            for accumulators, frame in ((before, _earlier), (after, _later), (overall, _whole))
+            (name, accumulator, reach)
+            for reach, accumulators in zip(_Reach, (before, after, overall))
             for name, accumulator in (accumulators or {}).items()
         ]
-        within = Window.partitionBy(_SLICE, _GROUP)
-        local = {name: each.aggregate(each.value).over(frame(within, self.order)) for name, each, frame in wanted}
-        rows, carry = self.sliced, dict.fromkeys(local, F.lit(None))
-        if self.slices > 1:
-            rows, carry = rows.repartitionById(self.slices, F.col(_SLICE)), F.col(_CARRY)
-            rows = rows.join(F.broadcast(self._carries(wanted)), [_SLICE, _GROUP], "left")
-
-        def combined(name: str, each: Accumulator, frame: Callable) -> Column:
-            # A carry over the whole group already includes this slice.
-            if frame is _whole:
-                return each.combine(F.coalesce(carry[name], local[name]), F.lit(None))
-            return each.combine(local[name], carry[name])
-
-        return replace(self, sliced=rows.withColumns({item[0]: combined(*item) for item in wanted}).drop(_CARRY))
-
-    def _carries(self, wanted: Sequence[tuple]) -> DataFrame:
+        rows, is_split = self.sliced, self.slices > 1
+        if is_split:
+            rows = rows.repartitionById(self.slices, F.col(_SLICE))
+            rows = rows.join(F.broadcast(self._carries(wanted)), self._carry_key() == F.col(_CARRY_KEY), "left")
+
+        added = {}
+        for name, accumulator, reach in wanted:
+            in_slice = accumulator.aggregate(accumulator.value).over(reach.window([*self.by, _SLICE], self.order))
+            carried = F.col(_CARRY)[name] if is_split else F.lit(None)
+            if reach is _Reach.OVERALL:
+                # A carry over the whole group already includes this slice.
+                in_slice = F.when(carried.isNull(), in_slice)
+            added[name] = accumulator.combine(in_slice, carried)
+        return replace(self, sliced=rows.withColumns(added).drop(_CARRY, _CARRY_KEY))
+
+    def _carry_key(self) -> Column:
+        return F.struct(*self.by, _SLICE)
+
+    def _carries(self, wanted: Sequence[tuple[str, Accumulator, _Reach]]) -> DataFrame:
         """What other slices add. Only the first and last group of a slice can reach into another one."""
-        totals = self.sliced.groupBy(_SLICE, _GROUP).agg(
-            *[each.aggregate(each.value).alias(name) for name, each, _ in wanted]
+        per_slice = self.sliced.groupBy(*self.by, _SLICE).agg(
+            *[accumulator.aggregate(accumulator.value).alias(name) for name, accumulator, _ in wanted]
+        )
+        across_slices = [
+            accumulator.aggregate(name).over(reach.window(self.by, [_SLICE])).alias(name)
+            for name, accumulator, reach in wanted
+        ]
+        spanned = F.count("*").over(Window.partitionBy(*self.by))
+        return (
+            per_slice.withColumns({_CARRY: F.struct(*across_slices), "_spanned": spanned})
+            .where(F.col("_spanned") > 1)
+            .select(self._carry_key().alias(_CARRY_KEY), _CARRY)
         )
-        across = Window.partitionBy(_GROUP)
-        carry = [each.aggregate(name).over(frame(across, [_SLICE])).alias(name) for name, each, frame in wanted]
-        spanned = F.count("*").over(across).alias("_spanned")
-        carries = totals.select(_SLICE, _GROUP, F.struct(*carry).alias(_CARRY), spanned)
-        return carries.where(F.col("_spanned") > 1).drop("_spanned")
 
 
 def running(

@@ -69,14 +69,14 @@ def covariate_balance(spark: SparkSession, source: str) -> DataFrame:
 def matched_cox_effect(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The age-adjusted hazard ratio in the matched sample, with errors clustered by subclass.
 
-    Stores the matched sample's baseline table.
+    Stores the baseline table of the matched sample, with means and percentages under the matching weights.
     """
     columns = dict.fromkeys(["patid", "time", "status", TREATED, *CONFOUNDERS, *_NUMERIC, *_CATEGORICAL])
     matched = full_matching(_with_propensity(_subjects(spark, source).select(*columns)), TREATED, "propensity")
     fit, _ = concurrently(
         spark,
         lambda: weighted_cox(matched, [TREATED, AGE], "weight", cluster="subclass"),
-        lambda: Workspace(spark, output).save("matched_baseline_table", _baseline(matched)),
+        lambda: Workspace(spark, output).save("matched_baseline_table", _baseline(matched, "weight")),
     )
     table = coefficient_table(spark, {"matched": fit})
     return table.select("term", "n", "events", "estimate", F.exp("estimate").alias("hazard_ratio"), "std_error")
@@ -94,5 +94,5 @@ def _weighted(subjects: DataFrame) -> DataFrame:
     return _with_propensity(subjects).withColumn("weight", inverse_probability_weight(TREATED, "propensity"))
 
 
-def _baseline(subjects: DataFrame) -> DataFrame:
-    return baseline_table(subjects, _NUMERIC, _CATEGORICAL, by_arm(TREATED))
+def _baseline(subjects: DataFrame, weight: str | None = None) -> DataFrame:
+    return baseline_table(subjects, _NUMERIC, _CATEGORICAL, by_arm(TREATED), weight)

@@ -1,4 +1,4 @@
-"""Getting the analytic table into and out of files and databases."""
+"""Getting the analytic table into and out of files."""
 
 from functools import partial
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.operators.reshape import union_labelled
 from cohortmill.runtime import concurrently
-from cohortmill.sources.database import Database
 from cohortmill.sources.delimited import read_delimited, write_delimited
 from cohortmill.sources.release import Release
 from cohortmill.sources.workspace import Workspace
@@ -22,7 +21,7 @@ def analytic_set_file_roundtrip(spark: SparkSession, source: str, output: str |
     table, workspace = Release(spark, source)["analytic_set"], Workspace(spark, output)
 
     def through_text(name: str, separator: str) -> DataFrame:
-        write_delimited(table, workspace.path(name), separator, mode="overwrite")
+        write_delimited(table, workspace.claim(name), separator, mode="overwrite")
         return read_delimited(spark, workspace.path(name), table.schema, separator)
 
     exports = {
@@ -33,15 +32,3 @@ def analytic_set_file_roundtrip(spark: SparkSession, source: str, output: str |
     copies = union_labelled(dict(zip(exports, concurrently(spark, *exports.values()))), "file_format")
     fragile = ["dx_date1", "race", "age_at_dx_date1", "outcome_date", "bmi", "lgs", "rgs", "speech"]
     return copies.select("file_format", "patid", *fragile)
-
-
-def snapshot_database_table(
-    spark: SparkSession,
-    database: Database,
-    sql: str,
-    output: str | None = None,
-    table: str = "database_snapshot",
-    split_by: str | None = None,
-) -> DataFrame:
-    """Store the result of a database query as a named table, so that analyses neither wait for nor load the server."""
-    return Workspace(spark, output).save(table, database.read(spark, sql, split_by))

@@ -118,7 +118,7 @@ def random_forest_risk_scores(
     rows = _split_patients(spark, source, seed)
     training = TrainingSet.of(rows.where(F.col("split") == "train"), DIED_IN_A_YEAR, RISK_FACTORS)
     forest = training.forest(trees, seed=seed)
-    forest.write().overwrite().save(Workspace(spark, output).path("mortality_forest"))
+    forest.write().overwrite().save(Workspace(spark, output).claim("mortality_forest"))
     return with_risks(rows, {"probability": forest}).select("patid", DIED_IN_A_YEAR, "split", "probability")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from cohortmill.plans.analysis import (
     causal,
+    databases,
     description,
     files,
     inference,
@@ -35,3 +36,8 @@ BATCH_JOBS = {
 
 # Jobs whose source is the folder in which one table's files arrive.
 STREAMING_JOBS = _jobs_in(monitors)
+
+# Jobs whose source is a JDBC URL.
+DATABASE_JOBS = _jobs_in(databases)
+
+JOBS = BATCH_JOBS | STREAMING_JOBS | DATABASE_JOBS

@@ -7,6 +7,7 @@ import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortmill.functions.codes import mentions
 from cohortmill.functions.dates import days_between, exact_years, years_crossed
@@ -20,12 +21,13 @@ from cohortmill.operators.timelines import nearest_event
 from cohortmill.plans.code_sets import ALS
 from cohortmill.runtime import concurrently, materialize
 from cohortmill.sources.release import Release
-from cohortmill.sources.schemas import COMORBIDITY_FLAGS
+from cohortmill.sources.schemas import COMORBIDITY_FLAGS, SCHEMAS
 from cohortmill.sources.workspace import Workspace
 
 __all__ = [
     "als_mortality_study",
     "als_augmented_study",
+    "als_analytic_set",
     "als_patient_extract",
     "als_riluzole_orders",
     "als_comorbidity_index",
@@ -80,6 +82,19 @@ def als_augmented_study(
     return workspace.save("als_augmented_study", augmented)
 
 
+def als_analytic_set(
+    spark: SparkSession, source: str, output: str | None = None, study_end: datetime.date = STUDY_END
+) -> DataFrame:
+    """The warehouse's own ALS patients with all their covariates, in the form of the analytic file.
+
+    It is stored as ``analytic_set``, so the output folder can be the source of every analysis job.
+    """
+    workspace = Workspace(spark, output)
+    study = als_augmented_study(spark, source, workspace.folder, study_end)
+    patients = assemble(study, workspace.load("als_comorbidity_index"), workspace.load("als_baseline_function"))
+    return workspace.save("analytic_set", patients.to(StructType.fromDDL(SCHEMAS["analytic_set"])))
+
+
 def als_patient_extract(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """ALS patients with age at onset and days to death and to last contact; one row per reported death date."""
     release, workspace = Release(spark, source), Workspace(spark, output)

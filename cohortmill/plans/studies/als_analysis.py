@@ -8,9 +8,8 @@ from cohortmill.models.logistic import logistic, probability
 from cohortmill.models.terms import coefficient_table, predictor_table, saved_predictor, with_ratios
 from cohortmill.operators.baseline_table import baseline_table, baseline_tests, by_arm
 from cohortmill.operators.evaluation import area_under, roc_curve
-from cohortmill.operators.joins import assemble
 from cohortmill.operators.survival import follow_up
-from cohortmill.plans.studies.als import als_augmented_study
+from cohortmill.plans.studies.als import als_analytic_set, impairment_flags
 from cohortmill.plans.studies.batch import run_studies
 from cohortmill.runtime import concurrently
 from cohortmill.sources.release import Release
@@ -57,13 +56,10 @@ def als_cohort_risk_scoring(
 def als_severity_comparison(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Whether the warehouse's riluzole users were sicker at baseline, which would confound the drug's effect.
 
-    Tests every comorbidity, function flag and kind of support between the arms. Stores the patients with all of
-    these covariates, and their baseline table.
+    Tests every comorbidity, function flag and kind of support between the arms. Stores their baseline table.
     """
     workspace = Workspace(spark, output)
-    study = als_augmented_study(spark, source, workspace.folder)
-    covariates = [workspace.load(name) for name in ("als_comorbidity_index", "als_baseline_function")]
-    patients = workspace.save("als_severity", assemble(study, *covariates))
+    patients = als_analytic_set(spark, source, workspace.folder).withColumns(impairment_flags())
     numeric = ["age_at_dx_date1", "bmi", "cci_tot"]
     categorical = ["sex", "race", *COMORBIDITY_FLAGS, "lgs_weak", "rgs_weak", "speech_abn", "nutr_supp", "resp_supp"]
     tables = {

@@ -119,7 +119,7 @@ def biomarker_long(spark: SparkSession, source: str) -> DataFrame:
     elevated = any_of((marker == name) & (value >= limit) for name, limit in ELEVATED_FROM.items())
     return (
         from_vitals.distinct()
-        .unionByName(lookup_join(labs.distinct(), births, _PATIENT))
+        .unionByName(lookup_join(labs.distinct(), births, _PATIENT, probe=labs))
         .dropna(subset=["result_num"])
         .select(
             "patid", "bmk_type", "bmk_date", "result_num", "result_unit",

@@ -82,7 +82,7 @@ def _labs_near(release: Release, index: DataFrame) -> DataFrame:
     )
     months = months_crossed("index_date", "lab_date")
     near = (
-        lookup_join(results.distinct(), index, _PATIENT)
+        lookup_join(results.distinct(), index, _PATIENT, probe=results)
         .withColumns({"month_dx1_lab": months, "distance": F.abs(months)})
         .where(F.col("distance") <= LAB_WINDOW_MONTHS)
         .select("lab_result_cm_id", "test", "patid", "result_num", "result_unit", "month_dx1_lab", "distance")

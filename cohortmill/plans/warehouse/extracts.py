@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.operators.outcomes import contact_spans, merge_contact_spans
+from cohortmill.runtime import side_session
 from cohortmill.sources.current_table import CurrentTable
 from cohortmill.sources.release import Release
 from cohortmill.sources.schemas import SCHEMAS
@@ -28,10 +29,7 @@ def adhoc_sql_extract(
     The query can name the release's tables and the other tables in the output folder, so one extract can build on
     another. Those names exist only in a session of its own, and do not disturb the caller's views.
     """
-    workspace, session = Workspace(spark, output), spark.newSession()
-    for setting, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(setting):
-            session.conf.set(setting, value)
+    workspace, session = Workspace(spark, output), side_session(spark)
     release, earlier = Release(session, source), Workspace(session, workspace.folder)
     for name in earlier.names():
         if name != table and name.lower() in sql.lower():
@@ -54,7 +52,7 @@ def follow_up_table_upsert(
     Each of the two loads is applied once, so a rerun with the same output folder does only what is left to do.
     """
     encounters = Release(spark, source)["encounter"]
-    table = CurrentTable(spark, Workspace(spark, output).path("follow_up"))
+    table = CurrentTable(spark, Workspace(spark, output).claim("follow_up"))
     was_released = F.col("load_date") <= last_release
     apply_visit_load(table, f"through-{last_release}", encounters.where(was_released), through)
     apply_visit_load(table, f"after-{last_release}", encounters.where(~was_released), through)

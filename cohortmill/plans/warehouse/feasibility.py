@@ -115,8 +115,7 @@ def small_cell_release(spark: SparkSession, source: str, output: str | None = No
     release = Release(spark, source)
     histories = release["diagnosis"].select(F.substring("dx", 1, 3).alias("category"), "patid").distinct()
     races = release["demographic"].select("patid", regroup("race", [None, "UN"], "NI").alias("race_group"))
-    patients = lookup_join(histories, races, ["patid"])
-    cells = patients.groupBy("category", "race_group").agg(F.count("*").alias("n_patients"))
+    cells = histories.join(races, "patid").groupBy("category", "race_group").agg(F.count("*").alias("n_patients"))
     table = materialize(suppress_small_cells(cells, "n_patients", ["category"], "race_group"))
     require_releasable(table, "n_patients")
     return Workspace(spark, output).save("small_cell_release", table)

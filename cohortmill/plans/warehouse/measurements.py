@@ -48,7 +48,7 @@ def lab_group_differences(spark: SparkSession, source: str) -> DataFrame:
     """For every lab test with enough results, whether races differ: analysis of variance, and Kruskal-Wallis."""
     release = Release(spark, source)
     races = release["demographic"].select("patid", "race").dropna()
-    results = lookup_join(_numeric_results(release).distinct(), races, ["patid"])
+    results = lookup_join(_numeric_results(release).distinct(), races, ["patid"], probe=_numeric_results(release))
     values = materialize(results.select("lab_loinc", "race", F.col("result_num").alias("value")))
     anova = one_way_anova(values, "race", ["lab_loinc"])
     testable = anova.where((F.col("n_groups") >= 2) & (F.col("n") > F.col("n_groups")))

@@ -34,6 +34,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def side_session(spark: SparkSession, defaults: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the caller's settings over the defaults. Its views and later settings stay its own."""
+    session = spark.newSession()
+    for setting, value in {**(defaults or {}), **spark.conf.getAll}.items():
+        if session.conf.isModifiable(setting):
+            session.conf.set(setting, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session falls back to a temporary one."""
     context = spark.sparkContext

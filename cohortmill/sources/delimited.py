@@ -29,10 +29,15 @@ def read_delimited(
     schema: StructType | str | None = None,
     separator: str = ",",
     line_end: str = "\n",
+    null_marker: str | None = None,
 ) -> DataFrame:
-    """Read files whose header must agree with ``schema``. Without a schema the types are inferred."""
-    # Spark reads its null marker as null even between quotes, so the marker must be text that no file holds.
-    null_marker = uuid.uuid4().hex
+    """Read files whose header must agree with ``schema``. Without a schema the types are inferred.
+
+    ``null_marker`` is for files from programs that write nulls as text, such as NA. Values may hold line breaks, so
+    one task reads each file: keep a large table in many.
+    """
+    # Spark reads its null marker as null even between quotes, so by default it is text that no file holds.
+    null_marker = null_marker or uuid.uuid4().hex
     return spark.read.csv(
         path,
         schema=schema,

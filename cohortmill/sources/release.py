@@ -2,22 +2,26 @@
 
 import hashlib
 from collections.abc import Iterable, Mapping
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortmill.sources import filesystem
 from cohortmill.sources.delimited import read_delimited
 from cohortmill.sources.schemas import SCHEMAS
 
+# A table without a suffix is Parquet, as jobs store it, so one job's output folder can be another's release.
+_SUFFIXES = (".parquet", ".csv", "")
+
 
 class ReleaseError(ValueError):
     """The release lacks a table or column that a job needs."""
 
 
 class Release:
-    """Tables stored as ``<folder>/<name>.parquet``, or else ``<folder>/<name>.csv``; files or folders."""
+    """Tables stored as ``<folder>/<name>.parquet`` or ``<folder>/<name>.csv``, each a file or a folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -27,24 +31,31 @@ class Release:
         return self._find(name) is not None
 
     def __getitem__(self, name: str) -> DataFrame:
-        """The named table, read with its declared schema."""
-        path = self._path(name)
-        if path.endswith(".csv"):
-            return read_delimited(self.spark, path, SCHEMAS[name])
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        """The named table's declared columns, in their declared types.
+
+        A column that is not stored is left out, so a job that needs it fails and does not go on with nulls.
+        """
+        path, declared = self._path(name), StructType.fromDDL(SCHEMAS[name])
+        stored = _stored_schema(self.spark, name, path, filesystem.modified(self.spark, path))
+        is_text = path.endswith(".csv")
+        rows = read_delimited(self.spark, path, stored) if is_text else self.spark.read.schema(stored).parquet(path)
+        if stored == declared:
+            return rows
+        present = [field for field in declared if field.name in map(str.lower, stored.names)]
+        return rows.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in present])
 
     def code_list(self, name: str) -> DataFrame:
         """The rows of one list in ``ref_lookup``: code, code_type, label and score."""
         return self["ref_lookup"].where(F.col("list_name") == name).drop("list_name")
 
-    def require(self, needs: Mapping[str, Iterable[str] | None]) -> None:
-        """Raise, naming every fault, unless each table has the given columns (None for all of them).
-
-        Reading with a declared schema turns an absent column into nulls, so check a new release first.
-        """
-        faults = [fault for name, columns in needs.items() for fault in self._faults(name, columns)]
-        if faults:
-            raise ReleaseError(f"{self.folder}: {'; '.join(faults)}")
+    def require(self, needs: Mapping[str, Iterable[str]]) -> None:
+        """Raise, naming all that is missing, unless each table is there with the given columns."""
+        missing = [name for name in needs if name not in self]
+        for name in sorted(needs.keys() - set(missing)):
+            present = self[name].columns
+            missing += [f"{name}.{column}" for column in needs[name] if column not in present]
+        if missing:
+            raise ReleaseError(f"{self.folder} lacks {', '.join(missing)}")
 
     def fingerprint(self, names: Iterable[str]) -> str:
         """A short digest that changes when one of the named tables is moved, replaced or extended."""
@@ -52,27 +63,21 @@ class Release:
         return hashlib.sha256("\n".join(signatures).encode()).hexdigest()[:16]
 
     def _find(self, name: str) -> str | None:
-        paths = (f"{self.folder}/{name}.{suffix}" for suffix in ("parquet", "csv"))
+        paths = (f"{self.folder}/{name}{suffix}" for suffix in _SUFFIXES)
         return next((path for path in paths if filesystem.exists(self.spark, path)), None)
 
     def _path(self, name: str) -> str:
         path = self._find(name)
         if path is None:
-            raise ReleaseError(f"{self.folder}: table {name} is missing")
+            raise ReleaseError(f"{self.folder} lacks {name}")
         return path
 
-    def _faults(self, name: str, columns: Iterable[str] | None) -> list[str]:
-        path = self._find(name)
-        if path is None:
-            return [f"table {name} is missing"]
-        declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
-        if path.endswith(".csv"):
-            header = self.spark.read.csv(path, header=True).columns
-            stored = {column.lower(): declared.get(column.lower()) for column in header}
-        else:
-            stored = {column.lower(): kind for column, kind in self.spark.read.parquet(path).dtypes}
-        return [
-            f"column {name}.{column} should be {declared[column]} but is {stored.get(column, 'missing')}"
-            for column in columns or declared
-            if stored.get(column) != declared[column]
-        ]
+
+@lru_cache
+def _stored_schema(spark: SparkSession, name: str, path: str, _modified: int) -> StructType:
+    """Looking at a table takes a Spark job, so the answer is kept until the table's modification time changes."""
+    if not path.endswith(".csv"):
+        return spark.read.parquet(path).schema
+    declared = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS[name])}
+    header = spark.read.csv(path, header=True).columns
+    return StructType([StructField(column, declared.get(column.lower(), StringType())) for column in header])

@@ -16,13 +16,14 @@ _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 class Workspace:
     """Named Parquet tables under one folder; without a folder, under a new one in the shared folder.
 
-    Saving replaces a table of the same name, so a job that was stopped can simply be run again. Later steps
-    read the saved copy, so a lost executor costs no more than the step in progress.
+    Saving replaces an earlier table of the same name, so a job that was stopped can simply be run again. Later
+    steps read the saved copy, so a lost executor costs no more than the step in progress.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else fresh_folder(spark, "output")
+        self._may_hold_other_data = bool(folder)
 
     def path(self, name: str) -> str:
         """Where the named table lies. Names are plain identifiers, so none can point outside the folder."""
@@ -30,6 +31,15 @@ class Workspace:
             raise ValueError(f"{name!r} is not a valid table name")
         return f"{self.folder}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The path to write the named table to. Whatever else already lies there is never replaced."""
+        path, receipt = self.path(name), f"{self.folder}/_claimed/{name}"
+        if self._may_hold_other_data and not filesystem.exists(self.spark, receipt):
+            if filesystem.exists(self.spark, path):
+                raise FileExistsError(f"{path} was not written by a job; choose another output folder or name")
+            filesystem.create_marker(self.spark, receipt)
+        return path
+
     def names(self) -> list[str]:
         """The tables that have been written completely."""
         entries = filter(_TABLE_NAME.fullmatch, filesystem.names_in(self.spark, self.folder))
@@ -37,7 +47,7 @@ class Workspace:
 
     def save(self, name: str, rows: DataFrame, unique: Sequence[str] = ()) -> DataFrame:
         """Write a table and return the saved copy, after checking that no ``unique`` key comes twice."""
-        rows.write.parquet(self.path(name), mode="overwrite")
+        rows.write.parquet(self.claim(name), mode="overwrite")
         saved = self.spark.read.schema(rows.schema).parquet(self.path(name))
         if unique:
             require_unique(saved, unique, name)

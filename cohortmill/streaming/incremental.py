@@ -3,8 +3,10 @@
 Clinical rows arrive up to years late and must still count, so nothing here sets a watermark.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,14 @@ from cohortmill.sources.schemas import SCHEMAS
 
 Step = Callable[[DataFrame], DataFrame]
 
+# Settings for state that grows with the warehouse, and so must not live on the executors' heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def arriving_rows(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """A stream of the Parquet files of one warehouse table, as they appear anywhere under a folder."""
@@ -21,6 +31,17 @@ def arriving_rows(spark: SparkSession, folder: str, table: str, files_per_batch:
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
 
 
+def without_resent(stream: DataFrame, row_id: str) -> DataFrame:
+    """Each row of a stream only the first time it comes, however much later it comes again."""
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1])
+
+    # Streaming deduplication does nothing before its shuffle, so a flood of one row would all go to one task.
+    return stream.mapInArrow(collapse, stream.schema).dropDuplicates([row_id])
+
+
 def upsert(table: CurrentTable, batch_id: int, rows: DataFrame, changed: DataFrame) -> None:
     """Replace the stored rows of the ``changed`` keys by ``rows``. A batch that is replayed changes nothing."""
 
@@ -30,18 +51,18 @@ def upsert(table: CurrentTable, batch_id: int, rows: DataFrame, changed: DataFra
     table.apply(f"batch-{batch_id}", update)
 
 
-def keep_aggregate(aggregate: DataFrame, key: Sequence[str], folder: str) -> DataFrame:
+def keep_aggregate(spark: SparkSession, aggregate: DataFrame, key: Sequence[str], folder: str) -> DataFrame:
     """Keep a table equal to a streaming aggregate, up to the last file that has arrived, and return it."""
-    table = CurrentTable(aggregate.sparkSession, f"{folder}/table")
+    table = CurrentTable(spark, f"{folder}/table")
 
     def store(updated: DataFrame, batch_id: int) -> None:
         # Also on a replay, the batch is computed in full: only that lets Spark commit the aggregate's state.
         updated.write.parquet(f"{folder}/updates", mode="overwrite")
-        rows = table.spark.read.schema(updated.schema).parquet(f"{folder}/updates")
+        rows = spark.read.schema(updated.schema).parquet(f"{folder}/updates")
         upsert(table, batch_id, rows, rows.select(*key))
 
     _catch_up(aggregate, "update", store, folder)
-    return table.read() or table.spark.createDataFrame([], aggregate.schema)
+    return table.read() or spark.createDataFrame([], aggregate.schema)
 
 
 def keep_per_patient(events: DataFrame, to_facts: Step, summarise: Step, folder: str) -> DataFrame:

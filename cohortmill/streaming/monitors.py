@@ -13,8 +13,15 @@ from cohortmill.operators.joins import lookup_join
 from cohortmill.operators.timelines import number_episodes
 from cohortmill.plans.code_sets import ALS, BIRTH_OUTCOME, INPATIENT
 from cohortmill.plans.studies.deliveries import EPISODE_GAP_DAYS
+from cohortmill.runtime import side_session
 from cohortmill.sources.workspace import Workspace
-from cohortmill.streaming.incremental import arriving_rows, keep_aggregate, keep_per_patient
+from cohortmill.streaming.incremental import (
+    STATE_ON_DISK,
+    arriving_rows,
+    keep_aggregate,
+    keep_per_patient,
+    without_resent,
+)
 
 __all__ = ["stream_als_accrual", "stream_delivery_episodes", "stream_lab_turnaround"]
 
@@ -27,7 +34,7 @@ def stream_als_accrual(
     """The ALS cohort from arriving diagnoses. ``known_since`` is the day a patient's second date was loaded."""
     diagnoses = arriving_rows(spark, source, "diagnosis", files_per_batch)
     dated = diagnoses.where(ALS.matches("dx") & F.col("dx_date").isNotNull()).select("patid", "dx_date", "load_date")
-    return keep_per_patient(dated, _first_arrivals, _confirmed_patients, Workspace(spark, output).path("als_accrual"))
+    return keep_per_patient(dated, _first_arrivals, _confirmed_patients, Workspace(spark, output).claim("als_accrual"))
 
 
 def stream_delivery_episodes(
@@ -39,26 +46,23 @@ def stream_delivery_episodes(
         .where(INPATIENT.matches("enc_type") & BIRTH_OUTCOME.matches("dx") & F.col("admit_date").isNotNull())
         .select("patid", "admit_date", "encounterid")
     )
-    return keep_per_patient(births, lambda rows: rows.distinct(), _episodes, Workspace(spark, output).path("births"))
+    return keep_per_patient(births, lambda rows: rows.distinct(), _episodes, Workspace(spark, output).claim("births"))
 
 
 def stream_lab_turnaround(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Days from order to result per lab test and month, from arriving results. A re-sent row counts once.
-
-    The state store remembers every result id, so give a large warehouse the RocksDB state store provider.
-    """
-    days = F.col("days")
+    """Days from order to result per lab test and month, from arriving results. A re-sent row counts once."""
+    results = arriving_rows(side_session(spark, STATE_ON_DISK), source, "lab_result", files_per_batch).select(
+        "lab_result_cm_id",
+        "lab_loinc",
+        F.trunc("result_date", "month").alias("result_month"),
+        at_least_zero(days_between("lab_order_date", "result_date")).alias("days"),
+    )
+    days, key = F.col("days"), ["lab_loinc", "result_month"]
     monthly = (
-        arriving_rows(spark, source, "lab_result", files_per_batch)
-        .select(
-            "lab_result_cm_id", "lab_loinc", F.trunc("result_date", "month").alias("result_month"),
-            at_least_zero(days_between("lab_order_date", "result_date")).alias("days"),
-        )
-        .dropna()
-        .dropDuplicates(["lab_result_cm_id"])
-        .groupBy("lab_loinc", "result_month")
+        without_resent(results.dropna(), "lab_result_cm_id")
+        .groupBy(*key)
         .agg(
             F.count("*").alias("n_results"),
             F.count_if(days > 0).alias("n_delayed"),
@@ -66,7 +70,7 @@ def stream_lab_turnaround(
             F.max(days).alias("max_days"),
         )
     )
-    return keep_aggregate(monthly, ["lab_loinc", "result_month"], Workspace(spark, output).path("lab_turnaround"))
+    return keep_aggregate(spark, monthly, key, Workspace(spark, output).claim("lab_turnaround"))
 
 
 def _first_arrivals(diagnoses: DataFrame) -> DataFrame:

@@ -79,7 +79,13 @@ def test_matched_effect_has_errors_clustered_by_subclass(spark, release, tmp_pat
     rows = weighted_patients(release).join(matching).dropna(subset=[AGE])
     fit = textbook.cox(rows, [AGE, "riluzole_ind"], "weight", "subclass")
     assert_close(found.T, [[len(rows)] * 2, [rows.status.sum()] * 2, fit.beta, np.exp(fit.beta), fit.errors], 1e-6)
-    assert set(read_output(tmp_path, "matched_baseline_table").stratum) == {"all", "0", "1"}
+
+    table = read_output(tmp_path, "matched_baseline_table").set_index(["stratum", "variable", "level"]).loc["0"]
+    others = weighted_patients(release).join(matching).query("riluzole_ind == 0")
+    mean = np.average(others.cci_tot, weights=others.weight)
+    variance = np.average((others.cci_tot - mean) ** 2, weights=others.weight) * len(others) / (len(others) - 1)
+    assert_close(table.loc["cci_tot", ""][["n", "mean", "sd"]], [len(others), mean, np.sqrt(variance)])
+    assert_close(table.pct["rgs_weak", "1"], 100 * np.average(others.rgs_weak, weights=others.weight))
 
 
 def test_crude_adjusted_and_weighted_effects(spark, release, tmp_path):

@@ -60,7 +60,8 @@ def test_baseline_tests_of_degenerate_variables(spark):
 
 def test_severity_comparison_of_the_warehouse_cohort(spark, tmp_path):
     found = frame(als_severity_comparison(spark, sample_release("sf0.01"), tmp_path), "variable")
-    rows = read_output(tmp_path, "als_severity")
+    rows = read_output(tmp_path, "analytic_set")
+    rows["rgs_weak"] = ~rows.rgs.isin(["Fair", "Strong"])
     assert len(found) == 27 and len(rows) == len(read_output(tmp_path, "als_mortality_study"))
     assert_close(found.loc["cci_tot"], numeric_test(rows, "cci_tot"))
     assert_close(found.loc["rgs_weak"], categorical_test(rows, "rgs_weak"))

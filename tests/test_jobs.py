@@ -10,7 +10,7 @@ import pytest
 
 from cohortmill import cli
 from cohortmill.plans.analysis.description import exploratory_profile_report
-from cohortmill.plans.catalog import BATCH_JOBS, STREAMING_JOBS
+from cohortmill.plans.catalog import JOBS
 from cohortmill.plans.statements import statement
 from cohortmill.plans.studies import als, batch
 from cohortmill.plans.studies.als_analysis import als_warehouse_to_hazard
@@ -60,6 +60,11 @@ def test_a_rerun_replaces_what_a_stopped_run_left(spark, messy_release, tmp_path
     assert_stored_as_stated(spark, messy_release, tmp_path, *stored)
 
 
+def test_an_extraction_can_feed_the_analysis_jobs(spark, messy_release, tmp_path):
+    patients = als.als_analytic_set(spark, messy_release, tmp_path)
+    assert frame(exploratory_profile_report(spark, tmp_path), "variable").n["cci_tot"] == patients.count()
+
+
 def test_a_stopped_batch_goes_on_with_the_unfinished_study(spark, messy_release, tmp_path, monkeypatch):
     unlucky = "diabetes_rurality_study"
 
@@ -203,5 +208,5 @@ def test_the_command_line_passes_options_and_stores_the_result(spark, messy_rele
 
 def test_every_job_is_described_in_the_help():
     text = " ".join(cli.build_parser().format_help().split())
-    for name, job in (BATCH_JOBS | STREAMING_JOBS).items():
+    for name, job in JOBS.items():
         assert f"{name} {inspect.getdoc(job).split()[0]}" in text

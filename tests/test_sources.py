@@ -1,19 +1,21 @@
 """Releases, text files, databases and stored tables."""
 
+import json
 import types
 import uuid
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.operators.quality import GrainError
+from cohortmill.plans.analysis.databases import database_table_load
 from cohortmill.plans.analysis.description import table_one
-from cohortmill.plans.analysis.files import analytic_set_file_roundtrip, snapshot_database_table
+from cohortmill.plans.analysis.files import analytic_set_file_roundtrip
 from cohortmill.plans.statements import statement
-from cohortmill.runtime import materialize, shared_folder
+from cohortmill.runtime import materialize, shared_folder, side_session
 from cohortmill.sources.current_table import CurrentTable
-from cohortmill.sources.database import Database
 from cohortmill.sources.delimited import read_delimited, write_delimited
 from cohortmill.sources.release import Release, ReleaseError
 from cohortmill.sources.workspace import Workspace
@@ -41,6 +43,9 @@ def test_files_from_other_programs_are_read(spark, tmp_path):
     table = read_delimited(spark, str(tmp_path / "windows.csv"), "patid string, age int, note string", line_end="\r\n")
     assert rows_of(table) == [("007", 61, "a\r\nb"), ("008", None, None)]
     assert read_delimited(spark, str(tmp_path / "windows.csv"), line_end="\r\n").dtypes[1] == ("AGE", "int")
+    (tmp_path / "marked.csv").write_text("age,sex\nNA,NA\n")
+    table = read_delimited(spark, str(tmp_path / "marked.csv"), "age int, sex string", null_marker="NA")
+    assert rows_of(table) == [(None, None)]
 
 
 def test_a_file_with_other_columns_is_refused(spark, tmp_path):
@@ -59,20 +64,27 @@ def test_exports_keep_all_columns_and_are_replaced_by_a_rerun(spark, messy_relea
 
 def test_a_release_may_hold_a_table_as_text(spark, messy_release, tmp_path):
     write_delimited(Release(spark, messy_release)["analytic_set"], str(tmp_path / "analytic_set.csv"))
-    Release(spark, tmp_path).require({"analytic_set": None})
     assert_same_table(table_one(spark, tmp_path), run_sql(messy_release, statement("table_one")))
 
 
-def test_a_faulty_release_is_reported_in_full(spark, tmp_path):
+def test_a_missing_column_is_reported_and_never_read_as_null(spark, tmp_path):
     table = arrow_table("demographic", [{"patid": "a"}]).drop_columns(["race", "sex"])
-    pq.write_table(table.append_column("sex", [[1]]), tmp_path / "demographic.parquet")
+    pq.write_table(table, tmp_path / "demographic.parquet")
     release = Release(spark, tmp_path)
+    assert release["demographic"].columns == ["patid", "birth_date", "hispanic"]
     release.require({"demographic": ["patid"]})
-    with pytest.raises(ReleaseError, match="sex should be string but is bigint.*race .* missing.*death is missing"):
-        release.require({"demographic": None, "death": None})
+    with pytest.raises(ReleaseError, match="lacks death, demographic.sex, demographic.race"):
+        release.require({"demographic": ["patid", "sex", "race"], "death": ["patid"]})
 
 
-@pytest.mark.parametrize("split_by", [None, "SEEN", "AGE"])
+def test_stored_columns_take_their_declared_names_and_types(spark, tmp_path):
+    stored = spark.sql("SELECT 1 AS extra, TIMESTAMP_NTZ '2020-02-29 23:59:00' AS DEATH_DATE, 'a' AS PATID")
+    stored.write.parquet(str(tmp_path / "death"))
+    deaths = Release(spark, tmp_path)["death"]
+    assert deaths.columns == ["patid", "death_date"] and rows_of(deaths) == [("a", day("2020-02-29"))]
+
+
+@pytest.mark.parametrize("split_by", ["", "SEEN", "AGE"])
 def test_database_rows_arrive_once_and_unchanged(spark, tmp_path, split_by):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     # The database is embedded in this process, and its credentials are made up for the test.
@@ -81,12 +93,13 @@ def test_database_rows_arrive_once_and_unchanged(spark, tmp_path, split_by):
     table = spark.createDataFrame([*rows, (None, None, None)], "CODE string, SEEN date, AGE int")
     table.write.jdbc(f"{url};create=true", "STUDY", properties=login)
 
-    database = Database(url, login)
+    (tmp_path / "login.json").write_text(json.dumps(login))
+    options = {"sql": "SELECT * FROM STUDY;", "split_by": split_by, "settings_file": str(tmp_path / "login.json")}
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
-        loaded = snapshot_database_table(spark, database, "SELECT * FROM STUDY;", tmp_path / "out", split_by=split_by)
+        loaded = database_table_load(spark, url, tmp_path / "out", **options)
     assert loaded.columns == ["code", "seen", "age"] and rows_of(loaded) == rows_of(table)
     stored = b"".join(path.read_bytes() for path in (tmp_path / "out").rglob("*") if path.is_file())
-    assert b"made-up-secret" not in stored + repr(database).encode()
+    assert b"made-up-secret" not in stored
 
 
 def test_a_workspace_replaces_tables_and_checks_keys(spark, tmp_path):
@@ -99,6 +112,14 @@ def test_a_workspace_replaces_tables_and_checks_keys(spark, tmp_path):
     assert workspace.load("numbers").count() == 2 and not workspace.is_finished("numbers", "abc")
 
 
+def test_a_workspace_never_replaces_what_it_did_not_write(spark, tmp_path):
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes" / "keep.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        Workspace(spark, tmp_path).save("notes", spark.range(1))
+    assert (tmp_path / "notes" / "keep.txt").exists()
+
+
 @pytest.mark.parametrize("name", ["", "..", "../other", "/data", "a b"])
 def test_table_names_cannot_leave_the_workspace(spark, tmp_path, name):
     with pytest.raises(ValueError, match="table name"):
@@ -118,6 +139,14 @@ def test_a_current_table_takes_each_load_once_and_whole(spark, tmp_path):
     assert table.read().count() == 8
 
 
+def test_a_side_session_inherits_settings_and_leaves_the_caller_alone(spark):
+    zone, partitions = "spark.sql.session.timeZone", "spark.sql.files.minPartitionNum"
+    with settings(spark, {zone: "Asia/Tokyo"}):
+        session = side_session(spark, {zone: "UTC", partitions: "3"})
+    assert (session.conf.get(zone), session.conf.get(partitions)) == ("Asia/Tokyo", "3")
+    assert spark.conf.get(partitions) is None and SparkSession.builder.getOrCreate().conf.get(partitions) is None
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())

@@ -19,6 +19,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constants(values: Iterable[float]) -> Column:
+    """A literal array of finite doubles, built in one call where ``lit`` would take several per element."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds; 0 where it is false or unknown."""
     return F.when(condition, 1).otherwise(0)

@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.distributions import Z_95
-from cohortmill.functions.values import flag, or_else
+from cohortmill.functions.values import constants, flag, or_else
 from cohortmill.models.blocks import Blocks
 from cohortmill.models.linear import LeastSquares, Moments
 from cohortmill.models.mean_matching import match_donors
@@ -149,10 +149,10 @@ class _CodedRows:
         for j, (code, levels) in enumerate(zip(self.codes, self.levels)):
             if levels is not None:
                 offsets = np.pad(slopes[:, column : column + levels], ((0, 0), (1, 0)))
-                prediction += _constants(offsets.ravel())[(F.col("imp") - 1) * (levels + 1) + code]
+                prediction += constants(offsets.ravel())[(F.col("imp") - 1) * (levels + 1) + code]
                 column += levels
             elif j != target:
-                prediction += _constants(slopes[:, column])[F.col("imp") - 1] * code
+                prediction += constants(slopes[:, column])[F.col("imp") - 1] * code
                 column += 1
         return prediction
 
@@ -228,10 +228,6 @@ class _Chains:
         return moved <= deviation * (_STABLE_SHARE + _STABLE_ERRORS * math.sqrt(2 / (new[0].n * self.versions)))
 
 
-def _constants(values: Iterable[float]) -> Column:
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
-
-
 def _exact_products(block: np.ndarray, levels: Sequence[int | None]) -> Products:
     """From rows of version, gaps and codes. The products start with a constant, and use an indicator per level."""
     version, gaps, *codes = block.T.astype(np.int64)

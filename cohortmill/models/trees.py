@@ -1,94 +1,115 @@
 """Classification trees and random forests for a 0/1 label, grown by Spark ML.
 
-Spark's classifiers merge sibling leaves that predict the same class, which erases the differences in risk that
-matter for a rare outcome. Its regression trees do not, and on a 0/1 label their variance is half the Gini
-impurity. So they choose the same splits, and each leaf holds the share of events.
+A tree only ever sees which quantile bin a value lies in. So the rows are first counted per combination of bins, and
+the trees grow on those cells, each with its share of events and weighted by its size. The cost of growing them then
+hardly depends on the number of patients.
+
+On such cells, a regression tree's fall in variance is half the rows' fall in Gini impurity, so it makes the same
+splits, and each leaf holds the share of events. Spark's classifiers would also merge sibling leaves that predict the
+same class, which erases the differences in risk that matter for a rare outcome.
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.functions.values import flag
-from cohortmill.operators.reshape import union_all
+from cohortmill.functions.values import constants
+from cohortmill.operators.quantiles import distribution
+from cohortmill.operators.reshape import stack, union_all
 from cohortmill.operators.sampling import fold_number, with_shuffled
-from cohortmill.runtime import checkpoint, concurrently, fresh_folder, small_table
+from cohortmill.runtime import checkpoint, concurrently, fresh_folder, materialize, small_table
 
 _FEATURES = "_features"
-_RISK = "probability"
+_RISK = "_risk"
 _UNSHUFFLED = ""
 
-# A small training set is spread over a few partitions, and a large one gets a partition per so many rows.
+# Few cells are spread over a few partitions, and many get a partition per so many.
 _FEW_PARTITIONS = 8
-_LEAST_ROWS_PER_PARTITION = 2_000
-_MOST_ROWS_PER_PARTITION = 100_000
+_LEAST_CELLS_PER_PARTITION = 2_000
+_MOST_CELLS_PER_PARTITION = 100_000
+
+
+@dataclass(frozen=True)
+class Bins:
+    """A predictor's quantile bins: the greatest value of each, and the central one that stands for all of them."""
+
+    tops: list[float]
+    centres: list[float]
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Complete rows in a layout that depends only on their keys.
+    """Complete rows, counted per cell.
 
-    Spark ML draws its samples by partition and position, so this makes every run grow the same trees.
+    Spark ML draws its samples by partition and position. The cells' layout depends only on their content, so every
+    run grows the same trees.
     """
 
-    rows: DataFrame
-    label: str
-    predictors: Sequence[str]
+    cells: DataFrame
+    bins: Mapping[str, Bins]
+    n: int
 
     @classmethod
-    def of(cls, rows: DataFrame, label: str, predictors: Sequence[str], key: str = "patid") -> "TrainingSet":
-        """Lay out the rows that have the label and all predictors. There must be at least one."""
-        complete = rows.select(key, label, *predictors).dropna()
-        n = complete.count()
-        if n == 0:
-            raise ValueError("there are no complete rows to train on")
-        few = min(_FEW_PARTITIONS, math.ceil(n / _LEAST_ROWS_PER_PARTITION))
-        laid_out = complete.repartition(max(few, math.ceil(n / _MOST_ROWS_PER_PARTITION)), key)
-        return cls(checkpoint(laid_out.sortWithinPartitions(key)), label, predictors)
-
-    def tree(self, max_depth: int, min_leaf: int = 5, max_bins: int = 512, seed: int = 1) -> PipelineModel:
-        """One unpruned tree, which tries up to ``max_bins`` thresholds per predictor."""
-        limits = {"maxDepth": max_depth, "minInstancesPerNode": min_leaf, "maxBins": max_bins}
-        return self._fit(DecisionTreeRegressor(seed=seed, minInfoGain=1e-12, **limits))
+    def of(cls, rows: DataFrame, label: str, predictors: Sequence[str], max_bins: int = 32) -> "TrainingSet":
+        """Bin and count the rows that have the label and all predictors. There must be at least one."""
+        complete = rows.select(label, *predictors).dropna()
+        bins, n = _quantile_bins(complete, predictors, max_bins)
+        most_cells = min(n, math.prod(len(own.tops) for own in bins.values()))
+        few = min(_FEW_PARTITIONS, math.ceil(most_cells / _LEAST_CELLS_PER_PARTITION))
+        partitions = max(few, math.ceil(most_cells / _MOST_CELLS_PER_PARTITION))
+        cells = _count_cells(complete, label, bins).repartition(partitions, *predictors)
+        return cls(checkpoint(cells.sortWithinPartitions(*predictors)), bins, n)
+
+    def tree(self, max_depth: int, min_leaf: int = 5) -> PipelineModel:
+        """One unpruned tree."""
+        return self._fit(DecisionTreeRegressor(maxDepth=max_depth, seed=1), min_leaf)
 
     def forest(self, trees: int, max_depth: int = 5, min_leaf: int = 5, seed: int = 1) -> PipelineModel:
-        """Trees on bootstrap samples, each split choosing among the square root of the number of predictors."""
-        limits = {"maxDepth": max_depth, "minInstancesPerNode": min_leaf}
-        return self._fit(RandomForestRegressor(numTrees=trees, featureSubsetStrategy="sqrt", seed=seed, **limits))
+        """Trees on bootstrap samples of the cells. Each split chooses among a random few of the predictors."""
+        learner = RandomForestRegressor(numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed)
+        return self._fit(learner, min_leaf)
 
-    def _fit(self, learner: DecisionTreeRegressor | RandomForestRegressor) -> PipelineModel:
-        assembler = VectorAssembler(inputCols=list(self.predictors), outputCol=_FEATURES)
-        learner.setParams(featuresCol=_FEATURES, labelCol=self.label, predictionCol=_RISK)
-        return PipelineModel([assembler, learner.fit(assembler.transform(self.rows))])
+    def _fit(self, learner: DecisionTreeRegressor | RandomForestRegressor, min_leaf: int) -> PipelineModel:
+        assembler = VectorAssembler(inputCols=list(self.bins), outputCol=_FEATURES)
+        learner.setParams(featuresCol=_FEATURES, labelCol="share", weightCol="size", predictionCol=_RISK)
+        learner.setParams(maxBins=max(len(own.tops) for own in self.bins.values()) + 1, minInfoGain=1e-12)
+        if self.n >= 2 * min_leaf:
+            learner.setMinWeightFractionPerNode((min_leaf - 0.5) / self.n)
+        else:
+            learner.setMaxDepth(0)
+        return PipelineModel([assembler, learner.fit(assembler.transform(self.cells))])
 
 
 def with_risks(rows: DataFrame, models: Mapping[str, PipelineModel]) -> DataFrame:
     """Add each model's probability of the event under its name. Rows must have all predictors."""
     for name, model in models.items():
-        rows = model.transform(rows).drop(_FEATURES).withColumnRenamed(_RISK, name)
+        rows = model.transform(rows).select(*rows.columns, F.col(_RISK).alias(name))
     return rows
 
 
 def tree_nodes(training: TrainingSet, model: PipelineModel) -> DataFrame:
     """A tree as a table. Node k sends rows with variable <= threshold to node 2k, and the rest to 2k + 1."""
-    spark = training.rows.sparkSession
+    spark = training.cells.sparkSession
     folder = fresh_folder(spark, "tree")
     model.stages[-1].save(folder)
     saved = {node.id: node for node in spark.read.parquet(f"{folder}/data").collect()}
     records, pending = [], [(1, saved[0])]
     while pending:
         number, node = pending.pop()
-        n, events = map(int, node.impurityStats[:2])
+        n, events = map(round, node.impurityStats[:2])
         record = {"node": number, "depth": number.bit_length() - 1, "n": n, "events": events, "risk": events / n}
         if node.leftChild >= 0:
-            record["variable"] = training.predictors[node.split.featureIndex]
-            record["threshold"] = node.split.leftCategoriesOrThreshold[0]
+            variable, bins = list(training.bins.items())[node.split.featureIndex]
+            left_bins = bisect_right(bins.centres, node.split.leftCategoriesOrThreshold[0])
+            record |= {"variable": variable, "threshold": bins.tops[left_bins - 1]}
             pending += [(2 * number + 1, saved[node.rightChild]), (2 * number, saved[node.leftChild])]
         records.append(record)
     schema = "node int, depth int, variable string, threshold double, n bigint, events bigint, risk double"
@@ -100,34 +121,33 @@ def forest_importance(
 ) -> DataFrame:
     """Each predictor's share of the decrease in impurity, and the accuracy lost when it is shuffled.
 
-    Spark ML does not tell which rows a tree saw. So each half of the trees grows on one random half of the
-    patients and judges the other half: everybody is judged, and only by trees that never saw them.
+    Spark ML does not tell which rows a tree saw. So each half of the trees grows on one random half of the patients
+    and predicts the other half: everybody counts, and only in trees that never saw them.
     """
     spark = rows.sparkSession
     complete = rows.select(key, label, *predictors).dropna().withColumn("half", fold_number(key, 2, seed))
+    sizes = {1: trees // 2, 2: trees - trees // 2}
 
-    def grow(half: int, size: int) -> PipelineModel:
-        training = TrainingSet.of(complete.where(F.col("half") == half), label, predictors, key)
-        return training.forest(size, seed=seed + half)
-
-    *forests, judged = concurrently(
-        spark,
-        lambda: grow(1, trees // 2),
-        lambda: grow(2, trees - trees // 2),
-        lambda: checkpoint(with_shuffled(complete, key, predictors, seed)),
-    )
+    def grow(half: int) -> tuple[Mapping[str, Bins], PipelineModel]:
+        training = TrainingSet.of(complete.where(F.col("half") == half), label, predictors)
+        return training.bins, training.forest(sizes[half], seed=seed + half)
 
-    def variant(shuffled: str) -> Column:
-        values = [(F.col("shuffled")[name] if name == shuffled else F.col(name)).alias(name) for name in predictors]
-        return F.struct(F.lit(shuffled).alias("variant"), *values)
+    def variant(changed: str) -> Column:
+        values = [(F.col("shuffled")[name] if name == changed else F.col(name)).alias(name) for name in predictors]
+        return F.struct(F.lit(changed).alias("variant"), *values)
 
-    variants = judged.select("half", label, F.inline(F.array(*map(variant, [_UNSHUFFLED, *predictors]))))
-    scored = union_all(
-        with_risks(variants.where(F.col("half") != half), {"risk": forest}) for half, forest in enumerate(forests, 1)
+    shuffled, *grown = concurrently(
+        spark, lambda: materialize(with_shuffled(complete, key, predictors, seed)), *[partial(grow, h) for h in sizes]
     )
-    accuracy = dict(scored.groupBy("variant").agg(F.avg(flag(flag(F.col("risk") >= 0.5) == F.col(label)))).collect())
+    variants = shuffled.select("half", label, F.inline(F.array(*map(variant, [_UNSHUFFLED, *predictors]))))
+    predicted = union_all(
+        forest.transform(_count_cells(variants.where(F.col("half") != half), label, bins, ["variant"]))
+        for half, (bins, forest) in zip(sizes, grown)
+    )
+    correct = F.when(F.col(_RISK) >= 0.5, F.col("events")).otherwise(F.col("size") - F.col("events"))
+    accuracy = dict(predicted.groupBy("variant").agg(F.sum(correct) / F.sum("size")).collect())
 
-    decrease = sum(forest.stages[-1].featureImportances.toArray() for forest in forests)
+    decrease = sum(forest.stages[-1].featureImportances.toArray() for _, forest in grown)
     shares = dict(zip(predictors, (decrease / (decrease.sum() or 1)).tolist()))
     losses = {name: accuracy[_UNSHUFFLED] - accuracy[name] for name in predictors}
     records = [
@@ -135,3 +155,37 @@ def forest_importance(
         for rank, name in enumerate(sorted(predictors, key=lambda name: (-shares[name], name)), start=1)
     ]
     return small_table(spark, records, "variable string, gini_share double, gini_rank int, accuracy_decrease double")
+
+
+def _quantile_bins(rows: DataFrame, predictors: Sequence[str], max_bins: int) -> tuple[dict[str, Bins], int]:
+    """Each predictor's bins, and the number of rows. Exact quantiles keep them the same however rows are split."""
+    place = max_bins * (F.col("below") + F.col("ties") / 2) / F.col("size")
+    centre = F.min_by("value", F.struct(F.abs(place % 1 - 0.5), "value"))
+    found = (
+        distribution(stack(rows, predictors), "value", ["variable"])
+        .groupBy("variable", "size", F.floor(place))
+        .agg(F.max("value").alias("top"), centre.alias("centre"))
+        .collect()
+    )
+    if not found:
+        raise ValueError("there are no complete rows to train on")
+    own = {name: sorted((row.top, row.centre) for row in found if row.variable == name) for name in predictors}
+    return {name: Bins(*map(list, zip(*pairs))) for name, pairs in own.items()}, found[0].size
+
+
+def _count_cells(rows: DataFrame, label: str, bins: Mapping[str, Bins], by: Sequence[str] = ()) -> DataFrame:
+    """The size, events and share of events of each combination of bins, with the bins' centres as predictors."""
+    # Spark's buckets are closed on the left, so each ends just above a top. A spare one takes still greater values.
+    splits = [[-math.inf, *(math.nextafter(top, math.inf) for top in own.tops), math.inf] for own in bins.values()]
+    numbers = [f"_bin_{name}" for name in bins]
+    centres = [
+        constants([*own.centres, own.centres[-1]])[F.col(number).cast("int")].alias(name)
+        for number, (name, own) in zip(numbers, bins.items())
+    ]
+    return (
+        Bucketizer(splitsArray=splits, inputCols=list(bins), outputCols=numbers)
+        .transform(rows)
+        .groupBy(*by, *numbers)
+        .agg(F.count("*").alias("size"), F.sum(label).alias("events"))
+        .select(*by, *centres, "size", "events", (F.col("events") / F.col("size")).alias("share"))
+    )

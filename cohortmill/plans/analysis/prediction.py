@@ -88,7 +88,7 @@ def holdout_model_comparison(spark: SparkSession, source: str, output: str | Non
     workspace, rows = Workspace(spark, output), _split_patients(spark, source, seed)
     train = rows.where(F.col("split") == "train")
     training = TrainingSet.of(train, DIED_IN_A_YEAR, RISK_FACTORS)
-    learners = {"tree": partial(training.tree, max_depth=5, max_bins=64, seed=seed)}
+    learners = {"tree": partial(training.tree, max_depth=5)}
     learners |= {f"forest_{trees}": partial(training.forest, trees, seed=seed) for trees in (10, 50, 200)}
     baseline = partial(logistic, train, DIED_IN_A_YEAR, [DURATION, TREATED, AGE])
     fit, *grown = concurrently(spark, baseline, *learners.values())
@@ -104,7 +104,7 @@ def holdout_model_comparison(spark: SparkSession, source: str, output: str | Non
 
 def decision_tree_rules(spark: SparkSession, source: str, max_depth: int = 3, min_leaf: int = 5) -> DataFrame:
     """A small classification tree for death within a year, one row per node with its rule and risk."""
-    training = TrainingSet.of(modelled_patients(spark, source), DIED_IN_A_YEAR, RISK_FACTORS)
+    training = TrainingSet.of(modelled_patients(spark, source), DIED_IN_A_YEAR, RISK_FACTORS, max_bins=1024)
     return tree_nodes(training, training.tree(max_depth, min_leaf))
 
 

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.operators.joins import lookup_join
+from cohortmill.runtime import side_session
 from cohortmill.sources.current_table import CurrentTable
 from cohortmill.sources.schemas import SCHEMAS
 
 Step = Callable[[DataFrame], DataFrame]
 
-# Settings for state that grows with the warehouse, and so must not live on the executors' heap.
-STATE_ON_DISK = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -25,6 +25,17 @@ STATE_ON_DISK = {
 }
 
 
+def stateful_session(spark: SparkSession, partitions: int = 0) -> SparkSession:
+    """A session for a stream whose state grows with the warehouse, and so must not live on the executors' heap.
+
+    Every batch commits every partition of the state, and Spark cannot merge small ones as it does in batch jobs. So
+    they get a number of their own, by default one per core.
+    """
+    session = side_session(spark, _STATE_ON_DISK)
+    session.conf.set("spark.sql.shuffle.partitions", partitions or spark.sparkContext.defaultParallelism)
+    return session
+
+
 def arriving_rows(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """A stream of the Parquet files of one warehouse table, as they appear anywhere under a folder."""
     reader = spark.readStream.schema(SCHEMAS[table])

@@ -13,13 +13,12 @@ from cohortmill.operators.joins import lookup_join
 from cohortmill.operators.timelines import number_episodes
 from cohortmill.plans.code_sets import ALS, BIRTH_OUTCOME, INPATIENT
 from cohortmill.plans.studies.deliveries import EPISODE_GAP_DAYS
-from cohortmill.runtime import side_session
 from cohortmill.sources.workspace import Workspace
 from cohortmill.streaming.incremental import (
-    STATE_ON_DISK,
     arriving_rows,
     keep_aggregate,
     keep_per_patient,
+    stateful_session,
     without_resent,
 )
 
@@ -50,10 +49,17 @@ def stream_delivery_episodes(
 
 
 def stream_lab_turnaround(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int = 0,
 ) -> DataFrame:
-    """Days from order to result per lab test and month, from arriving results. A re-sent row counts once."""
-    results = arriving_rows(side_session(spark, STATE_ON_DISK), source, "lab_result", files_per_batch).select(
+    """Days from order to result per lab test and month, from arriving results. A re-sent row counts once.
+
+    The ids seen so far are kept in ``state_partitions`` parts, by default one per core. The first call settles that.
+    """
+    results = arriving_rows(stateful_session(spark, state_partitions), source, "lab_result", files_per_batch).select(
         "lab_result_cm_id",
         "lab_loinc",
         F.trunc("result_date", "month").alias("result_month"),

@@ -3,6 +3,7 @@
 A search is a generator that yields the coefficients it wants to try, and is sent the likelihood there.
 """
 
+import logging
 import math
 from collections.abc import Callable, Generator, Hashable, Mapping
 from dataclasses import astuple, dataclass
@@ -13,8 +14,13 @@ import numpy as np
 from cohortmill.functions.distributions import CHI_SQUARE_95
 from cohortmill.models.terms import Fit, Term
 
+_LOG = logging.getLogger(__name__)
+
 _MAX_PASSES = 100
 
+# A search has arrived when its next step, measured in standard errors and squared, is below this.
+_NO_GAIN = 1e-15
+
 # A column whose unexplained share of information is below this repeats the columns before it.
 _ALIASED = 1e-11
 
@@ -98,19 +104,26 @@ def maximise(terms: tuple[Term, ...], start: np.ndarray) -> Search:
         covariance = invert(here.information, free)
         step = covariance @ here.gradient
         gain = abs(here.gradient @ step)
-        if gain < 1e-15 or max(gain, last_gain) < here.noise():
+        if gain < _NO_GAIN or max(gain, last_gain) < here.noise():
             break
         there = yield beta + shrink * step
         if there.is_finite() and there.value >= here.value - here.noise():
             beta, here, last_gain, shrink = beta + shrink * step, there, gain, 1.0
         else:
             shrink /= 2
-    # Near a finite maximum the steps vanish. A coefficient that still moves, for no gain, is bound for infinity.
-    drifting = (np.abs(step) > 1e-3 * np.abs(beta)) & (step**2 > 1e-8 * gain * np.diag(covariance))
-    estimable = free & ~drifting if gain >= 1e-15 else free
+    else:
+        _LOG.warning("the model of %s did not converge", ", ".join(term.name for term in terms))
+    estimable = free & ~_bound_for_infinity(beta, step, gain, covariance)
     return Fit(terms, beta, covariance, estimable, float(here.value), int(here.n), int(here.events))
 
 
+def _bound_for_infinity(beta: np.ndarray, step: np.ndarray, gain: float, covariance: np.ndarray) -> np.ndarray:
+    """Near a finite maximum the steps vanish. These coefficients still move, although next to nothing is gained."""
+    moves_visibly = np.abs(step) > 1e-3 * np.abs(beta)
+    moves_beyond_noise = step**2 > 1e-8 * gain * np.diag(covariance)
+    return moves_visibly & moves_beyond_noise & (gain >= _NO_GAIN)
+
+
 def profile_bound(fit: Fit, index: int, sign: int) -> Search:
     """Search for the lower (sign -1) or upper end of a coefficient's 95% profile-likelihood interval.
 

@@ -124,15 +124,7 @@ def density_curves(values: DataFrame, by: Sequence[str], points: int = 512) -> D
     depends on the range of the values and not on their number. ``by`` is never null.
     """
     values = values.dropna(subset=["value"])
-    moments = values.groupBy(*by).agg(
-        F.count("*").alias("n"),
-        F.sqrt(sample_variance("value")).alias("sd"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-    )
-    scale = F.least("sd", F.nullif((F.col("q3") - F.col("q1")) / 1.34, F.lit(0.0)))
-    groups = moments.join(quantiles(values, "value", QUARTILES, by), list(by))
-    groups = materialize(groups.withColumn("bandwidth", 0.9 * scale * F.pow("n", -0.2)))
+    groups = materialize(_bandwidths(values, by))
     low, high = groups.agg(F.min("low"), F.max("high")).fillna(0).first()
     step = (high - low) / (points - 1) or 1.0
     smoothed = groups.where(F.col("sd") > 0).select(*by, "n", "bandwidth")
@@ -157,6 +149,18 @@ def density_curves(values: DataFrame, by: Sequence[str], points: int = 512) -> D
     return curves.select(*by, "point", x.alias("x"), "bandwidth", density.alias("density"))
 
 
+def _bandwidths(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    moments = values.groupBy(*by).agg(
+        F.count("*").alias("n"),
+        F.sqrt(sample_variance("value")).alias("sd"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+    groups = moments.join(quantiles(values, "value", QUARTILES, by), list(by))
+    scale = F.least("sd", F.nullif((F.col("q3") - F.col("q1")) / 1.34, F.lit(0.0)))
+    return groups.withColumn("bandwidth", 0.9 * scale * F.pow("n", -0.2))
+
+
 def normal_scores(rows: DataFrame, order: Sequence[str], name: str = "normal_quantile") -> DataFrame:
     """Add each row's point in a normal Q-Q plot: the quantile at (k - 0.5)/n for the k-th of n rows."""
     one = total(F.lit(1))

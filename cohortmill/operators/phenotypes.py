@@ -1,4 +1,4 @@
-"""From coded events to one row per patient: cohorts, exposures and baseline conditions.
+"""From events to one row per patient: cohorts, exposures, baseline conditions and body size.
 
 Events are aggregated per patient before they meet a cohort, so a patient with very many rows is reduced
 where those rows lie.
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.codes import CodeSet
 from cohortmill.functions.dates import days_between
-from cohortmill.functions.values import or_else
+from cohortmill.functions.values import body_mass_index, or_else
 from cohortmill.operators.joins import assemble, lookup_join, narrow_to
+from cohortmill.operators.quantiles import medians
 from cohortmill.operators.reshape import spread
-from cohortmill.operators.timelines import first_per, first_row, latest_first
+from cohortmill.operators.timelines import first_per, first_row, latest_first, nearest_event
 
 
 def diagnosis_date() -> Column:
@@ -22,6 +23,11 @@ def diagnosis_date() -> Column:
     return F.coalesce("dx_date", "admit_date")
 
 
+def whole_bmi(height: str) -> Column:
+    """A vital row's recorded BMI, or else the one from its weight and the given height, as a whole number."""
+    return F.round(F.coalesce("original_bmi", body_mass_index("wt", height)))
+
+
 def coded_events(events: DataFrame, prefix: str) -> DataFrame:
     """Diagnoses (prefix ``dx``) or procedures (``px``) in one shape: patid, code, code_type and date."""
     return events.select(
@@ -129,3 +135,15 @@ def latest_observations(
         .groupBy("patid")
         .agg(*spread("raw_obsclin_name", F.col("obsclin_result_text"), columns))
     )
+
+
+def with_body_size(spine: DataFrame, anchor: Column | str, vitals: DataFrame, earlier_only: bool = False) -> DataFrame:
+    """Add the patient's median ``ht``, and the ``wt`` and ``bmi`` of the vital row nearest the anchor date.
+
+    That row is taken even if it lacks both. ``earlier_only`` is as in ``nearest_event``.
+    """
+    vitals = narrow_to(vitals, spine)
+    readings = vitals.select("patid", "vitalid", "measure_date", "wt", "original_bmi")
+    nearest = nearest_event(spine, anchor, readings, "measure_date", "vitalid", earlier_only)
+    sized = assemble(nearest, medians(vitals, "ht", ["patid"], "ht"))
+    return sized.select(*spine.columns, "ht", "wt", whole_bmi("ht").alias("bmi"))

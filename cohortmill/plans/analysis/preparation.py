@@ -61,7 +61,8 @@ def analytic_set_prepare(spark: SparkSession, source: str, output: str | None =
 def with_gaps_filled(rows: DataFrame, seed: int) -> DataFrame:
     """Code unrecorded race and ethnicity as unknown, and draw missing BMI from patients of like demographics.
 
-    The BMI as it was is kept in ``bmi_observed``.
+    The draws are the first version of a multiple imputation. Versions are independent, so no others are made. The BMI
+    as it was is kept in ``bmi_observed``.
     """
     coded = rows.fillna(UNKNOWN, ["race", "ethnicity"])
     draws = impute_chained(coded, ["bmi"], [AGE], _DEMOGRAPHICS, versions=1, seed=seed)

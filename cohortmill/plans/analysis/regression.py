@@ -48,8 +48,8 @@ _NUMERIC_FACTORS = [AGE, "sex_f", TREATED, DURATION, "bmi"]
 def clean_and_regress_report(spark: SparkSession, source: str, output: str | None = None, seed: int = 1) -> DataFrame:
     """Clean the analytic file, relate age to length of drug use and to mortality, and sum both up in one row.
 
-    Rows with an impossible BMI are deleted and missing BMI is imputed. The cleaned table, the missing patterns and
-    the three models' coefficients are stored.
+    The file usually comes as comma-separated text, and is parsed only once. Rows with an impossible BMI are deleted
+    and missing BMI is imputed. The cleaned table, the missing patterns and the three models' coefficients are stored.
     """
     workspace, loaded = Workspace(spark, output), materialize(patients(spark, source))
     require_unique(loaded, ["patid"], "analytic_set")

@@ -11,13 +11,11 @@ from pyspark.sql.types import StructType
 
 from cohortmill.functions.codes import mentions
 from cohortmill.functions.dates import days_between, exact_years, years_crossed
-from cohortmill.functions.values import body_mass_index, flag, or_else
+from cohortmill.functions.values import flag, or_else
 from cohortmill.operators import phenotypes
 from cohortmill.operators.joins import assemble, lookup_join, narrow_to
 from cohortmill.operators.outcomes import conflicting_deaths, died_within, mortality_outcome
 from cohortmill.operators.quality import require_same_keys
-from cohortmill.operators.quantiles import medians
-from cohortmill.operators.timelines import nearest_event
 from cohortmill.plans.code_sets import ALS
 from cohortmill.runtime import concurrently, materialize
 from cohortmill.sources.release import Release
@@ -186,12 +184,7 @@ def _mortality_study(release: Release, workspace: Workspace, study_end: datetime
 
 
 def _body_size(release: Release, cohort: DataFrame) -> DataFrame:
-    """Median height, and the weight and BMI of the reading nearest the index date."""
-    vitals = narrow_to(release["vital"], cohort)
-    readings = vitals.select("patid", "vitalid", "measure_date", "wt", "original_bmi")
-    nearest = nearest_event(cohort, "index_date", readings, "measure_date", "vitalid")
-    bmi = F.round(F.coalesce("original_bmi", body_mass_index("wt", "ht")))
-    return assemble(nearest, medians(vitals, "ht", _PATIENT, "ht")).select("patid", "ht", "wt", bmi.alias("bmi"))
+    return phenotypes.with_body_size(cohort, "index_date", release["vital"]).drop("index_date")
 
 
 def _support(release: Release, cohort: DataFrame) -> DataFrame:

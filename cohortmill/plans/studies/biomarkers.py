@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.dates import years_crossed
-from cohortmill.functions.values import any_of, body_mass_index, classify, flag, or_else
+from cohortmill.functions.values import any_of, classify, flag, or_else
 from cohortmill.operators.joins import assemble, lookup_join, narrow_to
-from cohortmill.operators.phenotypes import diagnosis_date, last_mapped_dates
+from cohortmill.operators.phenotypes import diagnosis_date, last_mapped_dates, whole_bmi
 from cohortmill.operators.quality import split_by, step_counts
 from cohortmill.operators.quantiles import medians
 from cohortmill.operators.reshape import spread
@@ -43,25 +43,12 @@ def midlife_biomarker_study(
     readings = workspace.save("biomarker_long", biomarker_long(spark, source))
     profiles = _midlife_profiles(readings, min_types, min_elevated).join(release["demographic"], "patid")
     cohort = workspace.save("biomarker_wide", profiles, _PATIENT)
-
-    def age_at(date: str) -> Column:
-        return years_crossed("birth_date", date)
-
-    index_age = F.col("index_age")
-    onsets = cohort.join(_first_high_risk(narrow_to(release["diagnosis"], cohort)), "patid")
-    orders = narrow_to(release["prescribing"], cohort).select(
-        "patid", F.col("rxnorm_cui").alias("code"), F.coalesce("rx_start_date", "rx_order_date").alias("date")
-    )
-    last_orders = assemble(cohort, last_mapped_dates(orders, release.code_list("drug_class"), DRUG_CLASSES, ["code"]))
-    treated = [flag(age_at(name) >= index_age).alias(name) for name in DRUG_CLASSES]
-    deaths = assemble(cohort, release["death"].groupBy("patid").agg(F.min("death_date").alias("death_date")))
-    premature = flag(age_at("death_date") <= LAST_PREMATURE_AGE).alias("premat_dth")
     raised_before, ill_before, drugs, outcomes = workspace.save_all(
         {
             "midlife_prior_elevated": cohort.where(F.col("raised_early")).select("patid"),
-            "midlife_prior_disease": onsets.where(age_at("onset_date") < index_age).select("patid"),
-            "midlife_drug_classes": last_orders.select("patid", *treated),
-            "midlife_deaths": deaths.select("patid", age_at("death_date").alias("age_at_death"), premature),
+            "midlife_prior_disease": _ill_before_index(release, cohort),
+            "midlife_drug_classes": _drug_classes(release, cohort),
+            "midlife_deaths": _deaths(release, cohort),
         }
     )
 
@@ -94,46 +81,55 @@ def biomarker_long(spark: SparkSession, source: str) -> DataFrame:
     """
     release = Release(spark, source)
     births = release["demographic"].select("patid", "birth_date")
+    readings = _vital_readings(release, births).unionByName(_lab_readings(release, births))
+    value, marker = F.col("result_num"), F.col("bmk_type")
+    elevated = any_of((marker == name) & (value >= limit) for name, limit in ELEVATED_FROM.items())
+    return readings.where(value.isNotNull()).select(
+        "patid", "bmk_type", "bmk_date", "result_num", "result_unit",
+        flag(elevated).alias("elevated_ind"),
+        _age_at("bmk_date").alias("age_at_bmk"),
+    )
+
+
+def high_risk_disease_onset(spark: SparkSession, source: str) -> DataFrame:
+    """Each patient's first diagnosis of cancer, organ failure or another disease with a high risk of death."""
+    release = Release(spark, source)
+    onsets = _first_high_risk(release["diagnosis"]).join(release["demographic"], "patid")
+    return onsets.select("patid", "onset_date", _age_at("onset_date").alias("onset_age"), "n_codes")
+
+
+def _age_at(date: str) -> Column:
+    return years_crossed("birth_date", date)
+
+
+def _vital_readings(release: Release, births: DataFrame) -> DataFrame:
     measured = release["vital"].where(F.col("ht") > 0).select("vitalid", "patid", "measure_date", "ht")
-    is_grown = years_crossed("birth_date", "measure_date") > LAST_GROWING_AGE
-    heights = medians(lookup_join(measured, births, _PATIENT).where(is_grown), "ht", _PATIENT, "height")
-    patients = materialize(assemble(births, heights))
+    grown_up = lookup_join(measured, births, _PATIENT).where(_age_at("measure_date") > LAST_GROWING_AGE)
+    patients = materialize(assemble(births, medians(grown_up, "ht", _PATIENT, "height")))
 
     def reading(marker: str, value: Column, unit: str) -> Column:
         return F.struct(F.lit(marker).alias("bmk_type"), value.alias("result_num"), F.lit(unit).alias("result_unit"))
 
-    bmi = F.when(F.col("height").isNotNull(), F.round(F.coalesce("original_bmi", body_mass_index("wt", "height"))))
+    bmi = F.when(F.col("height").isNotNull(), whole_bmi("height"))
     vitals = release["vital"].select("vitalid", "patid", "measure_date", "wt", "original_bmi", "systolic")
-    from_vitals = lookup_join(vitals, patients, _PATIENT).select(
-        "patid", "birth_date", F.col("measure_date").alias("bmk_date"),
+    readings = lookup_join(vitals, patients, _PATIENT).select(
+        "patid",
+        "birth_date",
+        F.col("measure_date").alias("bmk_date"),
         F.inline(F.array(reading("SBP", F.col("systolic"), "mmHg"), reading("BMI", bmi, "ratio"))),
     )
+    return readings.distinct()
+
+
+def _lab_readings(release: Release, births: DataFrame) -> DataFrame:
     is_hba1c, is_ldl = HBA1C.matches("lab_loinc"), LDL_CHOLESTEROL.matches("lab_loinc")
     tests = release["lab_result"].where(is_hba1c | is_ldl)
-    labs = tests.select(
+    readings = tests.select(
         "patid", "result_num", "result_unit",
         F.when(is_hba1c, "A1C").otherwise("LDL").alias("bmk_type"),
         F.coalesce("specimen_date", "lab_order_date", "result_date").alias("bmk_date"),
     )
-    value, marker = F.col("result_num"), F.col("bmk_type")
-    elevated = any_of((marker == name) & (value >= limit) for name, limit in ELEVATED_FROM.items())
-    return (
-        from_vitals.distinct()
-        .unionByName(lookup_join(labs.distinct(), births, _PATIENT, probe=labs))
-        .dropna(subset=["result_num"])
-        .select(
-            "patid", "bmk_type", "bmk_date", "result_num", "result_unit",
-            flag(elevated).alias("elevated_ind"),
-            years_crossed("birth_date", "bmk_date").alias("age_at_bmk"),
-        )
-    )
-
-
-def high_risk_disease_onset(spark: SparkSession, source: str) -> DataFrame:
-    """Each patient's first diagnosis of cancer, organ failure or another disease with a high risk of death."""
-    release = Release(spark, source)
-    onsets = _first_high_risk(release["diagnosis"]).join(release["demographic"], "patid")
-    return onsets.select("patid", "onset_date", years_crossed("birth_date", "onset_date").alias("onset_age"), "n_codes")
+    return lookup_join(readings.distinct(), births, _PATIENT, probe=readings)
 
 
 def _first_high_risk(diagnoses: DataFrame) -> DataFrame:
@@ -160,3 +156,24 @@ def _midlife_profiles(readings: DataFrame, min_types: int, min_elevated: int) ->
     types = sum(flag(F.col(name).isNotNull()) for name in _MARKERS)
     qualified = latest.where((types >= min_types) & (sum(high.values()) >= min_elevated))
     return qualified.withColumns(high | {name: F.col(f"{name}.result_num") for name in _MARKERS})
+
+
+def _ill_before_index(release: Release, cohort: DataFrame) -> DataFrame:
+    onsets = cohort.join(_first_high_risk(narrow_to(release["diagnosis"], cohort)), "patid")
+    return onsets.where(_age_at("onset_date") < F.col("index_age")).select("patid")
+
+
+def _drug_classes(release: Release, cohort: DataFrame) -> DataFrame:
+    """A class was prescribed at the index age or later exactly if its last order was."""
+    orders = narrow_to(release["prescribing"], cohort).select(
+        "patid", F.col("rxnorm_cui").alias("code"), F.coalesce("rx_start_date", "rx_order_date").alias("date")
+    )
+    last_orders = last_mapped_dates(orders, release.code_list("drug_class"), DRUG_CLASSES, ["code"])
+    flags = [flag(_age_at(name) >= F.col("index_age")).alias(name) for name in DRUG_CLASSES]
+    return assemble(cohort, last_orders).select("patid", *flags)
+
+
+def _deaths(release: Release, cohort: DataFrame) -> DataFrame:
+    earliest = release["death"].groupBy("patid").agg(F.min("death_date").alias("death_date"))
+    ages = assemble(cohort, earliest).select("patid", _age_at("death_date").alias("age_at_death"))
+    return ages.withColumn("premat_dth", flag(F.col("age_at_death") <= LAST_PREMATURE_AGE))

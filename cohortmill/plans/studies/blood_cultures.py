@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.codes import each_label
 from cohortmill.functions.dates import at_clock_time, days_between, hours_crossed, years_crossed
-from cohortmill.functions.values import all_of, at_least_zero, flag
+from cohortmill.functions.values import all_of, any_of, at_least_zero, flag
 from cohortmill.operators.joins import lookup_join
 from cohortmill.operators.quality import attrition, split_by, step_counts
 from cohortmill.plans.code_sets import ACUTE_CARE, SEPSIS, TRANSFER_SOURCES
@@ -44,11 +44,7 @@ def blood_culture_sepsis_study(spark: SparkSession, source: str, output: str | N
     cultures = timed.groupBy(*_VISIT, "bc_type").agg(
         F.sum("tat_order_rslt_day").alias("tat_order_rslt_day"), F.max("result_date").alias("result_date")
     )
-
-    sepsis_days = release["diagnosis"].where(SEPSIS.matches("dx")).select(*_VISIT, "dx_date").distinct()
-    in_window = days_between("result_date", "dx_date").between(0, SEPSIS_WINDOW_DAYS)
-    per_visit = cultures.join(sepsis_days, _VISIT, "left").groupBy(*_VISIT)
-    outcomes = workspace.save("culture_outcomes", per_visit.agg(F.max(flag(in_window)).alias("sepsis_48h_ind")))
+    outcomes = workspace.save("culture_outcomes", _sepsis_outcomes(release, cultures))
 
     study = visits.join(cultures, _VISIT).join(outcomes, _VISIT)
     patient = ["age_at_enc", "sex", "race", "hispanic"]
@@ -82,8 +78,7 @@ def culture_wait_counts(spark: SparkSession, source: str) -> DataFrame:
 def visit_attrition_counts(spark: SparkSession, source: str) -> DataFrame:
     """Visits and patients left after each inclusion rule of the blood-culture study."""
     release = Release(spark, source)
-    billed = release["procedure_event"].where(F.col("px").isin(list(CULTURE_PROCEDURES.values())))
-    cultured = billed.select(*_VISIT, F.lit(True).alias("cultured")).distinct()
+    cultured = _billed_cultures(release).select(*_VISIT, F.lit(True).alias("cultured")).distinct()
     visits = _with_patient(release, release["encounter"]).join(cultured, _VISIT, "left")
     return attrition(visits, {"all": F.lit(True), **_eligibility_rules(), "cultured": F.col("cultured")})
 
@@ -104,20 +99,42 @@ def _with_patient(release: Release, encounters: DataFrame) -> DataFrame:
 
 
 def _turnarounds(release: Release, visits: DataFrame) -> DataFrame:
+    admissions = materialize(_billed_cultures(release).join(visits.select(*_VISIT, "admit_time"), _VISIT))
+    return (
+        lookup_join(_culture_results(release), admissions, [*_VISIT, "bc_type"])
+        .withColumn("admit_datetime", at_clock_time("admit_date", "admit_time"))
+        .select(
+            *_VISIT, "bc_type", "admit_datetime", "lab_order_date",
+            at_least_zero(days_between("admit_date", "lab_order_date")).alias("hospital_day"),
+            "specimen_datetime", "result_date", "result_datetime",
+            at_least_zero(days_between("lab_order_date", "result_date")).alias("tat_order_rslt_day"),
+            hours_crossed("admit_datetime", "specimen_datetime").alias("tat_admit_spec_hr"),
+            hours_crossed("specimen_datetime", "result_datetime").alias("tat_spec_rslt_hr"),
+        )
+        .distinct()
+    )
+
+
+def _billed_cultures(release: Release) -> DataFrame:
+    is_billed = {kind: F.col("px") == code for kind, code in CULTURE_PROCEDURES.items()}
+    bills = release["procedure_event"].where(any_of(is_billed.values()))
+    return bills.select(*_VISIT, "admit_date", each_label(is_billed).alias("bc_type")).distinct()
+
+
+def _culture_results(release: Release) -> DataFrame:
+    """The distinct results, with a time of collection, of the tests that the lab tree files under a culture type."""
     in_branch = {kind: F.col("label").contains(node) for kind, node in CULTURE_TREE_NODES.items()}
+    test_code = F.substr("code", F.lit(len(TEST_CODE_PREFIX) + 1))
     tests = (
         release.code_list("lab_path")
         .where(F.col("code").startswith(TEST_CODE_PREFIX))
-        .select(F.substr("code", F.lit(len(TEST_CODE_PREFIX) + 1)), each_label(in_branch))
-        .toDF("lab_loinc", "bc_type")
+        .select(test_code.alias("lab_loinc"), each_label(in_branch).alias("bc_type"))
         .distinct()
     )
-    results = release["lab_result"].select(
-        *_VISIT, "lab_result_cm_id", "lab_loinc", "lab_order_date",
-        "specimen_date", "specimen_time", "result_date", "result_time",
-    )
+    times = ["lab_order_date", "specimen_date", "specimen_time", "result_date", "result_time"]
+    results = release["lab_result"].select(*_VISIT, "lab_result_cm_id", "lab_loinc", *times)
     stamps = {f"{stage}_datetime": at_clock_time(f"{stage}_date", f"{stage}_time") for stage in ("specimen", "result")}
-    specimens = (
+    return (
         lookup_join(results, tests, ["lab_loinc"])
         .withColumns(stamps)
         .dropna(subset=["specimen_datetime"])
@@ -125,20 +142,9 @@ def _turnarounds(release: Release, visits: DataFrame) -> DataFrame:
         .distinct()
     )
 
-    is_billed = {kind: F.col("px") == code for kind, code in CULTURE_PROCEDURES.items()}
-    bills = release["procedure_event"].where(F.col("px").isin(list(CULTURE_PROCEDURES.values())))
-    bills = bills.select(*_VISIT, "admit_date", each_label(is_billed).alias("bc_type")).distinct()
-    admissions = materialize(bills.join(visits.select(*_VISIT, "admit_time"), _VISIT))
-    return (
-        lookup_join(specimens, admissions, [*_VISIT, "bc_type"])
-        .withColumn("admit_datetime", at_clock_time("admit_date", "admit_time"))
-        .select(
-            *_VISIT, "bc_type", "admit_datetime", "lab_order_date",
-            at_least_zero(days_between("admit_date", "lab_order_date")).alias("hospital_day"),
-            "specimen_datetime", "result_date", "result_datetime",
-            at_least_zero(days_between("lab_order_date", "result_date")).alias("tat_order_rslt_day"),
-            hours_crossed("admit_datetime", "specimen_datetime").alias("tat_admit_spec_hr"),
-            hours_crossed("specimen_datetime", "result_datetime").alias("tat_spec_rslt_hr"),
-        )
-        .distinct()
-    )
+
+def _sepsis_outcomes(release: Release, cultures: DataFrame) -> DataFrame:
+    sepsis_days = release["diagnosis"].where(SEPSIS.matches("dx")).select(*_VISIT, "dx_date").distinct()
+    in_window = days_between("result_date", "dx_date").between(0, SEPSIS_WINDOW_DAYS)
+    per_visit = cultures.join(sepsis_days, _VISIT, "left").groupBy(*_VISIT)
+    return per_visit.agg(F.max(flag(in_window)).alias("sepsis_48h_ind"))

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.codes import each_label
 from cohortmill.functions.dates import years_crossed
-from cohortmill.functions.values import any_of, body_mass_index
-from cohortmill.operators.joins import assemble, narrow_to
+from cohortmill.functions.values import any_of
+from cohortmill.operators.phenotypes import with_body_size
 from cohortmill.operators.quality import split_by, step_counts
-from cohortmill.operators.quantiles import medians
-from cohortmill.operators.timelines import first_per, nearest_event, number_episodes
+from cohortmill.operators.timelines import first_per, number_episodes
 from cohortmill.plans import code_sets
 from cohortmill.plans.studies.areas import AREA_COLUMNS, with_area_indices, with_nearest_address
 from cohortmill.runtime import concurrently
@@ -72,18 +71,7 @@ def delivery_episodes(spark: SparkSession, source: str) -> DataFrame:
     The method belongs to the patient: it is 'c' in all episodes of anyone who had a caesarean in one of them.
     """
     release = Release(spark, source)
-    stays = release["diagnosis"].where(code_sets.INPATIENT.matches("enc_type"))
-    coding = [*_VISIT, "dx_type"]
-    live_births = stays.where(code_sets.SINGLE_LIVE_BIRTH.matches("dx")).select(*coding).distinct()
-    is_caesarean = code_sets.CAESAREAN_DELIVERY.matches("dx")
-    days = (
-        stays.where((F.col("admit_date") >= STUDY_START) & (is_caesarean | code_sets.VAGINAL_DELIVERY.matches("dx")))
-        .groupBy(*coding, "admit_date")
-        .agg(F.bool_or(is_caesarean).alias("caesarean"))
-        .join(live_births, coding, "left_semi")
-        .groupBy("patid", "admit_date")
-        .agg(F.min("encounterid").alias("encounterid"), F.bool_or("caesarean").alias("caesarean"))
-    )
+    days = _delivery_days(release["diagnosis"])
     method = F.when(F.bool_or("caesarean").over(Window.partitionBy("patid")), "c").otherwise("v")
     numbered = number_episodes(days, "admit_date", EPISODE_GAP_DAYS).withColumn("deliv_method", method)
     return (
@@ -102,10 +90,25 @@ def delivery_exclusion_reasons(spark: SparkSession, source: str) -> DataFrame:
     return coded.select("patid", "encounterid", "admit_date", each_label(reasons).alias("excld_reason")).distinct()
 
 
+def _delivery_days(diagnoses: DataFrame) -> DataFrame:
+    """One row per patient and admission day with a delivery code and, in the same visit and coding, a live birth."""
+    caesarean, live_birth = code_sets.CAESAREAN_DELIVERY.matches("dx"), code_sets.SINGLE_LIVE_BIRTH.matches("dx")
+    delivery = (caesarean | code_sets.VAGINAL_DELIVERY.matches("dx")) & (F.col("admit_date") >= STUDY_START)
+    findings = {"delivery": delivery, "caesarean": caesarean, "live_birth": live_birth}
+    coding = [*_VISIT, "dx_type"]
+    return (
+        diagnoses.where(code_sets.INPATIENT.matches("enc_type") & (delivery | live_birth))
+        .dropna(subset=coding)
+        .groupBy(*coding, "admit_date")
+        .agg(*[F.bool_or(found).alias(name) for name, found in findings.items()])
+        .withColumn("live_birth", F.bool_or("live_birth").over(Window.partitionBy(*coding)))
+        .where(F.col("delivery") & F.col("live_birth"))
+        .groupBy("patid", "admit_date")
+        .agg(F.min("encounterid").alias("encounterid"), F.bool_or("caesarean").alias("caesarean"))
+    )
+
+
 def _pre_pregnancy_bmi(release: Release, deliveries: DataFrame) -> DataFrame:
-    vitals = narrow_to(release["vital"], deliveries)
-    readings = vitals.select("patid", "vitalid", "measure_date", "wt", "original_bmi")
     conception = F.date_sub("admit_date", PREGNANCY_DAYS)
-    latest = nearest_event(deliveries, conception, readings, "measure_date", "vitalid", earlier_only=True)
-    bmi = F.round(F.coalesce("original_bmi", body_mass_index("wt", "height")))
-    return assemble(latest, medians(vitals, "ht", ["patid"], "height")).select(*_DELIVERY, bmi.alias("bmi")).dropna()
+    sizes = with_body_size(deliveries, conception, release["vital"], earlier_only=True)
+    return sizes.select(*_DELIVERY, "bmi").dropna()

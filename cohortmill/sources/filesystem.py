@@ -1,5 +1,8 @@
 """The few file operations that jobs need, on whatever file system Spark is configured for."""
 
+import hashlib
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -39,3 +42,8 @@ def signature(spark: SparkSession, path: str) -> str:
     filesystem, location = _locate(spark, path)
     status, content = filesystem.getFileStatus(location), filesystem.getContentSummary(location)
     return f"{status.getPath()} {content.getLength()} {content.getFileCount()} {status.getModificationTime()}"
+
+
+def digest(lines: Iterable[str]) -> str:
+    """A short digest of some signatures or names, fit for use in a file name."""
+    return hashlib.sha256("\n".join(lines).encode()).hexdigest()[:16]

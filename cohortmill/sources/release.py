@@ -1,6 +1,5 @@
 """A warehouse release: one folder that holds every table under its name."""
 
-import hashlib
 from collections.abc import Iterable, Mapping
 from functools import lru_cache
 
@@ -59,8 +58,7 @@ class Release:
 
     def fingerprint(self, names: Iterable[str]) -> str:
         """A short digest that changes when one of the named tables is moved, replaced or extended."""
-        signatures = [filesystem.signature(self.spark, self._path(name)) for name in sorted(names)]
-        return hashlib.sha256("\n".join(signatures).encode()).hexdigest()[:16]
+        return filesystem.digest(filesystem.signature(self.spark, self._path(name)) for name in sorted(names))
 
     def _find(self, name: str) -> str | None:
         paths = (f"{self.folder}/{name}{suffix}" for suffix in _SUFFIXES)

@@ -1,5 +1,6 @@
 """The output folder of a job, holding its step tables, reports and results by name."""
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -10,6 +11,8 @@ from cohortmill.operators.quality import require_unique
 from cohortmill.runtime import concurrently, fresh_folder
 from cohortmill.sources import filesystem
 
+_LOG = logging.getLogger(__name__)
+
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 
@@ -48,6 +51,7 @@ class Workspace:
     def save(self, name: str, rows: DataFrame, unique: Sequence[str] = ()) -> DataFrame:
         """Write a table and return the saved copy, after checking that no ``unique`` key comes twice."""
         rows.write.parquet(self.claim(name), mode="overwrite")
+        _LOG.info("saved %s", self.path(name))
         saved = self.spark.read.schema(rows.schema).parquet(self.path(name))
         if unique:
             require_unique(saved, unique, name)
@@ -65,7 +69,7 @@ class Workspace:
     def mark_finished(self, name: str, fingerprint: str) -> None:
         """Record that a table is complete, checked, and built from the input with this fingerprint.
 
-        The marker lies inside the table, so it goes as soon as anything starts to replace the table.
+        The marker is also named after the table's files, so it lapses as soon as anything starts to replace them.
         """
         filesystem.create_marker(self.spark, self._marker(name, fingerprint))
 
@@ -74,4 +78,5 @@ class Workspace:
         return filesystem.exists(self.spark, self._marker(name, fingerprint))
 
     def _marker(self, name: str, fingerprint: str) -> str:
-        return f"{self.path(name)}/_FINISHED_{fingerprint}"
+        files = [entry for entry in filesystem.names_in(self.spark, self.path(name)) if entry.endswith(".parquet")]
+        return f"{self.path(name)}/_FINISHED_{filesystem.digest([fingerprint, *files])}"

@@ -17,7 +17,17 @@ from cohortmill.plans.studies.als_analysis import als_warehouse_to_hazard
 from cohortmill.plans.warehouse import cohorts, extracts, feasibility, measurements, quality
 from cohortmill.sources.release import ReleaseError
 from cohortmill.sources.workspace import Workspace
-from tests.support import assert_same_table, day, frame, read_output, read_table, rows_of, run_sql, write_release
+from tests.support import (
+    assert_close,
+    assert_same_table,
+    day,
+    frame,
+    read_output,
+    read_table,
+    rows_of,
+    run_sql,
+    write_release,
+)
 
 
 def never_again(*_):

@@ -112,6 +112,14 @@ def test_a_workspace_replaces_tables_and_checks_keys(spark, tmp_path):
     assert workspace.load("numbers").count() == 2 and not workspace.is_finished("numbers", "abc")
 
 
+def test_a_table_that_has_lost_a_file_is_no_longer_finished(spark, tmp_path):
+    workspace = Workspace(spark, tmp_path)
+    workspace.save("numbers", spark.range(0, 4, numPartitions=2))
+    workspace.mark_finished("numbers", "abc")
+    next((tmp_path / "numbers").glob("part-*")).unlink()
+    assert not workspace.is_finished("numbers", "abc")
+
+
 def test_a_workspace_never_replaces_what_it_did_not_write(spark, tmp_path):
     (tmp_path / "notes").mkdir()
     (tmp_path / "notes" / "keep.txt").write_text("keep")

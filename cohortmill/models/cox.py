@@ -18,7 +18,7 @@ from cohortmill.models.linear import Moments, moments
 from cohortmill.models.newton import Likelihood, independent_columns, invert, maximise, run_searches
 from cohortmill.models.risk_sets import DailySums, RiskSets
 from cohortmill.models.terms import Fit, Term, Terms, as_terms
-from cohortmill.operators.joins import lookup_join
+from cohortmill.operators.joins import dimension_join
 from cohortmill.operators.survival import require_whole_days
 from cohortmill.runtime import materialize, small_table
 
@@ -100,7 +100,7 @@ class CoxData:
         )
         columns = dict.fromkeys([*keep, "time", "status", *sources])
         used = self.subjects.dropna(subset=sources).select(*columns, self.weight.alias("_weight"))
-        return lookup_join(used, materialize(baseline), ["time", "status"])
+        return dimension_join(used, materialize(baseline), ["time", "status"])
 
     def _evaluate(self, requests: Mapping[Hashable, tuple], likelihood: Callable[[RiskSets], Likelihood]) -> dict:
         """One pass for some pairs of terms and coefficients."""

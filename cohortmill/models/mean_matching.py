@@ -20,7 +20,8 @@ _ORDER = ["pool", "prediction", "lot"]
 # What an entry is when it leaves its task.
 _DONE, _WAITING, _OUTERMOST = range(3)
 
-_LEAST_ROWS_PER_TASK = 50_000
+# A task takes a moment to start, and holds its entries in memory.
+_ROWS_WORTH_A_TASK = 30_000
 _MOST_ROWS_PER_TASK = 750_000
 
 Batches = Iterator[pa.RecordBatch]
@@ -34,25 +35,23 @@ def match_donors(entries: DataFrame, size: int, nearest: int) -> DataFrame:
     depends on the entries alone, not on how they fall into tasks.
     """
     cores = entries.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, size // _LEAST_ROWS_PER_TASK), math.ceil(size / _MOST_ROWS_PER_TASK))
+    tasks = max(min(cores, 2 + size // _ROWS_WORTH_A_TASK), math.ceil(size / _MOST_ROWS_PER_TASK))
     schema = entries.schema.toNullable().add("state", "byte")
 
     def match_within_task(batches: Batches) -> Batches:
         if held := list(batches):
-            yield from _match(pa.Table.from_batches(held), nearest, sees_all=tasks == 1).to_batches()
+            yield from _match(pa.Table.from_batches(held), nearest, sees_all=False).to_batches()
 
     matched = materialize(entries.repartitionByRange(tasks, *_ORDER).mapInArrow(match_within_task, schema))
     done, waiting, outermost = (matched.where(F.col("state") == state) for state in (_DONE, _WAITING, _OUTERMOST))
-    if tasks > 1:
-        donors = outermost.drop("state").toArrow()
+    outermost_donors = outermost.drop("state").toArrow()
 
-        def match_across_tasks(batches: Batches) -> Batches:
-            for batch in batches:
-                table = pa.concat_tables([donors, pa.Table.from_batches([batch])])
-                yield from _match(table, nearest, sees_all=True).to_batches()
+    def match_across_tasks(batches: Batches) -> Batches:
+        for batch in batches:
+            table = pa.concat_tables([outermost_donors, pa.Table.from_batches([batch])])
+            yield from _match(table, nearest, sees_all=True).to_batches()
 
-        done = done.union(waiting.drop("state").mapInArrow(match_across_tasks, schema))
-    return done.select("row", "value")
+    return done.union(waiting.drop("state").mapInArrow(match_across_tasks, schema)).select("row", "value")
 
 
 def _match(entries: pa.Table, nearest: int, sees_all: bool) -> pa.Table:

@@ -88,7 +88,8 @@ def stepwise(
 
     with logistic_data(rows, label, model(frozenset(candidates)).terms) as data:
         starts = {way: frozenset(candidates if way == "backward" else ()) for way in directions}
-        fits = data.fit({chosen: model(chosen) for chosen in starts.values()})
+        first_moves = [chosen for way, start in starts.items() for *_, chosen in moves(way, start)]
+        fits = data.fit({chosen: model(chosen) for chosen in [*starts.values(), *first_moves]})
         paths = {way: [Step("start", None, chosen, fits[chosen])] for way, chosen in starts.items()}
         moving = {way: path[-1] for way, path in paths.items()}
         while moving:

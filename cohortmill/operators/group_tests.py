@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions import distributions
@@ -42,7 +42,7 @@ def welch_test(values: DataFrame, in_first: Column, by: Sequence[str] = ()) -> D
 
 
 def one_way_anova(values: DataFrame, group: str, by: Sequence[str] = ()) -> DataFrame:
-    """Sums of squares between and within groups, and the F test; null where no group has spread."""
+    """Sums of squares between and within a few groups, and the F test; null where no group has spread."""
     groups = (
         values.dropna(subset=[group, "value"])
         .groupBy(*by, group)
@@ -52,17 +52,16 @@ def one_way_anova(values: DataFrame, group: str, by: Sequence[str] = ()) -> Data
             or_else(sample_variance("value") * (F.count("*") - 1), 0).alias("squares"),
         )
     )
-    size, mean, test = F.col("size"), F.col("mean"), Window.partitionBy(*by)
-    table = (
-        groups.withColumn("grand_mean", F.sum(size * mean).over(test) / F.sum(size).over(test))
-        .groupBy(*by)
-        .agg(
-            or_else(F.sum(size), 0).alias("n"),
-            F.count("*").cast("int").alias("n_groups"),
-            F.sum(size * (mean - F.col("grand_mean")) ** 2).alias("ss_between"),
-            F.sum("squares").alias("ss_within"),
-        )
+    grand_mean = F.sum(F.col("size") * F.col("mean")) / F.sum("size")
+    tests = groups.groupBy(*by).agg(
+        or_else(F.sum("size"), 0).alias("n"),
+        grand_mean.alias("grand_mean"),
+        F.sum("squares").alias("ss_within"),
+        F.collect_list(F.struct("size", "mean")).alias("groups"),
     )
+    squares = F.transform("groups", lambda each: each["size"] * (each["mean"] - F.col("grand_mean")) ** 2)
+    ss_between = F.aggregate(squares, F.lit(0.0), lambda so_far, more: so_far + more).alias("ss_between")
+    table = tests.select(*by, "n", F.size("groups").alias("n_groups"), ss_between, "ss_within")
     between, within = F.col("n_groups") - 1, F.col("n") - F.col("n_groups")
     ratio = F.try_divide(F.col("ss_between") * within, F.col("ss_within") * between)
     tested = table.withColumn("f_statistic", ratio)

@@ -99,7 +99,7 @@ def nearest_neighbour_means(
         F.size("nearest").alias("n_donors"),
         F.array_max("nearest.distance").alias("max_distance"),
     )
-    return attach_summary(receivers, means, profile).drop(*profile).fillna({"n_donors": 0})
+    return attach_summary(receivers, means, profile, lookup_join).drop(*profile).fillna({"n_donors": 0})
 
 
 def _lowest_keys(rows: DataFrame, by: Sequence[str], key: str, k: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one patient, code or stratum holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +17,30 @@ _WAYS_PER_PARTITION = 8
 _MAX_WAYS = 4096
 _MAX_HOT_KEYS = 2048
 
+_LARGEST_DIMENSION_BYTES = 16 * 2**20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size. It is close for stored tables, and often far too high after a filter."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate lies within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    """Whether the estimate lies within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def dimension_join(events: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join events to a table that does not grow with the patients, such as a code list or one row per stratum.
+
+    It is broadcast once its size has been checked, by storing it if the estimate is too high. Should it be large
+    after all, this is a ``lookup_join``.
+    """
+    if estimated_bytes(dimension) > _LARGEST_DIMENSION_BYTES:
+        dimension = materialize(dimension)
+        if estimated_bytes(dimension) > _LARGEST_DIMENSION_BYTES:
+            return lookup_join(events, dimension, on, how)
+    return events.join(F.broadcast(dimension), list(on), how)
 
 
 def lookup_join(
@@ -61,12 +80,17 @@ def narrow_to(events: DataFrame, cohort: DataFrame, key: str = "patid") -> DataF
     return events.join(members, key, "left_semi") if fits_broadcast(members) else events
 
 
-def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give each row the columns of its group's one summary row. Null is a group like any other."""
+def attach_summary(
+    rows: DataFrame, summary: DataFrame, by: Sequence[str] = (), join: Callable[..., DataFrame] = dimension_join
+) -> DataFrame:
+    """Give each row the columns of its group's one summary row. Null is a group like any other.
+
+    Pass ``lookup_join`` where the groups grow in number with the rows.
+    """
     values = F.struct(*[name for name in summary.columns if name not in by]).alias(_SUMMARY)
     if by:
         group = F.struct(*by).alias(_GROUP)
-        joined = lookup_join(rows.select("*", group), materialize(summary.select(group, values)), [_GROUP], "left")
+        joined = join(rows.select("*", group), materialize(summary.select(group, values)), [_GROUP], "left")
     else:
         joined = rows.withColumn(_SUMMARY, summary.select(values).scalar())
     return joined.select(*rows.columns, f"{_SUMMARY}.*")

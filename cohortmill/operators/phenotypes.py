@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from cohortmill.functions.codes import CodeSet
 from cohortmill.functions.dates import days_between
 from cohortmill.functions.values import body_mass_index, or_else
-from cohortmill.operators.joins import assemble, lookup_join, narrow_to
+from cohortmill.operators.joins import assemble, dimension_join, lookup_join, narrow_to
 from cohortmill.operators.quantiles import medians
 from cohortmill.operators.reshape import spread
 from cohortmill.operators.timelines import first_per, first_row, latest_first, nearest_event
+from cohortmill.runtime import materialize
 
 
 def diagnosis_date() -> Column:
@@ -74,10 +75,10 @@ def exposure_spans(prescriptions: DataFrame, drug_codes: DataFrame, by: Sequence
 
     ``by`` names columns of the code list, such as a drug class, that should each get their own span.
     """
-    orders = prescriptions.select("prescribingid", "patid", F.col("rxnorm_cui").alias("code"), "rx_start_date")
+    orders = prescriptions.select("patid", F.col("rxnorm_cui").alias("code"), "rx_start_date")
     first, last = F.min("rx_start_date"), F.max("rx_start_date")
     return (
-        lookup_join(orders, drug_codes.select("code", *by).distinct(), ["code"])
+        dimension_join(orders, drug_codes.select("code", *by).distinct(), ["code"])
         .groupBy("patid", *by)
         .agg(
             F.count("*").alias("n_orders"),
@@ -97,7 +98,7 @@ def comorbidity_index(
     its highest matched score once.
     """
     entries = code_map.dropna(subset=["label"]).distinct()
-    matched = lookup_join(narrow_to(events, cohort), entries, ["code", "code_type"])
+    matched = dimension_join(narrow_to(events, cohort), entries, ["code", "code_type"])
     present = (
         matched.groupBy("patid", "label", "score")
         .agg(F.min("date").alias("onset"))
@@ -115,7 +116,7 @@ def last_mapped_dates(
 ) -> DataFrame:
     """Per patient and output column, the latest date of an event whose code carries that column's label."""
     entries = code_map.where(F.col("label").isin(list(columns.values()))).select(*on, "label").distinct()
-    return lookup_join(events, entries, on).groupBy("patid").agg(*spread("label", F.col("date"), columns))
+    return dimension_join(events, entries, on).groupBy("patid").agg(*spread("label", F.col("date"), columns))
 
 
 def latest_observations(
@@ -142,8 +143,8 @@ def with_body_size(spine: DataFrame, anchor: Column | str, vitals: DataFrame, ea
 
     That row is taken even if it lacks both. ``earlier_only`` is as in ``nearest_event``.
     """
-    vitals = narrow_to(vitals, spine)
-    readings = vitals.select("patid", "vitalid", "measure_date", "wt", "original_bmi")
-    nearest = nearest_event(spine, anchor, readings, "measure_date", "vitalid", earlier_only)
-    sized = assemble(nearest, medians(vitals, "ht", ["patid"], "ht"))
+    readings = vitals.select("patid", "vitalid", "measure_date", "ht", "wt", "original_bmi")
+    readings = materialize(lookup_join(readings, spine.select("patid"), ["patid"], "left_semi"))
+    nearest = nearest_event(spine, anchor, readings.drop("ht"), "measure_date", "vitalid", earlier_only)
+    sized = assemble(nearest, medians(readings, "ht", ["patid"], "ht"))
     return sized.select(*spine.columns, "ht", "wt", whole_bmi("ht").alias("bmi"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.values import any_of, flag, or_else
-from cohortmill.operators.joins import attach_summary
+from cohortmill.operators.joins import attach_summary, lookup_join
 from cohortmill.operators.reshape import complete, stack, union_labelled
 
 
@@ -97,7 +97,7 @@ def repeated_rows(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame
     """The rows that share their key with a row of another id, with ``n_copies`` and the group's ``first_id``."""
     distinct = rows.select(row_id, *key).distinct()
     groups = distinct.groupBy(*key).agg(F.count("*").alias("n_copies"), F.min(row_id).alias("first_id"))
-    return attach_summary(distinct, groups.where(F.col("n_copies") > 1), key).dropna(subset=["n_copies"])
+    return attach_summary(distinct, groups.where(F.col("n_copies") > 1), key, lookup_join).dropna(subset=["n_copies"])
 
 
 def missing_counts(rows: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def survival_model_report(spark: SparkSession, source: str, output: str | None =
         lambda: aft_models(followed, ADJUSTED),
         lambda: cox_models(_with_time_term(followed), {"cox": ADJUSTED, "cox_time": WITH_TIME_TERM}),
         lambda: workspace.save("survival_dropped_rows", dropped),
-        lambda: workspace.save("survival_curve", survival.kaplan_meier(followed)),
+        lambda: workspace.save("survival_curve", kaplan_meier_curves(spark, source).where(F.col("curve") == "all")),
     )
     records = [
         {"model": name, "likelihood": kind, **vars(fit), "n_parameters": len(fit.terms), "aic": fit.aic}

@@ -13,7 +13,7 @@ from cohortmill.functions.codes import mentions
 from cohortmill.functions.dates import days_between, exact_years, years_crossed
 from cohortmill.functions.values import flag, or_else
 from cohortmill.operators import phenotypes
-from cohortmill.operators.joins import assemble, lookup_join, narrow_to
+from cohortmill.operators.joins import assemble, dimension_join, lookup_join, narrow_to
 from cohortmill.operators.outcomes import conflicting_deaths, died_within, mortality_outcome
 from cohortmill.operators.quality import require_same_keys
 from cohortmill.plans.code_sets import ALS
@@ -120,7 +120,7 @@ def als_riluzole_orders(spark: SparkSession, source: str, output: str | None = N
     named = release.code_list("drug_name").where(mentions("label", "riluz"))
     codes = named.select(F.col("code").alias("rxnorm_cui"), F.lit(True).alias("is_coded")).distinct()
     cohort = materialize(_confirmed(release).select("patid", "index_date"))
-    flagged = lookup_join(narrow_to(release["prescribing"], cohort), codes, ["rxnorm_cui"], "left")
+    flagged = dimension_join(narrow_to(release["prescribing"], cohort), codes, ["rxnorm_cui"], "left")
     found = flagged.where(F.col("is_coded") | mentions("raw_rx_med_name", "riluz")).drop("raw_rx_med_name")
     orders = lookup_join(found, cohort, _PATIENT).select(
         "patid", "encounterid", "rx_order_date",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.values import flag
-from cohortmill.operators.joins import lookup_join, narrow_to
+from cohortmill.operators.joins import dimension_join, narrow_to
 from cohortmill.operators.timelines import nearest_event
 from cohortmill.sources.release import Release
 
@@ -51,9 +51,9 @@ def with_area_indices(release: Release, addresses: DataFrame) -> DataFrame:
     counties = release.code_list("county").groupBy(F.col("code").alias("county"))
     counties = counties.agg(F.bool_or(F.col("label") == RURAL_COUNTY).alias("rural_county"))
 
-    areas = lookup_join(addresses, ranks, [_BLOCK_GROUP])
-    areas = lookup_join(areas, cores, [_TRACT], "left").withColumn("county", F.substring(_TRACT, 1, 5))
-    areas = lookup_join(areas, counties, ["county"], "left")
+    areas = dimension_join(addresses, ranks, [_BLOCK_GROUP])
+    areas = dimension_join(areas, cores, [_TRACT], "left").withColumn("county", F.substring(_TRACT, 1, 5))
+    areas = dimension_join(areas, counties, ["county"], "left")
     tertiles = [F.when(F.col("adi_staterank").isin(members), name) for name, members in DEPRIVATION_GROUPS.items()]
     return areas.select(
         *addresses.columns,

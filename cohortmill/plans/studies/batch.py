@@ -27,7 +27,7 @@ NEEDED_COLUMNS = {
     "encounter": "encounterid patid enc_type admit_date admit_time admitting_source facilityid facility_location",
     "diagnosis": "diagnosisid patid encounterid enc_type admit_date dx dx_type dx_date",
     "procedure_event": "patid encounterid admit_date px",
-    "prescribing": "prescribingid patid rxnorm_cui rx_order_date rx_start_date",
+    "prescribing": "patid rxnorm_cui rx_order_date rx_start_date",
     "lab_result": """lab_result_cm_id patid encounterid lab_loinc raw_lab_name result_num result_unit
         lab_order_date specimen_date specimen_time result_date result_time""",
     "vital": "vitalid patid measure_date ht wt original_bmi systolic",

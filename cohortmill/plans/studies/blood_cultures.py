@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortmill.functions.codes import each_label
 from cohortmill.functions.dates import at_clock_time, days_between, hours_crossed, years_crossed
 from cohortmill.functions.values import all_of, any_of, at_least_zero, flag
-from cohortmill.operators.joins import lookup_join
+from cohortmill.operators.joins import dimension_join, lookup_join
 from cohortmill.operators.quality import attrition, split_by, step_counts
 from cohortmill.plans.code_sets import ACUTE_CARE, SEPSIS, TRANSFER_SOURCES
 from cohortmill.runtime import materialize
@@ -131,11 +131,9 @@ def _culture_results(release: Release) -> DataFrame:
         .select(test_code.alias("lab_loinc"), each_label(in_branch).alias("bc_type"))
         .distinct()
     )
-    times = ["lab_order_date", "specimen_date", "specimen_time", "result_date", "result_time"]
-    results = release["lab_result"].select(*_VISIT, "lab_result_cm_id", "lab_loinc", *times)
     stamps = {f"{stage}_datetime": at_clock_time(f"{stage}_date", f"{stage}_time") for stage in ("specimen", "result")}
     return (
-        lookup_join(results, tests, ["lab_loinc"])
+        dimension_join(release["lab_result"], tests, ["lab_loinc"])
         .withColumns(stamps)
         .dropna(subset=["specimen_datetime"])
         .select(*_VISIT, "bc_type", "lab_order_date", "result_date", *stamps)

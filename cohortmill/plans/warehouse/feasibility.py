@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortmill.functions.dates import exact_years, years_crossed
 from cohortmill.functions.values import any_of, or_else, regroup
 from cohortmill.operators.disclosure import require_releasable, suppress_small_cells
-from cohortmill.operators.joins import assemble, attach_summary, lookup_join
+from cohortmill.operators.joins import assemble, attach_summary, dimension_join
 from cohortmill.operators.reshape import stack, union_all
 from cohortmill.plans.code_sets import ALS, HYPERTENSION, INPATIENT, MOTOR_NEURON_DISEASE
 from cohortmill.runtime import materialize
@@ -81,7 +81,7 @@ def code_group_prevalence(spark: SparkSession, source: str) -> DataFrame:
         .distinct()
     )
     use = (
-        lookup_join(release["diagnosis"].select("diagnosisid", "patid", *code), entries, code)
+        dimension_join(release["diagnosis"], entries, code)
         .groupBy(*group)
         .agg(
             F.count_distinct(*code).alias("n_codes_used"),

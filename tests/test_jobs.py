@@ -1,8 +1,10 @@
 """What jobs do beside returning rows: step tables, reports, restarts, parameters and the command line."""
 
 import inspect
+import re
 import shutil
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -216,7 +218,9 @@ def test_the_command_line_passes_options_and_stores_the_result(spark, messy_rele
     assert (tmp_path / "patients_by_race").exists()
 
 
-def test_every_job_is_described_in_the_help():
+def test_every_job_is_described_in_the_help_and_in_the_list_of_jobs():
     text = " ".join(cli.build_parser().format_help().split())
+    listed = re.findall(r"^\| `(\w+)`", Path(__file__).parent.with_name("JOBS.md").read_text(), re.MULTILINE)
+    assert listed == list(JOBS)
     for name, job in JOBS.items():
         assert f"{name} {inspect.getdoc(job).split()[0]}" in text

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortmill.models import blocks
-from cohortmill.operators import quality, sampling
+from cohortmill.operators import joins, quality, sampling
 from cohortmill.operators.describe import equal_bins
 from cohortmill.operators.disclosure import DisclosureError, require_releasable, suppress_small_cells
 from cohortmill.operators.joins import attach_summary, lookup_join
@@ -56,6 +56,16 @@ def test_lookup_join_equals_a_plain_join(spark, skewed, either_plan, how):
     assert rows_of(lookup_join(skewed, lookup, ["key"], how)) == rows_of(skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10**5, True), (10, False)])
+def test_a_dimension_is_broadcast_only_if_it_really_is_small(spark, skewed, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(joins, "_LARGEST_DIMENSION_BYTES", limit)
+    overestimated = spark.range(10**5).toDF("key").where("key < 3")
+    with settings(spark, AS_IF_LARGE):
+        joined = joins.dimension_join(skewed, overestimated, ["key"])
+        assert rows_of(joined) == rows_of(skewed.join(overestimated, "key"))
+        assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+
+
 def test_lookup_join_spreads_a_hot_key(spark, skewed):
     lookup = spark.range(500).toDF("key")
     with settings(spark, AS_IF_LARGE):

@@ -1,16 +1,33 @@
 """Every job that has a SQL statement returns exactly what the statement says."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from cohortmill.plans.catalog import BATCH_JOBS
 from cohortmill.plans.statements import statement, statement_names
-from tests.support import assert_same_table, run_sql
+from tests.support import AS_IF_LARGE, assert_same_table, run_sql, sample_release, settings
 
 STATED_JOBS = [name for name in BATCH_JOBS if name in statement_names()]
 
 
+@pytest.fixture(scope="module", params=["sample", "messy_as_if_large"])
+def comparisons(request, spark, messy_release) -> Iterator[dict[str, Future]]:
+    """The comparisons of all selected jobs on one release. They run a few at a time, as none fills the cores."""
+    is_sample = request.param == "sample"
+    release = sample_release("sf0.001") if is_sample else messy_release
+
+    def compare(name: str) -> None:
+        expected = run_sql(release, statement(name))
+        assert expected.num_rows > 0
+        assert_same_table(BATCH_JOBS[name](spark, release), expected)
+
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with settings(spark, {} if is_sample else AS_IF_LARGE), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in STATED_JOBS if name in selected}
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, release, name):
-    expected = run_sql(release, statement(name))
-    assert expected.num_rows > 0
-    assert_same_table(BATCH_JOBS[name](spark, release), expected)
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -25,7 +25,7 @@ from tests.support import arrow_table, assert_same_table, day, rows_of, run_sql,
 AWKWARD_TEXT = [
     *[None, "", " ", " padded ", "\t", "05", "null", "\\N", "text", "#note", "a,b|c", '"', '""', '"quoted"', 'a"b'],
     *["\\", '\\"', "ends in \\", "\n", "one\ntwo", "one\r\ntwo", "one\rtwo", "\r", "end\r", '",\n"', "naïve 握力 🙂"],
-    *["﻿mark", "nul\x00byte", "long " * 8000],
+    *["\N{ZERO WIDTH NO-BREAK SPACE}mark", "nul\x00byte", "long " * 8000],
 ]
 
 

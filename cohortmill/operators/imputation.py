@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.dates import days_between
 from cohortmill.functions.values import flag, or_else
-from cohortmill.operators.joins import attach_summary, lookup_join
+from cohortmill.operators.joins import HotKeys, attach_summary, lookup_join
 from cohortmill.operators.ordered import highest, lowest, running, total
 from cohortmill.operators.quantiles import distribution, mean, mode, quantile, value_counts
 from cohortmill.runtime import materialize
@@ -58,7 +58,8 @@ def fill_along_time(rows: DataFrame, column: str, date: str, tie: str, key: str
     """
     known = F.when(F.col(column).isNotNull(), F.struct(date, tie, column))
     dated = rows.dropna(subset=[date])
-    flanked = running(dated, [key], [date, tie], before={"_last": highest(known)}, after={"_next": lowest(known)})
+    before, after = {"_last": highest(known)}, {"_next": lowest(known)}
+    flanked = running(dated, [key], [date, tie], before, after, hot=HotKeys(dated, [key]))
     last, following = F.col("_last"), F.col("_next")
     elapsed = F.try_divide(days_between(last[date], date), days_between(last[date], following[date]))
     between = last[column] + (following[column] - last[column]) * or_else(elapsed, 0.5)

@@ -1,8 +1,11 @@
 """Joins that stay balanced when one patient, code or stratum holds a large share of the rows."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.runtime import materialize
@@ -11,12 +14,15 @@ _SALT = "_salt"
 _GROUP = "_summary_group"
 _SUMMARY = "_summary"
 
-# A hot key is split several ways per partition, so that the parts even out. The two limits bound how many
-# lookup rows are repeated.
-_WAYS_PER_PARTITION = 8
-_MAX_WAYS = 4096
+# A hot key is split into parts much smaller than a partition, so that they even out. The two limits bound how many
+# lookup rows are repeated in all.
+_WAYS_PER_PARTITION = 16
+_MAX_WAYS = 2**16
 _MAX_HOT_KEYS = 2048
 
+# With so many counters per possible hot key, a count is off by less than a fifth of what makes a key hot.
+_TRACKED_PER_HOT_KEY = 16
+
 _LARGEST_DIMENSION_BYTES = 16 * 2**20
 
 
@@ -43,30 +49,56 @@ def dimension_join(events: DataFrame, dimension: DataFrame, on: Sequence[str], h
     return events.join(F.broadcast(dimension), list(on), how)
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys of a table that could overload a task. One pass finds them, when they are first needed."""
+
+    rows: DataFrame
+    on: Sequence[str]
+
+    @cached_property
+    def ways_by_hash(self) -> dict[int, int]:
+        """Into how many parts to split each hot key, in proportion to its rows."""
+        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        most = min(2 * partitions, _MAX_HOT_KEYS)
+        commonest = F.expr(f"approx_top_k(key, {most}, {_TRACKED_PER_HOT_KEY * most})")
+        size, counts = self.rows.select(F.xxhash64(*self.on).alias("key")).agg(F.count("*"), commonest).first()
+        parts = min(_WAYS_PER_PARTITION * partitions, _MAX_WAYS)
+        return {key: math.ceil(parts * count / size) for key, count in counts if count > max(size / most, 1)}
+
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row's key is hot. The key's columns must have the types that they have in the table."""
+        return F.xxhash64(*self.on).isin(list(self.ways_by_hash))
+
+    @property
+    def ways(self) -> Column:
+        """The number of parts of a row's key: 1 unless it is hot."""
+        if not self.ways_by_hash:
+            return F.lit(1)
+        by_hash = F.expr(f"map({', '.join(f'{key}L, {ways}' for key, ways in self.ways_by_hash.items())})")
+        return F.when(self.is_hot, by_hash[F.xxhash64(*self.on)]).otherwise(1)
+
+
 def lookup_join(
-    events: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", probe: DataFrame | None = None
+    events: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join many events per key to a lookup with few rows per key.
 
     A lookup within the broadcast threshold is left for Spark to broadcast, and the events do not move. Beyond
-    it, one pass over the key finds the keys that could overload a task. Their events are spread by a hash of
-    the row, and only their lookup rows are repeated. Pass just the columns needed, with exact copies removed.
-    If the events are costly to compute, the pass can run over a ``probe`` with the same hot keys, such as their source.
+    it, the events of hot keys are spread by a hash of the row, and only their lookup rows are repeated. Pass just the
+    columns needed, with exact copies removed. Pass ``hot`` to find the keys only once for several joins, or in a
+    table that is cheaper to read than the events, such as their source.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
-    if fits_broadcast(lookup):
+    hot = hot or HotKeys(events, on)
+    if fits_broadcast(lookup) or not hot.ways_by_hash:
         return events.join(lookup, list(on), how)
 
-    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways, hot_share = min(_WAYS_PER_PARTITION * partitions, _MAX_WAYS), 1 / min(2 * partitions, _MAX_HOT_KEYS)
-    key_hash = F.xxhash64(*on)
-    keys = (events if probe is None else probe).select(key_hash.alias("key"))
-    hot = key_hash.isin(keys.freqItems(["key"], hot_share).first()[0])
-    spread = events.withColumn(_SALT, F.when(hot, F.pmod(F.hash(*events.columns), F.lit(ways))).otherwise(0))
-    # The hash depends on the type, so both sides must hash keys of the same types.
+    spread = events.withColumn(_SALT, F.when(hot.is_hot, F.pmod(F.hash(*events.columns), hot.ways)).otherwise(0))
     typed = lookup.withColumns({name: F.col(name).try_cast(events.schema[name].dataType) for name in on})
-    repeated = typed.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(hot, ways - 1).otherwise(0))))
+    repeated = typed.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.ways - 1)))
     return spread.join(repeated, [*on, _SALT], how).drop(_SALT)
 
 

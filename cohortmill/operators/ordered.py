@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortmill.functions.values import or_else
+from cohortmill.operators.joins import HotKeys
 from cohortmill.runtime import materialize
 
 _SLICE = "_slice"
@@ -138,9 +139,20 @@ def running(
     before: Accumulators = None,
     after: Accumulators = None,
     overall: Accumulators = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Sort, and make one running pass. See ``SortedRows.running``."""
-    return SortedRows.of(rows, by, order).running(before, after, overall).rows
+    """Sort, and make one running pass. See ``SortedRows.running``.
+
+    Where most groups are small, as patients are, pass the ``hot`` ones. Only those are then cut into slices, and all
+    others go through one plain window.
+    """
+    if hot is None:
+        return SortedRows.of(rows, by, order).running(before, after, overall).rows
+    in_one_slice = SortedRows(rows.where(~hot.is_hot).withColumn(_SLICE, F.lit(0)), by, order, slices=1)
+    ordinary = in_one_slice.running(before, after, overall).rows
+    if not hot.ways_by_hash:
+        return ordinary
+    return ordinary.unionByName(running(rows.where(hot.is_hot), by, order, before, after, overall))
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortmill.functions.codes import CodeSet
 from cohortmill.functions.dates import days_between
 from cohortmill.functions.values import body_mass_index, or_else
-from cohortmill.operators.joins import assemble, dimension_join, lookup_join, narrow_to
+from cohortmill.operators.joins import HotKeys, assemble, dimension_join, lookup_join, narrow_to
 from cohortmill.operators.quantiles import medians
 from cohortmill.operators.reshape import spread
 from cohortmill.operators.timelines import first_per, first_row, latest_first, nearest_event
@@ -146,5 +146,5 @@ def with_body_size(spine: DataFrame, anchor: Column | str, vitals: DataFrame, ea
     readings = vitals.select("patid", "vitalid", "measure_date", "ht", "wt", "original_bmi")
     readings = materialize(lookup_join(readings, spine.select("patid"), ["patid"], "left_semi"))
     nearest = nearest_event(spine, anchor, readings.drop("ht"), "measure_date", "vitalid", earlier_only)
-    sized = assemble(nearest, medians(readings, "ht", ["patid"], "ht"))
+    sized = assemble(nearest, medians(readings, "ht", ["patid"], "ht", HotKeys(readings, ["patid"])))
     return sized.select(*spine.columns, "ht", "wt", whole_bmi("ht").alias("bmi"))

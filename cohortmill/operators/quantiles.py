@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.operators.joins import HotKeys
 from cohortmill.operators.ordered import running, total
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -17,10 +18,12 @@ def value_counts(rows: DataFrame, value: str, by: Sequence[str] = (), weight: st
     return present.groupBy(*by, F.col(value).alias("value")).agg(ties.alias("ties"))
 
 
-def distribution(rows: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+def distribution(
+    rows: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None, hot: HotKeys | None = None
+) -> DataFrame:
     """Value counts with ``below``, the group's number of smaller values, and ``size``, its number of values."""
     counts = value_counts(rows, value, by, weight)
-    return running(counts, by, ["value"], before={"below": total("ties")}, overall={"size": total("ties")})
+    return running(counts, by, ["value"], before={"below": total("ties")}, overall={"size": total("ties")}, hot=hot)
 
 
 def quantile(p: float) -> Column:
@@ -51,6 +54,6 @@ def quantiles(rows: DataFrame, value: str, levels: Mapping[str, float], by: Sequ
     return distribution(rows, value, by).groupBy(*by).agg(*columns)
 
 
-def medians(rows: DataFrame, value: str, by: Sequence[str], name: str) -> DataFrame:
-    """The interpolated median of each group that has a value."""
-    return quantiles(rows, value, {name: 0.5}, by)
+def medians(rows: DataFrame, value: str, by: Sequence[str], name: str, hot: HotKeys | None = None) -> DataFrame:
+    """The interpolated median of each group that has a value. For ``hot``, see ``running``."""
+    return distribution(rows, value, by, hot=hot).groupBy(*by).agg(quantile(0.5).alias(name))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.dates import years_crossed
 from cohortmill.functions.values import any_of, classify, flag, or_else
-from cohortmill.operators.joins import assemble, lookup_join, narrow_to
+from cohortmill.operators.joins import HotKeys, assemble, lookup_join, narrow_to
 from cohortmill.operators.phenotypes import diagnosis_date, last_mapped_dates, whole_bmi
 from cohortmill.operators.quality import split_by, step_counts
 from cohortmill.operators.quantiles import medians
@@ -103,16 +103,17 @@ def _age_at(date: str) -> Column:
 
 
 def _vital_readings(release: Release, births: DataFrame) -> DataFrame:
-    measured = release["vital"].where(F.col("ht") > 0).select("vitalid", "patid", "measure_date", "ht")
-    grown_up = lookup_join(measured, births, _PATIENT).where(_age_at("measure_date") > LAST_GROWING_AGE)
-    patients = materialize(assemble(births, medians(grown_up, "ht", _PATIENT, "height")))
+    measured = release["vital"].select("vitalid", "patid", "measure_date", "ht", "wt", "original_bmi", "systolic")
+    hot = HotKeys(measured, _PATIENT)
+    vitals = materialize(lookup_join(measured, births, _PATIENT, hot=hot))
+    grown_up = vitals.where((F.col("ht") > 0) & (_age_at("measure_date") > LAST_GROWING_AGE))
+    heights = materialize(medians(grown_up, "ht", _PATIENT, "height", hot))
 
     def reading(marker: str, value: Column, unit: str) -> Column:
         return F.struct(F.lit(marker).alias("bmk_type"), value.alias("result_num"), F.lit(unit).alias("result_unit"))
 
     bmi = F.when(F.col("height").isNotNull(), whole_bmi("height"))
-    vitals = release["vital"].select("vitalid", "patid", "measure_date", "wt", "original_bmi", "systolic")
-    readings = lookup_join(vitals, patients, _PATIENT).select(
+    readings = lookup_join(vitals.drop("ht"), heights, _PATIENT, "left", hot).select(
         "patid",
         "birth_date",
         F.col("measure_date").alias("bmk_date"),
@@ -129,7 +130,7 @@ def _lab_readings(release: Release, births: DataFrame) -> DataFrame:
         F.when(is_hba1c, "A1C").otherwise("LDL").alias("bmk_type"),
         F.coalesce("specimen_date", "lab_order_date", "result_date").alias("bmk_date"),
     )
-    return lookup_join(readings.distinct(), births, _PATIENT, probe=readings)
+    return lookup_join(readings.distinct(), births, _PATIENT, hot=HotKeys(readings, _PATIENT))
 
 
 def _first_high_risk(diagnoses: DataFrame) -> DataFrame:

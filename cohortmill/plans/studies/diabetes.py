@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.codes import each_label, mentions
 from cohortmill.functions.dates import months_crossed, years_crossed
-from cohortmill.operators.joins import lookup_join, narrow_to
+from cohortmill.operators.joins import HotKeys, lookup_join, narrow_to
 from cohortmill.operators.ordered import number_rows
 from cohortmill.operators.phenotypes import diagnosis_date, incident_cohort
 from cohortmill.operators.quality import step_counts
@@ -82,7 +82,7 @@ def _labs_near(release: Release, index: DataFrame) -> DataFrame:
     )
     months = months_crossed("index_date", "lab_date")
     near = (
-        lookup_join(results.distinct(), index, _PATIENT, probe=results)
+        lookup_join(results.distinct(), index, _PATIENT, hot=HotKeys(results, _PATIENT))
         .withColumns({"month_dx1_lab": months, "distance": F.abs(months)})
         .where(F.col("distance") <= LAB_WINDOW_MONTHS)
         .select("lab_result_cm_id", "test", "patid", "result_num", "result_unit", "month_dx1_lab", "distance")

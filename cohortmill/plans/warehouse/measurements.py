@@ -12,7 +12,7 @@ from cohortmill.operators.cleaning import Scales, tukey_outliers
 from cohortmill.operators.describe import histogram
 from cohortmill.operators.group_tests import kruskal_wallis, one_way_anova
 from cohortmill.operators.imputation import fill_along_time
-from cohortmill.operators.joins import assemble, lookup_join
+from cohortmill.operators.joins import HotKeys, assemble, lookup_join
 from cohortmill.operators.ordered import top_rows
 from cohortmill.operators.quality import missing_counts
 from cohortmill.operators.quantiles import QUARTILES, medians
@@ -48,7 +48,8 @@ def lab_group_differences(spark: SparkSession, source: str) -> DataFrame:
     """For every lab test with enough results, whether races differ: analysis of variance, and Kruskal-Wallis."""
     release = Release(spark, source)
     races = release["demographic"].select("patid", "race").dropna()
-    results = lookup_join(_numeric_results(release).distinct(), races, ["patid"], probe=_numeric_results(release))
+    numeric = _numeric_results(release)
+    results = lookup_join(numeric.distinct(), races, ["patid"], hot=HotKeys(numeric, ["patid"]))
     values = materialize(results.select("lab_loinc", "race", F.col("result_num").alias("value")))
     anova = one_way_anova(values, "race", ["lab_loinc"])
     testable = anova.where((F.col("n_groups") >= 2) & (F.col("n") > F.col("n_groups")))
@@ -118,7 +119,8 @@ def patient_bmi_cleaning(
     indicator per race group.
     """
     release, workspace = Release(spark, source), Workspace(spark, output)
-    typical = medians(release["vital"].where(F.col("original_bmi") > 0), "original_bmi", ["patid"], "bmi_median")
+    recorded = release["vital"].where(F.col("original_bmi") > 0)
+    typical = medians(recorded, "original_bmi", ["patid"], "bmi_median", HotKeys(recorded, ["patid"]))
     patients = materialize(assemble(release["demographic"], typical))
     status = F.when(F.col("bmi_median").isNull(), "missing").when(F.col("cooks_d") >= cooks_limit, "outlier")
     judged = (

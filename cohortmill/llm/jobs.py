@@ -9,15 +9,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.llm.bpe import encode_documents
+from cohortmill.llm.embeddings import EmbeddingSearch
 from cohortmill.llm.packing import cut_pieces, pack_pieces
+from cohortmill.llm.repeats import WIDTH, repeated_spans
 from cohortmill.llm.sharding import assign_shards, numbered_shards, write_shards
+from cohortmill.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicate_groups
 from cohortmill.llm.tables import read_table, whole_text
 from cohortmill.llm.token_counts import TokenCountCache
 from cohortmill.llm.token_store import TokenStore
 from cohortmill.llm.tokenization import BYTE_BPE, WORD_BPE, TokenizerFile
+from cohortmill.llm.toxicity import SeverityModel
 from cohortmill.runtime import fresh_folder
 
 
+def severity_model(spark: SparkSession, source: str, max_labelled: int = 20_000) -> SeverityModel:
+    """A model fitted to the labelled documents. Grade 0 is harmless, 1 is toxic, and 2 is toxic and of low quality."""
+    grade = F.when(F.col("toxic") == 0, 0).when(F.col("toxic") == 1, F.when(F.col("quality") == 0, 2).otherwise(1))
+    grades = read_table(spark, source, "labels").select("doc_id", grade.alias("grade"))
+    return SeverityModel.fit(read_table(spark, source, "documents"), grades, max_labelled)
+
+
+def toxicity_severity(spark: SparkSession, source: str, max_labelled: int = 20_000) -> DataFrame:
+    """Each document's expected severity, and whether it is toxic, as learned from at most so many labelled ones."""
+    return severity_model(spark, source, max_labelled).predict(read_table(spark, source, "documents"))
+
+
+def embedding_near_duplicates(
+    spark: SparkSession, source: str, threshold: float = 0.93, target_recall: float = 0.99
+) -> DataFrame:
+    """Group the embeddings of each label by cosine, and keep the first of each group."""
+    return EmbeddingSearch(threshold, target_recall).near_duplicates(read_table(spark, source, "embeddings"))
+
+
+def simhash_near_duplicates(
+    spark: SparkSession, source: str, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the first document of its group of near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, source, "documents"), shingle_words, max_distance)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def repeated_passages(spark: SparkSession, source: str, width: int = WIDTH) -> DataFrame:
+    """How many bytes of each document an earlier one already holds, and the digest of those that remain."""
+    return repeated_spans(read_table(spark, source, "documents"), width).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(lengths, 0L, (total, length) -> total + length) AS n_removed",
+        "CAST(size(lengths) AS long) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def document_shards(spark: SparkSession, source: str, output: str | None = None, shards: int = 64) -> DataFrame:
     """Write the documents as shards to a new folder, and report from the files where each one lies."""
     placed = assign_shards(read_table(spark, source, "documents"), numbered_shards(shards))

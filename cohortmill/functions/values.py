@@ -19,6 +19,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots, as names from statistics tools often do."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def constants(values: Iterable[float]) -> Column:
     """A literal array of finite doubles, built in one call where ``lit`` would take several per element."""
     return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.functions.values import any_of, flag, or_else
+from cohortmill.functions.values import any_of, flag, named, or_else
 from cohortmill.operators.joins import attach_summary, lookup_join
 from cohortmill.operators.reshape import complete, stack, union_labelled
 
@@ -76,7 +76,7 @@ def duplicate_counts(rows: DataFrame, row_id: str | None = None) -> DataFrame:
     A patient's facts are told apart by a 128-bit digest, so that wide rows need not be shuffled.
     """
     # A hash skips nulls, so which columns are null has to go into it too.
-    content = [part for name in rows.columns if name != row_id for part in (F.col(name), F.isnull(name))]
+    content = [part for name in rows.columns if name != row_id for part in (named(name), named(name).isNull())]
     digest = [F.xxhash64(F.lit(half), *content).alias(f"_digest{half}") for half in (0, 1)]
     versions = F.count_distinct(row_id) if row_id else F.lit(1)
     per_fact = rows.groupBy("patid", *digest).agg(F.count("*").alias("_rows"), versions.alias("_versions"))
@@ -100,9 +100,14 @@ def repeated_rows(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame
     return attach_summary(distinct, groups.where(F.col("n_copies") > 1), key, lookup_join).dropna(subset=["n_copies"])
 
 
+def complete_cases(rows: DataFrame) -> DataFrame:
+    """The rows without any null."""
+    return rows.where(~any_of(named(name).isNull() for name in rows.columns))
+
+
 def missing_counts(rows: DataFrame) -> DataFrame:
     """Nulls per column, and under the name ``*`` the rows that listwise deletion would lose."""
-    missing = {name: F.col(name).isNull() for name in rows.columns}
+    missing = {name: named(name).isNull() for name in rows.columns}
     missing["*"] = any_of(list(missing.values()))
     counts = rows.agg(F.count("*").alias("n_rows"), F.array(*map(F.count_if, missing.values())).alias("nulls"))
     per_column = {name: F.col("nulls")[i] for i, name in enumerate(missing)}

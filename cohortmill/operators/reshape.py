@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortmill.functions.values import flag
 from cohortmill.runtime import small_table
 
-# A column with more distinct values is an identifier or free text, and cannot become columns or model terms.
+# A column with more distinct values is by default taken for an identifier or free text, and not made into columns.
 MAX_LEVELS = 1000
 
 
@@ -43,11 +43,11 @@ def complete(result: DataFrame, name: str, labels: Iterable[str], counts: Sequen
     return expected.join(result, name, "left").fillna(0, list(counts))
 
 
-def levels_of(rows: DataFrame, column: str) -> list:
-    """The sorted distinct non-null values of a categorical column."""
-    found = rows.select(column).dropna().distinct().orderBy(column).limit(MAX_LEVELS + 1).collect()
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"{column} has more than {MAX_LEVELS} levels; group them first")
+def levels_of(rows: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list:
+    """The sorted distinct non-null values of a categorical column, of which there may be so many."""
+    found = rows.select(column).dropna().distinct().orderBy(column).limit(max_levels + 1).collect()
+    if len(found) > max_levels:
+        raise ValueError(f"{column} has more than {max_levels} levels; group them or raise max_levels")
     return [level for (level,) in found]
 
 

@@ -18,7 +18,7 @@ def analytic_set_file_roundtrip(spark: SparkSession, source: str, output: str |
 
     Returns, from every copy, the columns that text files most often damage: codes, dates, decimals and free text.
     """
-    table, workspace = Release(spark, source)["analytic_set"], Workspace(spark, output)
+    table, workspace = Release(spark, source).whole("analytic_set"), Workspace(spark, output)
 
     def through_text(name: str, separator: str) -> DataFrame:
         write_delimited(table, workspace.claim(name), separator, mode="overwrite")

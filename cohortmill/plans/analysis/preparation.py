@@ -13,8 +13,8 @@ from cohortmill.operators.describe import numeric_summary
 from cohortmill.operators.imputation import fill_by_stratum, fill_from, nearest_neighbour_means
 from cohortmill.operators.quality import missing_pattern_counts, require_unique
 from cohortmill.operators.quantiles import medians
-from cohortmill.operators.reshape import levels_of, one_hot, spread, stack, union_labelled
-from cohortmill.plans.analysis.variables import AGE, DIED_IN_A_YEAR, PATTERN_COLUMNS, UNKNOWN, patients
+from cohortmill.operators.reshape import MAX_LEVELS, levels_of, one_hot, spread, stack, union_labelled
+from cohortmill.plans.analysis.variables import AGE, DIED_IN_A_YEAR, PATTERN_COLUMNS, UNKNOWN, chosen_table, patients
 from cohortmill.runtime import concurrently
 from cohortmill.sources.workspace import Workspace
 
@@ -36,16 +36,19 @@ NAMED_RACES = {"race_white": "05", "race_black": "03", "race_ot": "OT", "race_un
 _DEMOGRAPHICS = ["sex", "race", "ethnicity"]
 
 
-def analytic_set_prepare(spark: SparkSession, source: str, output: str | None = None, seed: int = 1) -> DataFrame:
+def analytic_set_prepare(
+    spark: SparkSession, source: str, output: str | None = None, seed: int = 1, max_levels: int = MAX_LEVELS
+) -> DataFrame:
     """The model-ready table: age groups, days of follow-up, race indicators, and no gaps in race, ethnicity or BMI.
 
-    The stored table has all input columns and an indicator for every race; the derived columns are returned.
+    The stored table has all input columns and an indicator for every race, of which there may be ``max_levels``.
+    The derived columns are returned.
     """
-    workspace, loaded = Workspace(spark, output), patients(spark, source)
+    workspace, loaded = Workspace(spark, output), chosen_table(spark, source)
     _, races, filled = concurrently(
         spark,
         lambda: require_unique(loaded, ["patid"], "analytic_set"),
-        lambda: levels_of(loaded.fillna(UNKNOWN, "race"), "race"),
+        lambda: levels_of(loaded.fillna(UNKNOWN, "race"), "race", max_levels),
         lambda: with_gaps_filled(loaded, seed),
     )
     derived = {name: flag(F.col("race") == code) for name, code in NAMED_RACES.items()}

@@ -7,6 +7,8 @@ from cohortmill.functions.values import classify, flag
 from cohortmill.operators.survival import follow_up
 from cohortmill.sources.release import Release
 
+ANALYTIC_SET = "analytic_set"
+
 AGE = "age_at_dx_date1"
 TREATED = "riluzole_ind"
 DURATION = "riluzole_dur"
@@ -29,10 +31,29 @@ BASELINE_CATEGORICAL = ["sex", "race", "ethnicity", DIED_IN_A_YEAR, "nutr_supp",
 PATTERN_COLUMNS = ["ht", "wt", "bmi", "sex", "race", "ethnicity", "outcome_status", TREATED]
 
 
+def names_in(option: str) -> list[str]:
+    """The names in a job's option, which are separated by commas."""
+    return [name.strip() for name in option.split(",") if name.strip()]
+
+
+def pairs_in(option: str) -> dict[str, str]:
+    """The pairs in a job's option such as ``race=05, sex=F``."""
+    return dict(pair.split("=", 1) for pair in names_in(option))
+
+
 def patients(spark: SparkSession, source: str) -> DataFrame:
-    """The analytic file, in Parquet or comma-separated form, with the flag ``sex_f`` and the age group."""
-    derived = {"sex_f": flag(F.col("sex") == "F"), "agegrp": classify(AGE, AGE_CUTS, AGE_GROUPS)}
-    return Release(spark, source)["analytic_set"].withColumns(derived)
+    """The analytic file, in Parquet or as delimited text, with the flag ``sex_f`` and the age group."""
+    return _with_derived(Release(spark, source)[ANALYTIC_SET])
+
+
+def chosen_table(spark: SparkSession, source: str, table: str = ANALYTIC_SET) -> DataFrame:
+    """Any table of the source folder with all its columns. The analytic file also gets its derived variables."""
+    rows = Release(spark, source).whole(table)
+    return _with_derived(rows) if table == ANALYTIC_SET else rows
+
+
+def _with_derived(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"sex_f": flag(F.col("sex") == "F"), "agegrp": classify(AGE, AGE_CUTS, AGE_GROUPS)})
 
 
 def modelled_patients(spark: SparkSession, source: str) -> DataFrame:

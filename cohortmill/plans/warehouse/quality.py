@@ -8,7 +8,7 @@ from cohortmill.functions.dates import clock_hour
 from cohortmill.operators.joins import lookup_join
 from cohortmill.operators.ordered import top_rows
 from cohortmill.operators.outcomes import conflicting_deaths, resolve_deaths
-from cohortmill.operators.quality import duplicate_counts, missing_counts, repeated_rows
+from cohortmill.operators.quality import complete_cases, duplicate_counts, missing_counts, repeated_rows
 from cohortmill.operators.reshape import union_all, union_labelled
 from cohortmill.operators.sampling import sample_rows
 from cohortmill.sources.release import Release
@@ -31,12 +31,13 @@ def duplicate_report(spark: SparkSession, source: str) -> DataFrame:
     """Per table: rows sent again, facts charted twice, and patients with more than one row."""
     release = Release(spark, source)
     tables = ["diagnosis", "lab_result", "vital", "prescribing", "death", "analytic_set"]
-    return union_labelled({name: duplicate_counts(release[name], ROW_IDS.get(name)) for name in tables}, "table_name")
+    counts = {name: duplicate_counts(release.whole(name), ROW_IDS.get(name)) for name in tables}
+    return union_labelled(counts, "table_name")
 
 
 def facts_charted_twice(spark: SparkSession, source: str, table: str = "vital") -> DataFrame:
     """The ids under which one fact was charted more than once. Keeping only ``first_id`` removes the repeats."""
-    rows, row_id = Release(spark, source)[table], ROW_IDS[table]
+    rows, row_id = Release(spark, source).whole(table), ROW_IDS[table]
     repeats = repeated_rows(rows, [name for name in rows.columns if name != row_id], row_id)
     return repeats.select(F.col(row_id).alias("row_id"), "patid", "first_id", "n_copies")
 
@@ -44,9 +45,9 @@ def facts_charted_twice(spark: SparkSession, source: str, table: str = "vital")
 def missing_rates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The share of nulls in every column of three tables. Also stores the analytic file's complete cases."""
     release = Release(spark, source)
-    Workspace(spark, output).save("analytic_set_complete_cases", release["analytic_set"].dropna())
-    tables = ["analytic_set", "vital", "lab_result"]
-    return union_labelled({name: missing_counts(release[name]) for name in tables}, "table_name")
+    tables = {name: release.whole(name) for name in ("analytic_set", "vital", "lab_result")}
+    Workspace(spark, output).save("analytic_set_complete_cases", complete_cases(tables["analytic_set"]))
+    return union_labelled({name: missing_counts(rows) for name, rows in tables.items()}, "table_name")
 
 
 def implausible_date_report(spark: SparkSession, source: str) -> DataFrame:

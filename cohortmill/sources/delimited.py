@@ -3,15 +3,28 @@
 Quoting follows RFC 4180. A null is an empty field, and empty text is a pair of quotes.
 """
 
+import csv
 import uuid
+from dataclasses import dataclass, fields, replace
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from cohortmill.functions.values import any_of, named
+
+# Session settings under this prefix, such as spark.cohortmill.text.null_marker, fix a part of the dialect.
+DIALECT_SETTINGS = "spark.cohortmill.text."
+
+_USUAL_SEPARATORS = ",|\t;"
+_USUAL_NULL_MARKER = "NA"
+_ROW_LABEL = "_row_label"
+_LINES_INSPECTED = 1000
 
 _DIALECT = {
     "header": True,
     "quote": '"',
-    "escape": '"',
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -20,7 +33,7 @@ _DIALECT = {
 
 def write_delimited(rows: DataFrame, path: str, separator: str = ",", mode: str = "error") -> None:
     """Write one file per partition, each with a header. ``mode`` is Spark's save mode."""
-    rows.write.csv(path, mode=mode, sep=separator, lineSep="\n", emptyValue='""', **_DIALECT)
+    rows.write.csv(path, mode=mode, sep=separator, lineSep="\n", escape='"', emptyValue='""', **_DIALECT)
 
 
 def read_delimited(
@@ -30,6 +43,8 @@ def read_delimited(
     separator: str = ",",
     line_end: str = "\n",
     null_marker: str | None = None,
+    escape: str = '"',
+    check_header: bool = True,
 ) -> DataFrame:
     """Read files whose header must agree with ``schema``. Without a schema the types are inferred.
 
@@ -42,7 +57,9 @@ def read_delimited(
         path,
         schema=schema,
         inferSchema=schema is None,
-        enforceSchema=False,
+        enforceSchema=not check_header,
+        escape=escape,
+        charToEscapeQuoteEscaping=escape,
         mode="FAILFAST",
         sep=separator,
         lineSep=line_end,
@@ -51,3 +68,71 @@ def read_delimited(
         emptyValue="",
         **_DIALECT,
     )
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How another program writes text. What is None is detected, and an empty null marker means that there is none."""
+
+    separator: str | None = None
+    escape: str | None = None
+    null_marker: str | None = None
+
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> "Dialect":
+        """The dialect as far as the session's settings fix it."""
+        return cls(*(spark.conf.get(DIALECT_SETTINGS + part.name, None) for part in fields(cls)))
+
+
+@dataclass(frozen=True)
+class TextLayout:
+    """All that is needed to read a file, or a folder of files that are written alike."""
+
+    schema: StructType
+    dialect: Dialect
+    line_end: str = "\n"
+    has_row_labels: bool = False
+
+    @classmethod
+    def detect(cls, spark: SparkSession, path: str, declared: StructType, dialect: Dialect) -> "TextLayout":
+        """Work the layout out from the header and the first record. Columns that are not declared are text.
+
+        Rows have labels if the header's first field is empty or missing. Where it is missing, quotes are taken to be
+        escaped by backslashes. NA means null if the header is quoted, or if NA stands in a column that is not text.
+        """
+        lines = [f"{line}\n" for (line,) in spark.read.text(path, lineSep="\n").head(_LINES_INSPECTED)]
+        if not lines:
+            return cls(declared, Dialect(",", '"'))
+        separator = dialect.separator or max(_USUAL_SEPARATORS, key=lines[0].count)
+        header, *first = _first_records(lines, separator, dialect.escape or '"')
+        is_ragged = any(len(record) != len(header) for record in first)
+        escape = dialect.escape or ("\\" if is_ragged else '"')
+        header, *first = _first_records(lines, separator, escape)
+
+        types = {field.name: field.dataType for field in declared}
+        names = header if header[0] else header[1:]
+        layout = cls(
+            StructType([StructField(name, types.get(name.lower(), StringType())) for name in names]),
+            Dialect(separator, escape, dialect.null_marker),
+            "\r\n" if lines[0].endswith("\r\n") else "\n",
+            not header[0] or any(len(record) == len(names) + 1 for record in first),
+        )
+        if dialect.null_marker is None and (lines[0].startswith('"') or layout._has_marked_values(spark, path)):
+            return replace(layout, dialect=Dialect(separator, escape, _USUAL_NULL_MARKER))
+        return layout
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """The rows, without their labels."""
+        schema = StructType([StructField(_ROW_LABEL, StringType())] * self.has_row_labels + self.schema.fields)
+        options = {**vars(self.dialect), "line_end": self.line_end, "check_header": not self.has_row_labels}
+        return read_delimited(spark, path, schema, **options).drop(_ROW_LABEL)
+
+    def _has_marked_values(self, spark: SparkSession, path: str) -> bool:
+        as_text = replace(self, schema=StructType([StructField(name, StringType()) for name in self.schema.names]))
+        typed = [field.name for field in self.schema if field.dataType != StringType()]
+        return not as_text.read(spark, path).where(any_of(named(name) == _USUAL_NULL_MARKER for name in typed)).isEmpty()
+
+
+def _first_records(lines: list[str], separator: str, escape: str) -> list[list[str]]:
+    csv.field_size_limit(max(csv.field_size_limit(), sum(map(len, lines))))
+    return list(islice(csv.reader(lines, delimiter=separator, escapechar=None if escape == '"' else escape), 2))

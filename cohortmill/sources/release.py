@@ -5,14 +5,16 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from cohortmill.functions.values import named
 from cohortmill.sources import filesystem
-from cohortmill.sources.delimited import read_delimited
+from cohortmill.sources.delimited import Dialect, TextLayout
 from cohortmill.sources.schemas import SCHEMAS
 
 # A table without a suffix is Parquet, as jobs store it, so one job's output folder can be another's release.
-_SUFFIXES = (".parquet", ".csv", "")
+_TEXT_SUFFIXES = (".csv", ".txt")
+_SUFFIXES = (".parquet", *_TEXT_SUFFIXES, "")
 
 
 class ReleaseError(ValueError):
@@ -20,7 +22,7 @@ class ReleaseError(ValueError):
 
 
 class Release:
-    """Tables stored as ``<folder>/<name>.parquet`` or ``<folder>/<name>.csv``, each a file or a folder."""
+    """Tables stored as ``<folder>/<name>`` with the suffix .parquet, .csv or .txt, each a file or a folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -30,18 +32,20 @@ class Release:
         return self._find(name) is not None
 
     def __getitem__(self, name: str) -> DataFrame:
-        """The named table's declared columns, in their declared types.
+        """The named table's declared columns, which are safe to join without a clash of names.
 
         A column that is not stored is left out, so a job that needs it fails and does not go on with nulls.
         """
-        path, declared = self._path(name), StructType.fromDDL(SCHEMAS[name])
-        stored = _stored_schema(self.spark, name, path, filesystem.modified(self.spark, path))
-        is_text = path.endswith(".csv")
-        rows = read_delimited(self.spark, path, stored) if is_text else self.spark.read.schema(stored).parquet(path)
-        if stored == declared:
-            return rows
-        present = [field for field in declared if field.name in map(str.lower, stored.names)]
-        return rows.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in present])
+        rows, declared = self.whole(name), _declared_schema(name).names
+        return rows if rows.columns == declared else rows.select([name for name in declared if name in rows.columns])
+
+    def whole(self, name: str) -> DataFrame:
+        """Any table of the folder with all its columns: first the declared ones in their types, then the others."""
+        path = self._path(name)
+        if path.endswith(_TEXT_SUFFIXES):
+            return read_text_table(self.spark, path, name, Dialect.of_session(self.spark))
+        stored = _stored_schema(self.spark, path, filesystem.modified(self.spark, path))
+        return _as_declared(self.spark.read.schema(stored).parquet(path), stored, _declared_schema(name))
 
     def code_list(self, name: str) -> DataFrame:
         """The rows of one list in ``ref_lookup``: code, code_type, label and score."""
@@ -71,11 +75,31 @@ class Release:
         return path
 
 
+def read_text_table(spark: SparkSession, path: str, name: str, dialect: Dialect) -> DataFrame:
+    """Delimited text as the named table: first its declared columns in their types, then the others as text."""
+    layout = _text_layout(spark, str(path), name, dialect, filesystem.modified(spark, str(path)))
+    return _as_declared(layout.read(spark, str(path)), layout.schema, _declared_schema(name))
+
+
+def _as_declared(rows: DataFrame, stored: StructType, declared: StructType) -> DataFrame:
+    if stored == declared:
+        return rows
+    present = [field for field in declared if field.name in map(str.lower, stored.names)]
+    others = [named(name) for name in stored.names if name.lower() not in declared.names]
+    return rows.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in present], *others)
+
+
 @lru_cache
-def _stored_schema(spark: SparkSession, name: str, path: str, _modified: int) -> StructType:
+def _declared_schema(name: str) -> StructType:
+    return StructType.fromDDL(SCHEMAS[name]) if name in SCHEMAS else StructType()
+
+
+@lru_cache
+def _stored_schema(spark: SparkSession, path: str, _modified: int) -> StructType:
     """Looking at a table takes a Spark job, so the answer is kept until the table's modification time changes."""
-    if not path.endswith(".csv"):
-        return spark.read.parquet(path).schema
-    declared = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS[name])}
-    header = spark.read.csv(path, header=True).columns
-    return StructType([StructField(column, declared.get(column.lower(), StringType())) for column in header])
+    return spark.read.parquet(path).schema
+
+
+@lru_cache
+def _text_layout(spark: SparkSession, path: str, name: str, dialect: Dialect, _modified: int) -> TextLayout:
+    return TextLayout.detect(spark, path, _declared_schema(name), dialect)

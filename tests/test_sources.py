@@ -1,5 +1,7 @@
 """Releases, text files, databases and stored tables."""
 
+import csv
+import itertools
 import json
 import types
 import uuid
@@ -13,13 +15,14 @@ from cohortmill.operators.quality import GrainError
 from cohortmill.plans.analysis.databases import database_table_load
 from cohortmill.plans.analysis.description import table_one
 from cohortmill.plans.analysis.files import analytic_set_file_roundtrip
+from cohortmill.plans.analysis.imports import external_export_import
 from cohortmill.plans.statements import statement
 from cohortmill.runtime import materialize, shared_folder, side_session
 from cohortmill.sources.current_table import CurrentTable
 from cohortmill.sources.delimited import read_delimited, write_delimited
 from cohortmill.sources.release import Release, ReleaseError
 from cohortmill.sources.workspace import Workspace
-from tests.support import arrow_table, assert_same_table, day, rows_of, run_sql, settings
+from tests.support import arrow_table, assert_same_table, day, read_table, rows_of, run_sql, settings
 
 # Made up for the test: text that breaks careless writers and readers.
 AWKWARD_TEXT = [
@@ -67,6 +70,50 @@ def test_a_release_may_hold_a_table_as_text(spark, messy_release, tmp_path):
     assert_same_table(table_one(spark, tmp_path), run_sql(messy_release, statement("table_one")))
 
 
+@pytest.mark.parametrize(
+    "style",
+    [
+        {"lineterminator": "\r\n"},
+        {"na_rep": "NA"},
+        {"sep": "|"},
+        {"index": True, "na_rep": "NA", "lineterminator": "\r\n", "quoting": csv.QUOTE_NONNUMERIC},
+    ],
+)
+def test_the_style_of_a_text_table_is_detected(spark, messy_release, tmp_path, style):
+    rows = read_table(messy_release, "analytic_set").convert_dtypes().rename(columns=str.upper)
+    rows.to_csv(tmp_path / "analytic_set.csv", **{"index": False, **style})
+    assert_same_table(table_one(spark, tmp_path), run_sql(messy_release, statement("table_one")))
+
+
+def test_a_setting_overrules_what_is_detected(spark, tmp_path):
+    (tmp_path / "demographic.csv").write_text("patid,race\nNA,?\n")
+    assert rows_of(Release(spark, tmp_path)["demographic"]) == [("NA", "?")]
+    session = spark.newSession()
+    session.conf.set("spark.cohortmill.text.null_marker", "?")
+    assert rows_of(Release(session, tmp_path)["demographic"]) == [("NA", None)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize(
+    ("separator", "escape", "label_header", "label"),
+    [(",", '"', [""], ["1"]), ("|", "\\", [], ["1"]), ("|", "\\", [], [])],
+)
+def test_exports_of_other_programs_lose_nothing(spark, tmp_path, separator, escape, label_header, label, line_end):
+    def field(value: object) -> str:
+        if not isinstance(value, str):
+            return "NA" if value is None else str(value)
+        return '"' + "".join(escape + letter if letter in (escape, '"') else letter for letter in value) + '"'
+
+    texts = [*AWKWARD_TEXT[::-1], "NA", " NA", *map("".join, itertools.product('"\\,| \r\na', repeat=3))]
+    rows = [(text, day("2020-01-01", i) if i % 3 else None, text) for i, text in enumerate(texts)]
+    lines = [[*label_header, "PATID", "DEATH_DATE", "Free.Text"], *([*label, *row] for row in rows)]
+    (tmp_path / "export").write_bytes("".join(separator.join(map(field, line)) + line_end for line in lines).encode())
+    loaded = external_export_import(spark, tmp_path / "export", tmp_path / "out", "death", separator, escape)
+    assert loaded.dtypes == [("patid", "string"), ("death_date", "date"), ("Free.Text", "string")]
+    assert loaded.collect() == [tuple(None if value == "NA" else value for value in row) for row in rows]
+    assert Release(spark, tmp_path / "out")["death"].count() == len(rows)
+
+
 def test_a_missing_column_is_reported_and_never_read_as_null(spark, tmp_path):
     table = arrow_table("demographic", [{"patid": "a"}]).drop_columns(["race", "sex"])
     pq.write_table(table, tmp_path / "demographic.parquet")

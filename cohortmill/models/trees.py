@@ -1,191 +1,248 @@
-"""Classification trees and random forests for a 0/1 label, grown by Spark ML.
+"""Classification trees for a 0/1 label, with exact splits by Gini impurity, and their pruning by cost and complexity.
 
-A tree only ever sees which quantile bin a value lies in. So the rows are first counted per combination of bins, and
-the trees grow on those cells, each with its share of events and weighted by its size. The cost of growing them then
-hardly depends on the number of patients.
-
-On such cells, a regression tree's fall in variance is half the rows' fall in Gini impurity, so it makes the same
-splits, and each leaf holds the share of events. Spark's classifiers would also merge sibling leaves that predict the
-same class, which erases the differences in risk that matter for a rare outcome.
+Node k has the children 2k, for rows whose variable is at most the threshold, and 2k + 1. Spark splits the large nodes,
+a whole level at a time, from running sums over each variable's distinct values. Once a node is small, one task grows
+all below it. Both try every threshold and break ties alike, so where a node is split makes no difference.
 """
 
-import math
-from bisect import bisect_right
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmill.functions.values import constants
-from cohortmill.operators.quantiles import distribution
-from cohortmill.operators.reshape import stack, union_all
-from cohortmill.operators.sampling import fold_number, with_shuffled
-from cohortmill.runtime import checkpoint, concurrently, fresh_folder, materialize, small_table
+from cohortmill.operators.joins import dimension_join
+from cohortmill.operators.ordered import running, total
+from cohortmill.operators.reshape import union_all
+from cohortmill.runtime import materialize, small_table
 
-_FEATURES = "_features"
-_RISK = "_risk"
-_UNSHUFFLED = ""
+# A model is fetched from the executors, so its size is limited. Node numbers are 32-bit.
+MAX_NODES = 2_000_000
+MAX_DEPTH = 30
 
-# Few cells are spread over a few partitions, and many get a partition per so many.
-_FEW_PARTITIONS = 8
-_LEAST_CELLS_PER_PARTITION = 2_000
-_MOST_CELLS_PER_PARTITION = 100_000
+NODES = "tree int, node int, n bigint, events bigint, variable int, threshold double"
+RULES = "node int, depth int, variable string, threshold double, n bigint, events bigint, risk double"
 
+_ROWS_PER_TASK = 25_000
 
-@dataclass(frozen=True)
-class Bins:
-    """A predictor's quantile bins: the greatest value of each, and the central one that stands for all of them."""
 
-    tops: list[float]
-    centres: list[float]
+class Node(NamedTuple):
+    """A node's number and rows, and unless it is a leaf, the place of its variable and its threshold."""
+
+    node: int
+    n: int
+    events: int
+    variable: int | None = None
+    threshold: float | None = None
+
+    @property
+    def depth(self) -> int:
+        """0 for the root."""
+        return self.node.bit_length() - 1
+
+    @property
+    def errors(self) -> int:
+        """The rows that it would misclassify as a leaf."""
+        return min(self.events, self.n - self.events)
 
 
 @dataclass(frozen=True)
-class TrainingSet:
-    """Complete rows, counted per cell.
+class Growth:
+    """When to stop: a node is split only above ``max_depth``, with ``min_split`` rows and more than ``min_errors``."""
 
-    Spark ML draws its samples by partition and position. The cells' layout depends only on their content, so every
-    run grows the same trees.
-    """
+    max_depth: int = 5
+    min_split: int = 10
+    min_leaf: int = 5
+    min_errors: Fraction = Fraction(0)
 
-    cells: DataFrame
-    bins: Mapping[str, Bins]
-    n: int
+    def __post_init__(self) -> None:
+        if not (0 <= self.max_depth <= MAX_DEPTH and self.min_leaf >= 1):
+            raise ValueError(f"the depth must be between 0 and {MAX_DEPTH}, and a leaf needs at least one row")
 
-    @classmethod
-    def of(cls, rows: DataFrame, label: str, predictors: Sequence[str], max_bins: int = 32) -> "TrainingSet":
-        """Bin and count the rows that have the label and all predictors. There must be at least one."""
-        complete = rows.select(label, *predictors).dropna()
-        bins, n = _quantile_bins(complete, predictors, max_bins)
-        most_cells = min(n, math.prod(len(own.tops) for own in bins.values()))
-        few = min(_FEW_PARTITIONS, math.ceil(most_cells / _LEAST_CELLS_PER_PARTITION))
-        partitions = max(few, math.ceil(most_cells / _MOST_CELLS_PER_PARTITION))
-        cells = _count_cells(complete, label, bins).repartition(partitions, *predictors)
-        return cls(checkpoint(cells.sortWithinPartitions(*predictors)), bins, n)
-
-    def tree(self, max_depth: int, min_leaf: int = 5) -> PipelineModel:
-        """One unpruned tree."""
-        return self._fit(DecisionTreeRegressor(maxDepth=max_depth, seed=1), min_leaf)
-
-    def forest(self, trees: int, max_depth: int = 5, min_leaf: int = 5, seed: int = 1) -> PipelineModel:
-        """Trees on bootstrap samples of the cells. Each split chooses among a random few of the predictors."""
-        learner = RandomForestRegressor(numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed)
-        return self._fit(learner, min_leaf)
-
-    def _fit(self, learner: DecisionTreeRegressor | RandomForestRegressor, min_leaf: int) -> PipelineModel:
-        assembler = VectorAssembler(inputCols=list(self.bins), outputCol=_FEATURES)
-        learner.setParams(featuresCol=_FEATURES, labelCol="share", weightCol="size", predictionCol=_RISK)
-        learner.setParams(maxBins=max(len(own.tops) for own in self.bins.values()) + 1, minInfoGain=1e-12)
-        if self.n >= 2 * min_leaf:
-            learner.setMinWeightFractionPerNode((min_leaf - 0.5) / self.n)
-        else:
-            learner.setMaxDepth(0)
-        return PipelineModel([assembler, learner.fit(assembler.transform(self.cells))])
-
-
-def with_risks(rows: DataFrame, models: Mapping[str, PipelineModel]) -> DataFrame:
-    """Add each model's probability of the event under its name. Rows must have all predictors."""
-    for name, model in models.items():
-        rows = model.transform(rows).select(*rows.columns, F.col(_RISK).alias(name))
-    return rows
-
-
-def tree_nodes(training: TrainingSet, model: PipelineModel) -> DataFrame:
-    """A tree as a table. Node k sends rows with variable <= threshold to node 2k, and the rest to 2k + 1."""
-    spark = training.cells.sparkSession
-    folder = fresh_folder(spark, "tree")
-    model.stages[-1].save(folder)
-    saved = {node.id: node for node in spark.read.parquet(f"{folder}/data").collect()}
-    records, pending = [], [(1, saved[0])]
-    while pending:
-        number, node = pending.pop()
-        n, events = map(round, node.impurityStats[:2])
-        record = {"node": number, "depth": number.bit_length() - 1, "n": n, "events": events, "risk": events / n}
-        if node.leftChild >= 0:
-            variable, bins = list(training.bins.items())[node.split.featureIndex]
-            left_bins = bisect_right(bins.centres, node.split.leftCategoriesOrThreshold[0])
-            record |= {"variable": variable, "threshold": bins.tops[left_bins - 1]}
-            pending += [(2 * number + 1, saved[node.rightChild]), (2 * number, saved[node.leftChild])]
-        records.append(record)
-    schema = "node int, depth int, variable string, threshold double, n bigint, events bigint, risk double"
-    return small_table(spark, records, schema)
-
-
-def forest_importance(
-    rows: DataFrame, label: str, predictors: Sequence[str], trees: int, seed: int = 1, key: str = "patid"
-) -> DataFrame:
-    """Each predictor's share of the decrease in impurity, and the accuracy lost when it is shuffled.
-
-    Spark ML does not tell which rows a tree saw. So each half of the trees grows on one random half of the patients
-    and predicts the other half: everybody counts, and only in trees that never saw them.
-    """
-    spark = rows.sparkSession
-    complete = rows.select(key, label, *predictors).dropna().withColumn("half", fold_number(key, 2, seed))
-    sizes = {1: trees // 2, 2: trees - trees // 2}
+    def may_split(self, node: Node) -> bool:
+        """Whether to look for a split of the node."""
+        is_large = node.n >= max(self.min_split, 2 * self.min_leaf)
+        return is_large and node.depth < self.max_depth and node.errors > self.min_errors
 
-    def grow(half: int) -> tuple[Mapping[str, Bins], PipelineModel]:
-        training = TrainingSet.of(complete.where(F.col("half") == half), label, predictors)
-        return training.bins, training.forest(sizes[half], seed=seed + half)
 
-    def variant(changed: str) -> Column:
-        values = [(F.col("shuffled")[name] if name == changed else F.col(name)).alias(name) for name in predictors]
-        return F.struct(F.lit(changed).alias("variant"), *values)
+@dataclass(frozen=True)
+class Tree:
+    """A tree's nodes by number. Without rows to learn from, it has none."""
 
-    shuffled, *grown = concurrently(
-        spark, lambda: materialize(with_shuffled(complete, key, predictors, seed)), *[partial(grow, h) for h in sizes]
-    )
-    variants = shuffled.select("half", label, F.inline(F.array(*map(variant, [_UNSHUFFLED, *predictors]))))
-    predicted = union_all(
-        forest.transform(_count_cells(variants.where(F.col("half") != half), label, bins, ["variant"]))
-        for half, (bins, forest) in zip(sizes, grown)
-    )
-    correct = F.when(F.col(_RISK) >= 0.5, F.col("events")).otherwise(F.col("size") - F.col("events"))
-    accuracy = dict(predicted.groupBy("variant").agg(F.sum(correct) / F.sum("size")).collect())
-
-    decrease = sum(forest.stages[-1].featureImportances.toArray() for _, forest in grown)
-    shares = dict(zip(predictors, (decrease / (decrease.sum() or 1)).tolist()))
-    losses = {name: accuracy[_UNSHUFFLED] - accuracy[name] for name in predictors}
-    records = [
-        {"variable": name, "gini_share": shares[name], "gini_rank": rank, "accuracy_decrease": losses[name]}
-        for rank, name in enumerate(sorted(predictors, key=lambda name: (-shares[name], name)), start=1)
-    ]
-    return small_table(spark, records, "variable string, gini_share double, gini_rank int, accuracy_decrease double")
-
-
-def _quantile_bins(rows: DataFrame, predictors: Sequence[str], max_bins: int) -> tuple[dict[str, Bins], int]:
-    """Each predictor's bins, and the number of rows. Exact quantiles keep them the same however rows are split."""
-    place = max_bins * (F.col("below") + F.col("ties") / 2) / F.col("size")
-    centre = F.min_by("value", F.struct(F.abs(place % 1 - 0.5), "value"))
-    found = (
-        distribution(stack(rows, predictors), "value", ["variable"])
-        .groupBy("variable", "size", F.floor(place))
-        .agg(F.max("value").alias("top"), centre.alias("centre"))
-        .collect()
+    predictors: Sequence[str]
+    nodes: dict[int, Node]
+
+    @classmethod
+    def grow(
+        cls, rows: DataFrame, label: str, predictors: Sequence[str], growth: Growth, complexity: float = 0.0
+    ) -> "Tree":
+        """Learn from all rows that have the label and every predictor, and prune at a positive ``complexity``.
+
+        Of equally good splits, the earlier predictor wins, and then the lower threshold.
+        """
+        x = F.array(*[F.col(name).cast("double") for name in predictors]).alias("x")
+        counts = F.count("*").alias("n"), F.count_if(F.col(label) == 1).alias("events")
+        complete = rows.dropna(subset=[label, *predictors])
+        cells = materialize(complete.groupBy(x).agg(*counts).withColumn("node", F.lit(1)))
+        root = Node(1, *cells.agg(F.sum("n"), F.sum("events")).first())
+        if not root.n:
+            return cls(predictors, {})
+        # A split that costs more than all its node's errors would be pruned, so it is never grown.
+        cost = Fraction(str(complexity)) * root.errors
+        grown = _grow_by_levels(cells, root, replace(growth, min_errors=cost))
+        tree = cls(predictors, {node.node: node for node in grown})
+        return tree.pruned(cost) if cost else tree
+
+    def pruned(self, cost: Fraction) -> "Tree":
+        """The smallest subtree that minimises its errors plus the cost of each leaf."""
+        least, worthwhile = {}, set()
+        for number, node in sorted(self.nodes.items(), reverse=True):
+            least[number] = node.errors + cost
+            if node.variable is not None and least[2 * number] + least[2 * number + 1] < least[number]:
+                least[number] = least[2 * number] + least[2 * number + 1]
+                worthwhile.add(number)
+        kept = {}
+        for number, node in sorted(self.nodes.items()):
+            if number == 1 or (number // 2 in kept and number // 2 in worthwhile):
+                kept[number] = node if number in worthwhile else Node(number, node.n, node.events)
+        return replace(self, nodes=kept)
+
+    def pruning_path(self, complexity: Fraction) -> Iterator[tuple[Fraction, "Tree"]]:
+        """From a tree pruned at this complexity down to its root: each tree, and the least complexity that gives it."""
+        tree = self
+        while tree.nodes:
+            yield complexity, tree
+            savings = [
+                Fraction(tree.nodes[number].errors - errors, leaves - 1)
+                for number, (errors, leaves) in tree.branches().items()
+                if leaves > 1
+            ]
+            if not savings:
+                return
+            complexity, tree = min(savings) / tree.nodes[1].errors, tree.pruned(min(savings))
+
+    def branches(self) -> dict[int, tuple[int, int]]:
+        """The errors and the number of leaves at and below each node."""
+        found = {}
+        for number, node in sorted(self.nodes.items(), reverse=True):
+            below = [(node.errors, 1)] if node.variable is None else [found[2 * number], found[2 * number + 1]]
+            found[number] = tuple(map(sum, zip(*below)))
+        return found
+
+    def rules(self, spark: SparkSession) -> DataFrame:
+        """One row per node, with its rule and its share of events."""
+        names = dict(enumerate(self.predictors))
+        records = [
+            {**node._asdict(), "depth": node.depth, "variable": names.get(node.variable), "risk": node.events / node.n}
+            for node in self.nodes.values()
+        ]
+        return small_table(spark, records, RULES)
+
+
+def _grow_by_levels(cells: DataFrame, root: Node, growth: Growth) -> list[Node]:
+    """All nodes. A node comes first as a leaf, and again if it is split."""
+    spark, nodes, level, subtrees = cells.sparkSession, [root], [root], []
+
+    def cells_of(chosen: Sequence[Node]) -> DataFrame:
+        splits = small_table(spark, [node._asdict() for node in chosen], "node int, variable int, threshold double")
+        return dimension_join(cells, splits, ["node"])
+
+    def grow_subtree(own: pa.Table) -> pa.Table:
+        n, events = own["n"].to_numpy(), own["events"].to_numpy()
+        return node_table(0, grow_in_task(matrix(own["x"]), n, events, growth, own["node"][0].as_py()))
+
+    while level := list(filter(growth.may_split, level)):
+        if small := [node for node in level if node.n <= _ROWS_PER_TASK]:
+            subtrees.append(cells_of(small).groupBy("node").applyInArrow(grow_subtree, NODES))
+        large, splits, level = [node for node in level if node.n > _ROWS_PER_TASK], [], []
+        for *fields, left_n, left_events in _best_splits(cells_of(large), growth.min_leaf).collect() if large else ():
+            splits.append(split := Node(*fields))
+            level.append(Node(2 * split.node, left_n, left_events))
+            level.append(Node(2 * split.node + 1, split.n - left_n, split.events - left_events))
+        nodes += splits + level
+        require_model_size(len(nodes))
+        if any(map(growth.may_split, level)):
+            child = "2 * node + int(x[variable] > threshold) AS node"
+            cells = materialize(cells_of(splits).selectExpr("x", "n", "events", child))
+    if subtrees:
+        grown = materialize(union_all(subtrees).drop("tree"))
+        require_model_size(grown.count())
+        nodes += [Node(*row) for row in grown.collect()]
+    return nodes
+
+
+def _best_splits(cells: DataFrame, min_leaf: int) -> DataFrame:
+    """For each node that a split improves: the fields of its ``Node``, and its left child's rows and events."""
+    values = (
+        cells.select("node", "n", "events", F.posexplode("x").alias("variable", "threshold"))
+        .groupBy("node", "variable", "threshold")
+        .agg(F.sum("n").alias("ties"), F.sum("events").alias("tied_events"))
     )
-    if not found:
-        raise ValueError("there are no complete rows to train on")
-    own = {name: sorted((row.top, row.centre) for row in found if row.variable == name) for name in predictors}
-    return {name: Bins(*map(list, zip(*pairs))) for name, pairs in own.items()}, found[0].size
-
-
-def _count_cells(rows: DataFrame, label: str, bins: Mapping[str, Bins], by: Sequence[str] = ()) -> DataFrame:
-    """The size, events and share of events of each combination of bins, with the bins' centres as predictors."""
-    # Spark's buckets are closed on the left, so each ends just above a top. A spare one takes still greater values.
-    splits = [[-math.inf, *(math.nextafter(top, math.inf) for top in own.tops), math.inf] for own in bins.values()]
-    numbers = [f"_bin_{name}" for name in bins]
-    centres = [
-        constants([*own.centres, own.centres[-1]])[F.col(number).cast("int")].alias(name)
-        for number, (name, own) in zip(numbers, bins.items())
-    ]
+    before = {"below": total("ties"), "events_below": total("tied_events")}
+    overall = {"n": total("ties"), "events": total("tied_events")}
     return (
-        Bucketizer(splitsArray=splits, inputCols=list(bins), outputCols=numbers)
-        .transform(rows)
-        .groupBy(*by, *numbers)
-        .agg(F.count("*").alias("size"), F.sum(label).alias("events"))
-        .select(*by, *centres, "size", "events", (F.col("events") / F.col("size")).alias("share"))
+        running(values, ["node", "variable"], ["threshold"], before, overall=overall)
+        .selectExpr("*", "below + ties AS left_n", "events_below + tied_events AS left_events")
+        .where(f"least(left_n, n - left_n) >= {min_leaf}")
+        .selectExpr("*", "double(left_events) * n - double(events) * left_n AS excess")
+        .where("excess != 0")
+        .selectExpr("*", "excess * excess / (double(left_n) * (n - left_n)) AS gain")
+        .groupBy("node", "n", "events")
+        .agg(F.min(F.struct(-F.col("gain"), "variable", "threshold", "left_n", "left_events")).alias("best"))
+        .select("node", "n", "events", "best.variable", "best.threshold", "best.left_n", "best.left_events")
     )
+
+
+def grow_in_task(
+    x: np.ndarray,
+    n: np.ndarray,
+    events: np.ndarray,
+    growth: Growth,
+    root: int = 1,
+    draw: tuple[np.random.Generator, int] | None = None,
+) -> Iterator[Node]:
+    """The nodes of a tree on rows that stand for ``n`` patients each.
+
+    With ``draw``, each split chooses among so many predictors, drawn from those that vary within the node.
+    """
+    pending = [(root, np.arange(len(x)))]
+    while pending:
+        number, rows = pending.pop()
+        node, most = Node(number, int(n[rows].sum()), int(events[rows].sum())), 0.0
+        own = x[rows].T.copy()
+        candidates = np.flatnonzero(np.ptp(own, axis=1)) if growth.may_split(node) else []
+        for variable in sorted(draw[0].permutation(candidates)[: draw[1]]) if draw else candidates:
+            order = np.argsort(own[variable])
+            values, ordered = own[variable, order], rows[order[:-1]]
+            left_n, left_events = np.cumsum(n[ordered], dtype=float), np.cumsum(events[ordered], dtype=float)
+            is_allowed = (values[:-1] < values[1:]) & (np.minimum(left_n, node.n - left_n) >= growth.min_leaf)
+            gains = is_allowed * (left_events * node.n - node.events * left_n) ** 2 / (left_n * (node.n - left_n))
+            if gains[best := gains.argmax()] > most:
+                node, most = node._replace(variable=int(variable), threshold=float(values[best])), gains[best]
+        yield node
+        if node.variable is not None:
+            goes_left = own[node.variable] <= node.threshold
+            pending += [(2 * number + 1, rows[~goes_left]), (2 * number, rows[goes_left])]
+
+
+def matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """At least one list of doubles, all of one length, as the rows of a matrix. Null is NaN."""
+    flat = pa.chunked_array([vectors]) if isinstance(vectors, pa.Array) else vectors
+    return flat.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def node_table(tree: int, nodes: Iterator[Node]) -> pa.Table:
+    """Nodes in the form of ``NODES``."""
+    types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.float64()]
+    columns = zip(*((tree, *node) for node in nodes))
+    return pa.table(list(map(pa.array, columns, types)), ["tree", *Node._fields])
+
+
+def require_model_size(nodes: int) -> None:
+    """Refuse a model that is too large to fetch."""
+    if nodes > MAX_NODES:
+        raise ValueError(f"the model has more than {MAX_NODES} nodes; lower its depth or raise its leaf size")

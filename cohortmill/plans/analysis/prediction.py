@@ -1,14 +1,16 @@
 """Predicting death within a year, and judging the predictions."""
 
 from collections.abc import Mapping
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortmill.models.forests import ROWS_PER_TREE, Bagging, Forest
 from cohortmill.models.logistic import logistic, logistic_by_subset, logistic_models, probability
 from cohortmill.models.terms import Fit
-from cohortmill.models.trees import TrainingSet, forest_importance, tree_nodes, with_risks
+from cohortmill.models.trees import Growth, Tree
 from cohortmill.operators.evaluation import area_under, confusion_matrices, roc_curve, with_best_cutoffs
 from cohortmill.operators.joins import attach_summary
 from cohortmill.operators.reshape import stack
@@ -22,7 +24,7 @@ from cohortmill.plans.analysis.variables import (
     modelled_patients,
     patients,
 )
-from cohortmill.runtime import concurrently
+from cohortmill.runtime import concurrently, materialize, small_table
 from cohortmill.sources.workspace import Workspace
 
 __all__ = [
@@ -32,6 +34,7 @@ __all__ = [
     "cross_validated_predictions",
     "holdout_model_comparison",
     "decision_tree_rules",
+    "tree_pruning_table",
     "random_forest_risk_scores",
     "forest_feature_importance",
 ]
@@ -80,21 +83,34 @@ def cross_validated_predictions(spark: SparkSession, source: str, folds: int = 5
     return attach_summary(scored, areas.select("fold", F.col("auc").alias("fold_auc")), ["fold"])
 
 
-def holdout_model_comparison(spark: SparkSession, source: str, output: str | None = None, seed: int = 1) -> DataFrame:
+def holdout_model_comparison(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    max_depth: int = 5,
+    min_split: int = 10,
+    predictors_per_split: int = 0,
+    rows_per_tree: int = ROWS_PER_TREE,
+    seed: int = 1,
+) -> DataFrame:
     """The AUC of a logistic model, a tree and three forests, on the patients they learned from and on the rest.
 
     Stores each patient's five predictions, and the models' ROC curves on the held-out patients.
     """
     workspace, rows = Workspace(spark, output), _split_patients(spark, source, seed)
-    train = rows.where(F.col("split") == "train")
-    training = TrainingSet.of(train, DIED_IN_A_YEAR, RISK_FACTORS)
-    learners = {"tree": partial(training.tree, max_depth=5)}
-    learners |= {f"forest_{trees}": partial(training.forest, trees, seed=seed) for trees in (10, 50, 200)}
-    baseline = partial(logistic, train, DIED_IN_A_YEAR, [DURATION, TREATED, AGE])
-    fit, *grown = concurrently(spark, baseline, *learners.values())
-
-    models = ["logistic", *learners]
-    scored = with_risks(rows.withColumn("logistic", probability(fit.linear_predictor())), dict(zip(learners, grown)))
+    train, growth, sizes = rows.where(F.col("split") == "train"), Growth(max_depth, min_split), (10, 50, 200)
+    bagging = Bagging(max(sizes), growth, predictors_per_split, rows_per_tree, seed)
+    fit, tree, forest = concurrently(
+        spark,
+        partial(logistic, train, DIED_IN_A_YEAR, [DURATION, TREATED, AGE]),
+        partial(Tree.grow, train, DIED_IN_A_YEAR, RISK_FACTORS, growth),
+        lambda: materialize(bagging.grow(train, DIED_IN_A_YEAR, RISK_FACTORS)),
+    )
+    # A tree depends only on its number and the seed, so a smaller forest is the start of a larger one.
+    rules = {"tree": tree.rules(spark)} | {f"forest_{size}": forest.where(F.col("tree") < size) for size in sizes}
+    models = {"logistic": probability(fit.linear_predictor())}
+    models |= {name: Forest.of(own, RISK_FACTORS).probability() for name, own in rules.items()}
+    scored = rows.withColumns(models)
     scored = workspace.save("holdout_predictions", scored.select("patid", DIED_IN_A_YEAR, "split", *models))
     risks = stack(scored, models, [DIED_IN_A_YEAR, "split"], "model")
     curves = roc_curve(risks, DIED_IN_A_YEAR, "value", ["model", "split"])
@@ -102,29 +118,80 @@ def holdout_model_comparison(spark: SparkSession, source: str, output: str | Non
     return area_under(curves, ["model", "split"]).select("model", "split", "n", "events", "auc")
 
 
-def decision_tree_rules(spark: SparkSession, source: str, max_depth: int = 3, min_leaf: int = 5) -> DataFrame:
-    """A small classification tree for death within a year, one row per node with its rule and risk."""
-    training = TrainingSet.of(modelled_patients(spark, source), DIED_IN_A_YEAR, RISK_FACTORS, max_bins=1024)
-    return tree_nodes(training, training.tree(max_depth, min_leaf))
+def decision_tree_rules(
+    spark: SparkSession, source: str, max_depth: int = 3, min_split: int = 10, min_leaf: int = 5, complexity: float = 0.0
+) -> DataFrame:
+    """A small classification tree for death within a year, one row per node with its rule and risk.
+
+    With a positive ``complexity``, splits are pruned unless they save more than that share of the root's errors each.
+    """
+    growth = Growth(max_depth, min_split, min_leaf)
+    return Tree.grow(modelled_patients(spark, source), DIED_IN_A_YEAR, RISK_FACTORS, growth, complexity).rules(spark)
+
+
+def tree_pruning_table(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    max_depth: int = 30,
+    min_split: int = 20,
+    min_leaf: int = 7,
+    complexity: float = 0.01,
+    least_complexity: float = 0.001,
+) -> DataFrame:
+    """Every tree that pruning leaves of a deep mortality tree, with its size and errors, to choose how much to keep.
+
+    ``cp`` is the least complexity that gives a tree. The rules of the one at the chosen complexity are stored.
+    """
+    growth, least = Growth(max_depth, min_split, min_leaf), min(least_complexity, complexity)
+    chosen = Tree.grow(modelled_patients(spark, source), DIED_IN_A_YEAR, RISK_FACTORS, growth, least)
+    records = []
+    for cp, tree in chosen.pruning_path(Fraction(str(least))):
+        (errors, leaves), root_errors = tree.branches()[1], tree.nodes[1].errors
+        share = errors / root_errors if root_errors else None
+        records.append({"n_splits": leaves - 1, "cp": float(cp), "errors": errors, "rel_error": share})
+        chosen = tree if cp <= Fraction(str(complexity)) else chosen
+    Workspace(spark, output).save("pruned_tree_rules", chosen.rules(spark))
+    table = small_table(spark, records, "n_splits int, cp double, errors bigint, rel_error double")
+    return table.withColumn("chosen", (F.col("n_splits") == len(chosen.nodes) // 2).cast("int"))
 
 
 def random_forest_risk_scores(
-    spark: SparkSession, source: str, output: str | None = None, trees: int = 200, seed: int = 1
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    trees: int = 200,
+    max_depth: int = 5,
+    min_split: int = 10,
+    predictors_per_split: int = 0,
+    rows_per_tree: int = ROWS_PER_TREE,
+    seed: int = 1,
 ) -> DataFrame:
     """Every patient's risk of death within a year by a random forest that learned from a random 70% of them.
 
-    The forest is stored as ``mortality_forest``, from where ``PipelineModel.load`` brings it back for new patients.
+    Each tree learns from its own bootstrap sample of at most about ``rows_per_tree`` patients. The rules are stored as
+    ``mortality_forest``, with which ``saved_forest_scoring`` scores new patients.
     """
     rows = _split_patients(spark, source, seed)
-    training = TrainingSet.of(rows.where(F.col("split") == "train"), DIED_IN_A_YEAR, RISK_FACTORS)
-    forest = training.forest(trees, seed=seed)
-    forest.write().overwrite().save(Workspace(spark, output).claim("mortality_forest"))
-    return with_risks(rows, {"probability": forest}).select("patid", DIED_IN_A_YEAR, "split", "probability")
-
-
-def forest_feature_importance(spark: SparkSession, source: str, trees: int = 200, seed: int = 1) -> DataFrame:
+    bagging = Bagging(trees, Growth(max_depth, min_split), predictors_per_split, rows_per_tree, seed)
+    rules = bagging.grow(rows.where(F.col("split") == "train"), DIED_IN_A_YEAR, RISK_FACTORS)
+    forest = Forest.of(Workspace(spark, output).save("mortality_forest", rules), RISK_FACTORS)
+    return rows.select("patid", DIED_IN_A_YEAR, "split", forest.probability().alias("probability"))
+
+
+def forest_feature_importance(
+    spark: SparkSession,
+    source: str,
+    trees: int = 200,
+    max_depth: int = 5,
+    min_split: int = 10,
+    predictors_per_split: int = 0,
+    rows_per_tree: int = ROWS_PER_TREE,
+    seed: int = 1,
+) -> DataFrame:
     """Which risk factors a mortality forest relies on, by decrease in impurity and by loss of accuracy."""
-    return forest_importance(modelled_patients(spark, source), DIED_IN_A_YEAR, RISK_FACTORS, trees, seed)
+    bagging = Bagging(trees, Growth(max_depth, min_split), predictors_per_split, rows_per_tree, seed)
+    return bagging.importance(modelled_patients(spark, source), DIED_IN_A_YEAR, RISK_FACTORS)
 
 
 def _split_patients(spark: SparkSession, source: str, seed: int) -> DataFrame:

@@ -4,11 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.models.cox import cox_models
+from cohortmill.models.forests import ROWS_PER_TREE, Bagging, Forest
 from cohortmill.models.logistic import logistic, probability
 from cohortmill.models.terms import coefficient_table, predictor_table, saved_predictor, with_ratios
+from cohortmill.models.trees import Growth
 from cohortmill.operators.baseline_table import baseline_table, baseline_tests, by_arm
 from cohortmill.operators.evaluation import area_under, roc_curve
+from cohortmill.operators.joins import assemble
+from cohortmill.operators.phenotypes import with_body_size
+from cohortmill.operators.reshape import union_labelled
 from cohortmill.operators.survival import follow_up
+from cohortmill.plans.analysis.variables import DIED_IN_A_YEAR, RISK_FACTORS, chosen_table, modelled_patients
 from cohortmill.plans.studies.als import als_analytic_set, impairment_flags
 from cohortmill.plans.studies.batch import run_studies
 from cohortmill.runtime import concurrently
@@ -16,7 +22,7 @@ from cohortmill.sources.release import Release
 from cohortmill.sources.schemas import COMORBIDITY_FLAGS
 from cohortmill.sources.workspace import Workspace
 
-__all__ = ["als_warehouse_to_hazard", "als_cohort_risk_scoring", "als_severity_comparison"]
+__all__ = ["als_warehouse_to_hazard", "als_cohort_risk_scoring", "saved_forest_scoring", "als_severity_comparison"]
 
 
 def als_warehouse_to_hazard(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -53,6 +59,48 @@ def als_cohort_risk_scoring(
     return scores
 
 
+def saved_forest_scoring(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    forest: str = "",
+    table: str = "",
+    trees: int = 200,
+    max_depth: int = 5,
+    min_split: int = 10,
+    predictors_per_split: int = 0,
+    rows_per_tree: int = ROWS_PER_TREE,
+    seed: int = 1,
+) -> DataFrame:
+    """Train and store a mortality forest, then score the local ALS cohort and the training patients from its files.
+
+    Given the path of a stored ``forest``, nothing is trained. Given a ``table`` of the source folder, that is scored
+    instead; it needs no outcome. Stores the scores, and each cohort's area under the ROC curve.
+    """
+    release, workspace = Release(spark, source), Workspace(spark, output)
+
+    def train() -> str:
+        bagging = Bagging(trees, Growth(max_depth, min_split), predictors_per_split, rows_per_tree, seed)
+        workspace.save("mortality_forest", bagging.grow(modelled_patients(spark, source), DIED_IN_A_YEAR, RISK_FACTORS))
+        return workspace.path("mortality_forest")
+
+    def extract() -> dict[str, DataFrame]:
+        if table:
+            rows = chosen_table(spark, source, table)
+            return {table: rows if DIED_IN_A_YEAR in rows.columns else rows.withColumn(DIED_IN_A_YEAR, F.lit(None))}
+        study = _study_table(release, workspace)
+        sizes = with_body_size(study.select("patid", "dx_date1"), "dx_date1", release["vital"]).select("patid", "bmi")
+        return {"training": modelled_patients(spark, source), "warehouse": assemble(study, sizes)}
+
+    path, cohorts = concurrently(spark, lambda: str(forest) or train(), extract)
+    risk = Forest.of(spark.read.parquet(path), RISK_FACTORS).probability().alias("probability")
+    scored = union_labelled(cohorts, "cohort").select("cohort", "patid", F.col(DIED_IN_A_YEAR).cast("int"), risk)
+    scores = workspace.save("saved_forest_scoring", scored)
+    curves = roc_curve(scores.dropna(), DIED_IN_A_YEAR, "probability", ["cohort"])
+    workspace.save("saved_forest_auc", area_under(curves, ["cohort"]))
+    return scores
+
+
 def als_severity_comparison(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Whether the warehouse's riluzole users were sicker at baseline, which would confound the drug's effect.
 

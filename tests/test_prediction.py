@@ -3,10 +3,9 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from cohortmill.models.trees import TrainingSet, forest_importance, with_risks
+from cohortmill.models.forests import Bagging, Forest
 from cohortmill.operators.evaluation import area_under, roc_curve, with_best_cutoffs
 from cohortmill.plans.analysis import prediction
 from cohortmill.plans.analysis.variables import modelled_patients
@@ -110,16 +109,16 @@ def test_forest_scores_hold_up_on_unseen_patients_and_after_reloading(spark, tmp
     benchmark, _ = textbook.auc(rows.mort_1yr, textbook.fitted_risks(rows, FACTORS))
     assert textbook.auc(held_out.mort_1yr, held_out.probability)[0] > benchmark - 0.02
 
-    forest = PipelineModel.load(str(tmp_path / "mortality_forest"))
-    assert forest.stages[-1].getNumTrees == 200
-    rescored = frame(with_risks(modelled_patients(spark, release), {"risk": forest}), "patid")
+    forest = Forest.of(spark.read.parquet(str(tmp_path / "mortality_forest")), FACTORS)
+    assert len(forest.roots) == 200
+    rescored = frame(modelled_patients(spark, release).withColumn("risk", forest.probability()), "patid")
     assert_close(rescored.risk, found.probability)
 
 
 def test_forests_do_not_depend_on_how_the_input_is_split(spark):
     rows = modelled_patients(spark, sample_release("sf0.01"))
-    forests = [TrainingSet.of(split, "mort_1yr", FACTORS).forest(5) for split in (rows, rows.repartition(5))]
-    scored = with_risks(rows, dict(zip("ab", forests)))
+    forests = [Forest.of(Bagging(5).grow(split, "mort_1yr", FACTORS), FACTORS) for split in (rows, rows.repartition(5))]
+    scored = rows.withColumns({name: forest.probability() for name, forest in zip("ab", forests)})
     assert scored.where("a != b").isEmpty()
 
 
@@ -145,7 +144,7 @@ def test_holdout_comparison(spark, tmp_path):
 def test_importance_finds_the_one_informative_predictor(spark):
     signal, noise = np.random.default_rng(3).random((2, 1500))
     rows = pd.DataFrame({"patid": range(1500), "signal": signal, "noise": noise, "flat": 1.0, "y": (signal > 0.5) * 1})
-    found = frame(forest_importance(spark.createDataFrame(rows), "y", ["flat", "noise", "signal"], 20), "variable")
+    found = frame(Bagging(20).importance(spark.createDataFrame(rows), "y", ["flat", "noise", "signal"]), "variable")
     assert list(found.gini_rank) == [3, 2, 1]
     assert tuple(found.loc["flat", ["gini_share", "accuracy_decrease"]]) == (0, 0)
     assert_close(found.accuracy_decrease, [0, 0, 0.5], absolute=0.05)

@@ -16,14 +16,14 @@ from cohortmill.models.blocks import Blocks
 from cohortmill.models.linear import LeastSquares, Moments
 from cohortmill.models.mean_matching import match_donors
 from cohortmill.models.terms import Fit, as_terms
-from cohortmill.operators.reshape import levels_of
+from cohortmill.operators.reshape import levels_of, union_all
 from cohortmill.operators.sampling import random_order
 from cohortmill.runtime import concurrently, materialize, small_table
 
 _LOG = logging.getLogger(__name__)
 
-# Numeric variables enter the regressions as whole numbers from 0 to this. Their sums of products are then exact,
-# so the coefficients and every match come out the same however the rows are split.
+# Numeric variables are scaled to run from 0 to this, and enter the regressions rounded. Their sums of products are
+# then exact, so the coefficients come out the same however the rows are split. Predictions use them unrounded.
 _GRID = 2**20
 
 # Chains are stable when no imputed mean moves by more than a share of the variable's standard deviation plus so
@@ -93,13 +93,13 @@ def _lacks(target: int) -> Column:
 class _CodedRows:
     """Stored rows with the key, a bit per missing target in ``gaps``, the targets y0, y1, ... and the predictors.
 
-    ``codes`` give each variable as a whole number, targets first. A variable with ``levels`` is categorical, and
-    its code is the number of its level, or 0 for null.
+    ``profiles`` counts the complete rows by their values. ``codes`` give each variable as a number, targets first. A
+    variable with ``levels`` is categorical, and its code is the number of its level, or 0 for null.
     """
 
     complete: DataFrame
+    profiles: DataFrame
     incomplete: DataFrame
-    size: int
     codes: list[Column]
     levels: list[int | None]
     fillable: list[int]
@@ -118,7 +118,8 @@ class _CodedRows:
             _, low, high, mean = found[name]
             if low == high:
                 return F.lit(0)
-            return F.rint((or_else(value, mean) - low) * (_GRID / (high - low))).cast("int")
+            step = (high - low) / _GRID
+            return or_else((F.col(value).cast("double") - low) / step, round((mean - low) / step))
 
         predictors = [on_grid(name, name) for name in numeric]
         predictors += [flag(F.col(name).isNull()) for name in numeric if observed[name] < size]
@@ -136,11 +137,13 @@ class _CodedRows:
         codes = [on_grid(name, f"y{i}") for i, name in enumerate(targets)]
         codes += [F.col(f"x{j}") for j in range(len(predictors))]
         fillable = [i for i, name in enumerate(targets) if 0 < observed[name] < size]
-        return cls(stored.where("gaps = 0"), stored.where("gaps > 0"), size, codes, level_counts, fillable)
+        complete = stored.where("gaps = 0")
+        profiles = materialize(complete.groupBy(*complete.columns[2:]).count())
+        return cls(complete, profiles, stored.where("gaps > 0"), codes, level_counts, fillable)
 
     def products(self, rows: DataFrame) -> Products:
         """One pass that serves the regressions of every target in every version."""
-        coded = rows.select("imp", "gaps", *[code.alias(f"code{j}") for j, code in enumerate(self.codes)])
+        coded = rows.select("imp", "gaps", *[F.rint(code).alias(f"code{j}") for j, code in enumerate(self.codes)])
         return Blocks(coded).summarise(partial(_exact_products, levels=self.levels))
 
     def prediction(self, target: int, slopes: np.ndarray) -> Column:
@@ -192,18 +195,17 @@ class _Chains:
 
     def _redraw(self, state: DataFrame, sums: Products, target: int, sweep: int) -> DataFrame:
         slopes = np.array([self._draw_slopes(sums, imp, target, sweep) for imp in range(1, self.versions + 1)])
-        everybody = state.withColumn("row", F.struct(*state.columns)).unionByName(
-            self.per_version(self.data.complete), allowMissingColumns=True
+        pool, prediction = F.col("imp").alias("pool"), self.data.prediction(target, slopes).alias("prediction")
+        lot = random_order("key", self.seed, F.col("imp"), f"target {target}, sweep {sweep}").alias("lot")
+        observed, value = state.where(~_lacks(target)), F.col(f"y{target}").alias("value")
+        donors = union_all([self.per_version(self.data.profiles), observed.withColumn("count", F.lit(1))])
+        matched = match_donors(
+            donors.select(pool, prediction, lot, value, "count"),
+            state.where(_lacks(target)).select(pool, prediction, lot, F.struct(*state.columns).alias("row")),
+            self.nearest,
         )
-        entries = everybody.select(
-            F.col("imp").alias("pool"),
-            self.data.prediction(target, slopes).alias("prediction"),
-            random_order("key", self.seed, F.col("imp"), f"target {target}, sweep {sweep}").alias("lot"),
-            F.when(~_lacks(target), F.col(f"y{target}")).alias("value"),
-            "row",
-        )
-        matched = match_donors(entries, self.data.size * self.versions, self.nearest)
-        return matched.select("row.*", "value").withColumn(f"y{target}", F.col("value")).drop("value")
+        filled = matched.select("row.*", "value").withColumn(f"y{target}", F.col("value")).drop("value")
+        return materialize(observed.unionByName(filled))
 
     def _draw_slopes(self, sums: Products, version: int, target: int, sweep: int) -> np.ndarray:
         """Slopes from the posterior of the target's regression. The intercept cannot change a match."""

@@ -1,87 +1,66 @@
 """Predictive mean matching: each receiver takes the value of one of the donors with the nearest predictions.
 
-Donors and receivers are range-partitioned together by prediction, so nearly every receiver finds its nearest
-donors in its own task. Those too close to a task's end wait, and are matched afterwards against the few outermost
-donors of all tasks. That makes the search exact.
+Donors with equal predictions form a *level*, and only the levels are put in order. A receiver first draws one of the
+few nearest places. All donors at that place's distance are tied for it, so the receiver then draws its own rank among
+all of them, however many they are.
 """
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.functions.values import flag
+from cohortmill.operators.joins import HotKeys, lookup_join
+from cohortmill.operators.ordered import highest, running, total
+from cohortmill.operators.reshape import union_all
 from cohortmill.runtime import materialize
 
-_ORDER = ["pool", "prediction", "lot"]
-
-# What an entry is when it leaves its task.
-_DONE, _WAITING, _OUTERMOST = range(3)
+_LEVEL = ["pool", "prediction"]
 
-# A task takes a moment to start, and holds its entries in memory.
-_ROWS_WORTH_A_TASK = 30_000
-_MOST_ROWS_PER_TASK = 750_000
+# The levels at the drawn distance are laid end to end, and the drawn rank falls into one of them.
+_DISTANCES = """sort_array(flatten(transform(levels, level ->
+    array_repeat(abs(level.prediction - prediction), int(least(level.size, {nearest}))))))"""
+_TIED = "filter(levels, level -> abs(level.prediction - prediction) = distance)"
+_DRAWN = """aggregate(
+    tied,
+    struct(prediction, pmod(xxhash64(lot), aggregate(tied.size, 0L, (sum, size) -> sum + size)) AS rank, 0L AS size),
+    (at, level) -> if(at.rank < at.size, at, struct(level.prediction, at.rank - at.size AS rank, level.size)))"""
 
-Batches = Iterator[pa.RecordBatch]
 
+def match_donors(donors: DataFrame, receivers: DataFrame, nearest: int) -> DataFrame:
+    """Each receiver's ``row``, with the ``value`` of a donor drawn among the nearest of its pool, ties at random.
 
-def match_donors(entries: DataFrame, size: int, nearest: int) -> DataFrame:
-    """The ``row`` of every entry that has one, with its own ``value`` or else that of one of the nearest donors.
-
-    There are about ``size`` entries. Each has a whole-number ``pool``, a ``prediction`` and a random long ``lot``,
-    which settles ties and the draw. Donors are the entries with a value, and every pool needs one. The result
-    depends on the entries alone, not on how they fall into tasks.
+    Both have a ``pool``, a ``prediction`` and a random long ``lot``. A row of donors stands for ``count`` of them with
+    the same ``value``, and every pool needs one. The result depends on the rows alone, not on how they are split.
     """
-    cores = entries.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, 2 + size // _ROWS_WORTH_A_TASK), math.ceil(size / _MOST_ROWS_PER_TASK))
-    schema = entries.schema.toNullable().add("state", "byte")
-
-    def match_within_task(batches: Batches) -> Batches:
-        if held := list(batches):
-            yield from _match(pa.Table.from_batches(held), nearest, sees_all=False).to_batches()
-
-    matched = materialize(entries.repartitionByRange(tasks, *_ORDER).mapInArrow(match_within_task, schema))
-    done, waiting, outermost = (matched.where(F.col("state") == state) for state in (_DONE, _WAITING, _OUTERMOST))
-    outermost_donors = outermost.drop("state").toArrow()
-
-    def match_across_tasks(batches: Batches) -> Batches:
-        for batch in batches:
-            table = pa.concat_tables([outermost_donors, pa.Table.from_batches([batch])])
-            yield from _match(table, nearest, sees_all=True).to_batches()
-
-    return done.union(waiting.drop("state").mapInArrow(match_across_tasks, schema)).select("row", "value")
-
-
-def _match(entries: pa.Table, nearest: int, sees_all: bool) -> pa.Table:
-    """The entries with a row, matched or waiting, and unless no donor lies beyond them, the outermost donors."""
-    pool, prediction, lot, value = (entries[name].to_numpy() for name in [*_ORDER, "value"])
-    line = np.lexsort((lot, prediction, pool))
-    is_donor = ~np.isnan(value[line])
-    donors, receivers, passed = line[is_donor], line[~is_donor], np.cumsum(is_donor)[~is_donor]
-    is_inside = sees_all | ((passed >= nearest) & (passed <= len(donors) - nearest))
-    receivers = receivers[is_inside, None]
-
-    around = passed[is_inside, None] + np.arange(-nearest, nearest)
-    candidates = donors[np.clip(around, 0, len(donors) - 1)]
-    eligible = (around >= 0) & (around < len(donors)) & (pool[candidates] == pool[receivers])
-    distance = np.where(eligible, np.abs(prediction[candidates] - prediction[receivers]), np.inf)
-    # The product of two lots, wrapping around, gives every receiver its own order of equally near donors.
-    ranked = np.take_along_axis(candidates, np.lexsort((lot[candidates] * (lot[receivers] | 1), distance)), axis=1)
-    drawn = lot[receivers] % np.minimum(eligible.sum(axis=1, keepdims=True), nearest)
-    value = value.copy()
-    value[receivers] = value[np.take_along_axis(ranked, drawn, axis=1)]
-
-    filled = entries.set_column(entries.column_names.index("value"), "value", pa.array(value, from_pandas=True))
-    parts = [_with_state(filled, np.where(np.isnan(value), _WAITING, _DONE)).filter(entries["row"].is_valid())]
-    if not sees_all:
-        # A waiting receiver may have passed almost ``nearest`` donors, and needs as many again on its other side.
-        ends = entries.take(np.union1d(donors[: 2 * nearest], donors[-2 * nearest :]))
-        ends = ends.set_column(ends.column_names.index("row"), "row", pa.nulls(len(ends), ends["row"].type))
-        parts.append(_with_state(ends, np.full(len(ends), _OUTERMOST)))
-    return pa.concat_tables(parts, promote_options="default")
-
-
-def _with_state(entries: pa.Table, states: np.ndarray) -> pa.Table:
-    return entries.append_column("state", pa.array(states, pa.int8()))
+    drawn = _draw_ranks(donors.groupBy(*_LEVEL).agg(F.sum("count").alias("size")), receivers, nearest)
+    hot = HotKeys(donors.select(*_LEVEL).union(drawn.select(*_LEVEL)), _LEVEL)
+    ranked = running(donors, _LEVEL, ["value", "lot"], before={"rank": total("count")}, hot=hot)
+    # Donors have no lot from here on, which sorts them ahead of the receivers who drew their first rank.
+    queue = union_all([ranked.select(*_LEVEL, "rank", F.struct("rank", "value").alias("offer")), drawn])
+    matched = running(queue, _LEVEL, ["rank", "lot"], before={"donor": highest("offer")}, hot=hot)
+    return matched.where(F.col("offer").isNull()).select("row", "donor.value")
+
+
+def _draw_ranks(levels: DataFrame, receivers: DataFrame, nearest: int) -> DataFrame:
+    """The receivers, each with the ``prediction`` of the level that it drew and its ``rank`` among those donors."""
+    is_level, gap = F.col("size").isNotNull(), ["pool", "number"]
+    line = running(union_all([levels, receivers]), ["pool"], ["prediction", "lot"], {"number": total(flag(is_level))})
+    line = materialize(line)
+    around = F.explode(F.sequence(F.col("number") - nearest, F.col("number") + nearest - 1)).alias("near")
+    neighbours = (
+        line.where(~is_level)
+        .select(*gap)
+        .distinct()
+        .select(*gap, around)
+        .join(line.where(is_level).selectExpr("pool", "number AS near", "prediction", "size"), ["pool", "near"])
+        .groupBy(*gap)
+        .agg(F.sort_array(F.collect_list(F.struct("prediction", "size"))).alias("levels"))
+    )
+    return materialize(
+        lookup_join(line.where(~is_level).drop("size"), neighbours, gap)
+        .withColumn("distances", F.expr(_DISTANCES.format(nearest=nearest)))
+        .withColumn("distance", F.expr(f"distances[pmod(lot, least(size(distances), {nearest}))]"))
+        .withColumn("tied", F.expr(_TIED))
+        .withColumn("drawn", F.expr(_DRAWN))
+        .select("pool", "drawn.prediction", "drawn.rank", "lot", "row")
+    )

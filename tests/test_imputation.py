@@ -5,15 +5,25 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cohortmill.models import mean_matching
 from cohortmill.models.chained import impute_chained
+from cohortmill.models.mean_matching import match_donors
 from cohortmill.operators.imputation import nearest_neighbour_means
 from cohortmill.plans.analysis import preparation
 from cohortmill.plans.analysis.variables import patients
 from cohortmill.plans.statements import statement
 from cohortmill.plans.warehouse.measurements import patient_bmi_cleaning
 from tests import textbook
-from tests.support import assert_close, frame, read_output, read_table, rows_of, run_sql, sample_release
+from tests.support import (
+    AS_IF_LARGE,
+    assert_close,
+    frame,
+    read_output,
+    read_table,
+    rows_of,
+    run_sql,
+    sample_release,
+    settings,
+)
 from tests.textbook import AGE, Z, design
 
 
@@ -38,19 +48,17 @@ def test_neighbours_with_few_donors_and_with_none(spark):
     assert rows_of(nearest_neighbour_means(table.where("patid = 'a'"), "bmi", "age", ["sex"])) == [("a", None, 0, None)]
 
 
-def test_every_match_is_among_the_nearest_donors_whatever_the_tasks(spark, monkeypatch):
+def test_every_match_is_among_the_nearest_donors_whatever_the_tasks(spark):
     rng = np.random.default_rng(4)
     rows = pd.DataFrame({"pool": rng.integers(1, 4, 900), "prediction": rng.normal(size=900).round(1)})
     rows = rows.assign(lot=rng.integers(-(2**63), 2**63 - 1, 900), id=range(900))
     rows["donates"] = (rng.random(900) < np.where(rows.pool == 3, 0.01, 0.3)) & ~rows.prediction.between(-0.4, 0.4)
-    entries = spark.createDataFrame(rows).select(
-        *["pool", "prediction", "lot"],
-        F.when(F.col("donates"), F.col("id").cast("double")).alias("value"),
-        F.when(~F.col("donates"), F.struct("id")).alias("row"),
-    )
-    in_one_task = rows_of(mean_matching.match_donors(entries, 900, 5), "row.id", "value")
-    monkeypatch.setattr(mean_matching, "_MOST_ROWS_PER_TASK", 30)
-    assert rows_of(mean_matching.match_donors(entries, 900, 5), "row.id", "value") == in_one_task
+    entries = spark.createDataFrame(rows)
+    donors = entries.where("donates").selectExpr("pool", "prediction", "lot", "double(id) AS value", "1 AS count")
+    receivers = entries.where("NOT donates").select("pool", "prediction", "lot", F.struct("id").alias("row"))
+    in_one_task = rows_of(match_donors(donors, receivers, 5), "row.id", "value")
+    with settings(spark, AS_IF_LARGE):
+        assert rows_of(match_donors(donors, receivers, 5), "row.id", "value") == in_one_task
 
     assert [receiver for receiver, _ in in_one_task] == list(rows.id[~rows.donates])
     for receiver, donor in in_one_task:
@@ -71,7 +79,7 @@ def test_completed_sets_keep_observed_values_and_borrow_the_rest(completed_sets,
     assert len({tuple(completed_sets.bmi[imp]) for imp in range(1, 6)}) == 5
 
 
-def test_chained_draws_do_not_depend_on_how_the_input_is_split(spark, monkeypatch):
+def test_chained_draws_do_not_depend_on_how_the_input_is_split(spark):
     rows = patients(spark, sample_release("sf0.001"))
 
     def draws(table, seed=1) -> list[tuple]:
@@ -79,8 +87,18 @@ def test_chained_draws_do_not_depend_on_how_the_input_is_split(spark, monkeypatc
 
     whole = draws(rows)
     assert draws(rows, seed=2) != whole
-    monkeypatch.setattr(mean_matching, "_MOST_ROWS_PER_TASK", 200)
-    assert draws(rows.repartition(7)) == whole
+    with settings(spark, AS_IF_LARGE):
+        assert draws(rows.repartition(7)) == whole
+
+
+def test_receivers_between_two_large_ties_draw_from_all_of_their_donors(spark, either_plan):
+    rng = np.random.default_rng(6)
+    rows = pd.DataFrame({"patid": range(6000), "age": np.arange(6000) % 3 + 60})
+    rows["bmi"] = rng.lognormal(3.3, 0.25, 6000).round(1)
+    table = spark.createDataFrame(rows).withColumn("bmi", F.when(F.col("age") != 61, F.col("bmi")))
+    drawn = frame(impute_chained(table, ["bmi"], ["age"]).where("bmi_imputed = 1")).groupby("imp").bmi
+    assert list(drawn.count()) == [2000] * 5 and drawn.nunique().min() > 250
+    assert_close(drawn.mean(), rows.bmi[rows.age != 61].mean(), 0.02)
 
 
 def test_chained_equations_correct_for_gaps_that_depend_on_the_other_variable(spark):

@@ -16,6 +16,8 @@ __all__ = ["adhoc_sql_extract", "follow_up_table_upsert"]
 
 COMA_SCORES = "SELECT * FROM obs_clin WHERE raw_obsclin_name RLIKE '(?i)glasgow'"
 
+_BEFORE_ANY_LOAD = datetime.date(1600, 1, 1)
+
 
 def adhoc_sql_extract(
     spark: SparkSession,
@@ -36,7 +38,7 @@ def adhoc_sql_extract(
             earlier.load(name).createOrReplaceTempView(name)
     for name in SCHEMAS:
         if name in sql.lower() and name in release:
-            release[name].createOrReplaceTempView(name)
+            release.whole(name).createOrReplaceTempView(name)
     return workspace.save(table, session.sql(sql))
 
 
@@ -49,16 +51,24 @@ def follow_up_table_upsert(
 ) -> DataFrame:
     """Each patient's first and last contact: stored for the last release, then merged with the visits loaded since.
 
-    Each of the two loads is applied once, so a rerun with the same output folder does only what is left to do.
+    The table remembers the last day of loading that it holds. A later run with the same output folder merges only the
+    visits loaded after that day, and ignores ``last_release``. A release must hold each of its days in full.
     """
     encounters = Release(spark, source)["encounter"]
-    table = CurrentTable(spark, Workspace(spark, output).claim("follow_up"))
-    was_released = F.col("load_date") <= last_release
-    apply_visit_load(table, f"through-{last_release}", encounters.where(was_released), through)
-    apply_visit_load(table, f"after-{last_release}", encounters.where(~was_released), through)
+    table, loaded = CurrentTable(spark, Workspace(spark, output).claim("follow_up")), F.col("load_date")
+    if not table.loads():
+        released = encounters.where(loaded <= last_release)
+        base = contact_spans(released, through).withColumn("change", F.lit("unchanged"))
+        table.apply(f"{_last_load_date(released) or _BEFORE_ANY_LOAD}_{through}", lambda _: base)
+
+    held, own_through = map(datetime.date.fromisoformat, table.loads()[-1].split("_"))
+    if own_through != through:
+        raise ValueError(f"the stored table counts visits through {own_through}; use a new output folder for {through}")
+    fresh = encounters.where(loaded > held)
+    if latest := _last_load_date(fresh):
+        table.apply(f"{latest}_{through}", lambda stored: merge_contact_spans(stored, contact_spans(fresh, through)))
     return table.read()
 
 
-def apply_visit_load(table: CurrentTable, load: str, encounters: DataFrame, through: datetime.date) -> None:
-    """Merge a named load of new visits into the follow-up table, reading no earlier visit again."""
-    table.apply(load, lambda stored: merge_contact_spans(stored, contact_spans(encounters, through)))
+def _last_load_date(encounters: DataFrame) -> datetime.date | None:
+    return encounters.agg(F.max("load_date")).first()[0]

@@ -12,6 +12,8 @@ import pytest
 
 from cohortmill import cli
 from cohortmill.plans.analysis.description import exploratory_profile_report
+from cohortmill.plans.analysis.files import analytic_set_file_roundtrip
+from cohortmill.plans.analysis.preparation import analytic_set_prepare
 from cohortmill.plans.catalog import JOBS
 from cohortmill.plans.statements import statement
 from cohortmill.plans.studies import als, batch
@@ -134,6 +136,40 @@ def test_applying_a_load_again_changes_nothing(spark, messy_release, tmp_path):
     assert_same_table(again, run_sql(messy_release, statement("follow_up_table_upsert")))
 
 
+@pytest.mark.parametrize("last_release_moves", [False, True])
+def test_three_releases_into_one_folder_equal_a_rebuild(spark, tmp_path, last_release_moves):
+    visits = [
+        {"patid": str(i % 7), "admit_date": day("2025-09-01", -37 * (i % 11)), "load_date": day("2024-06-01", 9 * i)}
+        for i in range(50)
+    ]
+    last_release = day("2024-12-31")
+    for number, count in enumerate([10, 35, 50, 50, 35]):
+        release = write_release(tmp_path / str(number), encounter=visits[:count])
+        found = rows_of(extracts.follow_up_table_upsert(spark, release, tmp_path / "output", last_release))
+        if number < 3:
+            rebuilt, latest = run_sql(release, statement("follow_up_table_upsert")).to_pylist(), found
+            assert [row[:4] for row in found] == sorted(tuple(row.values())[:4] for row in rebuilt)
+            assert all((change == "unchanged") == (number == 0) for *_, change in found)
+        assert found == latest
+        last_release = visits[count - 1]["load_date"] if last_release_moves else last_release
+    with pytest.raises(ValueError, match="new output folder"):
+        extracts.follow_up_table_upsert(spark, release, tmp_path / "output", through=day("2026-01-01"))
+
+
+def test_undeclared_columns_are_kept_and_reported(spark, messy_release, tmp_path):
+    release, output = shutil.copytree(messy_release, tmp_path / "release"), tmp_path / "output"
+    table = pq.read_table(release / "analytic_set.parquet")
+    sites = [None if number % 4 == 0 else "north" for number in range(len(table))]
+    pq.write_table(table.append_column("study.site", [sites]), release / "analytic_set.parquet")
+    extracts.adhoc_sql_extract(spark, release, output, "SELECT * FROM analytic_set")
+    analytic_set_file_roundtrip(spark, release, output)
+    analytic_set_prepare(spark, release, output)
+    for name in ("adhoc_sql_extract", "analytic_set_parquet", "analytic_set_prepared"):
+        assert read_output(output, name)["study.site"].count() == sites.count("north")
+    rates = frame(quality.missing_rates(spark, release), "table_name", "column_name")
+    assert rates.n_missing["analytic_set", "study.site"] == sites.count(None)
+
+
 def test_extracts_build_on_each_other_and_replace_their_tables(spark, messy_release, tmp_path):
     def extract(table: str, sql: str):
         return extracts.adhoc_sql_extract(spark, messy_release, tmp_path, sql, table)

@@ -37,6 +37,12 @@ def modified(spark: SparkSession, path: str) -> int:
     return filesystem.getFileStatus(location).getModificationTime()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def signature(spark: SparkSession, path: str) -> str:
     """Location, size, number of files and modification time of a file or folder, as one line of text."""
     filesystem, location = _locate(spark, path)

@@ -3,20 +3,21 @@
 Clinical rows arrive up to years late and must still count, so nothing here sets a watermark.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortmill.operators.joins import lookup_join
 from cohortmill.runtime import side_session
-from cohortmill.sources.current_table import CurrentTable
+from cohortmill.sources.batch_log import BatchLog
 from cohortmill.sources.schemas import SCHEMAS
 
 Step = Callable[[DataFrame], DataFrame]
 
+# Up to so many patients are named in a filter, by which the scan skips the others' pages. For more, it is a join.
+_PATIENTS_IN_A_FILTER = 100
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,10 +30,11 @@ def stateful_session(spark: SparkSession, partitions: int = 0) -> SparkSession:
     """A session for a stream whose state grows with the warehouse, and so must not live on the executors' heap.
 
     Every batch commits every partition of the state, and Spark cannot merge small ones as it does in batch jobs. So
-    they get a number of their own, by default one per core.
+    they may get a number of their own, which by default is the session's number of shuffle partitions.
     """
     session = side_session(spark, _STATE_ON_DISK)
-    session.conf.set("spark.sql.shuffle.partitions", partitions or spark.sparkContext.defaultParallelism)
+    if partitions:
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
     return session
 
 
@@ -42,38 +44,25 @@ def arriving_rows(spark: SparkSession, folder: str, table: str, files_per_batch:
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
 
 
-def without_resent(stream: DataFrame, row_id: str) -> DataFrame:
-    """Each row of a stream only the first time it comes, however much later it comes again."""
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1])
-
-    # Streaming deduplication does nothing before its shuffle, so a flood of one row would all go to one task.
-    return stream.mapInArrow(collapse, stream.schema).dropDuplicates([row_id])
-
-
-def upsert(table: CurrentTable, batch_id: int, rows: DataFrame, changed: DataFrame) -> None:
-    """Replace the stored rows of the ``changed`` keys by ``rows``. A batch that is replayed changes nothing."""
+def keep_totals(
+    spark: SparkSession, events: DataFrame, key: Sequence[str], subtotal: Step, combine: Step, folder: str
+) -> DataFrame:
+    """Keep totals per key over the distinct events so far, however late one comes again, and return them.
 
-    def update(stored: DataFrame | None) -> DataFrame:
-        return rows if stored is None else rows.unionByName(stored.join(changed, changed.columns, "left_anti"))
-
-    table.apply(f"batch-{batch_id}", update)
-
-
-def keep_aggregate(spark: SparkSession, aggregate: DataFrame, key: Sequence[str], folder: str) -> DataFrame:
-    """Keep a table equal to a streaming aggregate, up to the last file that has arrived, and return it."""
-    table = CurrentTable(spark, f"{folder}/table")
+    Each batch stores only the ``subtotal`` of its new events. ``combine`` adds up subtotals, and its own results.
+    """
+    log = BatchLog(spark, f"{folder}/table", subtotal(events).schema, key, combine)
+    # Unlike streaming deduplication, an aggregate thins a flood of one row out before its shuffle. Within a stream
+    # the current timestamp is that of the batch, and stays the same when the batch is replayed.
+    stamped = events.withColumn("_seen", F.current_timestamp())
+    arrivals = stamped.groupBy(*events.columns).agg((F.min("_seen") == F.max("_seen")).alias("_is_new"))
 
-    def store(updated: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         # Also on a replay, the batch is computed in full: only that lets Spark commit the aggregate's state.
-        updated.write.parquet(f"{folder}/updates", mode="overwrite")
-        rows = spark.read.schema(updated.schema).parquet(f"{folder}/updates")
-        upsert(table, batch_id, rows, rows.select(*key))
+        log.add(batch_id, _staged(spark, subtotal(batch.where("_is_new")), folder))
 
-    _catch_up(aggregate, "update", store, folder)
-    return table.read() or spark.createDataFrame([], aggregate.schema)
+    _catch_up(arrivals, "update", store, folder)
+    return combine(log.read())
 
 
 def keep_per_patient(events: DataFrame, to_facts: Step, summarise: Step, folder: str) -> DataFrame:
@@ -84,17 +73,45 @@ def keep_per_patient(events: DataFrame, to_facts: Step, summarise: Step, folder:
     history thus stays a distributed table, where a state store would hold it as one value in one task.
     ``summarise`` must work per patient, and must not mind the same fact coming from several batches.
     """
-    spark = events.sparkSession
-    table, schema = CurrentTable(spark, f"{folder}/table"), to_facts(events).schema
+    spark, facts = events.sparkSession, to_facts(events)
+    pruning = side_session(spark)
+    pruning.conf.set("spark.sql.parquet.pushdown.inFilterThreshold", _PATIENTS_IN_A_FILTER)
+    ledger = BatchLog(pruning, f"{folder}/facts", facts.schema, ["patid"], lambda rows: rows.distinct())
+    versions = _version(ledger.read().select("patid"), summarise(ledger.read()), 0)
+    table = BatchLog(spark, f"{folder}/table", versions.schema, ["patid"], _latest_versions)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        to_facts(batch).write.parquet(f"{folder}/facts/batch={batch_id}", mode="overwrite")
-        ledger = spark.read.schema(schema).parquet(f"{folder}/facts")
-        changed = ledger.where(F.col("batch") == batch_id).select("patid").distinct()
-        upsert(table, batch_id, summarise(lookup_join(ledger.drop("batch"), changed, ["patid"], "left_semi")), changed)
+        arrived = _staged(pruning, to_facts(batch), folder)
+        ledger.add(batch_id, arrived)
+        changed = arrived.select("patid").distinct()
+        table.add(batch_id, _version(changed, summarise(history_of(changed, ledger.read())), batch_id))
 
     _catch_up(events, "append", store, folder)
-    return table.read() or summarise(spark.createDataFrame([], schema))
+    return _latest_versions(table.read()).where(F.col("row").isNotNull()).select("row.*")
+
+
+def history_of(patients: DataFrame, facts: DataFrame) -> DataFrame:
+    """The facts of these distinct patients. For a few patients, only their own pages of sorted files are read."""
+    named = [patid for (patid,) in patients.head(_PATIENTS_IN_A_FILTER + 1)]
+    if len(named) <= _PATIENTS_IN_A_FILTER:
+        return facts.where(F.col("patid").isin(named))
+    return lookup_join(facts, patients, ["patid"], "left_semi")
+
+
+def _version(patients: DataFrame, rows: DataFrame, batch_id: int) -> DataFrame:
+    """The patients' rows as of a batch. A patient without any gets a null row, which hides the earlier ones."""
+    own = rows.select("patid", F.struct("*").alias("row"))
+    return patients.join(own, "patid", "left").withColumn("batch", F.lit(batch_id).cast("long"))
+
+
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    age = F.rank().over(Window.partitionBy("patid").orderBy(F.desc("batch")))
+    return versions.withColumn("age", age).where("age = 1").drop("age")
+
+
+def _staged(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/staged", mode="overwrite")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/staged")
 
 
 def _catch_up(stream: DataFrame, mode: str, store: Callable[[DataFrame, int], None], folder: str) -> None:

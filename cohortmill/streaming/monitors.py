@@ -14,18 +14,14 @@ from cohortmill.operators.timelines import number_episodes
 from cohortmill.plans.code_sets import ALS, BIRTH_OUTCOME, INPATIENT
 from cohortmill.plans.studies.deliveries import EPISODE_GAP_DAYS
 from cohortmill.sources.workspace import Workspace
-from cohortmill.streaming.incremental import (
-    arriving_rows,
-    keep_aggregate,
-    keep_per_patient,
-    stateful_session,
-    without_resent,
-)
+from cohortmill.streaming.incremental import arriving_rows, keep_per_patient, keep_totals, stateful_session
 
 __all__ = ["stream_als_accrual", "stream_delivery_episodes", "stream_lab_turnaround"]
 
 FILES_PER_BATCH = 1000
 
+_TEST_AND_MONTH = ["lab_loinc", "result_month"]
+
 
 def stream_als_accrual(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
@@ -57,7 +53,8 @@ def stream_lab_turnaround(
 ) -> DataFrame:
     """Days from order to result per lab test and month, from arriving results. A re-sent row counts once.
 
-    The ids seen so far are kept in ``state_partitions`` parts, by default one per core. The first call settles that.
+    The ids seen so far are kept in ``state_partitions`` parts, by default one per shuffle partition of the session.
+    The first call settles that.
     """
     results = arriving_rows(stateful_session(spark, state_partitions), source, "lab_result", files_per_batch).select(
         "lab_result_cm_id",
@@ -65,18 +62,18 @@ def stream_lab_turnaround(
         F.trunc("result_date", "month").alias("result_month"),
         at_least_zero(days_between("lab_order_date", "result_date")).alias("days"),
     )
-    days, key = F.col("days"), ["lab_loinc", "result_month"]
-    monthly = (
-        without_resent(results.dropna(), "lab_result_cm_id")
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("n_results"),
-            F.count_if(days > 0).alias("n_delayed"),
-            F.avg(days).alias("mean_days"),
-            F.max(days).alias("max_days"),
-        )
-    )
-    return keep_aggregate(spark, monthly, key, Workspace(spark, output).claim("lab_turnaround"))
+    folder = Workspace(spark, output).claim("lab_turnaround")
+    totals = keep_totals(spark, results.dropna(), _TEST_AND_MONTH, _monthly_waits, _added_waits, folder)
+    return totals.selectExpr(*_TEST_AND_MONTH, "n_results", "n_delayed", "days / n_results AS mean_days", "max_days")
+
+
+def _monthly_waits(results: DataFrame) -> DataFrame:
+    return _added_waits(results.selectExpr("*", "1 AS n_results", "int(days > 0) AS n_delayed", "days AS max_days"))
+
+
+def _added_waits(subtotals: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n_results", "n_delayed", "days")]
+    return subtotals.groupBy(*_TEST_AND_MONTH).agg(*sums, F.max("max_days").alias("max_days"))
 
 
 def _first_arrivals(diagnoses: DataFrame) -> DataFrame:

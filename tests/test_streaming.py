@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cohortmill.sources.current_table import CurrentTable
+from cohortmill.sources.batch_log import BatchLog
+from cohortmill.streaming.incremental import history_of
 from cohortmill.streaming.monitors import stream_als_accrual, stream_delivery_episodes, stream_lab_turnaround
 from tests.support import arrow_table, day, rows_of
 
@@ -82,15 +83,41 @@ def test_a_result_counts_once_and_in_its_own_month(feed):
 )
 def test_a_stopped_stream_resumes_exactly(feed, monkeypatch, job, table, row, counted_in, stored_before_the_stop):
     feed(job, table, [row(1)])
-    apply = CurrentTable.apply
+    add = BatchLog.add
 
-    def stop(self, load, update):
-        if stored_before_the_stop:
-            apply(self, load, update)
-        raise RuntimeError("stopped for the test")
+    def stop(self, batch, rows):
+        is_result = self.folder.endswith("/table")
+        if stored_before_the_stop or not is_result:
+            add(self, batch, rows)
+        if is_result:
+            raise RuntimeError("stopped for the test")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(CurrentTable, "apply", stop)
+        patch.setattr(BatchLog, "add", stop)
         feed(job, table, [row(2), row(3)])
     (line,) = feed(job, table, [row(3), row(4)])
     assert line[counted_in] == 4
+
+
+def test_a_batch_of_one_patient_writes_only_that_patient(feed, tmp_path):
+    everybody = [als(str(i // 2), f"2020-01-0{1 + i % 2}", "2020-02-01") for i in range(2000)]
+    before = feed(stream_als_accrual, "diagnosis", everybody)
+    earlier_files = set((tmp_path / "output").rglob("*.parquet"))
+    after = feed(stream_als_accrual, "diagnosis", [als("7", "2020-01-03", "2020-03-01")])
+    assert len(after) == 1000 and [row[:2] for row in set(after) - set(before)] == [("7", 3)]
+    written = set((tmp_path / "output").rglob("*.parquet")) - earlier_files
+    assert {patid for path in written for patid in pq.read_table(path)["patid"].to_pylist()} == {"7"}
+
+
+def test_a_log_merges_only_its_small_parts_and_a_lookup_skips_most_of_it(spark, tmp_path):
+    rows = spark.range(0, 400_000, numPartitions=1).selectExpr("string(hash(id)) AS patid")
+    log, one = BatchLog(spark, str(tmp_path), rows.schema, ["patid"], lambda rows: rows), spark.sql("SELECT '5' AS patid")
+    for batch in (*range(9), 3):
+        log.add(batch, one if batch else rows)
+    assert log.read().count() == 400_008
+    assert len(log.read().inputFiles()) < 6 and any("/batches-0-0/" in path for path in log.read().inputFiles())
+
+    history = history_of(one, log.read())
+    assert len(history.collect()) == 8
+    scan = history._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 40_000

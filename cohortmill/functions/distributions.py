@@ -4,7 +4,6 @@ import math
 from collections.abc import Callable, Iterator
 from functools import wraps
 from itertools import count, islice
-from statistics import NormalDist
 
 import pandas as pd
 from pyspark.sql import Column
@@ -24,7 +23,7 @@ _MAX_TERMS = 1_000_000
 
 
 def evaluate(function: Callable[..., float], *arguments: Column | str) -> Column:
-    """Apply one of this module's functions to columns, in Arrow batches. NaN results become null."""
+    """Apply one of this module's functions to the few rows of a table of test statistics. NaN results become null."""
 
     def apply(*series: pd.Series) -> pd.Series:
         return pd.Series(list(map(function, *(values.tolist() for values in series))), dtype="float64")
@@ -85,11 +84,6 @@ def kolmogorov_upper(x: float) -> float:
     return 2 * sum((-1) ** (k - 1) * math.exp(-2 * (k * x) ** 2) for k in range(1, 8))
 
 
-def normal_quantile(p: float) -> float:
-    """The standard normal quantile."""
-    return NormalDist().inv_cdf(p) if 0 < p < 1 else math.nan
-
-
 def t_critical_95(df: float) -> float:
     """The t that leaves 5% in the two tails together."""
     return solve_falling(lambda t: t_two_sided(t, df), 0.05, 0.0, 1000.0) if df > 0 else math.nan

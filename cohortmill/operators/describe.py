@@ -9,13 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortmill.functions.distributions import evaluate, normal_quantile
+from cohortmill.functions.normal import normal_quantile
 from cohortmill.functions.values import flag, or_else, sample_variance
 from cohortmill.operators.cleaning import outlier_side, with_fences
 from cohortmill.operators.joins import attach_summary
 from cohortmill.operators.ordered import running, total
 from cohortmill.operators.quantiles import QUARTILES, distribution, mode, quantile, quantiles
-from cohortmill.operators.reshape import levels_of, stack
+from cohortmill.operators.reshape import stack
 from cohortmill.runtime import materialize
 
 # Values this close, in bandwidths, share one kernel; and a kernel is cut off this many bandwidths away.
@@ -63,8 +63,8 @@ def frequency_tables(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def crosstab(rows: DataFrame, row: str, column: str) -> DataFrame:
     """The contingency table of two columns in long form, empty cells included, with three kinds of share."""
     counted = materialize(rows.dropna(subset=[row, column]).groupBy(row, column).agg(F.count("*").alias("n")))
-    column_levels = F.array(*map(F.lit, levels_of(counted, column))).cast(f"array<{dict(rows.dtypes)[column]}>")
-    empty = counted.select(row).distinct().select(row, F.explode(column_levels), F.lit(0))
+    column_levels = counted.agg(F.collect_set(column)).scalar().alias("_levels")
+    empty = counted.select(row).distinct().select(row, column_levels).select(row, F.explode("_levels"), F.lit(0))
     cells = counted.union(empty).groupBy(row, column).agg(F.sum("n").alias("n"))
     n = F.col("n")
     return attach_summary(cells, counted.agg(F.sum(n).alias("total"))).select(
@@ -165,5 +165,5 @@ def normal_scores(rows: DataFrame, order: Sequence[str], name: str = "normal_qua
     """Add each row's point in a normal Q-Q plot: the quantile at (k - 0.5)/n for the k-th of n rows."""
     one = total(F.lit(1))
     ranked = running(rows, [], order, before={"_earlier": one}, overall={"_all": one})
-    score = evaluate(normal_quantile, (F.col("_earlier") + 0.5) / F.col("_all"))
-    return ranked.select(*rows.columns, score.alias(name))
+    placed = ranked.withColumn("_share", (F.col("_earlier") + 0.5) / F.col("_all"))
+    return placed.select(*rows.columns, normal_quantile(F.col("_share")).alias(name))

@@ -3,7 +3,7 @@
 import datetime
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -44,6 +44,21 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def plans_of(spark: SparkSession, job: Callable[[], DataFrame]) -> str:
+    """The physical plans of everything that a job runs, its result included."""
+    history, events = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+
+    def executions() -> dict[int, str]:
+        events.waitUntilEmpty()
+        recent = history.executionsList().takeRight(100)
+        return {run.executionId(): run.physicalPlanDescription() for run in map(recent.apply, range(recent.size()))}
+
+    latest = max(executions(), default=-1)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        job().collect()
+    return "\n".join(plan for number, plan in executions().items() if number > latest)
+
+
 def day(text: str, plus: int = 0) -> datetime.date:
     """An ISO date, moved by some days."""
     return datetime.date.fromisoformat(text) + datetime.timedelta(days=plus)

@@ -2,12 +2,15 @@
 
 import datetime
 import math
+from statistics import NormalDist
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cohortmill.functions import dates, distributions
 from cohortmill.functions.codes import CodeSet, mentions
+from cohortmill.functions.normal import log_normal_survival, normal_quantile
 from cohortmill.functions.values import at_least_zero, body_mass_index, classify, regroup, sample_variance
 from cohortmill.plans.code_sets import HIGH_RISK_DISEASE
 from tests import textbook
@@ -94,3 +97,15 @@ def test_tiny_and_undefined_p_values():
     assert distributions.normal_two_sided(9) == distributions.f_upper(math.inf, 1, 5) == 0
     undefined = distributions.normal_two_sided(None), distributions.t_upper(1, 0), distributions.f_upper(1, 1, math.nan)
     assert all(map(math.isnan, undefined))
+
+
+def test_the_normal_quantile_in_all_its_ranges(spark):
+    shares = [1e-300, 1e-12, 1e-5, 0.074, 0.076, 0.5, 0.9, 0.999, 1 - 1e-15]
+    found = each(spark, "double", [*shares, 0.0, 1.0, None], normal_quantile(F.col("x")))
+    assert_close(found, [*map(NormalDist().inv_cdf, shares), None, None, None], 1e-14)
+
+
+def test_the_logarithm_of_the_normal_tail():
+    z = np.linspace(-37, 37, 2001)
+    assert_close(log_normal_survival(z), [math.log(math.erfc(at / math.sqrt(2)) / 2) for at in z], 1e-12)
+    assert_close(log_normal_survival(np.array([1000.0])), -500007.8266948, 1e-12)

@@ -4,23 +4,30 @@ import argparse
 import datetime
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from cohortmill.plans.catalog import DATABASE_JOBS, JOBS, STREAMING_JOBS
+from cohortmill.plans.catalog import BATCH_JOBS, DATABASE_JOBS, JOBS, STREAMING_JOBS, TEXT_JOBS, Job
 from cohortmill.runtime import build_session
+from cohortmill.sources.delimited import DIALECT_SETTINGS
 from cohortmill.sources.workspace import Workspace
 
-_SOURCES = dict.fromkeys(STREAMING_JOBS, "the folder of arriving files") | dict.fromkeys(DATABASE_JOBS, "a JDBC URL")
+_SOURCES = {
+    **dict.fromkeys(BATCH_JOBS, "the folder of a release"),
+    **dict.fromkeys(STREAMING_JOBS, "the folder of arriving files"),
+    **dict.fromkeys(DATABASE_JOBS, "a JDBC URL"),
+    **dict.fromkeys(TEXT_JOBS, "a text file or a folder of them"),
+}
+_DIALECT_PARTS = ("separator", "escape", "null_marker")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job. A job's keyword parameters become its options."""
     parser = argparse.ArgumentParser(prog="cohortmill", description="Cohort extraction and analysis on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
-        command.add_argument("source", help=_SOURCES.get(name, "the folder of a release"))
+        command.add_argument("source", help=_SOURCES.get(name, "the folder of the tables"))
         command.add_argument("output", help="the folder for the result, step tables and reports")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "source", "output"):
@@ -31,17 +38,20 @@ def build_parser() -> argparse.ArgumentParser:
                     default=parameter.default,
                     help="default: %(default)s",
                 )
+        for part in _DIALECT_PARTS if name in BATCH_JOBS else ():
+            command.add_argument(f"--text-{part.replace('_', '-')}", help="of tables stored as text; default: detected")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job, store its result as the table ``<job>_result`` in the output folder, and print where it is."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, source, output = options.pop("job"), options.pop("source"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cohortmill").setLevel(logging.INFO)
 
-    spark, job = build_session(), JOBS[name]
+    dialect = {DIALECT_SETTINGS + part: options.pop(f"text_{part}", None) for part in _DIALECT_PARTS}
+    spark, job = build_session(settings={key: value for key, value in dialect.items() if value is not None}), jobs[name]
     if "output" in inspect.signature(job).parameters:
         options["output"] = output
     workspace = Workspace(spark, output)

@@ -12,15 +12,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.functions.normal import log_normal_survival
 from cohortmill.models.blocks import cached_blocks
 from cohortmill.models.newton import Likelihood, maximise, run_searches
 from cohortmill.models.terms import INTERCEPT, Fit, Term, Terms, as_terms
 
 LOG_SCALE = Term("log_scale")
 
-# Beyond this z the normal survival function underflows, and its asymptotic series takes over.
-_FAR_TAIL = 35.0
-
 # The log density of the error (the log survival for a censored row), its slope, and minus its curvature.
 Derivatives = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -40,8 +38,7 @@ def _normal(z: np.ndarray, died: np.ndarray) -> Derivatives:
     value, slope, curvature = -(z * z + math.log(2 * math.pi)) / 2, -z, np.ones(len(z))
     censored = died == 0
     at, log_density = z[censored], value[censored]
-    near = np.log(np.fromiter(map(math.erfc, (at / math.sqrt(2)).tolist()), float) / 2)
-    log_survival = np.where(at < _FAR_TAIL, near, log_density - np.log(at + 1 / at - 2 / at**3 + 10 / at**5))
+    log_survival = log_normal_survival(at)
     hazard = np.exp(log_density - log_survival)
     value[censored], slope[censored], curvature[censored] = log_survival, -hazard, hazard * (hazard - at)
     return value, slope, curvature
@@ -73,7 +70,7 @@ def aft_models(subjects: DataFrame, terms: Terms, distributions: Sequence[str] =
             return blocks.summarise(block_summary, Likelihood)
 
         fits = run_searches(searches, evaluate)
-    return {name: _on_time_scale(fit) if LOG_SCALE in fit.terms and fit.n else fit for name, fit in fits.items()}
+    return {name: _on_time_scale(fit) for name, fit in fits.items()}
 
 
 def _exposure(block: np.ndarray) -> dict[str, float]:
@@ -96,6 +93,8 @@ def _likelihood(block: np.ndarray, distribution: str, parameters: np.ndarray) ->
 
 def _on_time_scale(fit: Fit) -> Fit:
     """Turn (coefficients/scale, 1/scale) into (coefficients, log scale). At a maximum the delta rule is exact."""
+    if LOG_SCALE not in fit.terms or not fit.is_usable:
+        return fit
     precision = fit.coefficients[-1]
     jacobian = np.eye(len(fit.terms)) / precision
     jacobian[:, -1] = -fit.coefficients / precision**2

@@ -17,8 +17,10 @@ from cohortmill.models.blocks import Blocks, cached_blocks
 from cohortmill.models.linear import Moments, moments
 from cohortmill.models.newton import Likelihood, independent_columns, invert, maximise, run_searches
 from cohortmill.models.risk_sets import DailySums, RiskSets
-from cohortmill.models.terms import Fit, Term, Terms, as_terms
+from cohortmill.models.terms import Fit, Term, Terms, as_terms, linear_predictor
+from cohortmill.operators.association import ordered_pairs
 from cohortmill.operators.joins import dimension_join
+from cohortmill.operators.reshape import stack
 from cohortmill.operators.survival import require_whole_days
 from cohortmill.runtime import materialize, small_table
 
@@ -41,6 +43,46 @@ class CoxData:
 
         return run_searches({key: maximise(own, np.zeros(len(own))) for key, own in terms.items()}, evaluate)
 
+    def whole_model_tests(self, fits: Mapping[str, Fit]) -> DataFrame:
+        """Per model: likelihood-ratio, Wald and score tests that all coefficients are 0, and Harrell's concordance.
+
+        They are null for a model without a single finite maximum.
+        """
+        regular = {name: fit for name, fit in fits.items() if fit.estimable.all()}
+        at_zero = {name: (fit.terms, np.zeros(len(fit.terms))) for name, fit in regular.items()}
+        nulls, records = self._evaluate(at_zero, RiskSets.likelihood), {}
+        for name, fit in fits.items():
+            records[name] = {"model": name, "n": fit.n, "events": fit.events, "df": len(fit.terms)}
+        for name, fit in regular.items():
+            null, beta = nulls[name], fit.coefficients
+            statistics = {
+                "lr": max(2 * (fit.log_likelihood - null.value), 0.0),
+                "wald": beta @ invert(fit.covariance, fit.estimable) @ beta,
+                "score": null.gradient @ invert(null.information, fit.estimable) @ null.gradient,
+            }
+            for test, statistic in statistics.items():
+                records[name] |= {f"{test}_statistic": statistic, f"{test}_p": chi_square_upper(statistic, len(beta))}
+        tests = ", ".join(f"{test}_statistic double, {test}_p double" for test in ("lr", "wald", "score"))
+        schema = f"model string, n bigint, events bigint, df int, {tests}"
+        table = small_table(self.subjects.sparkSession, records.values(), schema)
+        table = table.join(self._concordance(fits), "model", "left").fillna(0, ["n_pairs"])
+        return table.withColumn("concordance", F.when(F.col("model").isin(list(regular)), F.col("concordance")))
+
+    def _concordance(self, fits: Mapping[str, Fit]) -> DataFrame:
+        """Of all pairs of a death and someone who outlives it, the share in which the death has the higher hazard."""
+        hazards = {name: linear_predictor(zip(fit.terms, fit.coefficients)) for name, fit in fits.items()}
+        cells = (
+            stack(self.subjects, hazards, ["time", "status"], "model")
+            .dropna()
+            .groupBy("model", F.expr("2L * time - status AS x"), F.col("value").alias("y"))
+            .agg(F.count("*").alias("count"), F.sum("status").alias("deaths"))
+        )
+        return ordered_pairs(materialize(cells), ["model"], as_lower="deaths").selectExpr(
+            "model",
+            "CAST(concordant + discordant + tied AS bigint) AS n_pairs",
+            "try_divide(double(discordant) + double(tied) / 2, double(concordant + discordant + tied)) AS concordance",
+        )
+
     def proportional_hazards_tests(self, fit: Fit) -> DataFrame:
         """Grambsch and Therneau's score tests for effects that change with time: per term, and 'global'."""
         size = len(fit.terms)
@@ -68,6 +110,19 @@ class CoxData:
         residuals = [(x - F.col(f"mean{j}")).alias(fit.terms[j].name) for j, x in enumerate(self._centred(fit))]
         return self._with_baseline(fit, keep).where(F.col("status") == 1).select(*keep, "time", *residuals)
 
+    def scaled_schoenfeld_residuals(self, fit: Fit, keep: Sequence[str]) -> DataFrame:
+        """One row per death and term. The scaled residual estimates the term's coefficient at that death's time."""
+        residuals = [x - F.col(f"mean{j}") for j, x in enumerate(self._centred(fit))]
+
+        def line(j: int) -> Column:
+            shifts = (weight * own for weight, own in zip((fit.events * fit.covariance[j]).tolist(), residuals))
+            values = {"residual": residuals[j], "scaled_residual": float(fit.coefficients[j]) + sum(shifts)}
+            known = [F.when(F.lit(bool(fit.estimable[j])), value).alias(name) for name, value in values.items()]
+            return F.struct(F.lit(fit.terms[j].name).alias("term"), *known)
+
+        deaths = self._with_baseline(fit, keep).where(F.col("status") == 1)
+        return deaths.select(*keep, "time", "km_time", F.inline(F.array(*map(line, range(len(fit.terms))))))
+
     def with_robust_errors(self, fit: Fit, cluster: str | None = None) -> Fit:
         """The fit with Lin and Wei's sandwich covariance, from weighted score residuals summed per cluster."""
         centred = self._centred(fit)
@@ -96,7 +151,7 @@ class CoxData:
             self._daily_sums({"fit": (fit.terms, beta)}),
             DailySums,
             lambda _, daily: RiskSets(daily, beta).residual_table(),
-            f"time bigint, status bigint, hazard double{per_term}",
+            f"time bigint, status bigint, hazard double, km_time double{per_term}",
         )
         columns = dict.fromkeys([*keep, "time", "status", *sources])
         used = self.subjects.dropna(subset=sources).select(*columns, self.weight.alias("_weight"))

@@ -41,7 +41,7 @@ def gamma_models(rows: DataFrame, response: str, models: Mapping[str, Terms]) ->
         searches = {name: maximise(own, np.eye(len(own))[0] * n / total) for name, own in terms.items()}
         fits = run_searches(searches, lambda requests: one_pass(_likelihood, requests, Likelihood))
         misfits = one_pass(_misfit, {name: fit.coefficients for name, fit in fits.items()})
-    return {name: _with_dispersion(fit, *misfits[name]) if fit.n else fit for name, fit in fits.items()}
+    return {name: _with_dispersion(fit, *misfits[name]) if fit.is_usable else fit for name, fit in fits.items()}
 
 
 def _likelihood(x: np.ndarray, sums: np.ndarray, beta: np.ndarray) -> Likelihood:

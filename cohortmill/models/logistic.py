@@ -24,6 +24,18 @@ def probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
+def logistic_residuals(label: Column, log_odds: Column) -> dict[str, Column]:
+    """A row's fitted probability and its three kinds of residual, in forms that stay exact near 0 and 1."""
+    sign = 2 * label - 1
+    odds_against = F.exp(-sign * log_odds)
+    return {
+        "predicted": probability(log_odds),
+        "residual": sign * probability(-sign * log_odds),
+        "working_residual": sign * (1 + odds_against),
+        "deviance_residual": sign * F.sqrt(2 * F.log1p(odds_against)),
+    }
+
+
 @dataclass(frozen=True)
 class Model:
     """Terms beside the intercept; optionally the name of a subset of rows, and a similar fit to start from."""

@@ -3,10 +3,10 @@
 A search is a generator that yields the coefficients it wants to try, and is sent the likelihood there.
 """
 
-import logging
 import math
+import warnings
 from collections.abc import Callable, Generator, Hashable, Mapping
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from typing import Any
 
 import numpy as np
@@ -14,8 +14,6 @@ import numpy as np
 from cohortmill.functions.distributions import CHI_SQUARE_95
 from cohortmill.models.terms import Fit, Term
 
-_LOG = logging.getLogger(__name__)
-
 _MAX_PASSES = 100
 
 # A search has arrived when its next step, measured in standard errors and squared, is below this.
@@ -25,6 +23,10 @@ _NO_GAIN = 1e-15
 _ALIASED = 1e-11
 
 
+class ConvergenceWarning(RuntimeWarning):
+    """A search ran out of passes. What it was looking for is reported as null."""
+
+
 @dataclass(frozen=True)
 class Likelihood:
     """A log-likelihood with its gradient and information matrix. Those of disjoint sets of rows add up."""
@@ -93,7 +95,10 @@ def no_fit(terms: tuple[Term, ...]) -> Fit:
 
 
 def maximise(terms: tuple[Term, ...], start: np.ndarray) -> Search:
-    """Search for the maximum, halving any step that overshoots. Returns the ``Fit``."""
+    """Search for the maximum, halving any step that overshoots.
+
+    Returns the ``Fit``. If the passes run out, it is marked as not converged and has no estimates.
+    """
     beta = start
     here = yield beta
     if here is None or not here.is_finite():
@@ -112,7 +117,8 @@ def maximise(terms: tuple[Term, ...], start: np.ndarray) -> Search:
         else:
             shrink /= 2
     else:
-        _LOG.warning("the model of %s did not converge", ", ".join(term.name for term in terms))
+        warnings.warn(f"the model of {', '.join(term.name for term in terms)} did not converge", ConvergenceWarning)
+        return replace(no_fit(terms), n=int(here.n), events=int(here.events), converged=False)
     estimable = free & ~_bound_for_infinity(beta, step, gain, covariance)
     return Fit(terms, beta, covariance, estimable, float(here.value), int(here.n), int(here.events))
 
@@ -146,4 +152,5 @@ def profile_bound(fit: Fit, index: int, sign: int) -> Search:
         step = uphill + sign * math.sqrt(2 * headroom / covariance[index, index]) * covariance[index]
         if abs(step @ here.information @ step) < 100 * here.noise():
             return float(beta[index] + step[index])
+    warnings.warn(f"the profile interval of {fit.terms[index].name} did not converge", ConvergenceWarning)
     return math.nan

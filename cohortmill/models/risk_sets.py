@@ -115,8 +115,7 @@ class RiskSets:
 
     def with_time_trends(self) -> Likelihood:
         """The likelihood with each covariate added again, times 1 - S(t-), at coefficient 0. S is Kaplan-Meier's."""
-        survival = np.cumprod(np.append(1.0, 1 - self.deaths / self.at_risk))[:-1]
-        factors = np.stack([np.ones(len(survival)), 1 - survival])
+        factors = np.stack([np.ones(len(self.deaths)), self._km_time()])
         gradient = (factors @ self.scores).ravel()
         information = np.einsum("at,bt,tij->aibj", factors, factors, self.information)
         return Likelihood(self._value(), gradient, information.reshape(len(gradient), -1), self.n)
@@ -125,14 +124,19 @@ class RiskSets:
         """Per time and status, what a subject's residuals need beside its own covariates.
 
         ``hazard`` is the baseline hazard borne up to then, ``drift<j>`` the same sum weighted by the risk sets' means
-        of covariate j, and ``mean<j>`` that covariate's expected value in a death on that day.
+        of covariate j, and ``mean<j>`` that covariate's expected value in a death on that day. ``km_time`` is
+        1 - S(t-) at a death.
         """
         table = {"time": self.days.astype("int64"), "status": self.is_death.astype("int64")}
         table["hazard"] = self._borne(self.inverses, self.deaths)
+        table["km_time"] = self._per_exit(self._km_time())
         for j, (drifts, means) in enumerate(zip(self.drifts.T, self.means.T)):
             table |= {f"drift{j}": self._borne(drifts, means), f"mean{j}": self._per_exit(means / self.deaths)}
         return table
 
+    def _km_time(self) -> np.ndarray:
+        return 1 - np.cumprod(np.append(1.0, 1 - self.deaths / self.at_risk))[:-1]
+
     def _value(self) -> float:
         return self.weighted_x.sum(axis=0) @ self.beta - self.mean_weight @ self.logs
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.distributions import Z_95, normal_two_sided, t_two_sided
-from cohortmill.operators.reshape import levels_of
+from cohortmill.operators.reshape import MAX_LEVELS, levels_of
 from cohortmill.runtime import small_table
 
 
@@ -39,13 +39,21 @@ def as_terms(terms: Iterable[Term | str]) -> tuple[Term, ...]:
     return tuple(dict.fromkeys(term if isinstance(term, Term) else Term(term, term) for term in terms))
 
 
-def indicators(rows: DataFrame, column: str, baseline: str | None = None) -> list[Term]:
+def indicators(rows: DataFrame, column: str, baseline: str | None = None, max_levels: int = MAX_LEVELS) -> list[Term]:
     """One term per level that occurs, except the baseline. If that is not given or absent, the first serves."""
-    levels = levels_of(rows, column)
-    others = [level for level in levels if level != baseline] if baseline in levels else levels[1:]
+    levels = levels_of(rows, column, max_levels)
+    others = [level for level in levels if str(level) != baseline] if baseline in map(str, levels) else levels[1:]
     return [Term(f"{column}_{level}", column, level) for level in others]
 
 
+def model_terms(
+    rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], baselines: Mapping[str, str]
+) -> list[Term | str]:
+    """The numeric variables, and the indicators of those levels of the others that occur in complete rows."""
+    complete = rows.dropna(subset=[*numeric, *categorical])
+    return [*numeric, *(term for name in categorical for term in indicators(complete, name, baselines.get(name)))]
+
+
 def linear_predictor(coefficients: Iterable[tuple[Term, float]]) -> Column:
     """The sum of the terms times their coefficients, as an expression that Spark evaluates itself."""
     return sum((term.value() * float(coefficient) for term, coefficient in coefficients), F.lit(0.0))
@@ -67,6 +75,12 @@ class Fit:
     n: int
     events: int = 0
     residual_df: int | None = None
+    converged: bool = True
+
+    @property
+    def is_usable(self) -> bool:
+        """Whether there were rows, and the search arrived."""
+        return self.n > 0 and self.converged
 
     @property
     def deviance(self) -> float:
@@ -93,8 +107,8 @@ class Fit:
         return replace(self, estimable=self.estimable & self.estimable.all())
 
     def linear_predictor(self) -> Column:
-        """The model's linear predictor; null if it was fitted on no rows."""
-        return F.when(F.lit(self.n > 0), linear_predictor(zip(self.terms, self.coefficients)))
+        """The model's linear predictor; null if the fit is not usable."""
+        return F.when(F.lit(self.is_usable), linear_predictor(zip(self.terms, self.coefficients)))
 
     def records(self) -> list[dict]:
         """One record per term, with its Wald test and 95% interval, and the model's size and fit."""
@@ -114,6 +128,7 @@ class Fit:
                     "n": self.n,
                     "events": self.events,
                     "aic": self.aic,
+                    "converged": self.converged,
                 }
             )
         return records
@@ -123,7 +138,7 @@ def coefficient_table(spark: SparkSession, fits: Mapping[str, Fit]) -> DataFrame
     """The records of some named models as one table."""
     records = [{"model": model, **record} for model, fit in fits.items() for record in fit.records()]
     schema = """model string, term string, estimate double, std_error double, statistic double, p_value double,
-        ci_low double, ci_high double, n bigint, events bigint, aic double"""
+        ci_low double, ci_high double, n bigint, events bigint, aic double, converged boolean"""
     return small_table(spark, records, schema)
 
 
@@ -134,7 +149,7 @@ def with_ratios(coefficients: DataFrame, ratio: str, low: str, high: str) -> Dat
 
 def predictor_table(spark: SparkSession, fit: Fit) -> DataFrame:
     """All that is needed to score new rows, as a table that can be saved."""
-    coefficients = fit.coefficients.tolist() if fit.n else [None] * len(fit.terms)
+    coefficients = fit.coefficients.tolist() if fit.is_usable else [None] * len(fit.terms)
     records = [{"place": i, **vars(term), "coefficient": coefficients[i]} for i, term in enumerate(fit.terms)]
     return small_table(spark, records, "place int, name string, column string, level string, coefficient double")
 

@@ -111,7 +111,7 @@ def kendall(pairs: DataFrame) -> DataFrame:
 
     margins = value_counts(stack(cells, ["x", "y"], ["count"], "side"), "value", ["side"], "count")
     size = or_else(F.sum(F.when(F.col("side") == "x", F.col("ties"))), 0)
-    counted = attach_summary(_ordered_pairs(cells), margins.agg(size.alias("n"), tie_sums("x"), tie_sums("y")))
+    counted = attach_summary(ordered_pairs(cells), margins.agg(size.alias("n"), tie_sums("x"), tie_sums("y")))
 
     x, y, ordered = F.col("x"), F.col("y"), n * (n - 1)
     score = F.when((x["values"] > 1) & (y["values"] > 1), F.col("concordant") - F.col("discordant")).cast("double")
@@ -128,8 +128,10 @@ def kendall(pairs: DataFrame) -> DataFrame:
     ).withColumn("p_value", evaluate(normal_two_sided, "z"))
 
 
-def _ordered_pairs(cells: DataFrame) -> DataFrame:
-    """Count concordant and discordant pairs without forming any.
+def ordered_pairs(cells: DataFrame, by: Sequence[str] = (), as_lower: str = "count") -> DataFrame:
+    """Per group, count the pairs with different x that are concordant, discordant or tied in y, without forming any.
+
+    A cell holds ``count`` rows with its x and y, of which ``as_lower`` can be the lower end of a pair.
 
     The distinct x are numbered. Two numbers first differ at exactly one binary digit, and there the pair has one
     row in the lower and one in the upper half of a block. Running counts along y within every block then give
@@ -140,13 +142,17 @@ def _ordered_pairs(cells: DataFrame) -> DataFrame:
     halves = (
         lookup_join(cells, numbered, ["x"])
         .withColumn("digit", F.explode(F.sequence(F.lit(0), F.lit(digits - 1))))
-        .withColumn("in_upper", F.getbit("number", "digit") * F.col("count"))
-        .groupBy("digit", F.expr("shiftright(number, digit + 1)").alias("block"), "y")
-        .agg(F.sum(F.col("count") - F.col("in_upper")).alias("lower"), F.sum("in_upper").alias("upper"))
+        .withColumn("in_upper", F.getbit("number", "digit"))
+        .groupBy(*by, "digit", F.expr("shiftright(number, digit + 1)").alias("block"), "y")
+        .agg(F.expr(f"sum((1 - in_upper) * {as_lower}) AS lower"), F.expr("sum(in_upper * count) AS upper"))
     )
     below = {"lower_below": total("lower"), "upper_below": total("upper")}
-    products = {"concordant": ("upper", "lower_below"), "discordant": ("lower", "upper_below")}
-    return running(halves, ["digit", "block"], ["y"], before=below).agg(
+    products = {
+        "concordant": ("upper", "lower_below"),
+        "discordant": ("lower", "upper_below"),
+        "tied": ("lower", "upper"),
+    }
+    return running(halves, [*by, "digit", "block"], ["y"], before=below).groupBy(*by).agg(
         *[
             or_else(F.sum(F.col(here).cast(_WIDE_INTEGER) * F.col(there)), 0).alias(name)
             for name, (here, there) in products.items()

@@ -1,6 +1,6 @@
 """The baseline table of a paper, and tests of its variables between two arms."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from cohortmill.functions.distributions import chi_square_upper, evaluate, f_upper
 from cohortmill.functions.values import at_least_zero, or_else, sample_variance
-from cohortmill.operators.reshape import complete, stack, union_all
+from cohortmill.operators.joins import attach_summary
+from cohortmill.operators.reshape import complete, levels_of, stack, union_all
 
 # An array with a row's weight in each stratum, null where the row is outside it.
 _WEIGHTS = "_weights"
@@ -27,24 +28,34 @@ def baseline_table(
     """
     weights = [F.when(inside, F.col(weight) if weight else 1.0) for inside in strata.values()]
     weighted = rows.withColumn(_WEIGHTS, F.array(*weights))
-    parts = [_numeric_lines(weighted, numeric, strata)] if numeric else []
+    parts = [_numeric_lines(weighted, numeric, strata, bool(weight))] if numeric else []
     parts += [_categorical_lines(weighted, categorical, strata)] if categorical else []
     schema = "stratum string, variable string, level string, n bigint, pct double, mean double, sd double"
     return union_all(parts).to(StructType.fromDDL(schema))
 
 
-def _numeric_lines(rows: DataFrame, columns: Sequence[str], strata: Iterable[str]) -> DataFrame:
+def _numeric_lines(rows: DataFrame, columns: Sequence[str], strata: Collection[str], is_weighted: bool) -> DataFrame:
+    values = stack(rows, columns, [_WEIGHTS])
+    inside = [F.when(F.col(_WEIGHTS)[i].isNotNull(), F.col("value")) for i in range(len(strata))]
+    if is_weighted:
+        # Squares are summed around the unweighted means, since those of large values would cancel.
+        centres = values.groupBy("variable").agg(F.array(*map(F.avg, inside)).alias("centres"))
+        values = attach_summary(values, centres, ["variable"])
+
+    def weighted_moments(i: int, value: Column) -> tuple[Column, Column]:
+        weight, offset, n = F.when(value.isNotNull(), F.col(_WEIGHTS)[i]), value - F.col("centres")[i], F.count(value)
+        mean, shift, square = (F.try_divide(F.sum(weight * term), F.sum(weight)) for term in (value, offset, offset**2))
+        scatter = F.when(F.min(value) == F.max(value), 0.0).otherwise(at_least_zero(square - shift * shift))
+        return mean, F.try_divide(scatter * n, n - 1)
+
     def line(i: int, stratum: str) -> Column:
-        value = F.when(F.col(_WEIGHTS)[i].isNotNull(), F.col("value"))
-        weight, n = F.when(value.isNotNull(), F.col(_WEIGHTS)[i]), F.count(value)
-        mean, mean_square = (F.try_divide(F.sum(weight * term), F.sum(weight)) for term in (value, value * value))
-        scatter = F.when(F.min(value) == F.max(value), 0.0).otherwise(at_least_zero(mean_square - mean * mean))
-        sd = F.sqrt(F.try_divide(scatter * n, n - 1))
-        return F.struct(F.lit(stratum).alias("stratum"), n.alias("n"), mean.alias("mean"), sd.alias("sd"))
+        value = inside[i]
+        mean, variance = weighted_moments(i, value) if is_weighted else (F.avg(value), sample_variance(value))
+        statistics = F.count(value).alias("n"), mean.alias("mean"), F.sqrt(variance).alias("sd")
+        return F.struct(F.lit(stratum).alias("stratum"), *statistics)
 
     lines = F.array(*[line(i, stratum) for i, stratum in enumerate(strata)]).alias("lines")
-    summary = stack(rows, columns, [_WEIGHTS]).groupBy("variable").agg(lines)
-    return summary.select("variable", F.lit("").alias("level"), F.inline("lines"))
+    return values.groupBy("variable").agg(lines).select("variable", F.lit("").alias("level"), F.inline("lines"))
 
 
 def _categorical_lines(rows: DataFrame, columns: Sequence[str], strata: Iterable[str]) -> DataFrame:
@@ -68,6 +79,12 @@ def by_arm(arm: str) -> dict[str, Column]:
     return {"all": F.lit(True), "0": F.col(arm) == 0, "1": F.col(arm) == 1}
 
 
+def by_level(rows: DataFrame, stratum: Column) -> dict[str, Column]:
+    """The strata of a baseline table by any variable: everybody, and then each level that occurs."""
+    levels = levels_of(rows.select(stratum.alias("stratum")), "stratum")
+    return {"all": F.lit(True), **{"'all'" if level == "all" else str(level): stratum == level for level in levels}}
+
+
 def baseline_tests(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], arm: str) -> DataFrame:
     """Per variable, a test between the arms 0 and 1 (F or chi-square) and the standardised difference."""
     kinds = ((_numeric_tests, numeric), (_categorical_tests, categorical))

@@ -6,16 +6,19 @@ from pyspark.sql import functions as F
 from cohortmill.functions.values import or_else
 from cohortmill.models.linear import principal_components
 from cohortmill.operators import describe
-from cohortmill.operators.baseline_table import baseline_table, by_arm
+from cohortmill.operators.baseline_table import baseline_table, by_arm, by_level
 from cohortmill.operators.cleaning import power_transforms
 from cohortmill.operators.reshape import stack
 from cohortmill.plans.analysis.variables import (
     AGE,
+    ANALYTIC_SET,
     BASELINE_CATEGORICAL,
     BASELINE_NUMERIC,
     TREATED,
     UNKNOWN,
+    chosen_table,
     followed_patients,
+    names_in,
     patients,
 )
 from cohortmill.runtime import concurrently, small_table
@@ -47,10 +50,23 @@ def exploratory_profile_report(spark: SparkSession, source: str, output: str | N
     return summary
 
 
-def table_one(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """The baseline table of a paper: mean (sd) or count (percent), for everybody and by use of riluzole."""
-    table = baseline_table(patients(spark, source), BASELINE_NUMERIC, BASELINE_CATEGORICAL, by_arm(TREATED))
-    return Workspace(spark, output).save("table_one", table)
+def table_one(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    table: str = ANALYTIC_SET,
+    numeric: str = ",".join(BASELINE_NUMERIC),
+    categorical: str = ",".join(BASELINE_CATEGORICAL),
+    stratum: str = TREATED,
+) -> DataFrame:
+    """The baseline table of a paper: mean (sd) or count (percent), for everybody and by use of riluzole.
+
+    Any other table of the source folder will do, with its own variables, separated by commas, and its own stratum.
+    """
+    rows = chosen_table(spark, source, table)
+    strata = by_arm(TREATED) if stratum == TREATED else by_level(rows, F.expr(stratum))
+    described = baseline_table(rows, names_in(numeric), names_in(categorical), strata)
+    return Workspace(spark, output).save("table_one", described)
 
 
 def category_frequencies(spark: SparkSession, source: str) -> DataFrame:

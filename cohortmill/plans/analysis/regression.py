@@ -7,22 +7,27 @@ from cohortmill.functions.values import flag
 from cohortmill.models import selection
 from cohortmill.models.gamma import gamma_models
 from cohortmill.models.linear import LeastSquares, least_squares, least_squares_by_subset
-from cohortmill.models.logistic import Model, logistic, logistic_data, probability
-from cohortmill.models.terms import Fit, coefficient_table, indicators
+from cohortmill.models.logistic import Model, logistic, logistic_data, logistic_residuals, probability
+from cohortmill.models.smoothing import local_regression
+from cohortmill.models.terms import Fit, coefficient_table, indicators, model_terms
 from cohortmill.operators.describe import normal_scores
 from cohortmill.operators.evaluation import area_under, roc_curve
 from cohortmill.operators.quality import missing_pattern_counts, require_unique
-from cohortmill.operators.reshape import levels_of
+from cohortmill.operators.reshape import levels_of, stack, union_labelled
 from cohortmill.plans.analysis.prediction import roc_curves
 from cohortmill.plans.analysis.preparation import with_gaps_filled
 from cohortmill.plans.analysis.variables import (
     AGE,
+    ANALYTIC_SET,
     DIED_IN_A_YEAR,
     DURATION,
     PATTERN_COLUMNS,
     TREATED,
     UNKNOWN,
+    chosen_table,
     modelled_patients,
+    names_in,
+    pairs_in,
     patients,
 )
 from cohortmill.runtime import concurrently, materialize, small_table
@@ -33,6 +38,8 @@ __all__ = [
     "linear_regression_summary",
     "linear_residual_diagnostics",
     "bmi_gamma_regression",
+    "model_residual_rows",
+    "age_trend_curves",
     "logistic_odds_ratios",
     "nested_model_tests",
     "univariate_feature_filter",
@@ -51,7 +58,7 @@ def clean_and_regress_report(spark: SparkSession, source: str, output: str | Non
     The file usually comes as comma-separated text, and is parsed only once. Rows with an impossible BMI are deleted
     and missing BMI is imputed. The cleaned table, the missing patterns and the three models' coefficients are stored.
     """
-    workspace, loaded = Workspace(spark, output), materialize(patients(spark, source))
+    workspace, loaded = Workspace(spark, output), materialize(chosen_table(spark, source))
     require_unique(loaded, ["patid"], "analytic_set")
     impossible = flag(F.col("bmi") <= 0) == 1
     kept = loaded.where(~impossible)
@@ -112,11 +119,49 @@ def bmi_gamma_regression(spark: SparkSession, source: str) -> DataFrame:
     return coefficient_table(spark, gamma_models(patients(spark, source), "bmi", models)).drop("events")
 
 
-def logistic_odds_ratios(spark: SparkSession, source: str) -> DataFrame:
-    """Adjusted odds ratios of death within a year, with profile-likelihood intervals."""
-    rows = modelled_patients(spark, source).fillna(UNKNOWN, "race")
-    terms = [*_NUMERIC_FACTORS, *indicators(rows, "race", BASELINE_RACE)]
-    with logistic_data(rows, DIED_IN_A_YEAR, terms) as data:
+def model_residual_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Each patient's fitted value and residuals under two models on age: of mortality, and of users' length of use."""
+    rows = patients(spark, source).where(F.col(AGE).isNotNull())
+    users = rows.where(F.col(DURATION) > 0)
+    fits = concurrently(
+        spark, lambda: logistic(rows, DIED_IN_A_YEAR, [AGE]), lambda: least_squares(users, DURATION, [AGE]).fit
+    )
+    log_odds, days = (F.when(F.lit(bool(fit.estimable.all())), fit.linear_predictor()) for fit in fits)
+    mortality = logistic_residuals(F.col("actual"), log_odds)
+    duration = dict.fromkeys(mortality, F.col("actual") - days) | {"predicted": days}
+    models = {
+        "logistic": rows.withColumn("actual", F.col(DIED_IN_A_YEAR)).withColumns(mortality),
+        "linear_users": users.withColumn("actual", F.col(DURATION)).withColumns(duration),
+    }
+    return union_labelled(models, "model").select("model", "patid", "actual", *mortality)
+
+
+def age_trend_curves(spark: SparkSession, source: str, span: float = 0.75, points: int = 80) -> DataFrame:
+    """Smooth curves of length of drug use and of mortality against age, to see whether a straight line will do."""
+    days = F.col(DURATION)
+    curves = {"duration_all": days, "duration_users": F.when(days > 0, days), "mortality": F.col(DIED_IN_A_YEAR)}
+    rows = stack(patients(spark, source), curves, [F.col(AGE).alias("x")], "curve").withColumnRenamed("value", "y")
+    return local_regression(rows, ["curve"], span, points)
+
+
+def logistic_odds_ratios(
+    spark: SparkSession,
+    source: str,
+    table: str = ANALYTIC_SET,
+    outcome: str = DIED_IN_A_YEAR,
+    numeric: str = ",".join(_NUMERIC_FACTORS),
+    categorical: str = "race",
+    reference_levels: str = f"race={BASELINE_RACE}",
+) -> DataFrame:
+    """Adjusted odds ratios of death within a year, with profile-likelihood intervals.
+
+    Any other table of the source folder will do, with an outcome in Spark SQL and variables separated by commas. A
+    category that was not recorded counts as the level UN.
+    """
+    rows = chosen_table(spark, source, table).withColumn("_outcome", F.expr(outcome).cast("int"))
+    rows = rows.dropna(subset=["_outcome"]).fillna(UNKNOWN, names_in(categorical))
+    terms = model_terms(rows, names_in(numeric), names_in(categorical), pairs_in(reference_levels))
+    with logistic_data(rows, "_outcome", terms) as data:
         fit = data.fit({"full": Model(terms)})["full"]
         intervals = data.profile_intervals(fit)
     records = [

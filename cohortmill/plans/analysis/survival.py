@@ -8,8 +8,18 @@ from cohortmill.models.aft import aft_models
 from cohortmill.models.cox import cox_data, cox_models
 from cohortmill.models.terms import coefficient_table, with_ratios
 from cohortmill.operators import survival
-from cohortmill.operators.reshape import stack
-from cohortmill.plans.analysis.variables import AGE, DURATION, TREATED, followed_patients, patients
+from cohortmill.operators.joins import dimension_join
+from cohortmill.operators.reshape import stack, union_labelled
+from cohortmill.plans.analysis.variables import (
+    AGE,
+    ANALYTIC_SET,
+    DURATION,
+    TREATED,
+    chosen_table,
+    followed_patients,
+    names_in,
+    patients,
+)
 from cohortmill.runtime import concurrently, small_table
 from cohortmill.sources.workspace import Workspace
 
@@ -19,13 +29,18 @@ __all__ = [
     "median_survival",
     "log_rank_tests",
     "cox_hazard_ratios",
+    "cox_whole_model_tests",
     "cox_proportional_hazards_test",
+    "cox_scaled_schoenfeld_residuals",
     "aft_survival_models",
     "survival_model_report",
 ]
 
 ADJUSTED = [AGE, TREATED, DURATION]
 WITH_TIME_TERM = [*ADJUSTED, "riluzole_dur_time"]
+COX_MODELS = {"riluzole": [TREATED], "sex": ["sex_f"], "adjusted": ADJUSTED, "time_term": WITH_TIME_TERM}
+
+DAYS_TO_OUTCOME = "datediff(outcome_date, dx_date1)"
 
 
 def kaplan_meier_curves(spark: SparkSession, source: str) -> DataFrame:
@@ -51,13 +66,40 @@ def log_rank_tests(spark: SparkSession, source: str) -> DataFrame:
     return survival.log_rank(groups, F.col("value") == 1, ["factor"])
 
 
-def cox_hazard_ratios(spark: SparkSession, source: str) -> DataFrame:
-    """Hazard ratios from four Cox models: drug use alone, sex alone, adjusted, and with a log-time term."""
-    models = {"riluzole": [TREATED], "sex": ["sex_f"], "adjusted": ADJUSTED, "time_term": WITH_TIME_TERM}
-    fits = cox_models(_with_time_term(followed_patients(spark, source)), models)
+def cox_hazard_ratios(
+    spark: SparkSession,
+    source: str,
+    table: str = ANALYTIC_SET,
+    time: str = DAYS_TO_OUTCOME,
+    status: str = "outcome_status",
+    terms: str = "",
+) -> DataFrame:
+    """Hazard ratios from four Cox models: drug use alone, sex alone, adjusted, and with a log-time term.
+
+    Or from one model of numeric ``terms``, separated by commas, in any table of the source folder. The time in days
+    and the 0/1 status are Spark SQL.
+    """
+    fits = cox_models(*_cox_setting(chosen_table(spark, source, table), time, status, terms))
     ratios = ["hazard_ratio", "hr_low", "hr_high"]
-    table = with_ratios(coefficient_table(spark, fits), *ratios)
-    return table.select("model", "term", "estimate", "std_error", *ratios, "p_value", "n", "events")
+    coefficients = with_ratios(coefficient_table(spark, fits), *ratios)
+    return coefficients.select("model", "term", "estimate", "std_error", *ratios, "p_value", "n", "events")
+
+
+def cox_whole_model_tests(
+    spark: SparkSession,
+    source: str,
+    table: str = ANALYTIC_SET,
+    time: str = DAYS_TO_OUTCOME,
+    status: str = "outcome_status",
+    terms: str = "",
+) -> DataFrame:
+    """Judge each Cox model as a whole: likelihood-ratio, Wald and score tests, and the concordance of all pairs.
+
+    The models and options are those of ``cox_hazard_ratios``.
+    """
+    subjects, models = _cox_setting(chosen_table(spark, source, table), time, status, terms)
+    with cox_data(subjects, [term for own in models.values() for term in own]) as data:
+        return data.whole_model_tests(data.fit(models))
 
 
 def cox_proportional_hazards_test(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -68,6 +110,21 @@ def cox_proportional_hazards_test(spark: SparkSession, source: str, output: str
         return data.proportional_hazards_tests(fit)
 
 
+def cox_scaled_schoenfeld_residuals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """How each Cox effect drifts over follow-up, death by death, before and after adding the log-time term.
+
+    Stores both models' tests of proportional hazards, the global ones included.
+    """
+    with cox_data(_with_time_term(followed_patients(spark, source)), WITH_TIME_TERM) as data:
+        fits = data.fit({name: COX_MODELS[name] for name in ("adjusted", "time_term")})
+        tests = {name: data.proportional_hazards_tests(fit) for name, fit in fits.items()}
+        residuals = {name: data.scaled_schoenfeld_residuals(fit, ["patid"]) for name, fit in fits.items()}
+    tests = Workspace(spark, output).save("proportional_hazards_tests", union_labelled(tests, "model"))
+    return dimension_join(union_labelled(residuals, "model"), tests, ["model", "term"]).select(
+        "model", "term", "patid", "time", "km_time", "residual", "scaled_residual", "chi_square", "p_value"
+    )
+
+
 def aft_survival_models(spark: SparkSession, source: str) -> DataFrame:
     """Accelerated-failure-time models under four distributions. A positive coefficient means a longer life."""
     table = coefficient_table(spark, aft_models(followed_patients(spark, source), ADJUSTED))
@@ -107,6 +164,13 @@ def survival_model_report(spark: SparkSession, source: str, output: str | None =
     return workspace.save_all(tables)[0]
 
 
+def _cox_setting(rows: DataFrame, time: str, status: str, terms: str) -> tuple[DataFrame, dict[str, list[str]]]:
+    """The subjects with a positive time, and the models to fit to them."""
+    outcome = {"time": F.expr(time), "status": F.expr(status).cast("int")}
+    subjects = rows.withColumns(outcome).where(F.col("time") > 0)
+    return (subjects, {"chosen": names_in(terms)}) if terms else (_with_time_term(subjects), COX_MODELS)
+
+
 def _with_time_term(subjects: DataFrame) -> DataFrame:
     """Add length of use times the logarithm of the patient's own follow-up.
 

@@ -10,13 +10,24 @@ from cohortmill.plans.analysis import (
     databases,
     description,
     files,
+    imports,
     inference,
     prediction,
     preparation,
     regression,
     survival,
 )
-from cohortmill.plans.studies import als, als_analysis, areas, batch, biomarkers, blood_cultures, deliveries, diabetes
+from cohortmill.plans.studies import (
+    als,
+    als_analysis,
+    areas,
+    batch,
+    biomarkers,
+    blood_cultures,
+    deliveries,
+    diabetes,
+    outcome_models,
+)
 from cohortmill.plans.warehouse import cohorts, extracts, feasibility, measurements, quality
 from cohortmill.streaming import monitors
 
@@ -29,7 +40,7 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 # Jobs whose source is a release.
 BATCH_JOBS = {
-    **_jobs_in(als, als_analysis, blood_cultures, biomarkers, deliveries, diabetes, areas, batch),
+    **_jobs_in(als, als_analysis, blood_cultures, biomarkers, deliveries, diabetes, areas, batch, outcome_models),
     **_jobs_in(feasibility, cohorts, quality, measurements, extracts),
     **_jobs_in(files, preparation, description, inference, regression, prediction, survival, causal),
 }
@@ -40,4 +51,7 @@ STREAMING_JOBS = _jobs_in(monitors)
 # Jobs whose source is a JDBC URL.
 DATABASE_JOBS = _jobs_in(databases)
 
-JOBS = BATCH_JOBS | STREAMING_JOBS | DATABASE_JOBS
+# Jobs whose source is a text file, or a folder of them.
+TEXT_JOBS = _jobs_in(imports)
+
+JOBS = BATCH_JOBS | STREAMING_JOBS | DATABASE_JOBS | TEXT_JOBS

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from cohortmill.models import blocks
 from cohortmill.operators import joins, quality, sampling
-from cohortmill.operators.describe import equal_bins
+from cohortmill.operators.baseline_table import baseline_table
+from cohortmill.operators.describe import crosstab, equal_bins
 from cohortmill.operators.disclosure import DisclosureError, require_releasable, suppress_small_cells
 from cohortmill.operators.joins import attach_summary, lookup_join
 from cohortmill.operators.ordered import highest, lowest, number_rows, running, total
@@ -38,6 +39,14 @@ def test_running_aggregates_equal_cumulative_sums(skewed, either_plan):
         assert_close(group["all"], group.value.sum())
 
 
+def test_slicing_only_the_hot_groups_gives_the_same_aggregates(skewed, either_plan):
+    accumulators = {"sum": total("value")}, {"min": lowest("value")}, {"all": total("value")}
+    hot = joins.HotKeys(skewed, ["key"])
+    assert len(hot.ways_by_hash) == 2
+    sliced, mixed = (rows_of(running(skewed, ["key"], ["id"], *accumulators, hot=keys)) for keys in (None, hot))
+    assert mixed == sliced
+
+
 def test_a_hot_group_is_numbered_by_several_tasks(spark, skewed):
     with settings(spark, AS_IF_LARGE):
         assert largest_task_share(number_rows(skewed, ["key"], ["id"], "number")) < 0.2
@@ -148,6 +157,20 @@ def test_indicator_names_never_clash(spark):
 def test_an_identifier_is_not_taken_for_a_category(spark):
     with pytest.raises(ValueError, match="levels"):
         levels_of(spark.range(MAX_LEVELS + 1), "id")
+    assert levels_of(spark.range(1100), "id", max_levels=1100) == list(range(1100))
+
+
+def test_a_crosstab_has_no_limit_on_its_levels(spark):
+    cells = frame(crosstab(spark.range(1100).withColumn("half", F.col("id") % 2), "half", "id"))
+    assert (len(cells), cells.n.sum()) == (2200, 1100)
+
+
+@pytest.mark.parametrize("weight", [None, "w"])
+def test_the_standard_deviation_of_large_values_does_not_cancel(spark, weight):
+    rows = spark.range(5000).selectExpr("1e9 + randn(1) AS x", "double(1 + id % 3) AS w")
+    values = frame(rows)
+    variance = np.cov(values.x - 1e9, ddof=0, aweights=values.w if weight else None) * 5000 / 4999
+    assert_close(baseline_table(rows, ["x"], [], {"all": F.lit(True)}, weight).first().sd, np.sqrt(variance), 1e-6)
 
 
 def test_equal_bins_include_empty_ones_and_the_greatest_value(spark):

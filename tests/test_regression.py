@@ -8,14 +8,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cohortmill.models import newton
 from cohortmill.models.linear import least_squares
 from cohortmill.models.logistic import Model, logistic, logistic_data
-from cohortmill.models.terms import indicators
+from cohortmill.models.smoothing import local_regression
+from cohortmill.models.terms import coefficient_table, indicators
 from cohortmill.plans.analysis import regression
 from cohortmill.plans.analysis.description import comorbidity_principal_components
 from cohortmill.sources.schemas import COMORBIDITY_FLAGS
 from tests import textbook
-from tests.support import assert_close, frame, read_output
+from tests.support import assert_close, frame, read_output, rows_of
 from tests.textbook import AGE, Z, design
 
 FACTORS = [AGE, "sex_f", "riluzole_ind", "riluzole_dur", "bmi"]
@@ -221,3 +223,48 @@ def test_principal_components(spark, release, tmp_path):
         assert_close(component.eigenvalue, singular[k] ** 2 / (len(flags) - 1))
         assert_close(component.variance_share, singular[k] ** 2 / (singular**2).sum())
         assert_close(scores[f"component_{k + 1}"], centred @ loadings, absolute=1e-8)
+
+
+def test_residual_rows(spark, release):
+    found = frame(regression.model_residual_rows(spark, release), "model", "patid")
+    rows = textbook.patients(release).dropna(subset=[AGE])
+    y, p = rows.mort_1yr, textbook.fitted_risks(rows, [AGE])
+    deviance = np.sign(y - p) * np.sqrt(-2 * np.log(np.where(y == 1, p, 1 - p)))
+    assert_close(found.loc["logistic"].T, [y, p, y - p, (y - p) / (p * (1 - p)), deviance], 1e-6)
+    users = rows[rows.riluzole_dur > 0]
+    days = np.polyval(np.polyfit(users[AGE], users.riluzole_dur, 1), users[AGE])
+    assert_close(found.loc["linear_users"].T, [users.riluzole_dur, days, *[users.riluzole_dur - days] * 3], 1e-6)
+
+
+def test_smooth_curves_equal_a_weighted_fit_to_all_rows(spark, release):
+    found = frame(regression.age_trend_curves(spark, release), "curve", "point")
+    everybody = textbook.patients(release).dropna(subset=[AGE])
+    users = everybody[everybody.riluzole_dur > 0]
+    assert len(found) == 240
+    for curve, rows, outcome in [("duration_users", users, "riluzole_dur"), ("mortality", everybody, "mort_1yr")]:
+        x, y, n = rows[AGE].to_numpy(), rows[outcome].to_numpy(), len(rows)
+
+        def coefficients(at: float) -> np.ndarray:
+            root = np.sqrt((1 - (abs(x - at) / np.sort(abs(x - at))[3 * n // 4 - 1]) ** 3).clip(0) ** 3)
+            return np.linalg.pinv(root[:, None] * np.vander(x - at, 3))[-1] * root
+
+        grid = np.linspace(x.min(), x.max(), 80)
+        on_grid, rest = np.array(list(map(coefficients, grid))), np.eye(n) - list(map(coefficients, x))
+        errors = np.linalg.norm(rest @ y) / np.linalg.norm(rest) * np.linalg.norm(on_grid, axis=1)
+        assert_close(found.loc[curve].T, [[n] * 80, grid, on_grid @ y, errors], 1e-6, 1e-9)
+
+
+def test_two_ages_determine_no_quadratic(spark):
+    rows = spark.range(40).selectExpr("'a' AS curve", "60 + id % 2 AS x", "id AS y")
+    assert rows_of(local_regression(rows, ["curve"], points=2)) == [("a", i, 40, 60 + i, None, None) for i in (0, 1)]
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark, monkeypatch):
+    with logistic_data(spark.range(50).selectExpr("id AS x", "int(id % 9 < id / 6) AS y"), "y", ["x"]) as data:
+        finished = data.fit({"model": Model(["x"])})["model"]
+        monkeypatch.setattr(newton, "_MAX_PASSES", 1)
+        with pytest.warns(newton.ConvergenceWarning, match="model of intercept, x"):
+            stopped = data.fit({"model": Model(["x"])})
+        with pytest.warns(newton.ConvergenceWarning, match="profile interval"):
+            data.profile_intervals(finished)
+    assert rows_of(coefficient_table(spark, stopped), "estimate", "n", "converged") == [(None, 50, False)] * 2

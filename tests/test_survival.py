@@ -168,3 +168,51 @@ def test_hazard_ratio_from_the_warehouse(spark, tmp_path):
     fit = textbook.cox(rows, terms)
     assert_close(found.T, [fit.beta, fit.errors, np.exp(fit.beta), [len(rows)] * 2, [rows.status.sum()] * 2], 1e-6)
     assert len(read_output(tmp_path, "als_hazard_coefficients")) == 2
+
+
+def test_whole_model_tests_and_concordance(spark, release):
+    found = frame(survival.cox_whole_model_tests(spark, release), "model")
+    assert len(found) == 4
+    for model, terms in {"sex": ["sex_f"], "time_term": [*ADJUSTED, "riluzole_dur_time"]}.items():
+        rows = followed(release).dropna(subset=terms)
+        x, fit, df = rows[terms].to_numpy(float), textbook.cox(rows, terms), len(terms)
+        value, score, information, _ = textbook.efron(rows, lambda _: x, np.zeros(df))
+        wald = fit.beta @ np.linalg.solve(fit.covariance, fit.beta)
+        statistics = [2 * (fit.log_likelihood - value), wald, score @ np.linalg.solve(information, score)]
+        tests = [number for statistic in statistics for number in (statistic, textbook.chi_square_p(statistic, df))]
+        time, died, hazard = rows.time.to_numpy(), rows.status.to_numpy() == 1, (x * fit.beta).sum(axis=1)
+        pairs = died[:, None] & ((time[:, None] < time) | (time[:, None] == time) & ~died)
+        concordance = (1 + np.sign(hazard[:, None] - hazard)[pairs].mean()) / 2
+        assert_close(found.loc[model], [len(rows), died.sum(), df, *tests, pairs.sum(), concordance], 1e-6)
+
+
+def test_whole_model_tests_of_a_published_trial(spark, tmp_path):
+    weeks = pd.DataFrame({"weeks": TREATED_WEEKS + PLACEBO_WEEKS, "placebo": [0] * 21 + [1] * 21, "site": 1})
+    weeks.to_parquet(tmp_path / "trial.parquet")
+    found, degenerate = (
+        survival.cox_whole_model_tests(spark, tmp_path, "trial", "abs(weeks)", "weeks > 0", terms).first()
+        for terms in ("placebo", "placebo, site")
+    )
+    statistics = found.lr_statistic, found.wald_statistic, found.score_statistic, found.concordance
+    assert_close(statistics, [16.35, 14.53, 17.25, 0.69], absolute=0.005)
+    assert degenerate == ("chosen", 42, 30, 2, *[None] * 6, found.n_pairs, None)
+
+
+def test_scaled_schoenfeld_residuals(spark, release, tmp_path):
+    found = frame(survival.cox_scaled_schoenfeld_residuals(spark, release, tmp_path), "model", "term", "patid")
+    terms, rows = [*ADJUSTED, "riluzole_dur_time"], followed(release).dropna(subset=[AGE])
+    x, fit, deaths = rows[terms].to_numpy(float), textbook.cox(rows, terms), rows[rows.status == 1]
+    means, km_time, surviving = {}, {}, 1.0
+    for t, count in deaths.time.value_counts().sort_index().items():
+        dying, at_risk = ((rows.time == t) & (rows.status == 1)).to_numpy(), (rows.time >= t).to_numpy()
+        weights = [np.exp(x @ fit.beta) * (at_risk - dying * k / count) for k in range(count)]
+        means[t], km_time[t] = np.mean([own @ x / own.sum() for own in weights], axis=0), 1 - surviving
+        surviving *= 1 - count / at_risk.sum()
+    residuals = deaths[terms].to_numpy(float) - [means[t] for t in deaths.time]
+    scaled = fit.beta + len(deaths) * residuals @ fit.covariance
+    tests = read_output(tmp_path, "proportional_hazards_tests").set_index(["model", "term"]).chi_square
+    assert len(found) == 7 * len(deaths) and len(tests) == 9
+    for j, term in enumerate(terms):
+        own = found.loc["time_term"].loc[term]
+        assert_close(own.iloc[:, :4].T, [deaths.time, deaths.time.map(km_time), residuals[:, j], scaled[:, j]], 1e-5, 1e-6)
+        assert_close(own.chi_square, tests["time_term", term])

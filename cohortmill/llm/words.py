@@ -15,12 +15,6 @@ from cohortmill.llm.arrays import binary_array, flat_bytes, flat_lists, list_arr
 CACHE_BYTES = 48 * 2**20
 _ENCODED_AT_ONCE = 2**16
 
-# The steps of a tokenizer file under which the cuts below are known to be safe.
-_SAFE_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-]
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _WORD_SPLIT = {
     "type": "Split",
@@ -28,7 +22,14 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-_SAFE_PRE_TOKENIZERS = [[{**_BYTE_LEVEL, "use_regex": True}], [_WORD_SPLIT, {**_BYTE_LEVEL, "use_regex": False}]]
+_BY_CHARACTER = [{"type": "NFC"}, {"type": "Lowercase"}]
+_ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+
+# The pre-tokenizers under which the cuts below are known to be safe, each with the normalizers that may precede it.
+_SAFE_STEPS = [
+    ([{**_BYTE_LEVEL, "use_regex": True}], _BY_CHARACTER),
+    ([_WORD_SPLIT, {**_BYTE_LEVEL, "use_regex": False}], [*_BY_CHARACTER, _ONE_SPACE]),
+]
 
 _GAP, _OPENS_WORD, _ALPHANUMERIC, _STOP = 1, 2, 4, 8
 # The first bytes of all white space beyond ASCII, in UTF-8.
@@ -49,9 +50,10 @@ def _byte_classes(definition: Mapping) -> np.ndarray:
     classes[list(b" \n")] |= _GAP
     classes[list(b".,")] |= _STOP
     classes[[value for value in range(128) if chr(value).isalnum()]] |= _ALPHANUMERIC
+    normalizers = steps_of(definition["normalizer"], "normalizers")
+    splitters = steps_of(definition["pre_tokenizer"], "pretokenizers")
     is_safe = (
-        all(step in _SAFE_NORMALIZERS for step in steps_of(definition["normalizer"], "normalizers"))
-        and steps_of(definition["pre_tokenizer"], "pretokenizers") in _SAFE_PRE_TOKENIZERS
+        any(splitters == known and all(step in allowed for step in normalizers) for known, allowed in _SAFE_STEPS)
         and not definition["model"].get("dropout")
         and all(is_literal(token) and not set(token["content"]) & set(" \n.,") for token in added)
     )
@@ -94,6 +96,8 @@ class WordCache:
         this, following = classes[:-1], classes[1:]
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = (this & _GAP > 0) & (following & _OPENS_WORD > 0)
+        # What follows the last byte of a text belongs to the next one, and ends no gap.
+        is_cut[text_offsets - 1] = False
         is_cut[1:-1] |= (this & _ALPHANUMERIC > 0) & (following & _STOP > 0)
         is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)

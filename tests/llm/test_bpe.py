@@ -31,6 +31,7 @@ def coders(name):
 @settings(max_examples=300, deadline=None)
 @given(texts=TEXTS)
 @example(texts=AWKWARD_TEXTS)
+@example(texts=["ends in a gap\n\n", "next"])
 def test_any_text_is_encoded_and_decoded_as_by_the_library(name, texts):
     own_library, codec, cached_library = coders(name)
     ids = [own_library.encode(text, add_special_tokens=False).ids for text in texts]
@@ -49,7 +50,8 @@ def test_backtracking_is_exact_under_merges_that_compete_and_that_never_apply(se
             merges.append(pair)
             names.append("".join(pair))
     vocabulary = {name: i for i, name in enumerate({*tokenizers.pre_tokenizers.ByteLevel.alphabet(), *names})}
-    model, encoder = tokenizers.models.BPE(vocabulary, merges), BacktrackingEncoder({"vocab": vocabulary, "merges": merges})
+    model = tokenizers.models.BPE(vocabulary, merges)
+    encoder = BacktrackingEncoder({"vocab": vocabulary, "merges": merges})
     for _ in range(300):
         word = "".join(draw.choices("ab", k=draw.randint(1, 40)))
         assert encoder.encode(word) == [token.id for token in model.tokenize(word)]
@@ -71,11 +73,17 @@ def test_a_full_cache_starts_afresh(monkeypatch):
         assert encode(pa.array([text])).to_pylist() == [own_library.encode(text).ids]
 
 
-def test_texts_are_not_cut_for_a_tokenizer_under_which_that_is_unsafe():
-    definition = json.loads(TokenizerFile.load(BYTE_BPE).contents)
-    definition["pre_tokenizer"]["add_prefix_space"] = True
-    contents, text = json.dumps(definition).encode(), "one, two.\nthree"
-    assert json_encoder(contents)(pa.array([text]))[0].as_py() == tokenizers.Tokenizer.from_buffer(contents).encode(text).ids
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": True, "trim_offsets": True, "use_regex": True}},
+        {"normalizer": {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}},
+    ],
+)
+def test_texts_are_not_cut_for_a_tokenizer_under_which_that_is_unsafe(change):
+    contents, text = json.dumps(json.loads(TokenizerFile.load(BYTE_BPE).contents) | change).encode(), "a,  b.\nc"
+    ids = tokenizers.Tokenizer.from_buffer(contents).encode(text).ids
+    assert json_encoder(contents)(pa.array([text])).to_pylist() == [ids]
 
 
 def test_odd_documents_make_the_round_trip_on_spark(spark):

@@ -1,7 +1,7 @@
 """Connected components of links between near duplicates.
 
 Tasks reduce the links they find to stars, so a dense group costs one link per member. The stars are then merged by
-rounds of hooking and pointer jumping (Liu and Tarjan, 2019), which halve long chains and never add links.
+repeated hooking and pointer jumping (Liu and Tarjan, 2019), which halve long chains and never add links.
 """
 
 from collections.abc import Iterator

@@ -25,7 +25,7 @@ from cohortmill.operators.reshape import union_all
 
 LARGEST_NODE = 2**14
 
-_BITS_PER_ROUND = 4
+_BITS_PER_STEP = 4
 _MEAN_ROOT_SIZE = 32
 _PAIRS_AT_ONCE = 2**17
 
@@ -77,10 +77,10 @@ def _prefix(depth: int) -> Column:
 
 
 def _split_roots(roots: DataFrame, entries: DataFrame, depth: int, budget: int, largest: int) -> Iterator[DataFrame]:
-    """Descend from the crowded roots a few bits per round, and give the members of the pairs that have become small."""
+    """Descend from the crowded roots a few bits at a time, and give the members of the pairs that have become small."""
     pairs = roots.select("trie", F.col("pair").alias("left"), F.col("pair").alias("right"))
     while not pairs.isEmpty():
-        parent, depth = _prefix(depth), depth + _BITS_PER_ROUND
+        parent, depth = _prefix(depth), depth + _BITS_PER_STEP
         children = entries.groupBy("trie", parent, _prefix(depth)).count()
         expanded = store(
             pairs.join(children.toDF("trie", "left", "left_child", "left_size"), ["trie", "left"])
@@ -94,7 +94,7 @@ def _split_roots(roots: DataFrame, entries: DataFrame, depth: int, budget: int,
         )
         pair = F.xxhash64(F.lit(depth), "left", "right").alias("pair")
         wanted = small.select("trie", pair, F.explode(sides).alias("side", "prefix"))
-        yield entries.withColumn("prefix", _prefix(depth)).join(wanted, ["trie", "prefix"]).drop("prefix")
+        yield dimension_join(entries.withColumn("prefix", _prefix(depth)), wanted, ["trie", "prefix"]).drop("prefix")
 
 
 def _whole_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

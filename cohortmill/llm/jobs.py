@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.llm.bpe import encode_documents
 from cohortmill.llm.embeddings import EmbeddingSearch
+from cohortmill.llm.merkle import fingerprint_documents
 from cohortmill.llm.packing import cut_pieces, pack_pieces
 from cohortmill.llm.repeats import WIDTH, repeated_spans
 from cohortmill.llm.sharding import assign_shards, numbered_shards, write_shards
@@ -20,6 +21,20 @@ from cohortmill.llm.token_store import TokenStore
 from cohortmill.llm.tokenization import BYTE_BPE, WORD_BPE, TokenizerFile
 from cohortmill.llm.toxicity import SeverityModel
 from cohortmill.runtime import fresh_folder
+from cohortmill.sources.workspace import Workspace
+
+__all__ = [
+    "toxicity_severity",
+    "embedding_near_duplicates",
+    "simhash_near_duplicates",
+    "repeated_passages",
+    "document_fingerprints",
+    "document_shards",
+    "sequence_packing",
+    "token_id_store",
+    "cached_token_counts",
+    "bpe_round_trip",
+]
 
 
 def severity_model(spark: SparkSession, source: str, max_labelled: int = 20_000) -> SeverityModel:
@@ -60,36 +75,43 @@ def repeated_passages(spark: SparkSession, source: str, width: int = WIDTH) -> D
     )
 
 
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's Merkle tree and its root, to compare with those of a later version of the corpus."""
+    return fingerprint_documents(read_table(spark, source, "documents"))
+
+
 def document_shards(spark: SparkSession, source: str, output: str | None = None, shards: int = 64) -> DataFrame:
-    """Write the documents as shards to a new folder, and report from the files where each one lies."""
+    """Write the documents to the new folder ``shards``, and report from the files where each one lies."""
     placed = assign_shards(read_table(spark, source, "documents"), numbered_shards(shards))
-    written = write_shards(placed, output or fresh_folder(spark, "shards"))
+    written = write_shards(placed, Workspace(spark, output).path("shards"))
     return written.select("doc_id", "slot", "shard", F.octet_length(whole_text()).cast("long").alias("n_bytes"))
 
 
-def packing_layout(docs: DataFrame, tokenizer: str = BYTE_BPE, capacity: int = 2048, end_id: int = 1) -> DataFrame:
-    """Where each piece of these documents lies in the training sequences, with the CRC-32 of its ids."""
-    pieces = cut_pieces(docs, TokenizerFile.load(tokenizer), capacity, end_id)
-    digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(digested, capacity)
+def packed_pieces(
+    docs: DataFrame, tokenizer: str = BYTE_BPE, capacity: int = 2048, end_id: int = 1, with_ids: bool = True
+) -> DataFrame:
+    """Each piece of these documents with its place in the training sequences and the CRC-32 of its ids."""
+    pieces = cut_pieces(docs, TokenizerFile.load(tokenizer), capacity, end_id).withColumn("ids_crc32", F.crc32("ids"))
+    described, ids = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"], ["ids"] if with_ids else []
+    return pack_pieces(pieces.select(*described, *ids), capacity).select(*described, "sequence_id", "offset", *ids)
 
 
 def sequence_packing(spark: SparkSession, source: str, tokenizer: str = BYTE_BPE, capacity: int = 2048) -> DataFrame:
     """Pack all documents into training sequences, and report each piece's place."""
-    return packing_layout(read_table(spark, source, "documents"), tokenizer, capacity)
+    return packed_pieces(read_table(spark, source, "documents"), tokenizer, capacity, with_ids=False)
 
 
 def token_id_store(
     spark: SparkSession, source: str, output: str | None = None, tokenizer: str = BYTE_BPE, end_id: int = 2
 ) -> DataFrame:
-    """Write the ids of all documents to a new compressed store, and report on each as read back from it."""
-    token_store = TokenStore(spark, output or fresh_folder(spark, "tokens"))
+    """Write the ids of all documents to the new compressed store ``tokens``, and report on each as read back."""
+    token_store = TokenStore(spark, Workspace(spark, output).path("tokens"))
     stored = token_store.write(read_table(spark, source, "documents"), TokenizerFile.load(tokenizer), end_id).read()
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "frame_bytes")
 
 
 def cached_token_counts(
-    spark: SparkSession, source: str, cache: str | None = None, tokenizer: str = BYTE_BPE, limit: int = 1024
+    spark: SparkSession, source: str, cache: str = "", tokenizer: str = BYTE_BPE, limit: int = 1024
 ) -> DataFrame:
     """Count each document's tokens and flag those over the limit. Name a ``cache`` folder to keep counts for later."""
     counts = TokenCountCache(spark, cache or fresh_folder(spark, "token-counts"), TokenizerFile.load(tokenizer))

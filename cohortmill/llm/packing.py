@@ -117,28 +117,29 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Columns named like the two new ones are replaced. A length that is null or outside 1..capacity is an error.
     """
     piece = F.struct("*")
-    keyed = store(
+    stored = store(
         pieces.drop("sequence_id", "offset").select(
             F.col("length").cast("long").alias("length"), F.xxhash64(piece).alias("draw"), piece.alias("piece")
         )
     )
+    # A row's position in the stored files tells even identical pieces apart, and lets their ids skip the ranking.
+    keyed = stored.withColumn("position", F.struct("_metadata.row_index", "_metadata.file_name"))
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(keyed.groupBy(fitting_length).count().collect())
+    histogram = dict(stored.groupBy(fitting_length).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
     places = small_table(pieces.sparkSession, _places(plan_patterns(histogram, capacity)), _PLACES)
-    # The stored rows have fixed positions, which let even identical pieces be divided among slices.
-    told_apart = keyed.withColumn("position", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-    ranked = number_rows(told_apart, ["length"], ["draw", "position"], "rank")
-    return (
+    ranked = number_rows(keyed.drop("piece"), ["length"], ["draw", "position"], "rank")
+    placed = (
         dimension_join(ranked, places, ["length"])
         .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
         .selectExpr(
-            "piece.*",
+            "position",
             "first_sequence + (rank - first_rank) div repeats AS sequence_id",
             "first_offset + (rank - first_rank) % repeats * length AS offset",
         )
     )
+    return keyed.join(placed, "position").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:

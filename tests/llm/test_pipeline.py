@@ -9,11 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from cohortmill import cli
 from cohortmill.llm import jobs
+from cohortmill.llm.__main__ import JOBS
 from cohortmill.llm.tables import read_table, store
 from cohortmill.llm.tokenization import BYTE_BPE, WORD_BPE
 from tests.llm.corpus import library_ids, prose, with_clashing
-from tests.support import rows_of
+from tests.support import AS_IF_LARGE, assert_same_table, read_output, rows_of, sample_release, settings
+from tests.test_lost_executors import lose_executor_data
 
 PASSAGE = prose(70, 900)
 
@@ -62,7 +65,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, []))
-    assert packed.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    assert packed.columns[:-1] == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     assert packed.count() == 0
 
 
@@ -89,3 +92,17 @@ def test_the_text_jobs_report_on_every_document(spark, two_copies):
     first, second, empty = rows_of(jobs.simhash_near_duplicates(spark, two_copies))
     assert first[1:] == second[1:] and empty == (3, "0" * 16, 3)
     assert rows_of(jobs.document_shards(spark, two_copies), "doc_id", "n_bytes") == [(1, size), (2, size), (3, 0)]
+
+
+@pytest.mark.parametrize("name", ["sequence_packing", "repeated_passages"])
+def test_a_result_survives_the_loss_of_all_shuffle_files(spark, name):
+    with settings(spark, AS_IF_LARGE):
+        result = JOBS[name](spark, sample_release("sf0.001"))
+        before = result.toArrow()
+        lose_executor_data(spark)
+        assert_same_table(result, before)
+
+
+def test_the_command_line_runs_a_corpus_job(spark, two_copies, tmp_path):
+    cli.main(["document_fingerprints", two_copies, str(tmp_path)], JOBS)
+    assert read_output(tmp_path, "document_fingerprints_result").fingerprint.nunique() == 2

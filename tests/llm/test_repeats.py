@@ -49,7 +49,8 @@ def test_multikey_quicksort_ranks_as_sorting_does(rows):
 def test_each_window_has_one_stretch_and_equal_windows_have_equal_anchors(width):
     texts = [prose(12_000, 1).encode(), b"", b"short", b"a" * 200, prose(12_000, 1)[5:].encode(), b"b" * width]
     data, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
-    _, start, stop, anchor = map(np.concatenate, zip(*find_stretches(np.frombuffer(data, np.uint8), offsets, width, 99)))
+    parts = find_stretches(np.frombuffer(data, np.uint8), offsets, width, at_once=99)
+    _, start, stop, anchor = map(np.concatenate, zip(*parts))
     windows = stop - start - width + 1
     assert np.array_equal(ranges(start, windows), ranges(offsets[:-1], (np.diff(offsets) - width + 1).clip(0)))
     leads = {(data[at : at + width], own - at) for at, own in zip(ranges(start, windows), np.repeat(anchor, windows))}

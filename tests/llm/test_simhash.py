@@ -46,7 +46,8 @@ def expected_groups(docs):
 def test_the_traversal_finds_each_close_pair_once(budget):
     values, root = clustered_fingerprints(budget), np.array([0])
     found = Tries.over(values, np.array([0, len(values)])).close_pairs(root, root, budget)
-    assert sorted(sorted(pair) for rows in found for pair in np.column_stack(rows).tolist()) == close_pairs(values, budget)
+    pairs = [sorted(pair) for rows in found for pair in np.column_stack(rows).tolist()]
+    assert sorted(pairs) == close_pairs(values, budget)
 
 
 @pytest.mark.parametrize("budget, largest_node", [(0, 1000), (4, 1000), (3, 60)])
@@ -75,4 +76,5 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 
 def test_an_empty_table_has_no_groups(spark):
-    assert near_duplicate_groups(documents(spark, [])).count() == drop_near_duplicates(documents(spark, [])).count() == 0
+    empty = documents(spark, [])
+    assert near_duplicate_groups(empty).count() == drop_near_duplicates(empty).count() == 0

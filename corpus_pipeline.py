@@ -6,7 +6,7 @@ it kept, and every stage but the last returns the columns of the documents.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortmill.llm.jobs import packing_layout, severity_model
+from cohortmill.llm.jobs import packed_pieces, severity_model
 from cohortmill.llm.repeats import remove_repeats
 from cohortmill.llm.simhash import drop_near_duplicates
 from cohortmill.llm.tables import read_table, store
@@ -28,8 +28,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of at most 2,048 tokens."""
-    return packing_layout(docs, capacity=2048)
+    """Tokenize the documents and place their pieces, with their ids, in sequences of at most 2,048 tokens."""
+    return packed_pieces(docs, capacity=2048)
 
 
 STAGES = [

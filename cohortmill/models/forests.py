@@ -97,8 +97,9 @@ class Bagging:
 
         def deal(batches: Batches) -> Batches:
             for batch in batches:
+                lots = batch["lot"].to_numpy()
                 for task in range(tasks):
-                    copies = sum(_copies(batch["lot"].to_numpy(), tree, rate) for tree in range(task, self.trees, tasks))
+                    copies = sum(_copies(lots, tree, rate) for tree in range(task, self.trees, tasks))
                     drawn = batch.filter(copies > 0)
                     yield drawn.append_column("task", pa.array(np.full(len(drawn), task, np.int32)))
 

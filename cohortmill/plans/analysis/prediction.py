@@ -112,14 +112,19 @@ def holdout_model_comparison(
     models |= {name: Forest.of(own, RISK_FACTORS).probability() for name, own in rules.items()}
     scored = rows.withColumns(models)
     scored = workspace.save("holdout_predictions", scored.select("patid", DIED_IN_A_YEAR, "split", *models))
-    risks = stack(scored, models, [DIED_IN_A_YEAR, "split"], "model")
+    risks = stack(scored, list(models), [DIED_IN_A_YEAR, "split"], "model")
     curves = roc_curve(risks, DIED_IN_A_YEAR, "value", ["model", "split"])
     workspace.save("holdout_roc_curves", curves.where(F.col("split") == "test"))
     return area_under(curves, ["model", "split"]).select("model", "split", "n", "events", "auc")
 
 
 def decision_tree_rules(
-    spark: SparkSession, source: str, max_depth: int = 3, min_split: int = 10, min_leaf: int = 5, complexity: float = 0.0
+    spark: SparkSession,
+    source: str,
+    max_depth: int = 3,
+    min_split: int = 10,
+    min_leaf: int = 5,
+    complexity: float = 0.0,
 ) -> DataFrame:
     """A small classification tree for death within a year, one row per node with its rule and risk.
 

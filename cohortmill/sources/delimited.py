@@ -9,7 +9,6 @@ from dataclasses import dataclass, fields, replace
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortmill.functions.values import any_of, named
@@ -129,8 +128,8 @@ class TextLayout:
 
     def _has_marked_values(self, spark: SparkSession, path: str) -> bool:
         as_text = replace(self, schema=StructType([StructField(name, StringType()) for name in self.schema.names]))
-        typed = [field.name for field in self.schema if field.dataType != StringType()]
-        return not as_text.read(spark, path).where(any_of(named(name) == _USUAL_NULL_MARKER for name in typed)).isEmpty()
+        marked = [named(field.name) == _USUAL_NULL_MARKER for field in self.schema if field.dataType != StringType()]
+        return not as_text.read(spark, path).where(any_of(marked)).isEmpty()
 
 
 def _first_records(lines: list[str], separator: str, escape: str) -> list[list[str]]:

@@ -111,7 +111,8 @@ def test_a_batch_of_one_patient_writes_only_that_patient(feed, tmp_path):
 
 def test_a_log_merges_only_its_small_parts_and_a_lookup_skips_most_of_it(spark, tmp_path):
     rows = spark.range(0, 400_000, numPartitions=1).selectExpr("string(hash(id)) AS patid")
-    log, one = BatchLog(spark, str(tmp_path), rows.schema, ["patid"], lambda rows: rows), spark.sql("SELECT '5' AS patid")
+    log = BatchLog(spark, str(tmp_path), rows.schema, ["patid"], lambda rows: rows)
+    one = spark.sql("SELECT '5' AS patid")
     for batch in (*range(9), 3):
         log.add(batch, one if batch else rows)
     assert log.read().count() == 400_008

@@ -24,7 +24,8 @@ HOME = {"fips_block_group_id_2020": "290010001001", "fips_tract_id_2020": "29001
 def test_sepsis_counts_from_the_day_of_the_last_result_to_two_days_later(spark, tmp_path):
     sepsis_on = {"before": 4, "same_day": 5, "two_days": 7, "three_days": 8, "after_fungal": 21, "first_result": 3}
     visits = [{"patid": patid, "encounterid": patid, "admit_date": "2023-03-01"} for patid in sepsis_on]
-    cultures = [(patid, "600-7", 5) for patid in sepsis_on] + [("after_fungal", "601-5", 20), ("first_result", "600-7", 3)]
+    cultures = [(patid, "600-7", 5) for patid in sepsis_on]
+    cultures += [("after_fungal", "601-5", 20), ("first_result", "600-7", 3)]
     drawn = {"lab_order_date": "2023-03-02", "specimen_date": "2023-03-02", "specimen_time": "08:00"}
     release = write_release(
         tmp_path,
@@ -62,7 +63,7 @@ def test_the_latest_midlife_value_counts_and_a_tie_goes_to_the_highest(spark, tm
     release = write_release(
         tmp_path,
         demographic=[{"patid": patid, "birth_date": "1950-06-30"} for patid in pressures],
-        vital=[{"patid": p, "measure_date": date, "systolic": value} for p in pressures for date, value in pressures[p]],
+        vital=[{"patid": p, "measure_date": date, "systolic": sbp} for p in pressures for date, sbp in pressures[p]],
         lab_result=[
             {"patid": patid, "lab_loinc": code, "result_num": value, "specimen_date": "2000-01-01"}
             for patid in pressures
@@ -73,7 +74,7 @@ def test_the_latest_midlife_value_counts_and_a_tie_goes_to_the_highest(spark, tm
             for code, date in [("1", "2000-01-01"), ("2", "1999-12-31")]
         ],
         death=[{"patid": "tied", "death_date": "2025-12-31"}, {"patid": "raised_early", "death_date": "2026-01-01"}],
-        ref_lookup=[{"list_name": "drug_class", "code": code, "label": kind} for code, kind in zip("12", ["AHD", "LLD"])],
+        ref_lookup=[{"list_name": "drug_class", "code": cui, "label": kind} for cui, kind in zip("12", ["AHD", "LLD"])],
     )
     assert rows_of(midlife_biomarker_study(spark, release)) == [
         ("raised_early", 40, None, 130, 6.5, 129.9, 0, 1, 1, 0, 0, 0, 0, "None", 0, 1),
@@ -175,8 +176,8 @@ def test_any_stored_table_is_described_and_modelled_by_chosen_variables(spark, m
     beta = textbook.logistic(textbook.design(rows, ["index_age", *flags]), rows.premat_dth).beta
     variables = {"table": name, "numeric": "index_age", "categorical": "med_cnt_grp"}
     for job in (study_outcome_models, logistic_odds_ratios):
-        found = frame(job(spark, folder, outcome="premat_dth", reference_levels="med_cnt_grp=None", **variables), "term")
-        assert_close(found.estimate[["intercept", "index_age", *flags]], beta, 1e-6)
+        found = job(spark, folder, outcome="premat_dth", reference_levels="med_cnt_grp=None", **variables)
+        assert_close(frame(found, "term").estimate[["intercept", "index_age", *flags]], beta, 1e-6)
     described = frame(table_one(spark, folder, stratum="med_cnt_grp", **variables), "variable", "level", "stratum")
     means = rows.groupby("med_cnt_grp").index_age.mean()
     assert_close(described["mean"]["index_age"][""][means.index], means)

@@ -214,5 +214,6 @@ def test_scaled_schoenfeld_residuals(spark, release, tmp_path):
     assert len(found) == 7 * len(deaths) and len(tests) == 9
     for j, term in enumerate(terms):
         own = found.loc["time_term"].loc[term]
-        assert_close(own.iloc[:, :4].T, [deaths.time, deaths.time.map(km_time), residuals[:, j], scaled[:, j]], 1e-5, 1e-6)
+        expected = [deaths.time, deaths.time.map(km_time), residuals[:, j], scaled[:, j]]
+        assert_close(own.iloc[:, :4].T, expected, 1e-5, 1e-6)
         assert_close(own.chi_square, tests["time_term", term])

@@ -74,7 +74,7 @@ def test_the_pruning_table_lists_the_best_tree_for_every_complexity(spark, relea
     least = {best(cp): cp for cp in sorted({max(cp, Fraction(1, 1000)) for cp in [0, *crossings]}, reverse=True)}
     chosen = best(Fraction(1, 100))
     assert len(least) > 2 and rows_of(tree_pruning_table(spark, release, tmp_path)) == sorted(
-        (splits, float(cp), errors[splits], errors[splits] / errors[0], splits == chosen) for splits, cp in least.items()
+        (size, float(cp), errors[size], errors[size] / errors[0], size == chosen) for size, cp in least.items()
     )
     assert read_output(tmp_path, "pruned_tree_rules").variable.count() == chosen
 

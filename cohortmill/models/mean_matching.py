@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.values import flag
-from cohortmill.operators.joins import HotKeys, lookup_join
+from cohortmill.operators.joins import HotKeys, dimension_join, lookup_join
 from cohortmill.operators.ordered import highest, running, total
 from cohortmill.operators.reshape import union_all
 from cohortmill.runtime import materialize
@@ -32,19 +32,28 @@ def match_donors(donors: DataFrame, receivers: DataFrame, nearest: int) -> DataF
     Both have a ``pool``, a ``prediction`` and a random long ``lot``. A row of donors stands for ``count`` of them with
     the same ``value``, and every pool needs one. The result depends on the rows alone, not on how they are split.
     """
-    drawn = _draw_ranks(donors.groupBy(*_LEVEL).agg(F.sum("count").alias("size")), receivers, nearest)
-    hot = HotKeys(donors.select(*_LEVEL).union(drawn.select(*_LEVEL)), _LEVEL)
-    ranked = running(donors, _LEVEL, ["value", "lot"], before={"rank": total("count")}, hot=hot)
-    # Donors have no lot from here on, which sorts them ahead of the receivers who drew their first rank.
-    queue = union_all([ranked.select(*_LEVEL, "rank", F.struct("rank", "value").alias("offer")), drawn])
-    matched = running(queue, _LEVEL, ["rank", "lot"], before={"donor": highest("offer")}, hot=hot)
+    drawn = _draw_ranks(donors, receivers, nearest)
+    wanted = dimension_join(donors, drawn.select(*_LEVEL).distinct(), _LEVEL, "left_semi")
+    queue = union_all([wanted, drawn])
+    hot, is_donor = HotKeys(queue, _LEVEL), F.col("count").isNotNull()
+    # A donor takes the first of its ranks and gives up its lot, which sorts it ahead of all who drew one of them.
+    ranked = running(queue, _LEVEL, ["value", "lot"], before={"first": total("count")}, hot=hot).select(
+        *_LEVEL,
+        "row",
+        F.coalesce("rank", "first").alias("rank"),
+        F.when(~is_donor, F.col("lot")).alias("lot"),
+        F.when(is_donor, F.struct("first", "value")).alias("offer"),
+    )
+    matched = running(ranked, _LEVEL, ["rank", "lot"], before={"donor": highest("offer")}, hot=hot)
     return matched.where(F.col("offer").isNull()).select("row", "donor.value")
 
 
-def _draw_ranks(levels: DataFrame, receivers: DataFrame, nearest: int) -> DataFrame:
+def _draw_ranks(donors: DataFrame, receivers: DataFrame, nearest: int) -> DataFrame:
     """The receivers, each with the ``prediction`` of the level that it drew and its ``rank`` among those donors."""
     is_level, gap = F.col("size").isNotNull(), ["pool", "number"]
-    line = running(union_all([levels, receivers]), ["pool"], ["prediction", "lot"], {"number": total(flag(is_level))})
+    levels = donors.groupBy(*_LEVEL).agg(F.sum("count").alias("size"))
+    hot, passed = HotKeys(donors.select("pool").union(receivers.select("pool")), ["pool"]), total(flag(is_level))
+    line = running(union_all([levels, receivers]), ["pool"], ["prediction", "lot"], before={"number": passed}, hot=hot)
     line = materialize(line)
     around = F.explode(F.sequence(F.col("number") - nearest, F.col("number") + nearest - 1)).alias("near")
     neighbours = (

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one patient, code or stratum holds a large share of the rows."""
 
 import math
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,6 +24,9 @@ _MAX_HOT_KEYS = 2048
 # With so many counters per possible hot key, a count is off by less than a fifth of what makes a key hot.
 _TRACKED_PER_HOT_KEY = 16
 
+# The tasks' counters are merged by one task per so many partitions, and by at most so many.
+_MERGERS = 256
+
 _LARGEST_DIMENSION_BYTES = 16 * 2**20
 
 
@@ -58,13 +62,20 @@ class HotKeys:
 
     @cached_property
     def ways_by_hash(self) -> dict[int, int]:
-        """Into how many parts to split each hot key, in proportion to its rows."""
+        """Into how many parts to split each hot key, in proportion to its rows. A small table has none."""
+        if fits_broadcast(self.rows):
+            return {}
         partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         most = min(2 * partitions, _MAX_HOT_KEYS)
         commonest = F.expr(f"approx_top_k(key, {most}, {_TRACKED_PER_HOT_KEY * most})")
-        size, counts = self.rows.select(F.xxhash64(*self.on).alias("key")).agg(F.count("*"), commonest).first()
+        merger = F.spark_partition_id() % min(math.ceil(partitions / _MERGERS), _MERGERS)
+        keys = self.rows.select(F.xxhash64(*self.on).alias("key"), merger.alias("merger"))
+        size, counts = 0, Counter()
+        for _, own_size, own_counts in keys.groupBy("merger").agg(F.count("*"), commonest).collect():
+            size += own_size
+            counts.update(dict(own_counts))
         parts = min(_WAYS_PER_PARTITION * partitions, _MAX_WAYS)
-        return {key: math.ceil(parts * count / size) for key, count in counts if count > max(size / most, 1)}
+        return {key: math.ceil(parts * count / size) for key, count in counts.items() if count > max(size / most, 1)}
 
     @property
     def is_hot(self) -> Column:

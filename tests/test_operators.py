@@ -39,10 +39,11 @@ def test_running_aggregates_equal_cumulative_sums(skewed, either_plan):
         assert_close(group["all"], group.value.sum())
 
 
-def test_slicing_only_the_hot_groups_gives_the_same_aggregates(skewed, either_plan):
+def test_slicing_only_the_hot_groups_gives_the_same_aggregates(spark, skewed, either_plan):
     accumulators = {"sum": total("value")}, {"min": lowest("value")}, {"all": total("value")}
     hot = joins.HotKeys(skewed, ["key"])
-    assert len(hot.ways_by_hash) == 2
+    with settings(spark, AS_IF_LARGE):
+        assert len(hot.ways_by_hash) == 2
     sliced, mixed = (rows_of(running(skewed, ["key"], ["id"], *accumulators, hot=keys)) for keys in (None, hot))
     assert mixed == sliced
 

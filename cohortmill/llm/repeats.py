@@ -5,7 +5,8 @@
 2. Splitters sampled from the suffixes partition them into buckets by their leading bytes. Ties are broken by document
    and position, so a string that half the corpus holds spreads over many buckets.
 3. Each bucket sorts its suffixes by multikey quicksort and finds the repeats among them (``suffixes.py``).
-4. The windows of the first and last suffixes of the buckets are compared across the boundaries.
+4. Where a bucket's first or last leading bytes may go on in its neighbours, the first holder of each window is
+   compared across the boundaries.
 
 Every removal rests on a comparison of the bytes themselves.
 """
@@ -16,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,16 @@ from cohortmill.llm.arrays import (
     run_offsets,
     small_batches,
 )
-from cohortmill.llm.suffixes import MAX_WIDTH, find_stretches, leading_bytes, leading_hashes, sort_bucket
+from cohortmill.llm.suffixes import (
+    MAX_WIDTH,
+    find_stretches,
+    is_later,
+    leading_bytes,
+    leading_hashes,
+    multikey_ranks,
+    sort_bucket,
+)
 from cohortmill.llm.tables import store, texts_of, whole_text
-from cohortmill.operators.joins import lookup_join
 from cohortmill.operators.reshape import union_all
 
 WIDTH = 50
@@ -43,6 +52,7 @@ _MOST_BUCKETS_PER_WAVE = 100_000
 # Spans travel in blocks, one per batch and destination, which costs a fraction of one row each. A ``key`` stands for
 # a document. It is the hash of its id, which no other id has, and covers the text too where ids are not unique.
 _SPANS = "destination int, key array<long>, start array<int>, length array<int>"
+_WINDOWS = f"{_SPANS}, doc_id array<long>, text array<binary>"
 _PASSAGES = "doc_id long, key long, start int, text binary, suffixes long"
 _SUFFIXES = "doc_id long, key long, start int, lead short, text binary"
 
@@ -107,7 +117,7 @@ def _with_spans(docs: DataFrame, width: int, bucket_suffixes: int) -> DataFrame:
         store(_sort_buckets(suffixes, width, destinations))
         for suffixes in _partitioned_suffixes(passages, width, bucket_suffixes, total_bytes)
     )
-    across = _compare_across_boundaries(found.select(F.inline("at_boundary")), width, destinations)
+    across = _compare_across_boundaries(found.select(F.inline("windows")), width, destinations)
     spans = store(_per_document(found.select(F.inline("spans")).unionByName(across)))
 
     marked = docs.select(key, F.struct("*").alias("row")).join(spans, "key", "left")
@@ -123,7 +133,7 @@ def _spans_of_repeated_anchors(texts: DataFrame, width: int, destinations: int)
             data, offsets = flat_bytes(batch["text"])
             for found in find_stretches(data, offsets, width):
                 spans = batch["key"].to_numpy()[found.text], found.start - offsets[found.text], found.stop - found.start
-                yield from _hash_blocks(leading_hashes(data, found.anchor, width), *spans, destinations)
+                yield from _hash_blocks(leading_hashes(data, found.anchor, leading_bytes(width)), *spans, destinations)
 
     def keep_repeated(blocks: pa.Table) -> pa.Table:
         hashes, *spans = _unpack(blocks, "hash", "key", "start", "length")
@@ -180,8 +190,8 @@ def _partitioned_suffixes(passages: DataFrame, width: int, per_bucket: int, wave
     They overlap, so together they can be several times the size of the corpus. They come in waves of about
     ``wave_bytes``, of which only one is on disk at a time. Equal leading bytes are in the same wave.
     """
-    count, cores = passages.agg(F.sum("suffixes")).first()[0] or 1, passages.sparkSession.sparkContext.defaultParallelism
-    bucket_bytes = per_bucket * 1.25 * width
+    count = passages.agg(F.sum("suffixes")).first()[0] or 1
+    cores, bucket_bytes = passages.sparkSession.sparkContext.defaultParallelism, per_bucket * 1.25 * width
     waves = math.ceil(count / per_bucket / min(max(wave_bytes / bucket_bytes, cores), _MOST_BUCKETS_PER_WAVE))
     buckets = max(math.ceil(count / per_bucket / waves), cores)
     leading = F.substring("text", F.col("lead") + 1, leading_bytes(width))
@@ -194,7 +204,7 @@ def _suffixes(passages: Batches, width: int, wave: int, waves: int) -> Batches:
     for batch in small_batches(passages):
         data, offsets = flat_bytes(batch["text"])
         for found in find_stretches(data, offsets, width, at_once=2**14):
-            in_wave = leading_hashes(data, found.anchor, width) % waves == wave
+            in_wave = leading_hashes(data, found.anchor, leading_bytes(width)) % waves == wave
             text, start, stop, anchor = (values[in_wave] for values in found)
             yield pa.record_batch(
                 {
@@ -208,36 +218,50 @@ def _suffixes(passages: Batches, width: int, wave: int, waves: int) -> Batches:
 
 
 def _sort_buckets(suffixes: DataFrame, width: int, destinations: int) -> DataFrame:
-    """One row per bucket, with the repeated ``spans`` that it found and its suffixes ``at_boundary``."""
+    """One row per bucket, with blocks of the repeated ``spans`` that it found and of the ``windows`` that stay open."""
 
     def sort(batches: Batches) -> Batches:
         if held := list(batches):
             bucket = pa.concat_batches(held)
             held.clear()
             doc_id, key, start, lead = (bucket[name].to_numpy() for name in ("doc_id", "key", "start", "lead"))
-            found = sort_bucket(*flat_bytes(bucket["text"]), lead, doc_id, width)
-            spans = _span_blocks(key[found.row], start[found.row] + found.start, found.stop - found.start, destinations)
-            results = {"spans": spans, "at_boundary": bucket.take(found.at_boundary)}
-            yield pa.record_batch({name: list_array(r.to_struct_array(), [0, len(r)]) for name, r in results.items()})
+            data, offsets = flat_bytes(bucket["text"])
+            repeats, (rows, skips, _) = sort_bucket(data, offsets, lead, doc_id, width)
+            windows = sliding_window_view(data, width)[offsets[rows] + skips]
+            spans = key[repeats.row], start[repeats.row] + repeats.start, repeats.length
+            found = {
+                "spans": _span_blocks(*spans, destinations),
+                "windows": _window_blocks(windows, doc_id[rows], key[rows], start[rows] + skips, destinations),
+            }
+            yield pa.record_batch({name: list_array(b.to_struct_array(), [0, len(b)]) for name, b in found.items()})
 
-    return suffixes.mapInArrow(sort, f"spans array<struct<{_SPANS}>>, at_boundary array<struct<{_SUFFIXES}>>")
+    return suffixes.mapInArrow(sort, f"spans array<struct<{_SPANS}>>, windows array<struct<{_WINDOWS}>>")
 
 
-def _compare_across_boundaries(suffixes: DataFrame, width: int, destinations: int) -> DataFrame:
-    """The windows of these suffixes that a smaller doc_id also has, on whichever side of a boundary."""
-    skip = F.explode(F.sequence(F.lit(0), F.octet_length("text") - width))
-    windows = suffixes.withColumn("skip", skip).selectExpr(
-        "doc_id", "key", "start + skip AS start", f"substring(text, skip + 1, {width}) AS window"
-    )
-    firsts = windows.groupBy("window").agg(F.min("doc_id").alias("first"))
-    later = lookup_join(windows, firsts, ["window"]).where("doc_id > first")
+def _window_blocks(
+    windows: np.ndarray, doc_id: np.ndarray, key: np.ndarray, start: np.ndarray, destinations: int
+) -> pa.RecordBatch:
+    """Send windows to where their equals go. Overlapping occurrences in one document travel as one span."""
+    width, ranks = windows.shape[1], multikey_ranks(np.hstack([windows, key[:, None].view(np.uint8)]))
+    example = np.empty_like(ranks)
+    example[ranks] = np.arange(len(ranks))
+    rank, start, length = _merged(ranks, start, np.full(len(ranks), width))
+    windows, doc_id, key = (values[example[rank]] for values in (windows, doc_id, key))
+    offsets = np.arange(len(windows) + 1) * width
+    destination = leading_hashes(windows.ravel(), offsets[:-1], width) % destinations
+    return _blocks(destination, key, start, length, doc_id=doc_id, text=binary_array(windows.ravel(), offsets))
+
+
+def _compare_across_boundaries(windows: DataFrame, width: int, destinations: int) -> DataFrame:
+    """The spans of those open windows that a smaller doc_id holds in another bucket."""
 
-    def pack(batches: Batches) -> Batches:
-        for batch in batches:
-            key, start = batch["key"].to_numpy(), batch["start"].to_numpy()
-            yield _span_blocks(key, start, np.full(len(key), width), destinations)
+    def compare(blocks: pa.Table) -> pa.Table:
+        doc_id, *spans = _unpack(blocks, "doc_id", "key", "start", "length")
+        data, _ = flat_bytes(blocks["text"].combine_chunks().flatten())
+        later = is_later(multikey_ranks(data.reshape(-1, width)), doc_id)
+        return pa.table(_span_blocks(*(values[later] for values in spans), destinations))
 
-    return later.select("key", "start").mapInArrow(pack, _SPANS)
+    return windows.groupBy("destination").applyInArrow(compare, _SPANS)
 
 
 def _per_document(blocks: DataFrame) -> DataFrame:
@@ -282,12 +306,12 @@ def _span_blocks(key: np.ndarray, start: np.ndarray, length: np.ndarray, destina
 
 
 def _blocks(
-    destination: np.ndarray, key: np.ndarray, start: np.ndarray, length: np.ndarray, **more: np.ndarray
+    destination: np.ndarray, key: np.ndarray, start: np.ndarray, length: np.ndarray, **more: np.ndarray | pa.Array
 ) -> pa.RecordBatch:
     order = np.sort(destination.astype(np.int64) << 32 | np.arange(len(key))) & 2**32 - 1
     runs = run_offsets(destination[order])
     columns = {"key": key, "start": start.astype(np.int32), "length": length.astype(np.int32), **more}
-    lists = {name: list_array(values[order], runs) for name, values in columns.items()}
+    lists = {name: list_array(values.take(order), runs) for name, values in columns.items()}
     return pa.record_batch({"destination": destination[order[runs[:-1]]].astype(np.int32), **lists})
 
 

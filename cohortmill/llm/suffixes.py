@@ -71,9 +71,9 @@ def _words(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
 
 
-def leading_hashes(data: np.ndarray, anchors: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of the leading bytes of the suffix at each of the ascending anchors."""
-    leading, hashes = leading_bytes(width), np.zeros(len(anchors), np.uint64)
+def leading_hashes(data: np.ndarray, anchors: np.ndarray, leading: int) -> np.ndarray:
+    """A 64-bit hash of so many leading bytes of the suffix at each of the ascending anchors."""
+    hashes = np.zeros(len(anchors), np.uint64)
     first = anchors.min(initial=len(data))
     words = _words(data[first : anchors.max(initial=0) + leading])
     for skip in range(0, leading, 8):
@@ -110,48 +110,51 @@ def multikey_ranks(strings: np.ndarray, within: np.ndarray | None = None) -> np.
         depth = np.concatenate([depth, depth + 1, depth])
 
 
-class Repeats(NamedTuple):
-    """What sorting a bucket shows: repeated spans within its stretches, and the stretches that it cannot settle."""
+class Spans(NamedTuple):
+    """Runs of bytes, each by the row of its stretch and its place in there."""
 
     row: np.ndarray
     start: np.ndarray
-    stop: np.ndarray
-    at_boundary: np.ndarray
+    length: np.ndarray
 
 
-def sort_bucket(data: np.ndarray, offsets: np.ndarray, lead: np.ndarray, doc_id: np.ndarray, width: int) -> Repeats:
+def sort_bucket(
+    data: np.ndarray, offsets: np.ndarray, lead: np.ndarray, doc_id: np.ndarray, width: int
+) -> tuple[Spans, Spans]:
     """Find the windows that a smaller doc_id also has, among stretches whose anchors lie ``lead`` bytes into them.
 
     The suffixes are sorted by their leading bytes. Those that tie are sorted by their whole stretches, which settles
-    the inside of long repeats at once, and those that still compete are sorted window by window. The lowest and the
-    highest leading bytes may go on in the neighbouring buckets.
+    the inside of long repeats at once, and those that still compete are sorted window by window.
+
+    Returns the repeats, and the windows that stay open: the lowest and the highest leading bytes may go on in the
+    neighbouring buckets, where a window's first holder here may have a rival.
     """
     leading, length = leading_bytes(width), np.diff(offsets)
     longest = 2 * width - leading
     strings, anchor = sliding_window_view(np.pad(data, (0, longest)), longest), offsets[:-1] + lead
 
     group = multikey_ranks(strings[anchor, :leading])
-    rows = np.argsort(group)
-    rows = rows[_is_contested(group[rows], doc_id[rows])]
+    in_order = np.argsort(group)
+    rows = in_order[_is_contested(group[in_order], doc_id[in_order])]
     stretches = strings[offsets[rows]] * (np.arange(longest) < length[rows, None])
     stretches = np.hstack([stretches, length[rows, None].astype(">u2").view(np.uint8)])
-    is_copy = _is_later(multikey_ranks(stretches, group[rows]), doc_id[rows])
+    is_copy = is_later(multikey_ranks(stretches, group[rows]), doc_id[rows])
     copies = rows[is_copy]
-    found = [(copies, np.zeros_like(copies), length[copies])]
+    repeats, open_windows = [(copies, np.zeros_like(copies), length[copies])], []
 
     at_boundary = (group == 0) | (group == group.max())
-    at_boundary[copies] = False
-    rows = rows[~is_copy & ~at_boundary[rows]]
-    rows = rows[_is_contested(group[rows], doc_id[rows])]
+    competes, rows = at_boundary.copy(), rows[~is_copy]
+    competes[rows[_is_contested(group[rows], doc_id[rows])]], competes[copies] = True, False
+    rows = in_order[competes[in_order]]
     for back in range(width - leading + 1):
         holders = rows[(lead[rows] >= back) & (lead[rows] - back + width <= length[rows])]
-        ranks = multikey_ranks(strings[anchor[holders] - back, :width], group[holders])
-        later = holders[_is_later(ranks, doc_id[holders])]
-        found.append((later, lead[later] - back, lead[later] - back + width))
-    return Repeats(*map(np.concatenate, zip(*found)), np.flatnonzero(at_boundary))
+        later = is_later(multikey_ranks(strings[anchor[holders] - back, :width], group[holders]), doc_id[holders])
+        for found, chosen in (repeats, holders[later]), (open_windows, holders[~later & at_boundary[holders]]):
+            found.append((chosen, lead[chosen] - back, np.full(len(chosen), width)))
+    return Spans(*map(np.concatenate, zip(*repeats))), Spans(*map(np.concatenate, zip(*open_windows)))
 
 
-def _is_later(rank: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+def is_later(rank: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
     """Whether a row of the same rank has a smaller doc_id."""
     first = np.full(rank.max(initial=0) + 1, np.iinfo(np.int64).max)
     np.minimum.at(first, rank, doc_id)
@@ -160,4 +163,4 @@ def _is_later(rank: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
 
 def _is_contested(rank: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
     """Whether the rows of the same rank come from more than one document."""
-    return np.bincount(rank, _is_later(rank, doc_id))[rank] > 0
+    return np.bincount(rank, is_later(rank, doc_id))[rank] > 0

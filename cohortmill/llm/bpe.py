@@ -21,16 +21,12 @@ from pyspark.sql import DataFrame
 from cohortmill.llm.arrays import binary_array, flat_lists, list_array, offsets_of, portions, small_batches
 from cohortmill.llm.tables import per_worker, texts_of
 from cohortmill.llm.tokenization import TokenizerFile
-from cohortmill.llm.words import WordCache, is_literal, steps_of
+from cohortmill.llm.words import BYTE_SYMBOLS, WordCache, is_literal, steps_of
 
 _NONE = -1
 _MAX_PAIRS = 2**19
 _DECODED_AT_ONCE = 2**18
 
-# A byte-level vocabulary writes printable bytes as themselves, and the others as the characters from U+0100 on.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_UNPRINTABLE_BYTE_OF = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=0x100))
-
 
 class BacktrackingEncoder:
     """Encodes one byte-level word under the merges of a tokenizer file's ``model``."""
@@ -39,9 +35,8 @@ class BacktrackingEncoder:
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix")
         # No byte-level symbol is a space, so one can stand for the end of the word.
         self._word_end = " " if suffix else ""
-        symbols = [chr(code) for code in (*_PRINTABLE, *_UNPRINTABLE_BYTE_OF)]
-        spellings = {vocabulary[symbol]: symbol for symbol in symbols}
-        spellings |= {vocabulary[symbol + suffix]: symbol + self._word_end for symbol in symbols if suffix}
+        spellings = {vocabulary[symbol]: symbol for symbol in BYTE_SYMBOLS}
+        spellings |= {vocabulary[symbol + suffix]: symbol + self._word_end for symbol in BYTE_SYMBOLS if suffix}
         self._rank_of_merge: dict[tuple[int, int], int] = {}
         self._origin = dict.fromkeys(spellings, (_NONE, _NONE, _NONE))
         for rank, merge in enumerate(model["merges"]):
@@ -130,7 +125,7 @@ class Codec:
         longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
         self._around_added = re.compile(f"({longest_first or '(?!)'})")
         self._encoder = BacktrackingEncoder(definition["model"])
-        self.encode = WordCache(definition, lambda words: list(map(self._encode_text, words))).encode
+        self.encode = WordCache(definition, self._encode_text).encode
 
         self._decodes_bytes = definition["decoder"] is not None
         spelled = {token: self._spell(name) for name, token in definition["model"]["vocab"].items()}
@@ -141,7 +136,7 @@ class Codec:
 
     def _spell(self, name: str) -> bytes:
         is_byte_level = self._decodes_bytes and name not in self._added
-        return name.translate(_UNPRINTABLE_BYTE_OF).encode("latin-1") if is_byte_level else name.encode()
+        return bytes(map(BYTE_SYMBOLS.index, name)) if is_byte_level else name.encode()
 
     def _encode_text(self, text: str) -> list[int]:
         ids = []

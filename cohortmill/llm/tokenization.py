@@ -1,8 +1,10 @@
 """Tokenizer files, and their libraries applied to columns of text."""
 
+import codecs
 import hashlib
 import json
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -15,13 +17,16 @@ from pyspark.sql import SparkSession
 
 from cohortmill.llm.arrays import flat_lists
 from cohortmill.llm.tables import per_worker
-from cohortmill.llm.words import WordCache
+from cohortmill.llm.words import BYTE_SYMBOLS, WordCache, leaves_letters_to_model
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 
 _LARGEST_FILE_BYTES = 64 * 2**20
 
+# Latin or Cyrillic letters, with what may stand around them in a cached word. Each group is split off on its own.
+_PLAIN_WORD = re.compile(r"(\n?)( ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f\u0400-\u0481]+)([.,]?)")
+
 Encoder = Callable[[pa.Array], pa.ListArray]
 
 
@@ -55,16 +60,21 @@ class TokenizerFile:
 
 
 def json_encoder(contents: bytes) -> Encoder:
-    """The tokenizers library behind a cache of words, on one thread because a task has one core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    """The tokenizers library behind a cache of words."""
     library = tokenizers.Tokenizer.from_buffer(contents)
     library.no_truncation()
     library.no_padding()
+    definition, tokenize = json.loads(contents), library.model.tokenize
+    has_short_cut = leaves_letters_to_model(definition)
 
-    def encode_words(words: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in library.encode_batch_fast(words, add_special_tokens=False)]
+    def encode_word(word: str) -> list[int]:
+        # Two thirds of the library's time go into splitting and tracking offsets, which a plain word does not need.
+        if has_short_cut and (plain := _PLAIN_WORD.fullmatch(word)):
+            parts = [codecs.charmap_decode(part.encode(), "strict", BYTE_SYMBOLS)[0] for part in plain.groups() if part]
+            return [token.id for part in parts for token in tokenize(part)]
+        return library.encode(word, add_special_tokens=False).ids
 
-    return WordCache(json.loads(contents), encode_words).encode
+    return WordCache(definition, encode_word).encode
 
 
 def _piece_encoder(contents: bytes) -> Encoder:

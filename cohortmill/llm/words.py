@@ -4,7 +4,7 @@ A BPE tokenizer first splits a text by a pattern and never merges across the spl
 that pattern is certain to split it, and the ids of the parts, laid end to end, are the ids of the whole.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,10 @@ from cohortmill.llm.arrays import binary_array, flat_bytes, flat_lists, list_arr
 CACHE_BYTES = 48 * 2**20
 _ENCODED_AT_ONCE = 2**16
 
+# A byte-level vocabulary writes printable bytes as themselves, and the others as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SYMBOLS = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _WORD_SPLIT = {
     "type": "Split",
@@ -60,20 +64,29 @@ def _byte_classes(definition: Mapping) -> np.ndarray:
     return classes * np.uint8(is_safe)
 
 
+def leaves_letters_to_model(definition: Mapping) -> bool:
+    """Whether a run of letters, with the space before it, reaches the tokenizer's model whole and unchanged."""
+    return (
+        _byte_classes(definition).any()
+        and (definition["normalizer"], definition["pre_tokenizer"]) == (None, {**_BYTE_LEVEL, "use_regex": True})
+        and not any(token["content"].isalpha() for token in definition["added_tokens"])
+    )
+
+
 def is_literal(added_token: Mapping) -> bool:
     """Whether an added token matches just its own characters, whatever stands around them."""
     return not any(added_token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
 
 
 class WordCache:
-    """Encodes texts by cutting them into words and calling ``encode_words`` only for words not seen before.
+    """Encodes texts by cutting them into words and calling ``encode_word`` only for those not seen before.
 
     The cache starts afresh once it outgrows ``CACHE_BYTES``.
     """
 
-    def __init__(self, definition: Mapping, encode_words: Callable[[list[str]], Iterable[Sequence[int]]]):
+    def __init__(self, definition: Mapping, encode_word: Callable[[str], list[int]]):
         self._classes = _byte_classes(definition)
-        self._encode_words = encode_words
+        self._encode_word = encode_word
         self._clear()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -110,7 +123,7 @@ class WordCache:
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         encoded = [
-            pa.array(self._encode_words(new[part].cast(pa.string()).to_numpy(False).tolist()), self._ids.type)
+            pa.array(list(map(self._encode_word, new[part].cast(pa.string()).to_numpy(False))), self._ids.type)
             for part in portions(pc.binary_length(new).to_numpy(), _ENCODED_AT_ONCE)
         ]
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])

@@ -8,6 +8,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.functions.values import or_else
 from cohortmill.llm.components import component_leaders
 from cohortmill.llm.hamming import hamming_links
 from cohortmill.llm.tables import store, whole_text
@@ -68,13 +69,12 @@ def drop_near_duplicates(
     It is the one with the smallest doc_id. Null ids come last, and rows with equal ids are ordered by a hash.
     """
     row = F.struct("*")
-    member = F.struct(
-        F.col("doc_id").isNull().alias("lacks_id"), "doc_id", F.xxhash64(row.cast("string")).alias("content")
-    ).alias("member")
-    members = store(docs.select(member, simhash("text", shingle_words).alias("node")))
-    kept = store(_leaders(members, max_distance).select(F.col("leader").alias("member")).distinct())
-    rows = docs.select(member, row.alias("row")).dropDuplicates(["member"])
-    return rows.join(kept, "member", "left_semi").select("row.*")
+    order = {"lacks_id": F.isnull("doc_id"), "id": or_else("doc_id", 0), "content": F.xxhash64(row.cast("string"))}
+    key = [value.alias(name) for name, value in order.items()]
+    members = store(docs.select(F.struct(*key).alias("member"), simhash("text", shingle_words).alias("node")))
+    kept = store(_leaders(members, max_distance).select("leader.*").distinct())
+    rows = docs.select(*key, row.alias("row")).dropDuplicates(list(order))
+    return rows.join(kept, list(order), "left_semi").select("row.*")
 
 
 def _leaders(members: DataFrame, max_distance: int) -> DataFrame:

@@ -11,8 +11,8 @@ import xxhash
 
 from cohortmill.llm.hamming import Tries, hamming_links
 from cohortmill.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpus import documents, odd_docs, smallest_reachable
-from tests.support import rows_of
+from tests.llm.corpus import documents, odd_docs, plan_of, smallest_reachable
+from tests.support import AS_IF_LARGE, rows_of, settings
 
 
 def plain_simhash(text):
@@ -70,7 +70,9 @@ def test_odd_documents_get_their_fingerprints_and_groups(spark, either_plan):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     (docs, _, firsts), table = expected_groups(odd_docs()), documents(spark, odd_docs())
-    kept = drop_near_duplicates(table)
+    with settings(spark, AS_IF_LARGE):
+        kept = drop_near_duplicates(table)
+        assert plan_of(kept).count("Exchange") == 2
     assert kept.columns == table.columns
     assert Counter(rows_of(kept, "doc_id", "text", "row")) == Counter((*docs[first], "row") for first in set(firsts))
 

@@ -68,11 +68,10 @@ def als_augmented_study(
     release, workspace = Release(spark, source), Workspace(spark, output)
     study = _mortality_study(release, workspace, study_end)
     cohort = study.select("patid", F.col("dx_date1").alias("index_date"))
-    body_size, support, *_ = concurrently(
+    body_size, (support, _), _ = concurrently(
         spark,
         lambda: workspace.save("als_body_size", _body_size(release, cohort), _PATIENT),
-        lambda: workspace.save("als_support", _support(release, cohort), _PATIENT),
-        lambda: workspace.save("als_comorbidity_index", _comorbidities(release, cohort), _PATIENT),
+        lambda: workspace.save_all(_coded_covariates(release, cohort), _PATIENT),
         lambda: workspace.save("als_baseline_function", _function_ratings(release, cohort), _PATIENT),
     )
     augmented = assemble(study, body_size, support)
@@ -138,7 +137,7 @@ def als_riluzole_orders(spark: SparkSession, source: str, output: str | None = N
 def als_comorbidity_index(spark: SparkSession, source: str) -> DataFrame:
     """Each ALS patient's weighted comorbidity score and 17 condition flags, from diagnoses up to the index date."""
     release = Release(spark, source)
-    return _comorbidities(release, materialize(_confirmed(release)))
+    return _comorbidities(release, materialize(_confirmed(release)), _diagnoses(release))
 
 
 def als_baseline_function(spark: SparkSession, source: str) -> DataFrame:
@@ -187,16 +186,29 @@ def _body_size(release: Release, cohort: DataFrame) -> DataFrame:
     return phenotypes.with_body_size(cohort, "index_date", release["vital"]).drop("index_date")
 
 
-def _support(release: Release, cohort: DataFrame) -> DataFrame:
-    diagnoses = phenotypes.coded_events(release["diagnosis"], "dx")
+def _diagnoses(release: Release) -> DataFrame:
+    return phenotypes.coded_events(release["diagnosis"], "dx")
+
+
+def _coded_covariates(release: Release, cohort: DataFrame) -> dict[str, DataFrame]:
+    """The support and comorbidity tables. One scan of the diagnoses keeps those on either code list."""
+    code = ["code", "code_type"]
+    codes = release.code_list("endpoint").union(release.code_list("comorbidity")).select(code)
+    listed = materialize(dimension_join(narrow_to(_diagnoses(release), cohort), codes, code, "left_semi"))
+    return {
+        "als_support": _support(release, cohort, listed),
+        "als_comorbidity_index": _comorbidities(release, cohort, listed),
+    }
+
+
+def _support(release: Release, cohort: DataFrame, diagnoses: DataFrame) -> DataFrame:
     events = narrow_to(diagnoses.union(phenotypes.coded_events(release["procedure_event"], "px")), cohort)
     last_dates = phenotypes.last_mapped_dates(events, release.code_list("endpoint"), SUPPORT_LABELS)
     flags = [flag(days_between(name, "index_date") <= LOOKBACK_DAYS).alias(name) for name in SUPPORT_LABELS]
     return assemble(cohort, last_dates).select("patid", *flags)
 
 
-def _comorbidities(release: Release, cohort: DataFrame) -> DataFrame:
-    diagnoses = phenotypes.coded_events(release["diagnosis"], "dx")
+def _comorbidities(release: Release, cohort: DataFrame, diagnoses: DataFrame) -> DataFrame:
     return phenotypes.comorbidity_index(cohort, diagnoses, release.code_list("comorbidity"), COMORBIDITY_FLAGS)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.operators.describe import normal_scores
 from cohortmill.operators.joins import HotKeys
+from cohortmill.plans.studies.als import als_augmented_study
 from cohortmill.plans.studies.biomarkers import biomarker_long
 from cohortmill.plans.warehouse.measurements import weight_gap_filling
 from tests.support import AS_IF_LARGE, day, plans_of, sample_release, settings, write_release
@@ -24,6 +25,11 @@ def test_the_stacked_biomarkers_scan_the_vitals_twice(spark):
     assert len(re.findall(r"Location: .*/vital\.parquet", plans)) == 2
 
 
+def test_the_augmented_study_scans_the_diagnoses_once_for_its_cohort_and_once_for_its_covariates(spark):
+    plans = plans_of(spark, lambda: als_augmented_study(spark, sample_release("sf0.001")))
+    assert len(re.findall(r"Location: .*/diagnosis\.parquet", plans)) == 2
+
+
 def test_ordinary_patients_are_shuffled_once_to_fill_their_gaps(spark, tmp_path):
     vitals = [{"patid": str(i % 100), "measure_date": day("2020-01-01", i), "wt": i % 3 or None} for i in range(900)]
     release = write_release(tmp_path, vital=vitals)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortmill.operators.reshape import union_labelled
 from cohortmill.runtime import concurrently
 from cohortmill.sources.delimited import read_delimited, write_delimited
+from cohortmill.sources.filesystem import publish
 from cohortmill.sources.release import Release
 from cohortmill.sources.workspace import Workspace
 
@@ -21,7 +22,7 @@ def analytic_set_file_roundtrip(spark: SparkSession, source: str, output: str |
     table, workspace = Release(spark, source).whole("analytic_set"), Workspace(spark, output)
 
     def through_text(name: str, separator: str) -> DataFrame:
-        write_delimited(table, workspace.claim(name), separator, mode="overwrite")
+        publish(spark, workspace.claim(name), partial(write_delimited, table, separator=separator))
         return read_delimited(spark, workspace.path(name), table.schema, separator)
 
     exports = {

@@ -58,7 +58,7 @@ class BatchLog:
         return self.spark.read.schema(self.schema).parquet(*map(self._path, parts))
 
     def _write(self, part: Part, rows: DataFrame) -> Part:
-        rows.sortWithinPartitions(*self.key).write.parquet(self._path(part), mode="overwrite")
+        filesystem.publish(self.spark, self._path(part), rows.sortWithinPartitions(*self.key).write.parquet)
         return part
 
     def _size(self, part: Part) -> int:

@@ -7,15 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.sources import filesystem
 
-# Copies kept in rotation: the current one, the one before it for slow readers, and the one being written.
-_COPIES = 3
-
 
 class CurrentTable:
     """A Parquet table with one writer, whose updates are all-or-nothing and applied at most once.
 
     An update is written beside the current copy, and takes effect when an empty marker file that names its
-    load appears. A stop before that leaves the old table in force.
+    load appears. A stop before that leaves the old table in force. Earlier copies are kept, so a slow reader can finish.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -39,11 +36,11 @@ class CurrentTable:
         if load in applied:
             return
         version = len(applied) + 1
-        update(self._read(version - 1)).write.parquet(self._copy(version), mode="overwrite")
+        filesystem.publish(self.spark, self._copy(version), update(self._read(version - 1)).write.parquet)
         filesystem.create_marker(self.spark, f"{self.folder}/applied/{version:010d}-{load}")
 
     def _read(self, version: int) -> DataFrame | None:
         return self.spark.read.parquet(self._copy(version)) if version else None
 
     def _copy(self, version: int) -> str:
-        return f"{self.folder}/copy{version % _COPIES}"
+        return f"{self.folder}/version-{version:010d}"

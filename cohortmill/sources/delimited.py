@@ -30,9 +30,9 @@ _DIALECT = {
 }
 
 
-def write_delimited(rows: DataFrame, path: str, separator: str = ",", mode: str = "error") -> None:
-    """Write one file per partition, each with a header. ``mode`` is Spark's save mode."""
-    rows.write.csv(path, mode=mode, sep=separator, lineSep="\n", escape='"', emptyValue='""', **_DIALECT)
+def write_delimited(rows: DataFrame, path: str, separator: str = ",") -> None:
+    """Write a new folder with one file per partition, each with a header."""
+    rows.write.csv(path, sep=separator, lineSep="\n", escape='"', emptyValue='""', **_DIALECT)
 
 
 def read_delimited(

@@ -1,7 +1,9 @@
 """The few file operations that jobs need, on whatever file system Spark is configured for."""
 
 import hashlib
-from collections.abc import Iterable
+import time
+import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,29 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a new folder that ends up at ``path``.
+
+    An earlier folder there stays in force until the new one is complete, so a write that fails loses nothing. It is
+    then kept under ``_superseded`` beside it, for good.
+    """
+    if not exists(spark, path):
+        write(path)
+        return
+    parent, _, name = path.rpartition("/")
+    edition = f"{name}-{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    pending = f"{parent}/_pending/{edition}"
+    write(pending)
+    _move(spark, path, f"{parent}/_superseded/{edition}")
+    _move(spark, pending, path)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    (filesystem, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if not (filesystem.mkdirs(new.getParent()) and filesystem.rename(old, new)):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder is missing."""
     filesystem, location = _locate(spark, folder)

@@ -19,8 +19,9 @@ _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 class Workspace:
     """Named Parquet tables under one folder; without a folder, under a new one in the shared folder.
 
-    Saving replaces an earlier table of the same name, so a job that was stopped can simply be run again. Later
-    steps read the saved copy, so a lost executor costs no more than the step in progress.
+    Saving replaces an earlier table of the same name, so a job that was stopped can simply be run again. The earlier
+    one is kept under ``_superseded``. Later steps read the saved copy, so a lost executor costs no more than the step
+    in progress.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -50,7 +51,7 @@ class Workspace:
 
     def save(self, name: str, rows: DataFrame, unique: Sequence[str] = ()) -> DataFrame:
         """Write a table and return the saved copy, after checking that no ``unique`` key comes twice."""
-        rows.write.parquet(self.claim(name), mode="overwrite")
+        filesystem.publish(self.spark, self.claim(name), rows.write.parquet)
         _LOG.info("saved %s", self.path(name))
         saved = self.spark.read.schema(rows.schema).parquet(self.path(name))
         if unique:
@@ -69,7 +70,7 @@ class Workspace:
     def mark_finished(self, name: str, fingerprint: str) -> None:
         """Record that a table is complete, checked, and built from the input with this fingerprint.
 
-        The marker is also named after the table's files, so it lapses as soon as anything starts to replace them.
+        The marker is also named after the table's files, so it lapses as soon as one of them is lost or replaced.
         """
         filesystem.create_marker(self.spark, self._marker(name, fingerprint))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortmill.operators.joins import lookup_join
-from cohortmill.runtime import side_session
+from cohortmill.runtime import fresh_folder, side_session
 from cohortmill.sources.batch_log import BatchLog
 from cohortmill.sources.schemas import SCHEMAS
 
@@ -59,7 +59,7 @@ def keep_totals(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # Also on a replay, the batch is computed in full: only that lets Spark commit the aggregate's state.
-        log.add(batch_id, _staged(spark, subtotal(batch.where("_is_new")), folder))
+        log.add(batch_id, _staged(spark, subtotal(batch.where("_is_new"))))
 
     _catch_up(arrivals, "update", store, folder)
     return combine(log.read())
@@ -81,7 +81,7 @@ def keep_per_patient(events: DataFrame, to_facts: Step, summarise: Step, folder:
     table = BatchLog(spark, f"{folder}/table", versions.schema, ["patid"], _latest_versions)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = _staged(pruning, to_facts(batch), folder)
+        arrived = _staged(pruning, to_facts(batch))
         ledger.add(batch_id, arrived)
         changed = arrived.select("patid").distinct()
         table.add(batch_id, _version(changed, summarise(history_of(changed, ledger.read())), batch_id))
@@ -109,9 +109,10 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
     return versions.withColumn("age", age).where("age = 1").drop("age")
 
 
-def _staged(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/staged", mode="overwrite")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/staged")
+def _staged(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    path = fresh_folder(spark, "batch")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _catch_up(stream: DataFrame, mode: str, store: Callable[[DataFrame, int], None], folder: str) -> None:

@@ -159,6 +159,17 @@ def test_a_workspace_replaces_tables_and_checks_keys(spark, tmp_path):
     assert workspace.load("numbers").count() == 2 and not workspace.is_finished("numbers", "abc")
 
 
+def test_an_earlier_table_outlives_a_failed_rerun_and_is_kept_after_a_good_one(spark, tmp_path):
+    workspace = Workspace(spark, tmp_path)
+    first = workspace.save("numbers", spark.range(3))
+    with pytest.raises(Exception, match="stop"):
+        workspace.save("numbers", spark.range(2).select(F.when(F.col("id") == 1, F.raise_error("stop")).otherwise(1)))
+    assert rows_of(workspace.load("numbers")) == [(0,), (1,), (2,)]
+    assert rows_of(workspace.save("numbers", first.where("id > 1"))) == [(2,)]
+    (kept,) = (tmp_path / "_superseded").iterdir()
+    assert pq.read_table(kept).num_rows == 3 and workspace.names() == ["numbers"]
+
+
 def test_a_table_that_has_lost_a_file_is_no_longer_finished(spark, tmp_path):
     workspace = Workspace(spark, tmp_path)
     workspace.save("numbers", spark.range(0, 4, numPartitions=2))

@@ -202,7 +202,7 @@ def _coded_covariates(release: Release, cohort: DataFrame) -> dict[str, DataFram
 
 
 def _support(release: Release, cohort: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    events = narrow_to(diagnoses.union(phenotypes.coded_events(release["procedure_event"], "px")), cohort)
+    events = narrow_to(diagnoses.unionByName(phenotypes.coded_events(release["procedure_event"], "px")), cohort)
     last_dates = phenotypes.last_mapped_dates(events, release.code_list("endpoint"), SUPPORT_LABELS)
     flags = [flag(days_between(name, "index_date") <= LOOKBACK_DAYS).alias(name) for name in SUPPORT_LABELS]
     return assemble(cohort, last_dates).select("patid", *flags)

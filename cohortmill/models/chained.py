@@ -200,7 +200,7 @@ class _Chains:
         observed, value = state.where(~_lacks(target)), F.col(f"y{target}").alias("value")
         donors = union_all([self.per_version(self.data.profiles), observed.withColumn("count", F.lit(1))])
         matched = match_donors(
-            donors.select(pool, prediction, lot, value, "count"),
+            donors.select(pool, prediction, F.xxhash64(*donors.columns).alias("lot"), value, "count"),
             state.where(_lacks(target)).select(pool, prediction, lot, F.struct(*state.columns).alias("row")),
             self.nearest,
         )

@@ -1,75 +1,235 @@
 """Predictive mean matching: each receiver takes the value of one of the donors with the nearest predictions.
 
-Donors with equal predictions form a *level*, and only the levels are put in order. A receiver first draws one of the
-few nearest places. All donors at that place's distance are tied for it, so the receiver then draws its own rank among
-all of them, however many they are.
+A pool's donors stand in one line, by prediction and then by value, and those with equal predictions form a *level*. A
+receiver first draws one of the few nearest places. All donors at that place's distance are tied for it, so the receiver
+then draws its own rank among all of them, however many they are.
+
+The lines are cut into *stretches* with about equally many rows, through a large level if need be. A task matches the
+receivers of one stretch, and of all other stretches it needs only the few levels at their ends.
 """
 
-from pyspark.sql import DataFrame
+import math
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cohortmill.functions.values import flag
-from cohortmill.operators.joins import HotKeys, dimension_join, lookup_join
-from cohortmill.operators.ordered import highest, running, total
+from cohortmill.operators.joins import dimension_join
 from cohortmill.operators.reshape import union_all
-from cohortmill.runtime import materialize
+from cohortmill.runtime import materialize, small_table
 
-_LEVEL = ["pool", "prediction"]
+_ROWS_PER_STRETCH = 200_000
+_SAMPLES_PER_STRETCH = 32
+_BATCHES_PER_PIECE = 10
 
-# The levels at the drawn distance are laid end to end, and the drawn rank falls into one of them.
-_DISTANCES = """sort_array(flatten(transform(levels, level ->
-    array_repeat(abs(level.prediction - prediction), int(least(level.size, {nearest}))))))"""
-_TIED = "filter(levels, level -> abs(level.prediction - prediction) = distance)"
-_DRAWN = """aggregate(
-    tied,
-    struct(prediction, pmod(xxhash64(lot), aggregate(tied.size, 0L, (sum, size) -> sum + size)) AS rank, 0L AS size),
-    (at, level) -> if(at.rank < at.size, at, struct(level.prediction, at.rank - at.size AS rank, level.size)))"""
+# A level's donors have the ranks from ``first`` up to, but without, ``end``.
+_LEVEL = np.dtype([("prediction", float), ("first", np.int64), ("end", np.int64)])
+_LEVELS = "array<struct<prediction double, first long, end long>>"
+_PIECES = "stretch int, pool long, predictions array<double>, values array<double>, counts array<long>"
+_PACKED = f"stretch int, pool long, levels {_LEVELS}, edges {_LEVELS}, values array<double>, ends array<long>"
 
 
 def match_donors(donors: DataFrame, receivers: DataFrame, nearest: int) -> DataFrame:
     """Each receiver's ``row``, with the ``value`` of a donor drawn among the nearest of its pool, ties at random.
 
-    Both have a ``pool``, a ``prediction`` and a random long ``lot``. A row of donors stands for ``count`` of them with
-    the same ``value``, and every pool needs one. The result depends on the rows alone, not on how they are split.
+    Both have an integer ``pool``, a ``prediction`` and a random long ``lot``. A row of donors stands for ``count`` of
+    them with the same ``value``, and every pool needs one. The result depends on the rows alone, not on how they are
+    split.
     """
-    drawn = _draw_ranks(donors, receivers, nearest)
-    wanted = dimension_join(donors, drawn.select(*_LEVEL).distinct(), _LEVEL, "left_semi")
-    queue = union_all([wanted, drawn])
-    hot, is_donor = HotKeys(queue, _LEVEL), F.col("count").isNotNull()
-    # A donor takes the first of its ranks and gives up its lot, which sorts it ahead of all who drew one of them.
-    ranked = running(queue, _LEVEL, ["value", "lot"], before={"first": total("count")}, hot=hot).select(
-        *_LEVEL,
-        "row",
-        F.coalesce("rank", "first").alias("rank"),
-        F.when(~is_donor, F.col("lot")).alias("lot"),
-        F.when(is_donor, F.struct("first", "value")).alias("offer"),
-    )
-    matched = running(ranked, _LEVEL, ["rank", "lot"], before={"donor": highest("offer")}, hot=hot)
-    return matched.where(F.col("offer").isNull()).select("row", "donor.value")
-
-
-def _draw_ranks(donors: DataFrame, receivers: DataFrame, nearest: int) -> DataFrame:
-    """The receivers, each with the ``prediction`` of the level that it drew and its ``rank`` among those donors."""
-    is_level, gap = F.col("size").isNotNull(), ["pool", "number"]
-    levels = donors.groupBy(*_LEVEL).agg(F.sum("count").alias("size"))
-    hot, passed = HotKeys(donors.select("pool").union(receivers.select("pool")), ["pool"]), total(flag(is_level))
-    line = running(union_all([levels, receivers]), ["pool"], ["prediction", "lot"], before={"number": passed}, hot=hot)
-    line = materialize(line)
-    around = F.explode(F.sequence(F.col("number") - nearest, F.col("number") + nearest - 1)).alias("near")
-    neighbours = (
-        line.where(~is_level)
-        .select(*gap)
-        .distinct()
-        .select(*gap, around)
-        .join(line.where(is_level).selectExpr("pool", "number AS near", "prediction", "size"), ["pool", "near"])
-        .groupBy(*gap)
-        .agg(F.sort_array(F.collect_list(F.struct("prediction", "size"))).alias("levels"))
-    )
-    return materialize(
-        lookup_join(line.where(~is_level).drop("size"), neighbours, gap)
-        .withColumn("distances", F.expr(_DISTANCES.format(nearest=nearest)))
-        .withColumn("distance", F.expr(f"distances[pmod(lot, least(size(distances), {nearest}))]"))
-        .withColumn("tied", F.expr(_TIED))
-        .withColumn("drawn", F.expr(_DRAWN))
-        .select("pool", "drawn.prediction", "drawn.rank", "lot", "row")
-    )
+    cuts = _Cuts.of(union_all([donors, receivers]))
+    packed = materialize(cuts.grouped(cuts.deal(donors)).applyInArrow(lambda own: _pack(own, nearest), _PACKED))
+    outline = _Outline.of(packed)
+    schema = StructType.fromDDL("stretch int, rank long, value double, lot long").add(receivers.schema["row"])
+    asking = cuts.grouped(cuts.locate(receivers).withColumn("ticket", F.xxhash64("lot")))
+    drawn = asking.cogroup(cuts.grouped(packed)).applyInArrow(lambda a, b: outline.draw(a, b, nearest), schema)
+    drawn, is_elsewhere = materialize(drawn), F.col("stretch").isNotNull()
+    matched, waiting = drawn.where(~is_elsewhere).select("row", "value"), drawn.where(is_elsewhere)
+    demand = dict(waiting.groupBy("stretch").count().collect())
+    return matched.unionByName(_fetch_values(waiting, packed, demand)) if demand else matched
+
+
+@dataclass(frozen=True)
+class _Cuts:
+    """Where stretches end, in order. They come from a sample, which decides how work is shared but never a match."""
+
+    pools: np.ndarray
+    places: np.ndarray
+    stretches: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "_Cuts":
+        """Cuts that balance donors and receivers together."""
+        keys = rows.select("pool", "prediction", F.coalesce("value", F.lit(-math.inf)))
+        sample = keys.sample(fraction=min(_SAMPLES_PER_STRETCH / _ROWS_PER_STRETCH, 1.0), seed=0).toArrow()
+        pool, prediction, value = (column.to_numpy() for column in sample.columns)
+        chosen = np.lexsort((value, prediction, pool))[_SAMPLES_PER_STRETCH::_SAMPLES_PER_STRETCH]
+        return cls(pool[chosen], _places(prediction[chosen], value[chosen]), len(chosen) + max(len(set(pool)), 1))
+
+    def locate(self, receivers: DataFrame) -> DataFrame:
+        """Add each receiver's ``stretch``."""
+
+        @F.arrow_udf("int")
+        def stretch(pool: pa.Array, prediction: pa.Array, lot: pa.Array) -> pa.Array:
+            low, high = (_places(prediction.to_numpy(), value) for value in (-math.inf, math.inf))
+            return pa.array(self._find(pool.to_numpy(), low, high, lot.to_numpy()))
+
+        return receivers.withColumn("stretch", stretch("pool", "prediction", "lot"))
+
+    def deal(self, donors: DataFrame) -> DataFrame:
+        """The donors of each stretch, in pieces. A few arrays cost far less to shuffle and sort than many rows."""
+
+        def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            while several := list(islice(batches, _BATCHES_PER_PIECE)):
+                pool, lot, prediction, value, count = (own.to_numpy() for own in pa.Table.from_batches(several).columns)
+                places = _places(prediction, value)
+                stretch = self._find(pool, places, places, lot)
+                order = stretch.argsort()
+                last = _last_of_runs(stretch[order])
+                arrays = {"predictions": prediction[order], "values": value[order], "counts": count[order]}
+                lists = {name: pa.ListArray.from_arrays(np.append(0, last + 1), own) for name, own in arrays.items()}
+                yield pa.record_batch({"stretch": stretch[order[last]], "pool": pool[order[last]], **lists})
+
+        typed = donors.selectExpr("bigint(pool)", "lot", "double(prediction)", "double(value)", "bigint(count)")
+        return typed.mapInArrow(pieces, _PIECES)
+
+    def grouped(self, rows: DataFrame) -> GroupedData:
+        """Rows by their stretch, in so many partitions that most stretches have one to themselves."""
+        return rows.repartition(2 * self.stretches, "stretch").groupBy("stretch")
+
+    def _find(self, pool: np.ndarray, low: np.ndarray, high: np.ndarray, lot: np.ndarray) -> np.ndarray:
+        """A stretch between two places for each row. Where several would do, as in a large level, its lot decides."""
+        found = np.empty(len(pool), np.int32)
+        for number in np.unique(pool):
+            own, places = np.flatnonzero(pool == number), self.places[self.pools == number]
+            first, last = places.searchsorted(low[own], "left"), places.searchsorted(high[own], "right")
+            # Adding the pool's number makes every pool start a new stretch.
+            found[own] = number + self.pools.searchsorted(number) + first + lot[own] % (last - first + 1)
+        return found
+
+
+@dataclass(frozen=True)
+class _Outline:
+    """Per pool: the stretches that have donors, the rank at which each starts, and the levels at their ends."""
+
+    stretches: Mapping[int, np.ndarray]
+    starts: Mapping[int, np.ndarray]
+    edges: Mapping[int, np.ndarray]
+
+    @classmethod
+    def of(cls, packed: DataFrame) -> "_Outline":
+        """Fetch a few levels per stretch, and count their ranks from the start of the pool."""
+        stretches, starts, edges, passed = defaultdict(list), defaultdict(list), defaultdict(list), Counter()
+        for stretch, pool, levels in sorted(packed.select("stretch", "pool", "edges").collect()):
+            stretches[pool].append(stretch)
+            starts[pool].append(passed[pool])
+            edges[pool].append(_levels(*map(np.array, zip(*levels)), passed[pool]))
+            passed[pool] += levels[-1].end
+        return cls(*({pool: np.hstack(own) for pool, own in part.items()} for part in (stretches, starts, edges)))
+
+    def draw(self, receivers: pa.Table, packed: pa.Table, nearest: int) -> pa.Table:
+        """One stretch's receivers with their ``value``, or else the ``stretch`` and ``rank`` at which to fetch it."""
+        if not len(receivers):
+            return pa.table({})
+        pool, here = receivers["pool"][0].as_py(), receivers["stretch"][0].as_py()
+        stretches, starts, parts = self.stretches[pool], self.starts[pool], [self.edges[pool]]
+        if len(packed):
+            fields = (field.to_numpy() for field in packed["levels"][0].values.flatten())
+            parts.append(_levels(*fields, starts[stretches.searchsorted(here)]))
+        levels = _whole_levels(np.hstack(parts))
+        ranks = np.hstack([_draw_ranks(levels, batch, nearest) for batch in receivers.to_batches()])
+        holder = starts.searchsorted(ranks, "right") - 1
+        ranks, is_here, values = ranks - starts[holder], stretches[holder] == here, np.zeros(len(ranks))
+        if is_here.any():
+            values[is_here] = _values_at(packed, ranks[is_here])
+        return pa.table(
+            {
+                "stretch": pa.array(stretches[holder], pa.int32(), mask=is_here),
+                "rank": pa.array(ranks, mask=is_here),
+                "value": pa.array(values, mask=~is_here),
+                "lot": pa.array(receivers["lot"].to_numpy(), mask=is_here),
+                "row": receivers["row"],
+            }
+        )
+
+
+def _places(prediction: np.ndarray, value: np.ndarray | float) -> np.ndarray:
+    """Places in a line as complex numbers, which NumPy orders by their real and then by their imaginary part."""
+    places = prediction.astype(complex)
+    places.imag = value
+    return places
+
+
+def _last_of_runs(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(ordered[1:] != ordered[:-1], True))
+
+
+def _pack(pieces: pa.Table, nearest: int) -> pa.Table:
+    """One stretch's donors as one row: its levels, those at its ends, and the rank at which each value ends."""
+    prediction, value, count = (pc.list_flatten(lists).to_numpy() for lists in pieces.columns[2:])
+    places = _places(prediction, value)
+    order = places.argsort()
+    distinct = _last_of_runs(places[order])
+    places, ends = places[order[distinct]], count[order].cumsum()[distinct]
+    last = _last_of_runs(places.real)
+    levels = pa.StructArray.from_arrays([places.real[last], np.append(0, ends[last[:-1]]), ends[last]], _LEVEL.names)
+    # The outermost level may go on in the next stretch, whose receivers then need so many levels beyond it.
+    is_edge = np.arange(len(last)) <= nearest
+    arrays = {"levels": levels, "edges": levels.filter(is_edge | is_edge[::-1]), "values": places.imag, "ends": ends}
+    lists = {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
+    return pa.table({"stretch": pieces["stretch"][:1], "pool": pieces["pool"][:1], **lists})
+
+
+def _levels(prediction: np.ndarray, first: np.ndarray, end: np.ndarray, start: int = 0) -> np.ndarray:
+    return np.rec.fromarrays([prediction, start + first, start + end], dtype=_LEVEL)
+
+
+def _whole_levels(parts: np.ndarray) -> np.ndarray:
+    """Levels in order, from parts of them that may come more than once."""
+    parts = parts[parts["first"].argsort()]
+    last = _last_of_runs(parts["prediction"])
+    return _levels(parts["prediction"][last], parts["first"][np.append(0, last[:-1] + 1)], parts["end"][last])
+
+
+def _draw_ranks(levels: np.ndarray, receivers: pa.RecordBatch, nearest: int) -> np.ndarray:
+    """The rank of each receiver's donor in the pool. The ``lot`` draws the place, and the ``ticket`` breaks its tie."""
+    prediction, lot, ticket = (receivers[name].to_numpy()[:, None] for name in ("prediction", "lot", "ticket"))
+    around = levels["prediction"].searchsorted(prediction, "right") + np.arange(-nearest, nearest)
+    near, rows = levels.take(around, mode="clip"), np.arange(len(receivers))[:, None]
+    sizes = (near["end"] - near["first"]) * ((around >= 0) & (around < len(levels)))
+    distances = np.abs(near["prediction"] - prediction)
+    order = distances.argsort(axis=1)
+    reach = sizes[rows, order].cumsum(axis=1)
+    place = lot % np.minimum(reach[:, -1:], nearest)
+    distance = distances[rows, order[rows, (reach <= place).sum(axis=1, keepdims=True)]]
+    # The levels at the drawn distance are laid end to end, and the drawn rank falls into one of them.
+    ends = (sizes * (distances == distance)).cumsum(axis=1)
+    rank = ticket % ends[:, -1:]
+    level = (ends <= rank).sum(axis=1, keepdims=True)
+    return (near["end"][rows, level] - ends[rows, level] + rank).ravel()
+
+
+def _values_at(packed: pa.Table, ranks: np.ndarray) -> np.ndarray:
+    values, ends = (packed[name][0].values.to_numpy() for name in ("values", "ends"))
+    return values[ends.searchsorted(ranks, "right")]
+
+
+def _fetch_values(waiting: DataFrame, packed: DataFrame, demand: Mapping[int, int]) -> DataFrame:
+    """Serve the receivers that drew a donor of another stretch. One in great demand is copied to several tasks."""
+    records = [{"stretch": stretch, "ways": math.ceil(count / _ROWS_PER_STRETCH)} for stretch, count in demand.items()]
+    ways, group = small_table(waiting.sparkSession, records, "stretch int, ways int"), ["stretch", "part"]
+    asking = dimension_join(waiting, ways, ["stretch"]).withColumn("part", F.expr("pmod(hash(lot), ways)"))
+    offers = dimension_join(packed, ways, ["stretch"]).withColumn("part", F.expr("explode(sequence(0, ways - 1))"))
+
+    def fetch(receivers: pa.Table, own: pa.Table) -> pa.Table:
+        return pa.table({"row": receivers["row"], "value": _values_at(own, receivers["rank"].to_numpy())})
+
+    asking, offers = asking.select(*group, "rank", "row"), offers.select(*group, "values", "ends")
+    schema = waiting.select("row", "value").schema
+    return asking.groupBy(*group).cogroup(offers.groupBy(*group)).applyInArrow(fetch, schema)

@@ -1,10 +1,13 @@
 """Imputation from neighbours, regressions and chained equations, and the jobs that clean with them."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cohortmill.models import mean_matching
 from cohortmill.models.chained import impute_chained
 from cohortmill.models.mean_matching import match_donors
 from cohortmill.operators.imputation import nearest_neighbour_means
@@ -17,6 +20,7 @@ from tests.support import (
     AS_IF_LARGE,
     assert_close,
     frame,
+    plans_of,
     read_output,
     read_table,
     rows_of,
@@ -67,6 +71,41 @@ def test_every_match_is_among_the_nearest_donors_whatever_the_tasks(spark):
         assert distances[int(donor)] <= distances.nsmallest(5).max()
 
 
+def donors_and_receivers(spark) -> tuple:
+    """Five pools: without ties, with many, with one level, with receivers beyond all donors, and with two donors."""
+    rng, pool = np.random.default_rng(8), np.arange(1500) % 5
+    donates = np.where(pool == 4, np.arange(1500) < 10, rng.random(1500) < 0.5)
+    spread = rng.normal(size=1500)
+    prediction = np.choose(pool, [spread, 2 * spread.round() + donates, 0.0, spread + 99 * ~donates, spread])
+    rows = pd.DataFrame({"id": range(1500), "pool": pool, "prediction": prediction, "donates": donates})
+    rows = rows.assign(lot=rng.integers(-(2**63), 2**63 - 1, 1500), value=rng.normal(size=1500).round(1))
+    entries = spark.createDataFrame(rows.assign(count=rng.integers(1, 3, 1500)))
+    donors = entries.where("donates").select("pool", "prediction", "lot", "value", "count")
+    return donors, entries.where("NOT donates").select("pool", "prediction", "lot", F.struct("id").alias("row"))
+
+
+@pytest.mark.parametrize("rows_per_stretch", [10**6, 40])
+def test_matches_are_those_of_a_full_search_wherever_the_donors_are_cut(spark, monkeypatch, rows_per_stretch):
+    monkeypatch.setattr(mean_matching, "_ROWS_PER_STRETCH", rows_per_stretch)
+    donors, receivers = donors_and_receivers(spark)
+    line, expected = donors.toPandas().sort_values(["prediction", "value"]), []
+    line = line.loc[line.index.repeat(line["count"])]
+    for pool, prediction, lot, row, ticket in receivers.withColumn("ticket", F.xxhash64("lot")).collect():
+        own = line[line.pool == pool]
+        distances = abs(own.prediction - prediction)
+        tied = own.value[distances == sorted(distances)[lot % min(len(own), 5)]]
+        expected.append((row.id, tied.iloc[ticket % len(tied)]))
+    assert rows_of(match_donors(donors, receivers, 5), "row.id", "value") == sorted(expected)
+
+
+def test_matching_shuffles_donors_and_receivers_once_each(spark):
+    donors, receivers = donors_and_receivers(spark)
+    with settings(spark, AS_IF_LARGE):
+        plans = plans_of(spark, lambda: match_donors(donors, receivers, 5))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plans)
+    assert [sum(name in columns for columns in shuffled) for name in ("counts#", "row#")] == [1, 1]
+
+
 def test_completed_sets_keep_observed_values_and_borrow_the_rest(completed_sets, messy_release):
     rows = textbook.patients(messy_release)
     for imp in range(1, 6):

@@ -31,8 +31,8 @@ _GRID = 2**20
 _STABLE_SHARE = 0.01
 _STABLE_ERRORS = 3
 
-# The version number under which the complete rows are summed, once for all versions.
-_EVERY_VERSION = 0
+# The version number under which the complete rows stand once for all versions.
+EVERY_VERSION = 0
 
 # Sums of products of all coded variables, per version and pattern of gaps.
 Products = Mapping[tuple[int, int], np.ndarray]
@@ -49,16 +49,20 @@ def impute_chained(
     nearest: int = 5,
     seed: int = 1,
     key: str = "patid",
+    repeat_complete: bool = True,
 ) -> DataFrame:
     """Completed copies of the targets: one row per key and version ``imp``, with ``<target>_imputed`` flags.
 
     Each sweep predicts every target in turn from the other targets and the predictors, with coefficients drawn from
     their posterior, and gives each gap the observed value of one of the rows with the nearest prediction. A null
     predictor counts as a category of its own. A target that is never observed stays null.
+
+    Rows without gaps are the same in all versions. Without ``repeat_complete`` they come once, as ``EVERY_VERSION``.
     """
     data = _CodedRows.of(rows, key, targets, numeric, categorical)
     chains = _Chains(data, versions, nearest, seed)
-    completed = chains.per_version(data.complete).unionByName(chains.run(max_sweeps))
+    complete = chains.per_version(data.complete) if repeat_complete else _for_every_version(data.complete)
+    completed = complete.unionByName(chains.run(max_sweeps))
     values = [F.col(f"y{i}").cast(rows.schema[name].dataType).alias(name) for i, name in enumerate(targets)]
     flags = [flag(_lacks(i)).alias(f"{name}_imputed") for i, name in enumerate(targets)]
     return completed.select(F.col("key").alias(key), "imp", *values, *flags)
@@ -85,6 +89,10 @@ def pool_fits(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
     return small_table(spark, records, f"term string, n bigint, {', '.join(f'{name} double' for name in columns)}")
 
 
+def _for_every_version(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("imp", F.lit(EVERY_VERSION))
+
+
 def _lacks(target: int) -> Column:
     return F.getbit("gaps", F.lit(target)) == 1
 
@@ -178,7 +186,7 @@ class _Chains:
         data, state = self.data, self.per_version(self.data.incomplete)
         if not data.fillable:
             return state
-        sums = data.products(data.complete.withColumn("imp", F.lit(_EVERY_VERSION)).unionByName(state))
+        sums = data.products(_for_every_version(data.complete).unionByName(state))
         if len(data.fillable) == 1:
             # A single target depends on nothing that changes, so its first draw is from its final distribution.
             return self._redraw(state, sums, data.fillable[0], 1)
@@ -242,7 +250,7 @@ def _exact_products(block: np.ndarray, levels: Sequence[int | None]) -> Products
 def _moments(sums: Products, version: int, target: int, lacking: bool) -> Moments:
     """Moments of a version's rows in which the target was missing, or of those in which it was observed."""
     total = sum(
-        part for (imp, gaps), part in sums.items() if imp in (version, _EVERY_VERSION) and gaps >> target & 1 == lacking
+        part for (imp, gaps), part in sums.items() if imp in (version, EVERY_VERSION) and gaps >> target & 1 == lacking
     )
     n, totals = total[0, 0], total[0, 1:]
     return Moments(n, (totals / n).astype(float), ((n * total[1:, 1:] - np.outer(totals, totals)) / n).astype(float))

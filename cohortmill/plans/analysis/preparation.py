@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.dates import days_between
 from cohortmill.functions.values import BMI_CUTS, classify, flag, or_else
-from cohortmill.models.chained import impute_chained, pool_fits
+from cohortmill.models.chained import EVERY_VERSION, impute_chained, pool_fits
 from cohortmill.models.linear import least_squares
 from cohortmill.models.logistic import logistic_by_subset
 from cohortmill.operators.cleaning import Scales, power_transforms
@@ -126,8 +126,8 @@ def impute_chained_pmm(
 def pooled_imputed_regression(spark: SparkSession, source: str, versions: int = 5, seed: int = 1) -> DataFrame:
     """One-year mortality on age and BMI, fitted to each imputed set and pooled, so that gaps widen the intervals."""
     outcomes = patients(spark, source).select("patid", DIED_IN_A_YEAR)
-    completed = _completed_sets(spark, source, versions, seed).join(outcomes, "patid")
-    sets = {imp: F.col("imp") == imp for imp in range(1, versions + 1)}
+    completed = _completed_sets(spark, source, versions, seed, repeat_complete=False).join(outcomes, "patid")
+    sets = {imp: F.col("imp").isin(imp, EVERY_VERSION) for imp in range(1, versions + 1)}
     return pool_fits(spark, list(logistic_by_subset(completed, DIED_IN_A_YEAR, [AGE, "bmi"], sets).values()))
 
 
@@ -157,6 +157,9 @@ def imputation_method_comparison(
     return statistics.groupBy("statistic").agg(*columns)
 
 
-def _completed_sets(spark: SparkSession, source: str, versions: int, seed: int) -> DataFrame:
+def _completed_sets(
+    spark: SparkSession, source: str, versions: int, seed: int, repeat_complete: bool = True
+) -> DataFrame:
     rows = patients(spark, source).fillna(UNKNOWN, _DEMOGRAPHICS)
-    return impute_chained(rows, ["bmi", AGE], ["nutr_supp", "resp_supp"], _DEMOGRAPHICS, versions=versions, seed=seed)
+    options = {"versions": versions, "seed": seed, "repeat_complete": repeat_complete}
+    return impute_chained(rows, ["bmi", AGE], ["nutr_supp", "resp_supp"], _DEMOGRAPHICS, **options)

@@ -170,6 +170,19 @@ def test_pooling_follows_rubins_rules(spark, completed_sets, messy_release):
     assert_close(found.T, [[len(died)] * 3, mean, within, between, error, mean - Z * error, mean + Z * error], 1e-6)
 
 
+def test_pooling_passes_on_a_complete_patient_once_for_all_versions(spark, messy_release, monkeypatch):
+    fit, sizes = preparation.logistic_by_subset, []
+
+    def counted_fit(rows, *model):
+        sizes.append(rows.count())
+        return fit(rows, *model)
+
+    monkeypatch.setattr(preparation, "logistic_by_subset", counted_fit)
+    found = frame(preparation.pooled_imputed_regression(spark, messy_release))
+    has_gap = textbook.patients(messy_release)[[AGE, "bmi"]].isna().any(axis=1)
+    assert sizes == [(~has_gap).sum() + 5 * has_gap.sum()] and list(found.n) == [len(has_gap)] * 3
+
+
 def test_comparison_of_methods(spark, completed_sets, messy_release, tmp_path):
     found = frame(preparation.imputation_method_comparison(spark, messy_release, tmp_path), "statistic")
     bmi = textbook.patients(messy_release).bmi

@@ -1,5 +1,6 @@
 """Exact trees, their pruning, and forests on bootstrap samples of patients."""
 
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
@@ -100,6 +101,19 @@ def test_every_tree_draws_its_own_bootstrap_sample():
     assert_close(np.cov(copies), np.eye(4), absolute=0.03)
 
 
+def test_growing_a_tree_takes_less_than_twice_the_memory_of_its_predictors():
+    rng = np.random.default_rng(2)
+    columns, n = rng.integers(0, 500, (4, 200_000)).astype(float), np.ones(200_000, np.int32)
+    events = (rng.random(200_000) < columns[0] / 500).astype(np.int32)
+    tracemalloc.start()
+    try:
+        nodes = list(trees.grow_in_task(columns, n, events, Growth()))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert nodes[0][:4] == (1, 200_000, events.sum(), 0) and peak < 2 * columns.nbytes
+
+
 def test_without_patients_there_is_no_model_and_no_risk(spark, messy_release):
     rows = modelled_patients(spark, messy_release)
     assert Tree.grow(rows.limit(0), "mort_1yr", RISK_FACTORS, Growth()).rules(spark).isEmpty()

@@ -114,6 +114,22 @@ def test_growing_a_tree_takes_less_than_twice_the_memory_of_its_predictors():
     assert nodes[0][:4] == (1, 200_000, events.sum(), 0) and peak < 2 * columns.nbytes
 
 
+@pytest.mark.parametrize("rate", [1.0, 0.25])
+def test_equal_patients_travel_as_one_entry_and_give_the_same_trees(spark, rate):
+    rows = spark.range(8000).selectExpr("id AS patid", "id % 7 AS a", "id % 11 AS b", "int(id % 13 < id % 7) AS died")
+    bagging = Bagging(trees=3, rows_per_tree=int(8000 * rate))
+    patients = bagging._patients(rows, "died", ["a", "b"], "patid")
+    assert sum(len(piece.n) for piece in bagging._samples(patients, 2, rate).collect()) == 3 * 7 * 11
+
+    table, expected = patients.toArrow(), []
+    for tree in range(3):
+        n = forests._copies(table["lot"].to_numpy(), tree, rate)
+        columns, events = trees.matrix(table["x"])[n > 0].T, (n * table["y"].to_numpy())[n > 0]
+        nodes = trees.grow_in_task(columns, n[n > 0], events, Growth(), draw=(np.random.default_rng([1, tree]), 1))
+        expected += [(tree, *node._replace(variable={0: "a", 1: "b"}.get(node.variable))) for node in nodes]
+    assert sorted(bagging.grow(rows, "died", ["a", "b"]).collect()) == sorted(expected)
+
+
 def test_without_patients_there_is_no_model_and_no_risk(spark, messy_release):
     rows = modelled_patients(spark, messy_release)
     assert Tree.grow(rows.limit(0), "mort_1yr", RISK_FACTORS, Growth()).rules(spark).isEmpty()

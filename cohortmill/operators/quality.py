duplicate_report: shuffle each row's digest once, without its patient id

Symptom: The report shuffled 373 MB for 0.07 GB of input.
Evidence: Digests travelled with their patient id by fact and row id (172 MB) and again by fact (159 MB), with almost no rows merged on the way. The counts per patient took another 42 MB.
Fix: Patients are counted in a first pass, so one shuffle of digest and row id gives both distinct counts. That pass also detects a fact repeated enough to overload a task; the ids of such a table are still spread and counted in two steps.
Effect: at 1 GB of input CPU 660 -> 514 s, shuffle 3.84 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.35 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 2404 -> 1779 s, shuffle 23.64 -> 9.11 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 8.11 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 635 -> 478 s, shuffle 3.69 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.33 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cohortmill.functions.values import any_of, flag, named, or_else
 from cohortmill.operators.joins import attach_summary, lookup_join
 from cohortmill.operators.reshape import complete, stack, union_labelled
 
+_DIGEST = ["_digest0", "_digest1"]
+
 
 class GrainError(ValueError):
     """A table repeats a key, or has gained or lost rows that it should have kept."""
@@ -73,24 +75,52 @@ def attrition(visits: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 def duplicate_counts(rows: DataFrame, row_id: str | None = None) -> DataFrame:
     """One row: how many rows, distinct rows, distinct facts (ignoring the row id) and patients a table has.
 
-    A patient's facts are told apart by a 128-bit digest, so that wide rows need not be shuffled.
+    Facts are told apart by a 128-bit digest, so that wide rows need not be shuffled. Patients are counted in an
+    earlier pass, where their rows lie, so that their ids need not travel with the digests.
     """
+    fact = [named(name) for name in rows.columns if name != row_id]
+    sizes = _group_sizes(rows, fact)
     # A hash skips nulls, so which columns are null has to go into it too.
-    content = [part for name in rows.columns if name != row_id for part in (named(name), named(name).isNull())]
-    digest = [F.xxhash64(F.lit(half), *content).alias(f"_digest{half}") for half in (0, 1)]
-    versions = F.count_distinct(row_id) if row_id else F.lit(1)
-    per_fact = rows.groupBy("patid", *digest).agg(F.count("*").alias("_rows"), versions.alias("_versions"))
-    per_patient = per_fact.groupBy("patid").agg(
-        F.sum("_rows").alias("rows"), F.sum("_versions").alias("versions"), F.count("*").alias("facts")
-    )
-    return per_patient.agg(
-        F.sum("rows").alias("n_rows"),
-        F.sum("versions").alias("n_distinct_rows"),
-        F.sum("facts").alias("n_distinct_facts"),
-        F.count("*").alias("n_patients"),
-        F.count_if(F.col("rows") > 1).alias("n_repeat_patients"),
-        F.max("rows").alias("max_rows_per_patient"),
-    ).fillna(0)
+    content = [part for column in fact for part in (column, column.isNull())]
+    digest = [F.xxhash64(F.lit(half), *content).alias(name) for half, name in enumerate(_DIGEST)]
+    if row_id and sizes.facts_spread_evenly:
+        counted = _first_occurrences(rows.select(*digest, row_id), row_id)
+    else:
+        # Counting ids this way takes a second shuffle, but no task gets all rows of a much repeated fact.
+        versions = F.count_distinct(row_id) if row_id else F.lit(1)
+        counted = rows.groupBy(*digest).agg(versions.alias("versions"), F.lit(1).alias("facts"))
+    totals = {
+        "n_rows": sizes.n_rows,
+        "n_distinct_rows": F.sum("versions"),
+        "n_distinct_facts": F.sum("facts"),
+        "n_patients": sizes.n_patients,
+        "n_repeat_patients": sizes.n_repeat_patients,
+        "max_rows_per_patient": sizes.max_rows_per_patient,
+    }
+    return counted.agg(*[F.lit(total).cast("bigint").alias(name) for name, total in totals.items()]).fillna(0)
+
+
+def _group_sizes(rows: DataFrame, fact: Sequence[Column]) -> Row:
+    """From one pass: the patient counts, and whether a shuffle by fact gives no task over twice its share."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = rows.select("patid", F.pmod(F.xxhash64(*fact), partitions).alias("bucket"))
+    groups = keys.groupingSets([["patid"], ["bucket"]], "patid", "bucket").agg(F.count("*").alias("rows"))
+    of_patient = F.when(F.col("bucket").isNull(), F.col("rows"))
+    of_bucket = F.when(F.col("bucket").isNotNull(), F.col("rows"))
+    return groups.agg(
+        F.sum(of_patient).alias("n_rows"),
+        F.count(of_patient).alias("n_patients"),
+        F.count_if(of_patient > 1).alias("n_repeat_patients"),
+        F.max(of_patient).alias("max_rows_per_patient"),
+        (F.max(of_bucket) <= 2 * F.sum(of_bucket) / partitions).alias("facts_spread_evenly"),
+    ).first()
+
+
+def _first_occurrences(entries: DataFrame, row_id: str) -> DataFrame:
+    """With one shuffle, flag the first row of each fact (``facts``) and of each of its non-null ids (``versions``)."""
+    by_id = Window.partitionBy(*_DIGEST).orderBy(F.asc_nulls_first(row_id))
+    is_new_id = ~F.col(row_id).eqNullSafe(F.lag(row_id).over(by_id))
+    return entries.select(flag(is_new_id).alias("versions"), flag(F.row_number().over(by_id) == 1).alias("facts"))
 
 
 def repeated_rows(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyarrow import csv
 
 from cohortmill.functions.codes import CodeSet
 from cohortmill.plans.studies import batch
+from cohortmill.plans.studies.blood_cultures import culture_turnaround_times
 from cohortmill.sources.release import Release
 from cohortmill.sources.schemas import ROW_IDS
 from cohortmill.sources.workspace import Workspace
@@ -46,6 +47,22 @@ def test_five_studies_share_one_scan(finished_batch, table):
     assert scans(plans, table) == 1
 
 
+def test_the_visits_are_scanned_once_for_last_contacts_and_once_for_cultures(finished_batch):
+    _, plans = finished_batch
+    assert scans(plans, "encounter.parquet") == 2
+
+
+def test_deliveries_are_ruled_out_once(finished_batch):
+    _, plans = finished_batch
+    assert scans(plans, "delivery_exclusion_reasons") == 1
+
+
+def test_culture_results_are_found_once(spark, odd_release):
+    with settings(spark, AS_IF_LARGE | FULL_PATHS):
+        plans = plans_of(spark, lambda: culture_turnaround_times(spark, odd_release))
+    assert scans(plans, "lab_result.parquet") == 1
+
+
 @pytest.mark.parametrize("study", batch.STUDIES)
 def test_a_batch_stores_the_same_steps_as_the_study_alone(spark, odd_release, finished_batch, tmp_path, study):
     output, _ = finished_batch
